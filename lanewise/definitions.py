@@ -1,0 +1,15 @@
+"""Plain SQL statements of what the jobs return, in DuckDB's dialect.
+
+A statement reads the tables of a data folder as views of the same names. It is written for clarity
+and not for scale, and shares no logic with the job, which makes it a good test of it.
+"""
+
+from collections.abc import Callable
+from importlib import resources
+
+
+def sql_definition(query: Callable) -> str | None:
+    """Return the statement for a ``_query`` function, or None if SQL cannot state its result."""
+    package = query.__module__.rpartition(".")[0]
+    statement = resources.files(package) / "sql" / f"{query.__name__.removesuffix('_query')}.sql"
+    return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -1,6 +1,6 @@
 """Time buckets on the feed's clock, in whole seconds.
 
-All arithmetic is 64-bit and rounds down, so it holds for every 32-bit time, negative ones
+All arithmetic is 64-bit and floors, so it holds for every 32-bit time, negative ones
 included, and does not depend on the session's time zone.
 """
 

@@ -11,7 +11,7 @@ from lanewise.domain import ENTRY_LANE, EXIT_LANE, MAX_SPEED, SEGMENT, TRAVEL_LA
 
 def present(*fields: str) -> Column:
     """None of the fields is null."""
-    return reduce(operator.and_, (F.col(field).isNotNull() for field in fields))
+    return F.expr(" AND ".join(f"{field} IS NOT NULL" for field in fields))
 
 
 def unchanged(before: Column, after: Column, *fields: str) -> Column:

@@ -14,12 +14,12 @@ from lanewise.plans.segments import flow_cells
 from lanewise.sources.tables import read_reports, read_table
 from lanewise.storage import materialize
 
-# An expressway's own daily pattern counts as much as the network's once it rests on this many exits.
+# An expressway's own hour counts as much as the network's pattern once it has this many exits.
 _PROFILE_PRIOR_EXITS = 100
 
 
 def segment_speed_forecast(reports: DataFrame) -> DataFrame:
-    """Predict each segment's mean speed in every quarter of an hour from what was known at its start.
+    """Predict each segment's mean speed per quarter of an hour from what was known at its start.
 
     A ridge regression weighs the usual speed against the surprises of the quarter before: on the
     segment, around it, and upstream among the vehicles that are about to arrive.
@@ -35,7 +35,10 @@ def segment_speed_forecast(reports: DataFrame) -> DataFrame:
     )
     along_road = Window.partitionBy(*CARRIAGEWAY, "slot_start").orderBy("mile")
     miles = {"news_here": (0, 0), "news_around": (-3, 3), "news_upstream": (-18, -4)}
-    recent = {name: shrunk_mean(F.col("news"), along_road.rangeBetween(*at)) for name, at in miles.items()}
+    recent = {
+        name: shrunk_mean(F.col("news"), along_road.rangeBetween(*reach))
+        for name, reach in miles.items()
+    }
     features = ["rush_effect", "segment_effect", "local_effect", *recent]
     examples = materialize(
         cells.unionByName(news, allowMissingColumns=True)
@@ -64,10 +67,8 @@ def exit_volume_forecast(reports: DataFrame, road_segments: DataFrame) -> DataFr
     The expressway's daily volume is spread by the network's daily pattern, and corrected toward its
     own pattern as far as its counts can be trusted (a gamma-Poisson estimate).
     """
-    counts = materialize(
-        reports.groupBy("xway", day_start(), hour_of_day()).agg(F.count_if(on_exit_lane()).alias("n")),
-        "exit-counts",
-    )
+    exits = F.count_if(on_exit_lane()).alias("n")
+    counts = materialize(reports.groupBy("xway", day_start(), hour_of_day()).agg(exits), "exits")
     test_day, n_days = counts.agg(F.max("day_start"), F.count_distinct("day_start")).first()
     is_history = F.col("day_start") < F.lit(test_day)
     seen = counts.groupBy("xway", "hour_of_day").agg(

@@ -30,7 +30,7 @@ def _with_label(cells: DataFrame, incidents: DataFrame) -> DataFrame:
 
 
 def _features() -> dict[str, Column]:
-    """An incident shows as a lasting, unusual slowdown with a queue behind and a free road ahead."""
+    """An incident is a lasting, unusual slowdown with a queue behind and a free road ahead."""
     along_road = Window.partitionBy(*CARRIAGEWAY, "slot_start").orderBy("mile")
     just_before = Window.partitionBy(*SEGMENT).orderBy("slot_start").rangeBetween(-QUARTER_HOUR, -1)
     surprise = F.col("surprise")
@@ -39,11 +39,11 @@ def _features() -> dict[str, Column]:
         "crawling": clamp("mean_speed", 0, 35),
         "slow": clamp("mean_speed", 35, 50),
         "load": F.log("n_reports"),
+        "earlier": shrunk_mean(surprise, just_before),
         "ahead": shrunk_mean(surprise, along_road.rangeBetween(1, 1)),
         "further_ahead": shrunk_mean(surprise, along_road.rangeBetween(2, 4)),
         "behind": shrunk_mean(surprise, along_road.rangeBetween(-2, -1)),
         "further_behind": shrunk_mean(surprise, along_road.rangeBetween(-6, -3)),
-        "earlier": shrunk_mean(surprise, just_before),
     }
 
 

@@ -70,7 +70,8 @@ def journey_time_prediction(reports: DataFrame) -> DataFrame:
     )
 
     ended_earlier = F.col("entry_time") + F.col("duration_s") < test_day
-    training = examples.where(ended_earlier & (F.col("duration_s") / F.col("usual_s")).between(0.5, 2))
+    is_plausible = (F.col("duration_s") / F.col("usual_s")).between(0.5, 2)
+    training = examples.where(ended_earlier & is_plausible)
     log_duration = F.col("log_usual")
     if not training.isEmpty():
         ridge = LinearRegression(solver="normal", regParam=1e-4)

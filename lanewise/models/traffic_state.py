@@ -19,13 +19,13 @@ def with_usual_speed(cells: DataFrame, test_day: int) -> DataFrame:
     """Explain the ``mean_speed`` of flow cells by what other days before ``test_day`` have shown.
 
     Three effects are taken out in turn: ``rush_effect`` for the stretch and hour on any expressway,
-    ``segment_effect`` for the segment at any time, and ``local_effect`` for the carriageway's own
-    stretch and hour. ``surprise`` is what remains. ``mile`` rises in the direction of travel.
+    ``local_effect`` for the same on this expressway, and ``segment_effect`` for the segment at any
+    time. ``surprise`` is what remains. ``mile`` rises in the direction of travel.
     """
     effects = {
         "rush_effect": (["dir", "stretch", "hour_of_day"], 10),
-        "segment_effect": (SEGMENT, 10),
         "local_effect": ([*CARRIAGEWAY, "stretch", "hour_of_day"], 20),
+        "segment_effect": (SEGMENT, 10),
     }
     cells = cells.select(
         "*",

@@ -37,8 +37,11 @@ def mean_of_other_days(value: Column, keys: Sequence[str], prior_weight: float)
     return total / (F.count(known).over(all_days) - F.count(known).over(own_day) + prior_weight)
 
 
-def fitted_line(estimator: Predictor, training: DataFrame, features: Sequence[str], label: Column) -> Column:
+def fitted_line(
+    estimator: Predictor, training: DataFrame, features: Sequence[str], label: Column
+) -> Column:
     """Fit a linear model and return its linear predictor as a plain column expression."""
-    model = estimator.fit(training.select(feature_vector(features), label.cast("double").alias("label")))
+    examples = training.select(feature_vector(features), label.cast("double").alias("label"))
+    model = estimator.fit(examples)
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
     return sum(terms, F.lit(model.intercept))

@@ -58,7 +58,8 @@ def vehicle_class_prediction(reports: DataFrame, vehicles: DataFrame) -> DataFra
         .groupBy("vid")
         .agg(*(F.zeroifnull(value).alias(name) for name, value in features.items()))
         .join(registered_classes(vehicles), "vid", "left")
-        .select("vid", subset.alias("subset"), F.col("vehicle_class").alias("known_class"), *features),
+        .withColumn("subset", subset)
+        .withColumnRenamed("vehicle_class", "known_class"),
         "class-examples",
     )
     columns = ["vid", "subset", "known_class"]
@@ -95,24 +96,28 @@ def driving_profiles(reports: DataFrame, min_reports: int = 10) -> DataFrame:
     )
 
 
-def driving_style_clusters(reports: DataFrame, n_styles: int = 5, n_starts: int = 2) -> DataFrame:
+def driving_style_clusters(reports: DataFrame, n_styles: int = 5) -> DataFrame:
     """Cluster :func:`driving_profiles` by k-means on standardised features.
 
-    The best of ``n_starts`` runs is kept, and ``style`` numbers its clusters from slow to fast.
+    ``style`` numbers the clusters from slow to fast.
     """
     profiles = materialize(driving_profiles(reports), "driving-profiles")
-    moments = profiles.agg(*(F.array(F.avg(f), F.stddev_pop(f)) for f in STYLE_FEATURES)).first()
+    n_kinds, *moments = profiles.agg(
+        F.count_distinct(*STYLE_FEATURES),
+        *(F.array(F.avg(name), F.stddev_pop(name)) for name in STYLE_FEATURES),
+    ).first()
+    if n_kinds < 2:
+        return profiles.withColumn("style", F.lit(0))
+
     standardised = [
         (F.col(name) - mean) / spread if spread else F.lit(0.0)
         for name, (mean, spread) in zip(STYLE_FEATURES, moments)
     ]
-    if not any(spread for _, spread in moments):
-        return profiles.withColumn("style", F.lit(0))
-
     points = profiles.select("*", feature_vector(standardised))
-    fits = (KMeans(k=n_styles, seed=seed, maxIter=100, tol=0.01).fit(points) for seed in range(n_starts))
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    clustered = best.transform(points)
+    # MLlib fails if it starts with fewer than k centres, and each step finds at least one more.
+    k = min(n_styles, n_kinds)
+    k_means = KMeans(k=k, initSteps=k - 1, seed=0, maxIter=100, tol=0.01)
+    clustered = k_means.fit(points).transform(points)
 
     speeds = clustered.groupBy("prediction").agg(F.avg("mean_speed").alias("speed")).collect()
     slow_to_fast = [row.prediction for row in sorted(speeds, key=lambda row: row.speed)]

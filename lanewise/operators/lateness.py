@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanewise.operators.joins import join_lookup
+
 
 def first_later_arrival(time: str, by: Sequence[str] = ()) -> Column:
     """The lowest ``seq`` among the rows of the same ``by`` with a greater ``time``.
@@ -27,6 +29,9 @@ def window_closings(windowed: DataFrame) -> DataFrame:
 
 
 def with_lateness(windowed: DataFrame, closings: DataFrame) -> DataFrame:
-    """Add ``is_late``: whether the report arrived after the one that closed its window."""
-    is_late = F.coalesce(F.col("seq") > F.col("closed_by_seq"), F.lit(False))
-    return windowed.join(closings, "window_start").select(*windowed.columns, is_late.alias("is_late"))
+    """Add ``is_late``: whether the report arrived after the one that closed its window.
+
+    ``closings`` comes from :func:`window_closings` and should be cached or stored.
+    """
+    is_late = F.coalesce(F.col("seq") > F.col("closed_by_seq"), F.lit(False)).alias("is_late")
+    return join_lookup(windowed, closings, ["window_start"]).select(*windowed.columns, is_late)

@@ -19,24 +19,40 @@ class RejectedLineError(ValueError):
     """A strict job met a line that it cannot parse."""
 
 
-def _split(fields: Sequence[str]) -> Column:
-    last_used = max(map(REPORT_FIELDS.index, fields))
-    return F.split("line", ",", last_used + 2)
-
-
-def _integer(text: Column) -> Column:
-    # The cast rejects all but 32-bit integers, except that it trims blanks and control characters
-    # first. Looking at both ends rules those out for much less than a regular expression costs.
-    unpadded = (text >= "+") & (text < ":") & F.substring(text, -1, 1).between("0", "9")
-    return F.when(unpadded, text.try_cast("int"))
+def _n_leading(fields: Sequence[str]) -> int:
+    """How many fields a line needs to reach the last of ``fields``."""
+    return max(map(REPORT_FIELDS.index, fields)) + 1
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add an integer column for each of ``fields``, null where the field is absent or invalid."""
-    values = [_integer(F.get("texts", REPORT_FIELDS.index(name))).alias(name) for name in fields]
+    # A cast takes nothing but 32-bit integers, except that it trims blanks and control characters.
+    # Masking every foreign character first makes it reject those too.
+    masked = "if(line RLIKE '[^0-9,+-]', regexp_replace(line, '[^0-9,+-]', '?'), line)"
+    values = ", ".join(
+        f"try_cast(get(texts, {REPORT_FIELDS.index(name)}) AS INT) AS {name}" for name in fields
+    )
+    texts = lines.selectExpr("*", f"split({masked}, ',', {_n_leading(fields) + 1}) AS texts")
     # The generator keeps later filters from being rewritten into more splits of the same line.
-    parsed = F.inline(F.array(F.struct(*values)))
-    return lines.withColumn("texts", _split(fields)).select(*lines.columns, parsed)
+    return texts.selectExpr(*lines.columns, f"inline(array(struct({values})))")
+
+
+def parse_faulty_or(wanted: Column, lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Like :func:`parse_lines`, but only the lines that lack one of ``fields`` or meet ``wanted``.
+
+    Nearly all lines are short unsigned numbers, which one regular expression proves valid. Of those
+    only the fields that ``wanted`` looks at are cut out, and only the survivors are split.
+    """
+    plain = "^" + ",".join(["[0-9]{1,9}"] * _n_leading(fields)) + r"(?:,|\z)"
+    peek = "try_cast(substring_index(substring_index(line, ',', {}), ',', -1) AS INT) AS {}"
+    peeked = lines.selectExpr("*", *(peek.format(_n_leading([name]), name) for name in fields))
+    survivors = peeked.where(~F.col("line").rlike(plain) | wanted).drop(*fields)
+    return parse_lines(survivors, fields).where(~present(*fields) | wanted)
+
+
+def parse_faulty(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Like :func:`parse_lines`, but only the lines that lack one of ``fields``."""
+    return parse_faulty_or(F.lit(False), lines, fields)
 
 
 def rejections(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -46,7 +62,7 @@ def rejections(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:
     the line ends before it, ``empty``, ``overflow`` if it is too large, or else ``not_integer``.
     """
     faults = [F.when(F.col(name).isNull(), REPORT_FIELDS.index(name)) for name in fields]
-    text = F.get(_split(fields), "bad_field")
+    text = F.get(F.split("line", ",", _n_leading(fields) + 1), "bad_field")
     reason = (
         F.when(text.isNull(), "missing")
         .when(text == "", "empty")
@@ -79,6 +95,6 @@ def screened(
     have been wanted. Only the yielded rows are cached, and the text only of rejected ones.
     """
     valid = present(*fields)
-    kept = parse_lines(lines, fields).where(~valid | wanted)
+    kept = parse_faulty_or(wanted, lines, fields)
     with cached(kept.withColumn("line", F.when(~valid, F.col("line")))) as kept:
         yield kept.where(valid).drop("line"), rejections(kept, fields)

@@ -23,7 +23,7 @@ def one_per_second(reports: DataFrame, *fields: str) -> DataFrame:
 
 
 def steps(rows: DataFrame, key: Sequence[str], max_gap_s: int) -> DataFrame:
-    """Return the rows that follow another of their key within ``max_gap_s``, with it as ``previous``.
+    """Return the rows that follow one of their key within ``max_gap_s``, with it as ``previous``.
 
     There must be at most one row per key and ``time_s``. Rows shortly before midnight are lent to
     the next day, so the days need nothing else from each other.

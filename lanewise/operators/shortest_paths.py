@@ -35,10 +35,10 @@ def _search(edges: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
 def nearest_sources(
     edges: DataFrame, sources: DataFrame, edges_per_block: int = EDGES_PER_BLOCK
 ) -> DataFrame:
-    """Return each reachable ``node`` with its least ``distance`` and that ``source``, lowest on ties.
+    """Return each reachable ``node`` with its least ``distance`` and the lowest ``source`` at it.
 
-    ``sources`` has a column ``node``. ``edges`` has ``origin``, ``target``, ``cost`` and ``region``,
-    which neighbouring edges should share. Regions are packed into blocks that are searched in
+    ``sources`` has a column ``node``. ``edges`` has ``origin``, ``target``, ``cost`` and a
+    ``region`` that neighbouring edges share. Regions are packed into blocks that are searched in
     parallel, and improved routes are handed on until there are none. The passes therefore count the
     changes of block along a route, not its edges.
     """

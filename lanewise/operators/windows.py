@@ -6,6 +6,7 @@ Windows are aligned to time 0, include their start and exclude their end. An emp
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from lanewise.functions.arithmetic import as_long
 from lanewise.functions.clock import event_time, period_start
 
 
@@ -25,8 +26,14 @@ def assign_windows(reports: DataFrame, window_s: int, allowance_s: int = 0) -> D
     windowed = reports.withColumn("window_start", period_start(window_s))
     if not reports.isStreaming:
         return windowed
-    watermarked = with_event_time(windowed).withWatermark("event_time", f"{allowance_s} seconds")
-    return watermarked.withColumn("window", F.window("event_time", f"{window_s} seconds"))
+    # Spark's watermark begins at 0 and would drop negative times, so it runs on a clock that is
+    # ahead by whole windows.
+    ahead_s = (2**31 // window_s + 1) * window_s
+    return (
+        windowed.withColumn("clock", event_time(as_long("time_s") + ahead_s))
+        .withWatermark("clock", f"{allowance_s} seconds")
+        .withColumn("window", F.window("clock", f"{window_s} seconds"))
+    )
 
 
 def per_window(windowed: DataFrame, *keys) -> GroupedData:

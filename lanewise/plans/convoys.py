@@ -7,8 +7,8 @@ vehicles of an entry, however crowded it is:
 * Vehicles with the same entries are interchangeable, so one of them stands for all.
 * A vehicle that needs t shared entries hashes its entries into fewer than t bins. Any partner then
   shares two entries of one bin, so candidates are found by joining on such couples of entries. The
-  bin counts are powers of two, so a couple in one bin of the more demanding vehicle also lies in one
-  bin of the other. A bin holds about ten entries at most, even for a tag with millions.
+  bin counts are powers of two, so a couple in one bin of the more demanding vehicle also lies in
+  one bin of the other. A bin holds about ten entries at most, even for a tag with millions.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,29 +30,31 @@ _MAX_PROFILE_ENTRIES = 1000
 
 
 def _shared_entries(reports: DataFrame) -> DataFrame:
-    """Return each ``vid`` and ``entry`` that another vehicle has too, with the vid's ``n_entries``."""
+    """Return each ``vid`` and ``entry`` that another vehicle has too.
+
+    ``n_entries`` counts all the vehicle's entries, and ``needed`` those that a partner must share.
+    """
     entry = F.struct(*SEGMENT, period_start(MINUTE).alias("minute")).alias("entry")
     entries = reports.where(on_entry_lane() & present("vid", *SEGMENT)).select("vid", entry)
     entries = materialize(entries.distinct(), "entries")
     shared = entries.groupBy("entry").count().where(F.col("count") > 1)
-    sizes = entries.groupBy("vid").agg(F.count("*").alias("n_entries"))
+    needed = F.greatest(ceiling_quotient(F.count("*"), SHARED_ONE_IN), F.lit(MIN_SHARED_ENTRIES))
+    sizes = entries.groupBy("vid").agg(F.count("*").alias("n_entries"), needed.alias("needed"))
     return materialize(entries.join(shared, "entry", "semi").join(sizes, "vid"), "shared-entries")
 
 
 def _members(entries: DataFrame) -> DataFrame:
     """Return the vehicles that could have a link, each with the ``leader`` that stands for it.
 
-    ``n_twins`` counts the vehicles of that leader, and ``needed`` the entries a partner must share.
+    ``n_twins`` counts the vehicles of that leader.
     """
     is_short = F.col("n_entries") <= _MAX_PROFILE_ENTRIES
-    needed = F.greatest(ceiling_quotient("n_entries", SHARED_ONE_IN), F.lit(MIN_SHARED_ENTRIES))
     listed = F.sort_array(F.collect_list(F.when(is_short, F.col("entry"))))
     profiles = (
-        entries.groupBy("vid", "n_entries")
+        entries.groupBy("vid", "n_entries", "needed")
         .agg(
-            needed.alias("needed"),
             F.count("*").alias("n_shared"),
-            F.struct(needed, listed, F.when(~is_short, F.col("vid"))).alias("profile"),
+            F.struct("needed", listed, F.when(~is_short, F.col("vid"))).alias("profile"),
         )
         .where(F.col("n_shared") >= F.col("needed"))
     )
@@ -73,12 +75,12 @@ def _couples(items: Column) -> Column:
 
 
 def _links(entries: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Return the linked leaders ``a`` < ``b``. Couples are hashed, which can only add candidates."""
+    """Return the linked leaders ``a`` < ``b``. Hashing the couples can only add candidates."""
     n_bins = F.pow(2, F.length(F.bin(F.col("needed") - 1)) - 1).cast("long")
     couples = (
-        entries.join(leaders, "vid")
-        .groupBy("vid", "needed", "n_shared", F.pmod(F.xxhash64("entry"), n_bins))
+        entries.groupBy("vid", F.pmod(F.xxhash64("entry"), n_bins))
         .agg(F.sort_array(F.collect_list("entry")).alias("bin"))
+        .join(leaders, "vid")
         .select("vid", "needed", "n_shared", F.explode(_couples(F.col("bin"))).alias("couple"))
     )
     needed = F.greatest("one.needed", "other.needed")

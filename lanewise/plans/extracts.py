@@ -91,7 +91,8 @@ def reports_per_five_minutes_query(spark: SparkSession, data_dir: str) -> DataFr
 
 def reports_per_vehicle_hour_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of reports of each vehicle in each hour."""
-    return tumble(read_reports(spark, data_dir).where(present("vid")), HOUR, "vid").agg(report_count())
+    identified = read_reports(spark, data_dir).where(present("vid"))
+    return tumble(identified, HOUR, "vid").agg(report_count())
 
 
 def expressway_exits_csv_query(spark: SparkSession, data_dir: str) -> DataFrame:

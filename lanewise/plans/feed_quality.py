@@ -131,7 +131,7 @@ def report_domain_audit(reports: DataFrame, road_segments: DataFrame) -> DataFra
 def feed_silences(reports: DataFrame, longer_than_s: int = 600) -> DataFrame:
     """Find the gaps between an expressway's reports, so that outages are not taken for empty roads.
 
-    No such gap fits inside a period of ``longer_than_s``, so each period is reduced to its two ends.
+    No such gap fits inside a period of ``longer_than_s``, so each period is reduced to its ends.
     """
     periods = (
         reports.where(present("xway"))

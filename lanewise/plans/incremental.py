@@ -12,15 +12,15 @@ from lanewise.operators.windows import assign_windows
 from lanewise.sinks.merged_table import MergedTable
 from lanewise.sources.archive import write_report_deliveries
 from lanewise.sources.tables import read_reports
-from lanewise.storage import materialize, temporary_folder, work_folder
+from lanewise.storage import cached, materialize, temporary_folder, work_folder
 
 
 class SegmentHours:
     """Hourly figures per expressway and segment, loaded one delivery at a time.
 
-    A delivery holds all reports of a range of ``seq``. The table keeps sums rather than means, so no
-    earlier delivery is read again, and it commits each range together with its figures. Deliveries
-    may therefore come in any order, overlap or be repeated.
+    A delivery holds all reports of a range of ``seq``. The table keeps sums rather than means, so
+    no earlier delivery is read again, and it commits each range together with its figures.
+    Deliveries may therefore come in any order, overlap or be repeated.
     """
 
     _SCHEMA = (
@@ -57,7 +57,8 @@ class SegmentHours:
 
     def read(self) -> DataFrame:
         """Read the current figures."""
-        figures = self._table.read().withColumn("avg_speed", whole_quotient("speed_sum", "n_reports"))
+        avg_speed = whole_quotient("speed_sum", "n_reports")
+        figures = self._table.read().withColumn("avg_speed", avg_speed)
         return figures.drop("first_seq", "speed_sum")
 
     @staticmethod
@@ -80,8 +81,9 @@ class HourlyExitCounts:
     def publish(self, reports: DataFrame) -> None:
         """Store the counts as a live job gives them, without reports that missed their hour."""
         exits = assign_windows(reports.where(on_exit_lane()), HOUR)
-        on_time = with_lateness(exits, window_closings(exits)).where(~F.col("is_late"))
-        self._replace(on_time.groupBy(hour_start()).agg(report_count()))
+        with cached(window_closings(exits)) as closings:
+            on_time = with_lateness(exits, closings).where(~F.col("is_late"))
+            self._replace(on_time.groupBy(hour_start()).agg(report_count()))
 
     def restate(self, reports: DataFrame) -> DataFrame:
         """Correct the hours whose stored count differs from their full one, and list them.
@@ -93,7 +95,7 @@ class HourlyExitCounts:
             self.read()
             .withColumnRenamed("n_reports", "published_reports")
             .join(full.withColumnRenamed("n_reports", "restated_reports"), "hour_start", "right")
-            .withColumn("change_kind", F.nvl2("published_reports", F.lit("update"), F.lit("insert")))
+            .withColumn("change_kind", F.expr("nvl2(published_reports, 'update', 'insert')"))
             .fillna({"published_reports": 0})
             .where(F.col("published_reports") != F.col("restated_reports")),
             "corrections",
@@ -109,7 +111,8 @@ class HourlyExitCounts:
     def _replace(self, counts: DataFrame) -> None:
         def newest(rows: DataFrame) -> DataFrame:
             return rows.groupBy("hour_start").agg(
-                F.max_by("n_reports", "edition").alias("n_reports"), F.max("edition").alias("edition")
+                F.max_by("n_reports", "edition").alias("n_reports"),
+                F.max("edition").alias("edition"),
             )
 
         edition = (self._table.progress() or 0) + 1

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from lanewise.domain import REPORT_FIELDS
 from lanewise.functions.clock import event_time, hour_start
 from lanewise.functions.predicates import present
-from lanewise.operators.parsing import fail_on_rejections, parse_lines, rejections
+from lanewise.operators.joins import join_lookup
+from lanewise.operators.parsing import fail_on_rejections, parse_faulty, parse_lines, rejections
 from lanewise.plans.reports import ExitLaneVolume, SegmentSpeed, SpeedingReport
 from lanewise.sinks.files import in_file_order, store, write_lines_by_file, write_table
-from lanewise.sources.archive import as_single_lines
 from lanewise.sources.tables import read_line_archive, read_reports
 from lanewise.sources.text import read_numbered_lines
-from lanewise.storage import require_absent, temporary_folder, work_folder
+from lanewise.storage import materialize, require_absent, temporary_folder, work_folder
 
 logger = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ def typed_reports(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Return the lines that :func:`typed_reports` leaves out, unchanged, with what is wrong."""
-    return rejections(parse_lines(lines, REQUIRED_FIELDS), REQUIRED_FIELDS)
+    return rejections(parse_faulty(lines, REQUIRED_FIELDS), REQUIRED_FIELDS)
 
 
 def quarantine_lines(lines: DataFrame, quarantine: str | None = None) -> DataFrame:
@@ -93,8 +93,7 @@ def strict_file_check(lines: DataFrame) -> DataFrame:
     """
     is_bad = {job: ~present(*fields) for job, fields in STRICT_JOB_FIELDS.items()}
     faults = (
-        parse_lines(lines, REQUIRED_FIELDS)
-        .where(~present(*REQUIRED_FIELDS))
+        parse_faulty(lines, REQUIRED_FIELDS)
         .groupBy("file_name")
         .agg(
             *(F.count_if(bad).alias(f"{job}_bad") for job, bad in is_bad.items()),
@@ -111,7 +110,7 @@ def strict_file_check(lines: DataFrame) -> DataFrame:
         for job in STRICT_JOB_FIELDS
     ]
     return (
-        lines.join(faults, "file_name", "left")
+        join_lookup(lines.drop("line"), materialize(faults, "faults"), ["file_name"], "left")
         .groupBy("file_name")
         .agg(F.array(*verdicts).alias("verdicts"))
         .select("file_name", F.inline("verdicts"))
@@ -151,7 +150,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 def scan_text_files_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived lines, restored to their files and numbered from those files alone."""
     with temporary_folder(spark) as folder:
-        write_lines_by_file(as_single_lines(read_line_archive(spark, data_dir), ""), folder)
+        write_lines_by_file(read_line_archive(spark, data_dir), folder, replacement="")
         return read_numbered_lines(spark, folder)
 
 

@@ -50,7 +50,7 @@ def vehicle_trips(reports: DataFrame, max_gap_s: int = FIVE_MINUTES) -> DataFram
 
 
 def passages(reports: DataFrame) -> DataFrame:
-    """Pair each entry with an exit from the same carriageway that is the vehicle's next ramp report.
+    """Pair an entry with the vehicle's next ramp report if that is an exit from its carriageway.
 
     The two lie in different seconds, so the entry is the last ramp report of its second and the
     exit the first of its own. Every second is reduced to those two before anything is sorted.

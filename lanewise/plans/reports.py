@@ -1,13 +1,14 @@
 """The standard reports: exit-lane volume, speeding, vehicle averages and the fastest vehicle.
 
-They work on batch and streaming DataFrames of typed reports with any sortable ``seq``. Counts are of
-reports, not of vehicles, and "first" always means first to arrive. All expressways are taken
+They work on batch and streaming DataFrames of typed reports with any sortable ``seq``. Counts are
+of reports, not of vehicles, and "first" always means first to arrive. All expressways are taken
 together, and a row names the expressway of its first report, unless ``by`` lists ``xway``.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ from lanewise.functions.clock import HOUR
 from lanewise.functions.predicates import on_segment, present, speeding_in
 from lanewise.operators.id_lists import arrival_stretch, bracketed, joined_in_arrival_order
 from lanewise.operators.windows import assign_windows, per_window
+from lanewise.sources.tables import column_names
 
 
 def _first_report(by: Sequence[str]) -> list[Column]:
@@ -41,7 +43,7 @@ def list_pieces(windowed: DataFrame, *by: str) -> DataFrame:
 
 
 def vehicle_lists(pieces: DataFrame, *by: str) -> DataFrame:
-    """Join :func:`list_pieces` to ``first_time``, ``xway``, ``n_reports`` and ``vids`` per window."""
+    """Join a window's pieces to ``first_time``, ``xway``, ``n_reports`` and ``vids``."""
     lists = per_window(pieces, *by).agg(
         *_first_report(by), _total("n_reports"), joined_in_arrival_order("vids").alias("vids")
     )
@@ -102,7 +104,7 @@ class WindowReport(ABC):
 
     def columns(self, result: str) -> list[str]:
         """The names of a result's columns."""
-        return [column.split()[0] for column in self.schemas[result].split(",")]
+        return column_names(self.schemas[result])
 
     def evaluate(
         self, reports: DataFrame, by: Sequence[str] = (), with_window: bool = False
@@ -187,7 +189,8 @@ class SegmentSpeed(WindowReport):
 
     def finish(self, tallies, *by):
         averages = vehicle_averages(tallies)
-        winner = best_row([name for name in self.columns("fastest") if name not in by], fastest_first())
+        details = [name for name in self.columns("fastest") if name not in by]
+        winner = best_row(details, fastest_first())
         fastest = per_window(averages, *by).agg(winner.alias("winner"))
         return {"average": averages, "fastest": fastest.select("window_start", *by, "winner.*")}
 
@@ -213,7 +216,8 @@ def speeding_report(
     with_window: bool = False,
 ) -> DataFrame:
     """Return ``first_time``, ``xway``, ``n_reports`` and ``vids`` for each window with speeding."""
-    return SpeedingReport(window_s=window_s, zone=zone).evaluate(reports, by, with_window)["speeding"]
+    report = SpeedingReport(window_s=window_s, zone=zone)
+    return report.evaluate(reports, by, with_window)["speeding"]
 
 
 def vehicle_avg_speed(
@@ -244,7 +248,5 @@ def fastest_vehicle(
 
 def labelled_union(results: dict[str, DataFrame]) -> DataFrame:
     """Stack results of the same columns, with their names in a leading column ``result``."""
-    first, *others = (rows.select(F.lit(name).alias("result"), "*") for name, rows in results.items())
-    for rows in others:
-        first = first.unionByName(rows)
-    return first
+    labelled = (rows.select(F.lit(name).alias("result"), "*") for name, rows in results.items())
+    return reduce(lambda stacked, rows: stacked.unionByName(rows), labelled)

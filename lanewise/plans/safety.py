@@ -21,7 +21,7 @@ STOP_GAP_S = 90
 
 
 def weaving_and_braking_spots(reports: DataFrame) -> DataFrame:
-    """Count per segment how often vehicles changed lane or braked hard from one report to the next."""
+    """Count per segment how often vehicles changed lane or braked hard between two reports."""
     usable = reports.where(plausible_speed() & present("vid", "lane", *SEGMENT))
     previous = F.col("previous")
     on_main_road = on_travel_lane() & previous["lane"].isin(*TRAVEL_LANES)

@@ -44,12 +44,16 @@ def shared_tags(reports: DataFrame, min_conflicts: int = 3) -> DataFrame:
     )
 
 
-def _match(tails: DataFrame, heads: DataFrame, max_intervals: int, tolerance_feet: int) -> DataFrame:
+def _match(
+    tails: DataFrame, heads: DataFrame, max_intervals: int, tolerance_feet: int
+) -> DataFrame:
     """Link sightings ``a`` of ``tails`` to ``b`` of ``heads`` where each is the other's nearest."""
     elapsed = F.col("intervals") * REPORT_INTERVAL_S
     driven = F.zeroifnull(heading()) * F.col("speed") * elapsed * FEET_PER_SECOND_AT_ONE_MPH
     expected = tails.withColumn("intervals", F.explode(F.sequence(F.lit(1), F.lit(max_intervals))))
-    expected = expected.withColumns({"time_s": as_long("time_s") + elapsed, "pos": F.col("pos") + driven})
+    expected = expected.withColumns(
+        {"time_s": as_long("time_s") + elapsed, "pos": F.col("pos") + driven}
+    )
     seen = heads.where(~F.col("lane").eqNullSafe(ENTRY_LANE))
 
     along_road = Window.partitionBy("vid", *CARRIAGEWAY, "time_s").orderBy("pos", "node")
@@ -68,6 +72,7 @@ def _match(tails: DataFrame, heads: DataFrame, max_intervals: int, tolerance_fee
         .withColumn("miss", F.when(F.col("is_pair"), F.abs(tail["pos"] - head["pos"])))
     )
     beaten = (F.lag(miss).over(along_road) <= miss) | (F.lead(miss).over(along_road) < miss)
+    phase = F.pmod("time_s", REPORT_INTERVAL_S)
     has_left = (tail["lane"] == EXIT_LANE) & (head["lane"] != EXIT_LANE)
     return (
         neighbours.withColumn("is_ruled_out", F.coalesce(beaten | has_left, F.lit(False)))
@@ -76,9 +81,7 @@ def _match(tails: DataFrame, heads: DataFrame, max_intervals: int, tolerance_fee
             tail["node"].alias("a"),
             head["node"].alias("b"),
             tail["intervals"].alias("intervals"),
-            F.xxhash64("vid", *CARRIAGEWAY, hour_start(), F.pmod("time_s", REPORT_INTERVAL_S)).alias(
-                "stretch"
-            ),
+            F.xxhash64("vid", *CARRIAGEWAY, hour_start(), phase).alias("stretch"),
         )
     )
 
@@ -98,7 +101,8 @@ def split_shared_tag_tracks(reports: DataFrame) -> DataFrame:
     report without a complete position belongs to none and gets null.
     """
     shared = materialize(reports.join(shared_tags(reports), "vid", "semi"), "shared-reports")
-    speed = F.coalesce(first_arrival(F.when(plausible_speed(), F.col("spd"))), F.lit(_ASSUMED_SPEED))
+    reported_speed = first_arrival(F.when(plausible_speed(), F.col("spd")))
+    speed = F.coalesce(reported_speed, F.lit(_ASSUMED_SPEED))
     sightings = materialize(
         shared.where(present(*_SIGHTING))
         .groupBy(*_SIGHTING)

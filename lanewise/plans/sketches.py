@@ -34,7 +34,7 @@ def hourly_vehicle_sketches(reports: DataFrame) -> DataFrame:
 
 
 def approx_distinct_vehicles(sketches: DataFrame) -> DataFrame:
-    """Estimate distinct vehicles per hour and per day from :func:`hourly_vehicle_sketches` alone."""
+    """Estimate distinct vehicles per hour and per day from the hourly sketches alone."""
     days = sketches.groupBy("xway", day_start("hour_start")).agg(
         F.sum("n_reports").alias("n_reports"), F.hll_union_agg("sketch").alias("sketch")
     )
@@ -57,12 +57,16 @@ def approx_travel_time_quantiles(reports: DataFrame) -> DataFrame:
     return (
         passages(reports)
         .groupBy(*CARRIAGEWAY, hour_of_day("entry_time"))
-        .agg(F.count("*").alias("n_passages"), quantiles[0].alias("p50_s"), quantiles[1].alias("p95_s"))
+        .agg(
+            F.count("*").alias("n_passages"),
+            quantiles[0].alias("p50_s"),
+            quantiles[1].alias("p95_s"),
+        )
     )
 
 
 def approx_heavy_tags(reports: DataFrame, share: float = 0.001) -> DataFrame:
-    """Find the vehicle ids with more than ``share`` of a day's reports, and none with under half that.
+    """Find all ids with more than ``share`` of a day's reports, and none with under half that.
 
     A frequent-items sketch that tracks k ids is off by at most 2.7 / k of the reports. It is sized
     to be off by under a quarter of ``share``, and the cut is made midway between the two limits.
@@ -112,7 +116,9 @@ def approx_expressway_overlap(reports: DataFrame) -> DataFrame:
     on_a, on_b = F.hll_sketch_estimate("sketch_a"), F.hll_sketch_estimate("sketch_b")
     either = F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b"))
     both = F.greatest(F.least(on_a + on_b - either, either), F.lit(0))
-    return pairs.select("xway_a", "xway_b", either.alias("approx_either"), both.alias("approx_both"))
+    return pairs.select(
+        "xway_a", "xway_b", either.alias("approx_either"), both.alias("approx_both")
+    )
 
 
 def approx_distinct_vehicles_query(spark: SparkSession, data_dir: str) -> DataFrame:

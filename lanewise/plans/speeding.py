@@ -20,7 +20,7 @@ from lanewise.plans.reports import (
     vehicle_averages,
     vehicle_lists,
 )
-from lanewise.sinks.files import write_csv, write_table
+from lanewise.sinks.files import store, write_csv
 from lanewise.sources.tables import read_reports, read_table
 from lanewise.storage import require_absent, work_folder
 
@@ -83,12 +83,12 @@ def speeding_all_zones(reports: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def publish_zone_reports(
-    reports: DataFrame, zones: DataFrame, output: str, unusable_output: str
+    reports: DataFrame, zones: DataFrame, output: str, unusable_output: str | None = None
 ) -> DataFrame:
     """Write one CSV folder per zone with speeding, and a table of the zones that were skipped."""
     require_absent(reports.sparkSession, output, unusable_output)
-    if n_unusable := write_table(unusable_zones(zones), unusable_output).count():
-        logger.warning("skipping %d unusable zones, listed in %s", n_unusable, unusable_output)
+    if n_unusable := store(unusable_zones(zones), "unusable-zones", unusable_output).count():
+        logger.warning("skipping %d unusable zones", n_unusable)
     return write_csv(speeding_all_zones(reports, zones), output, partition_by=["zone_id"])
 
 
@@ -187,8 +187,8 @@ def speeding_by_expressway_query(spark: SparkSession, data_dir: str) -> DataFram
 def speeding_all_zones_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published speeding reports of all configured zones."""
     zones = read_table(spark, data_dir, "speed_zones")
-    outputs = work_folder(spark, "zone-reports"), work_folder(spark, "unusable-zones")
-    return publish_zone_reports(read_reports(spark, data_dir), zones, *outputs)
+    output = work_folder(spark, "zone-reports")
+    return publish_zone_reports(read_reports(spark, data_dir), zones, output)
 
 
 def repeat_speeders_query(spark: SparkSession, data_dir: str) -> DataFrame:

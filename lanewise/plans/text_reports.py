@@ -79,7 +79,8 @@ def run_speeding_report(
 ) -> DataFrame:
     """Count and list the reports above the zone's limit in each window."""
     report = SpeedingReport(window_s=window_s, zone=zone)
-    return run_report(spark, report, input_path, {"speeding": output}, quarantine, strict)["speeding"]
+    outputs = {"speeding": output}
+    return run_report(spark, report, input_path, outputs, quarantine, strict)["speeding"]
 
 
 def run_segment_speed(
@@ -114,7 +115,7 @@ def vehicle_avg_speed_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly vehicle averages in the city centre from the archived text feed."""
     with as_text_folder(read_line_archive(spark, data_dir)) as feed:
         output = work_folder(spark, "averages")
-        return run_segment_speed(spark, feed, CITY_CENTRE_SEGMENT, averages_output=output)["average"]
+        return run_segment_speed(spark, feed, CITY_CENTRE_SEGMENT, output)["average"]
 
 
 def fastest_vehicle_query(spark: SparkSession, data_dir: str) -> DataFrame:

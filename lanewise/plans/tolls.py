@@ -1,4 +1,4 @@
-"""Congestion tolls: a cent for every mph by which a segment was congested just before entering it."""
+"""Congestion tolls: entering a segment costs a cent for every mph that it just ran below 40."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ def minute_traffic(reports: DataFrame) -> DataFrame:
 
 
 def toll_prices(traffic: DataFrame) -> DataFrame:
-    """Return the rows of :func:`minute_traffic` that cost something to enter, with their ``toll``."""
+    """Return the segments and minutes of :func:`minute_traffic` that have a ``toll``."""
     before = Window.partitionBy(*SEGMENT).orderBy("minute").rangeBetween(-PRICING_PERIOD_S, -1)
     speed = whole_quotient(F.sum("speed_sum").over(before), F.sum("n_reports").over(before))
     prices = traffic.select(*SEGMENT, "minute", (CONGESTED_BELOW - speed).alias("toll"))

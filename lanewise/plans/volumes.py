@@ -124,7 +124,10 @@ def lane_usage(reports: DataFrame) -> DataFrame:
             *(F.count_if(lane == n).alias(f"n_lane_{n}") for n in TRAVEL_LANES),
             F.count_if(on_exit_lane()).alias("n_exit"),
             F.count_if(lane.isNull() | ~lane.between(ENTRY_LANE, EXIT_LANE)).alias("n_other"),
-            *(truncated_mean(F.when(lane == n, speed)).alias(f"speed_lane_{n}") for n in TRAVEL_LANES),
+            *(
+                truncated_mean(F.when(lane == n, speed)).alias(f"speed_lane_{n}")
+                for n in TRAVEL_LANES
+            ),
         )
     )
 

@@ -82,12 +82,11 @@ class Snapshots:
         self._spark = spark
         self._path = path
         self._publisher = Publisher(spark, path)
+        self._schema: StructType | None = None
 
     def before(self, batch_id: int) -> DataFrame | None:
         """Read what the previous batch saved; the first batch finds nothing."""
-        if batch_id == 0:
-            return None
-        return self._spark.read.parquet(f"{self._path}/{_folder_name(batch_id - 1)}")
+        return self._read(batch_id - 1) if batch_id > 0 else None
 
     def save(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's snapshot, unless an interrupted attempt has, and read it back."""
@@ -96,7 +95,12 @@ class Snapshots:
             with self._publisher.publish(name) as folder:
                 rows.write.parquet(folder)
             self._publisher.retain({_folder_name(batch_id - 1), name})
-        return self._spark.read.schema(rows.schema).parquet(f"{self._path}/{name}")
+        self._schema = rows.schema
+        return self._read(batch_id)
+
+    def _read(self, batch_id: int) -> DataFrame:
+        folder = f"{self._path}/{_folder_name(batch_id)}"
+        return self._spark.read.load(folder, "parquet", self._schema)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -1,7 +1,9 @@
 """One-off outputs. Each refuses an existing path and returns the rows as read back from it."""
 
 import logging
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,10 @@ logger = logging.getLogger(__name__)
 # Spark numbers part files with five digits; beyond that their names stop sorting in order.
 _MAX_ORDERED_PARTS = 100_000
 
+# Carriage return, line feed and byte-order mark, and Unicode's replacement character.
+_UNSTORABLE = "\r\n\ufeff"
+_REPLACEMENT = "\ufffd"
+
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write headerless CSV, with one folder per value of the ``partition_by`` columns."""
@@ -44,13 +50,25 @@ def in_file_order(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def write_lines(lines: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``line`` as plain text files whose reading order in each folder is that of ``seq``."""
+def write_lines(
+    lines: DataFrame, path: str, partition_by: Sequence[str] = (), replacement: str = _REPLACEMENT
+) -> None:
+    """Write ``line`` as plain text files whose reading order in each folder is that of ``seq``.
+
+    Characters that a line of text cannot hold become ``replacement``. With the default, a field
+    that was faulty because of them stays faulty.
+    """
+    line = F.col("line")
+    is_unstorable = reduce(operator.or_, map(line.contains, _UNSTORABLE))
+    storable = F.when(is_unstorable, F.regexp_replace(line, f"[{_UNSTORABLE}]", replacement))
     ordered = in_file_order(lines.select(*partition_by, "seq", "line"), *partition_by, "seq")
-    ordered.drop("seq").write.partitionBy(*partition_by).text(path)
+    text = ordered.select(*partition_by, storable.otherwise(line).alias("line"))
+    text.write.partitionBy(*partition_by).text(path)
 
 
-def write_lines_by_file(lines: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_lines_by_file(
+    lines: DataFrame, path: str, partition_by: Sequence[str] = (), replacement: str = _REPLACEMENT
+) -> None:
     """Write each ``file_name`` as a folder of parts, which the text source reads as one file."""
-    parts_folder = F.concat(F.url_encode("file_name"), F.lit(PARTS_SUFFIX))
-    write_lines(lines.withColumn(PARTS_COLUMN, parts_folder), path, [*partition_by, PARTS_COLUMN])
+    parts = lines.withColumn(PARTS_COLUMN, F.concat(F.url_encode("file_name"), F.lit(PARTS_SUFFIX)))
+    write_lines(parts, path, [*partition_by, PARTS_COLUMN], replacement)

@@ -50,7 +50,8 @@ class MergedTable:
         manifest = self._manifest()
         rows = changes.to(self._schema)
         if manifest["partitions"]:
-            touched = [f"{_PART}={row[0]}" for row in rows.select(self._partition).distinct().collect()]
+            values = rows.select(self._partition).distinct().collect()
+            touched = [f"{_PART}={value}" for (value,) in values]
             rows = rows.unionByName(self._read(manifest["partitions"], touched))
         self._commit(manifest, combine(rows), progress)
 

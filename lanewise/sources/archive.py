@@ -10,24 +10,12 @@ from lanewise.operators.ordering import with_slice
 from lanewise.sinks.files import write_lines, write_lines_by_file
 from lanewise.storage import children, temporary_folder
 
-# Carriage return, line feed and byte-order mark: a line of a text file cannot hold them.
-_UNSTORABLE = "\r\n\ufeff"
-_REPLACEMENT_CHARACTER = "\ufffd"
-
-
-def as_single_lines(lines: DataFrame, replacement: str = _REPLACEMENT_CHARACTER) -> DataFrame:
-    """Replace characters that would break a line apart. By default a faulty field stays faulty."""
-    line = F.col("line")
-    for character in _UNSTORABLE:
-        line = F.replace(line, F.lit(character), F.lit(replacement))
-    return lines.withColumn("line", line)
-
 
 @contextmanager
 def as_text_folder(lines: DataFrame) -> Iterator[str]:
     """Lend a folder of text files that holds the archived lines in arrival order."""
     with temporary_folder(lines.sparkSession) as folder:
-        write_lines(as_single_lines(lines), folder)
+        write_lines(lines, folder)
         yield folder
 
 
@@ -46,12 +34,12 @@ def write_report_deliveries(
 
 def write_line_deliveries(lines: DataFrame, folder: str, n_deliveries: int) -> list[str]:
     """Write consecutive ranges of arrivals as text folders of like size and list them."""
-    write_lines(with_slice(as_single_lines(lines), ["seq"], n_deliveries), folder, ["slice"])
+    write_lines(with_slice(lines, ["seq"], n_deliveries), folder, ["slice"])
     return _deliveries(lines, folder)
 
 
 def write_file_deliveries(lines: DataFrame, folder: str, n_deliveries: int) -> list[str]:
     """Write the original files, under their names, spread over some folders and list those."""
-    delivered = as_single_lines(lines).withColumn("slice", F.pmod(F.hash("file_name"), n_deliveries))
+    delivered = lines.withColumn("slice", F.pmod(F.hash("file_name"), n_deliveries))
     write_lines_by_file(delivered, folder, ["slice"])
     return _deliveries(lines, folder)

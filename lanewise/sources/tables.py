@@ -20,11 +20,20 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the columns that the jobs use from ``<data_dir>/<name>.parquet``."""
+def column_names(schema: str) -> list[str]:
+    """The names in a flat DDL schema."""
+    return [column.split()[0] for column in schema.split(",")]
+
+
+def read_table_at(spark: SparkSession, path: str, name: str = "position_reports") -> DataFrame:
+    """Read the columns that the jobs use from a table, or folder of files, of the kind ``name``."""
     schema = SCHEMAS[name]
-    columns = [column.split()[0] for column in schema.split(",")]
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").selectExpr(*columns)
+    return spark.read.schema(schema).parquet(path).selectExpr(*column_names(schema))
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``."""
+    return read_table_at(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:

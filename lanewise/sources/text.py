@@ -53,7 +53,8 @@ def with_arrival_key(lines: DataFrame, batch_id: int = 0) -> DataFrame:
 
 def name_within(spark: SparkSession, input_path: str) -> Column:
     """A line's file name relative to the input; all parts of a divided file share its name."""
-    parts_of = F.regexp_extract("path", rf"/{PARTS_COLUMN}=([^/]*{re.escape(PARTS_SUFFIX)})/[^/]+$", 1)
+    parts_folder = rf"/{PARTS_COLUMN}=([^/]*{re.escape(PARTS_SUFFIX)})/[^/]+$"
+    parts_of = F.regexp_extract("path", parts_folder, 1)
     # Spark escapes the already encoded name once more when it makes a folder of it.
     encoded = _percent_decoded(F.left(parts_of, F.length(parts_of) - len(PARTS_SUFFIX)))
     relative = F.substr("path", F.lit(len(enclosing_folder(spark, input_path)) + 2))
@@ -70,7 +71,7 @@ def number_lines(lines: DataFrame, file_name: Column) -> DataFrame:
     splits = lines.groupBy("path", "split_start").agg(
         F.count("*").alias("n_lines"), F.max("row").alias("last_row")
     )
-    # These windows see one row per input split, which is what Spark's own file listing holds.
+    # What is sorted and broadcast is one row per input split, like Spark's own list of tasks.
     order = ["file_name", "path", "split_start"]
     in_folder = Window.orderBy(*order)
     in_file = Window.partitionBy("file_name").orderBy(*order)
@@ -79,7 +80,7 @@ def number_lines(lines: DataFrame, file_name: Column) -> DataFrame:
         (F.sum("n_lines").over(in_folder) - F.col("last_row")).alias("read_offset"),
         (F.sum("n_lines").over(in_file) - F.col("last_row")).alias("line_offset"),
     )
-    return lines.join(offsets, ["path", "split_start"]).select(
+    return lines.join(F.broadcast(offsets), ["path", "split_start"]).select(
         "file_name",
         (F.col("row") + F.col("line_offset")).alias("line_no"),
         (F.col("row") + F.col("read_offset")).alias("read_no"),

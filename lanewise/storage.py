@@ -10,9 +10,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_intermediates: list[str] = []
+
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -37,7 +39,7 @@ def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     file_system, target = _resolve(spark, folder)
     if not file_system.exists(target):
         return []
-    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
     return sorted(status.getPath().getName() for status in file_system.listStatus(target, matching))
 
 
@@ -84,6 +86,12 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this module has named and made in this run."""
+    file_system, target = _resolve(spark, folder)
+    file_system.delete(target, True)
+
+
 def _work_area(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -110,8 +118,7 @@ def temporary_folder(spark: SparkSession, parent: str | None = None) -> Iterator
     try:
         yield folder
     finally:
-        file_system, made_here = _resolve(spark, folder)
-        file_system.delete(made_here, True)
+        _remove_own(spark, folder)
 
 
 class Publisher:
@@ -133,8 +140,7 @@ class Publisher:
     def retain(self, names: set[str]) -> None:
         """Remove the other folders that this publisher made. Those of earlier runs are left."""
         for name in self._made - names:
-            file_system, made_here = _resolve(self._spark, f"{self._parent}/{name}")
-            file_system.delete(made_here, True)
+            _remove_own(self._spark, f"{self._parent}/{name}")
         self._made &= names
 
 
@@ -142,9 +148,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Cut lineage with a table in the work area, which outlives any executor."""
     folder = work_folder(rows.sparkSession, label)
     rows.write.parquet(folder)
+    _intermediates.append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def discard_intermediates(spark: SparkSession) -> None:
+    """Remove the tables that :func:`materialize` has made, once no result needs them any more."""
+    while _intermediates:
+        _remove_own(spark, _intermediates.pop())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several actions read them."""

@@ -10,14 +10,15 @@ from lanewise.domain import REPORT_FIELDS, SEGMENT
 from lanewise.functions.aggregates import first_arrival
 from lanewise.functions.clock import day_start
 from lanewise.functions.predicates import present
+from lanewise.operators.joins import MAX_BROADCAST_ROWS
 from lanewise.plans.congestion import incident_approaches
 from lanewise.sinks.batches import AppendLog
 from lanewise.sources.tables import SCHEMAS, read_reports, read_table
-from lanewise.streaming.job import Feed, LiveJob
+from lanewise.streaming.job import BatchwiseJob, Feed
 from lanewise.streaming.replay import replay
 
 
-class FirstArrivals(LiveJob):
+class FirstArrivals(BatchwiseJob):
     """Appends the row of lowest ``seq`` for each value of ``key``, in which nulls are equal.
 
     A repeat is recognised however late it comes, so the job's memory is its own output table and
@@ -28,11 +29,17 @@ class FirstArrivals(LiveJob):
     def __init__(self, feed: Feed, output: str, schema: str, key: Sequence[str]):
         super().__init__(feed, output)
         self._key = key
-        self._log = AppendLog(feed.spark, output, f"{schema}, day_start bigint", partition_by=["day_start"])
+        schema = f"{schema}, day_start bigint"
+        self._log = AppendLog(feed.spark, output, schema, partition_by=["day_start"])
 
     def process(self, batch, batch_id):
-        days = [row.day_start for row in batch.select("day_start").distinct().collect()]
+        days = dict(batch.groupBy("day_start").count().collect())
         known = self._log.read_partitions(days, before_batch=batch_id)
+        if sum(days.values()) <= MAX_BROADCAST_ROWS:
+            # A small batch sifts the stored rows where they lie instead of having them shuffled.
+            digest = F.xxhash64(*self._key).alias("digest")
+            digests = F.broadcast(batch.select(digest))
+            known = known.select("*", digest).join(digests, "digest", "semi").drop("digest")
         values = batch.drop(*self._key).columns
         firsts = (
             batch.withColumn("is_new", F.lit(True))
@@ -58,14 +65,15 @@ class DropResentReports(FirstArrivals):
 
 
 class IncidentWarnings(FirstArrivals):
-    """Warns a vehicle once per incident, on its first report from up to ``reach`` segments before it.
+    """Warns a vehicle once per incident, when it first reports within ``reach`` segments before it.
 
     The incident must be active at the time of the report; one without an end stays active.
     """
 
     def __init__(self, feed: Feed, incidents: DataFrame, output: str | None = None, reach: int = 4):
         schema = "incident_id bigint, vid bigint, seq bigint, time_s int, segments_ahead int"
-        super().__init__(feed, output or feed.folder("warnings"), schema, key=["incident_id", "vid"])
+        output = output or feed.folder("warnings")
+        super().__init__(feed, output, schema, key=["incident_id", "vid"])
         self._approaches = incident_approaches(incidents, reach)
 
     def source(self):

@@ -4,23 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.domain import REPORT_FIELDS
+from lanewise.operators.parsing import fail_on_rejections
 from lanewise.plans.ingestion import rejected_lines, typed_reports
 from lanewise.sinks.batches import AppendLog
 from lanewise.sources.archive import write_file_deliveries
 from lanewise.sources.tables import read_line_archive
 from lanewise.sources.text import name_within, number_lines, with_row_ids
 from lanewise.storage import cached
-from lanewise.streaming.job import Feed, LiveJob
+from lanewise.streaming.job import BatchwiseJob, Feed
 from lanewise.streaming.replay import replay
 
 # Each micro-batch numbers its lines within a range of ``seq`` of this size.
 _LINES_PER_BATCH = 10**11
 
 
-class LiveIngest(LiveJob):
-    """Appends every line either to a report table, partitioned by hour, or unchanged to a quarantine."""
+class LiveIngest(BatchwiseJob):
+    """Appends every line either to a report table, partitioned by hour, or to a quarantine.
 
-    def __init__(self, feed: Feed, output: str | None = None, quarantine: str | None = None):
+    With ``strict`` a rejected line fails the job before anything of its batch is written.
+    """
+
+    def __init__(
+        self,
+        feed: Feed,
+        output: str | None = None,
+        quarantine: str | None = None,
+        strict: bool = False,
+    ):
+        self._strict = strict
         fields = ", ".join(f"{name} int" for name in REPORT_FIELDS)
         self.reports = AppendLog(
             feed.spark,
@@ -41,14 +52,16 @@ class LiveIngest(LiveJob):
     def process(self, batch, batch_id):
         numbered = number_lines(with_row_ids(batch), name_within(self.feed.spark, self.feed.path))
         too_large = F.raise_error("the batch has too many lines; set max_files_per_batch")
-        read_no = F.when(F.col("read_no") <= _LINES_PER_BATCH, F.col("read_no")).otherwise(too_large)
+        read_no = F.when(F.col("read_no") > _LINES_PER_BATCH, too_large).otherwise(F.col("read_no"))
         seq = (read_no + batch_id * _LINES_PER_BATCH).alias("seq")
         with cached(numbered.select(seq, "file_name", "line")) as lines:
+            if self._strict:
+                fail_on_rejections(rejected_lines(lines))
             self.reports.append(typed_reports(lines).hint("rebalance", "hour_start"), batch_id)
             self.quarantine.append(rejected_lines(lines), batch_id)
 
     def result(self):
-        """Account for each file from what was written: its lines in both tables and its time span."""
+        """Account for each file from what was written: its lines in both tables and their times."""
         accepted = self.reports.read().select("file_name", "time_s")
         rejected = self.quarantine.read().select("file_name", "bad_field")
         return (

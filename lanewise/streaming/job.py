@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from lanewise.sources.tables import SCHEMAS
 from lanewise.sources.text import scan_lines
@@ -56,12 +56,8 @@ class LiveJob(ABC):
         self._outputs = outputs
 
     @abstractmethod
-    def source(self) -> DataFrame:
-        """The stream whose micro-batches go to :meth:`process`."""
-
-    @abstractmethod
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply a micro-batch. After a failure the same batch is applied again."""
+    def writer(self) -> DataStreamWriter:
+        """The stream and its sink."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -75,12 +71,10 @@ class LiveJob(ABC):
         """Start or resume in the background, with the arguments of ``DataStreamWriter.trigger``."""
         spark = self.feed.spark
         if exists(spark, self.feed.folder("finished")):
-            raise RuntimeError(f"the job in {self.feed.checkpoint} has ended and takes no more input")
+            raise RuntimeError(f"the job in {self.feed.checkpoint} has ended for good")
         if not exists(spark, self.feed.folder("stream")):
             require_absent(spark, *self._outputs)
-        writer = self.source().writeStream.foreachBatch(self.process)
-        if trigger:
-            writer = writer.trigger(**trigger)
+        writer = self.writer().trigger(**trigger) if trigger else self.writer()
         return writer.start(checkpointLocation=self.feed.folder("stream"))
 
     def catch_up(self) -> None:
@@ -95,3 +89,22 @@ class LiveJob(ABC):
             make_folder(spark, self.feed.folder("finished"))
         if batches := children(spark, self.feed.folder("stream/commits"), "[0-9]*"):
             self.flush(max(map(int, batches)) + 1)
+
+
+class BatchwiseJob(LiveJob):
+    """A live job that applies ordinary DataFrame operations to each micro-batch.
+
+    Such a job can aggregate a flooding key before it sorts, which a stateful operator cannot: that
+    would hand all of the key's rows to one task.
+    """
+
+    @abstractmethod
+    def source(self) -> DataFrame:
+        """The stream whose micro-batches go to :meth:`process`."""
+
+    @abstractmethod
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply a micro-batch. After a failure the same batch is applied again."""
+
+    def writer(self):
+        return self.source().writeStream.foreachBatch(self.process)

@@ -25,11 +25,11 @@ from lanewise.sinks.batches import AppendLog
 from lanewise.sinks.merged_table import MergedTable
 from lanewise.sources.tables import read_reports
 from lanewise.storage import cached
-from lanewise.streaming.job import Feed, LiveJob
+from lanewise.streaming.job import BatchwiseJob, Feed
 from lanewise.streaming.replay import replay
 
 
-class LiveTable(LiveJob):
+class LiveTable(BatchwiseJob):
     """Summarises each micro-batch in the shape of a stored table and merges it in."""
 
     def __init__(self, feed: Feed, output: str | None, schema: str, partition: Column):
@@ -58,11 +58,14 @@ class RollingSegmentSpeed(LiveTable):
     """Each segment's report count and average speed over five minutes, starting at every minute."""
 
     def __init__(self, feed: Feed, output: str | None = None):
-        schema = "xway int, dir int, seg int, window_start bigint, n_reports bigint, speed_sum bigint"
+        schema = (
+            "xway int, dir int, seg int, window_start bigint, n_reports bigint, speed_sum bigint"
+        )
         super().__init__(feed, output, schema, partition=day_start("window_start"))
 
     def source(self):
-        return self.feed.reports().where(in_traffic_flow()).select("time_s", "spd", "lane", *SEGMENT)
+        flowing = self.feed.reports().where(in_traffic_flow())
+        return flowing.select("time_s", "spd", "lane", *SEGMENT)
 
     def summarise(self, batch):
         # Minutes are totalled first, so that it is they and not the reports that are copied.
@@ -118,11 +121,14 @@ class ExpresswayVisits(LiveTable):
     _MAX_GAP_S = FIVE_MINUTES
 
     def __init__(self, feed: Feed, output: str | None = None):
-        schema = "vid bigint, xway int, start_time int, end_time int, n_reports bigint, top_speed int"
+        schema = (
+            "vid bigint, xway int, start_time int, end_time int, n_reports bigint, top_speed int"
+        )
         super().__init__(feed, output, schema, partition=day_start("start_time"))
 
     def source(self):
-        return self.feed.reports().where(present("vid", "xway")).select("vid", "xway", "time_s", "spd")
+        placed = self.feed.reports().where(present("vid", "xway"))
+        return placed.select("vid", "xway", "time_s", "spd")
 
     def summarise(self, batch):
         # The reports of a period as short as the gap belong to one visit. Reducing each period
@@ -179,7 +185,8 @@ class EntryExitMatch(LiveTable):
 
     def summarise(self, batch):
         earliest_entry = as_long("time_s") - F.when(on_exit_lane(), LONGEST_JOURNEY_S).otherwise(0)
-        return batch.withColumn("day_start", F.explode(periods_covering(DAY, earliest_entry, "time_s")))
+        days = periods_covering(DAY, earliest_entry, "time_s")
+        return batch.withColumn("day_start", F.explode(days))
 
     def combine(self, rows):
         ramps = rows.drop("exit_time", "exit_seg")
@@ -192,7 +199,8 @@ class EntryExitMatch(LiveTable):
         next_exit = F.last(F.when(on_exit_lane(), an_exit), ignorenulls=True).over(newest_first)
         matches = (
             seconds.withColumn("next", next_exit)
-            .where(on_entry_lane() & (as_long("next.exit_time") - F.col("time_s") <= LONGEST_JOURNEY_S))
+            .where(on_entry_lane())
+            .where(as_long("next.exit_time") - F.col("time_s") <= LONGEST_JOURNEY_S)
             .select(*journey, "time_s", "lane", "next.*")
         )
         return ramps.join(matches, [*journey, "time_s", "lane"], "left")

@@ -28,8 +28,8 @@ from lanewise.sinks.batches import AppendLog, Snapshots
 from lanewise.sources.archive import write_line_deliveries
 from lanewise.sources.tables import read_line_archive, read_reports
 from lanewise.sources.text import with_arrival_key, with_row_ids
-from lanewise.storage import work_folder
-from lanewise.streaming.job import Feed, LiveJob
+from lanewise.storage import cached, work_folder
+from lanewise.streaming.job import BatchwiseJob, Feed
 from lanewise.streaming.replay import replay
 
 logger = logging.getLogger(__name__)
@@ -41,7 +41,8 @@ class WindowTallies:
     def __init__(self, feed: Feed, report: WindowReport):
         self._report = report
         self._snapshots = Snapshots(feed.spark, feed.folder("tallies"))
-        self._late = AppendLog(feed.spark, feed.folder("late"), "window_start bigint, n_reports bigint")
+        late_schema = "window_start bigint, n_reports bigint"
+        self._late = AppendLog(feed.spark, feed.folder("late"), late_schema)
 
     def advance(self, matches: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch's matching reports; return the tallies it closed, with ``closed_by_seq``."""
@@ -50,12 +51,12 @@ class WindowTallies:
         carried = self.still_open(batch_id)
         if carried is not None:
             arrivals = arrivals.union(carried.select("window_start", "seq"))
-        closings = window_closings(arrivals)
 
-        tallies = self._report.tally(with_lateness(windowed, closings), "is_late")
-        if carried is not None:
-            tallies = self._report.merge(tallies.unionByName(carried), "is_late")
-        tallies = self._snapshots.save(tallies.join(closings, "window_start"), batch_id)
+        with cached(window_closings(arrivals)) as closings:
+            tallies = self._report.tally(with_lateness(windowed, closings), "is_late")
+            if carried is not None:
+                tallies = self._report.merge(tallies.unionByName(carried), "is_late")
+            tallies = self._snapshots.save(tallies.join(closings, "window_start"), batch_id)
 
         self._late.append(tallies.where("is_late"), batch_id)
         return tallies.where(~F.col("is_late") & F.col("closed_by_seq").isNotNull())
@@ -72,7 +73,7 @@ class WindowTallies:
         return self._late.read().agg(F.sum("n_reports")).first()[0] or 0
 
 
-class LiveReport(LiveJob):
+class LiveReport(BatchwiseJob):
     """Reads arriving text files and appends each of a report's results to its CSV output, if any.
 
     Rejected lines go to a Parquet ``quarantine``, by default inside the checkpoint. With ``strict``
@@ -161,8 +162,8 @@ def live_segment_speed(
     return LiveReport(feed, SegmentSpeed(segment=segment), outputs, **options)
 
 
-class ClosedHours(LiveJob):
-    """Appends the exit count of each hour of a typed feed once it has closed, and never the open one."""
+class ClosedHours(BatchwiseJob):
+    """Appends each hour's exit count from a typed feed once it has closed, never the open one."""
 
     def __init__(self, feed: Feed, output: str | None = None):
         self._report = ExitLaneVolume()

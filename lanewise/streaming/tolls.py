@@ -3,8 +3,8 @@
 * The feed is settled minute by minute. A minute closes when a report of a later one arrives, and
   reports that come for it afterwards are ignored. A quote is therefore never revised.
 * A vehicle that enters a segment is quoted the toll of :mod:`lanewise.plans.tolls`.
-* The quote is waived if an accident lies in that segment or up to four ahead: two vehicles that each
-  stood for four reports at one spot during the five minutes that set the price.
+* The quote is waived if an accident lies in that segment or up to four ahead: two vehicles that
+  each stood for four reports at one spot during the five minutes that set the price.
 * The quote is charged when the vehicle leaves, for another segment or by the exit ramp.
 """
 
@@ -30,7 +30,8 @@ from lanewise.plans.tolls import (
 )
 from lanewise.sinks.batches import AppendLog, Snapshots
 from lanewise.sources.tables import read_reports
-from lanewise.streaming.job import Feed, LiveJob
+from lanewise.storage import cached
+from lanewise.streaming.job import BatchwiseJob, Feed
 from lanewise.streaming.replay import replay
 
 WAIVER_REACH = 4
@@ -62,7 +63,7 @@ def accident_approaches(reports: DataFrame) -> DataFrame:
 
 
 def post_moves(closed: DataFrame, traffic: DataFrame, accounts: DataFrame | None) -> DataFrame:
-    """Turn ``closed`` reports into ledger rows, priced from ``traffic``, that continue ``accounts``.
+    """Turn ``closed`` reports into ledger rows that continue ``accounts``, priced by ``traffic``.
 
     The reports must be one per vehicle and second, which bounds a vehicle's rows by the seconds in
     the batch. ``accounts`` holds each vehicle's last ledger row. These come out again, with
@@ -79,20 +80,22 @@ def post_moves(closed: DataFrame, traffic: DataFrame, accounts: DataFrame | None
     waivers = accident_approaches(traffic).withColumn("is_waived", F.lit(True))
     prices = toll_prices(minute_traffic(traffic)).join(waivers, [*SEGMENT, "minute"], "left")
     waived = F.when(F.col("is_waived"), F.col("toll")).otherwise(0)
+    brought_forward_or_charged = F.coalesce("balance_cents", "charge_cents")
     return (
         rows.select("*", minute_start(), is_new.alias("is_new"))
         .withColumn("stayed", F.col("is_new") & place.eqNullSafe(F.lag(place).over(timeline)))
         .where(~F.col("stayed"))
-        .join(prices, [*SEGMENT, "minute"], "left")
+        .join(prices.withColumn("is_exit", F.lit(False)), [*SEGMENT, "minute", "is_exit"], "left")
         .withColumn("waived_cents", waived)
         .withColumn("quote_cents", F.coalesce("quote_cents", F.col("toll") - waived, F.lit(0)))
         .withColumn("charge_cents", F.lag("quote_cents", default=0).over(timeline))
-        .withColumn("balance_cents", F.sum(F.coalesce("balance_cents", "charge_cents")).over(timeline))
-        .select(*rows.columns, "is_new", F.lead("time_s").over(timeline).isNull().alias("is_latest"))
+        .withColumn("balance_cents", F.sum(brought_forward_or_charged).over(timeline))
+        .withColumn("is_latest", F.lead("time_s").over(timeline).isNull())
+        .select(*rows.columns, "is_new", "is_latest")
     )
 
 
-class TollAccounts(LiveJob):
+class TollAccounts(BatchwiseJob):
     """Appends a row to the ``ledger`` whenever a vehicle enters a segment or takes an exit."""
 
     def __init__(self, feed: Feed, output: str | None = None):
@@ -109,12 +112,14 @@ class TollAccounts(LiveJob):
         if (earlier := self._traffic.before(batch_id)) is not None:
             was_open = self._open_minute(earlier)
         if was_open is not None:
-            reports = batch.unionByName(earlier.where(F.col("time_s") >= was_open - PRICING_PERIOD_S))
+            still_needed = earlier.where(F.col("time_s") >= was_open - PRICING_PERIOD_S)
+            reports = batch.unionByName(still_needed)
 
         minutes = assign_windows(reports, MINUTE)
-        on_time = with_lateness(minutes, window_closings(minutes)).where(~F.col("is_late"))
-        kept = one_per_second(on_time, "seq", "spd", "lane", "pos", *SEGMENT)
-        traffic = self._traffic.save(kept, batch_id)
+        with cached(window_closings(minutes)) as closings:
+            on_time = with_lateness(minutes, closings).where(~F.col("is_late"))
+            kept = one_per_second(on_time, "seq", "spd", "lane", "pos", *SEGMENT)
+            traffic = self._traffic.save(kept, batch_id)
 
         closed = traffic.where(F.col("time_s") < F.lit(self._open_minute(traffic)))
         if was_open is not None:

@@ -2,7 +2,7 @@
 
 A report counts only if it is newer than all that its vehicle has sent before, which leaves out
 repeats and stragglers. A batch is first reduced to one report per vehicle and second by an
-aggregate. Even a tag that floods the feed is then sorted as at most one row per second of the batch.
+aggregate. Even a tag that floods the feed then has at most one row per second of the batch.
 """
 
 from abc import abstractmethod
@@ -18,7 +18,7 @@ from lanewise.operators.sequences import one_per_second
 from lanewise.plans.safety import SPOT, STOP_GAP_S, STOP_REPORTS
 from lanewise.sinks.batches import AppendLog, Snapshots
 from lanewise.sources.tables import read_reports
-from lanewise.streaming.job import Feed, LiveJob
+from lanewise.streaming.job import BatchwiseJob, Feed
 from lanewise.streaming.replay import replay
 
 
@@ -28,9 +28,9 @@ def extend_runs(
     """Give each report that counts the totals of its run up to and including it.
 
     A run's reports agree in ``alike`` and follow each other within ``max_gap_s``. The totals are
-    ``start_time``, ``n_reports``, ``speed_sum`` and ``top_speed``. ``ends_run`` marks a report whose
-    successor began another run, and ``is_latest`` one without a successor. The latest rows are the
-    next call's ``carried``, and come out of that call again with ``is_new`` false.
+    ``start_time``, ``n_reports``, ``speed_sum`` and ``top_speed``. ``ends_run`` marks a report
+    whose successor began another run, and ``is_latest`` one without a successor. The latest rows
+    are the next call's ``carried``, and come out of that call again with ``is_new`` false.
     """
     rows = one_per_second(reports, "seq", "spd", *alike).select(
         "vid",
@@ -52,6 +52,7 @@ def extend_runs(
     state = F.struct(*alike)
     gap_s = as_long("time_s") - F.lag("time_s").over(timeline)
     continues = state.eqNullSafe(F.lag(state).over(timeline)) & (gap_s <= max_gap_s)
+    run_start = F.when(F.col("starts_run"), F.col("start_time"))
     run = Window.partitionBy("vid", "start_time").orderBy("time_s")
     return (
         rows.withColumn("counts", F.col("seq") == F.min("seq").over(not_older))
@@ -59,7 +60,7 @@ def extend_runs(
         .withColumn("starts_run", ~continues)
         .withColumns(
             {
-                "start_time": F.max(F.when(F.col("starts_run"), F.col("start_time"))).over(timeline),
+                "start_time": F.max(run_start).over(timeline),
                 "ends_run": F.lead("starts_run", default=False).over(timeline),
                 "is_latest": F.lead("time_s").over(timeline).isNull(),
             }
@@ -75,7 +76,7 @@ def extend_runs(
     )
 
 
-class VehicleRuns(LiveJob):
+class VehicleRuns(BatchwiseJob):
     """Follows each vehicle's current run from batch to batch and appends the noteworthy ones."""
 
     def __init__(self, feed: Feed, output: str, schema: str, alike: Sequence[str], max_gap_s: int):
@@ -134,7 +135,9 @@ class SpeedingEpisodes(VehicleRuns):
     _MIN_REPORTS = 3
     _MAX_GAP_S = 90
 
-    def __init__(self, feed: Feed, output: str | None = None, speed_limit: int = GENERAL_SPEED_LIMIT):
+    def __init__(
+        self, feed: Feed, output: str | None = None, speed_limit: int = GENERAL_SPEED_LIMIT
+    ):
         schema = (
             "vid bigint, start_time int, end_time int, n_reports bigint, top_speed int, "
             "avg_speed bigint"
@@ -144,8 +147,9 @@ class SpeedingEpisodes(VehicleRuns):
         self._speed_limit = speed_limit
 
     def source(self):
-        reports = self.feed.reports().where(present("vid", "spd")).select("seq", "time_s", "vid", "spd")
-        return reports.withColumn("is_speeding", F.col("spd") > self._speed_limit)
+        reports = self.feed.reports().where(present("vid", "spd"))
+        is_speeding = (F.col("spd") > self._speed_limit).alias("is_speeding")
+        return reports.select("seq", "time_s", "vid", "spd", is_speeding)
 
     def is_due(self):
         return F.col("ends_run") & self._is_episode()

@@ -14,10 +14,10 @@ from lanewise.domain import CITY_APPROACH, CITY_CENTRE_SEGMENT
 from lanewise.functions.clock import FIVE_MINUTES
 from lanewise.operators.windows import assign_windows
 from lanewise.plans.reports import ExitLaneVolume, SegmentSpeed, SpeedingReport, WindowReport
-from lanewise.sinks.batches import AppendLog
+from lanewise.sinks.batches import no_rows
 from lanewise.sources.archive import write_report_deliveries
 from lanewise.sources.tables import read_reports
-from lanewise.storage import cached, exists, make_folder, write_json
+from lanewise.storage import exists, make_folder, write_json
 from lanewise.streaming.job import Feed, LiveJob
 from lanewise.streaming.replay import replay
 
@@ -36,30 +36,35 @@ class WatermarkedReport(LiveJob):
         output: str | None = None,
         allowance_s: int = 0,
     ):
-        # Spark holds the last windows back for ever. A file dropped into this folder becomes a
-        # report from the end of time that closes them, while its own window stays open.
+        self._report = report
+        self._result = result
+        self._output = output or feed.folder(result)
+        self._allowance_s = allowance_s
         self._signals = feed.folder("end-of-input")
+        super().__init__(feed, self._output)
         make_folder(feed.spark, self._signals)
-        end = feed.spark.readStream.text(self._signals).select(F.lit(_END_OF_TIME_S).alias("time_s"))
+        self._rows = self._closed_windows()
 
-        matches = feed.reports().where(report.matches()).unionByName(end, allowMissingColumns=True)
-        tallies = report.tally(assign_windows(matches, report.window_s, allowance_s))
-        rows = report.finish(tallies.withColumn("time_s", F.col("time_s").cast("int")))[result]
-        self._rows = rows.select("window_start", *report.columns(result))
-        self._log = AppendLog(feed.spark, output or feed.folder(result), self._rows.schema.toDDL())
-        super().__init__(feed, self._log.path)
+    def _closed_windows(self) -> DataFrame:
+        # Spark holds the last windows back for ever. A file dropped among the signals becomes a
+        # report from the end of time that closes them, while its own window stays open.
+        signals = self.feed.spark.readStream.text(self._signals)
+        end = signals.select(F.lit(_END_OF_TIME_S).alias("time_s"))
 
-    def source(self):
-        return self._rows
+        report = self._report
+        matches = self.feed.reports().where(report.matches())
+        ticking = matches.unionByName(end, allowMissingColumns=True)
+        tallies = report.tally(assign_windows(ticking, report.window_s, self._allowance_s))
+        results = report.finish(tallies.withColumn("time_s", F.col("time_s").cast("int")))
+        return results[self._result].select("window_start", *report.columns(self._result))
 
-    def process(self, batch, batch_id):
-        # The state store commits only what has been read, so a repeated batch is read again too.
-        with cached(batch):
-            batch.count()
-            self._log.append(batch, batch_id)
+    def writer(self):
+        return self._rows.writeStream.format("parquet").option("path", self._output)
 
     def result(self):
-        return self._log.read()
+        if not exists(self.feed.spark, self._output):
+            return no_rows(self.feed.spark, self._rows.schema)
+        return self.feed.spark.read.schema(self._rows.schema).parquet(self._output)
 
     def finish(self):
         signal = f"{self._signals}/end.json"

@@ -168,15 +168,20 @@ def build_parser() -> ArgumentParser:
     def command(name, run, required=("--input",), optional=(), numbers=()) -> ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
-        for flag in [*required, *optional]:
-            options.add_argument(flag, required=flag in required, metavar="PATH")
-        for flag in numbers:
-            options.add_argument(flag, required=True, type=int, metavar="N")
+        for flags in [*required, *optional]:
+            options.add_argument(*flags.split("|"), required=flags in required, metavar="PATH")
+        for flags in numbers:
+            options.add_argument(*flags.split("|"), required=True, type=int, metavar="N")
         return options
 
     output, both = ["--output"], ["--input", "--output"]
-    zone = ["--window", "--speed-limit", "--start-segment", "--end-segment"]
-    speeds = ["--averages-output", "--fastest-output"]
+    speeds = ["--averages-output|--output1", "--fastest-output|--output2"]
+    zone = [
+        "--window|--time",
+        "--speed-limit|--speed",
+        "--start-segment|--startSegment",
+        "--end-segment|--endSegment",
+    ]
     for text_job in (
         command("exit-lane-volume", _exit_lane_volume, optional=output),
         command("speeding-report", _speeding_report, optional=output, numbers=zone),

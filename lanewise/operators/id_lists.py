@@ -20,10 +20,10 @@ def arrival_stretch(reports: DataFrame) -> Column:
     return F.shiftright("seq", _STRETCH_BITS).alias("stretch")
 
 
-def joined_in_arrival_order(value: str) -> Column:
-    """Aggregate ids, or pieces of a list, into one hyphenated text in the order of ``seq``."""
-    arrivals = F.sort_array(F.collect_list(F.struct("seq", F.col(value).alias("item"))))
-    return F.array_join(arrivals["item"].cast("array<string>"), "-")
+def joined_in_arrival_order(text: str) -> Column:
+    """Aggregate a column of ids, or of pieces of a list, with hyphens in the order of ``seq``."""
+    arrivals = F.sort_array(F.collect_list(F.struct("seq", text)))
+    return F.array_join(arrivals[text], "-").alias(text)
 
 
 def bracketed(text: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The most narrow rows that are sent to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 1_500_000
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:

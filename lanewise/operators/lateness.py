@@ -4,12 +4,15 @@ A window closes when the first report of any later window arrives. That depends
 arrival in each window, so the reports are aggregated and looked up but never sorted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.operators.joins import join_lookup
+from lanewise.operators.joins import MAX_BROADCAST_ROWS, join_lookup
+from lanewise.operators.windows import assign_windows, per_window
+from lanewise.storage import cached
 
 
 def first_later_arrival(time: str, by: Sequence[str] = ()) -> Column:
@@ -22,16 +25,21 @@ def first_later_arrival(time: str, by: Sequence[str] = ()) -> Column:
     return F.min("seq").over(later.rangeBetween(Window.unboundedPreceding, -1))
 
 
-def window_closings(windowed: DataFrame) -> DataFrame:
-    """Return each ``window_start`` with ``closed_by_seq``, which is null for the newest window."""
-    firsts = windowed.groupBy("window_start").agg(F.min("seq").alias("seq"))
-    return firsts.select("window_start", first_later_arrival("window_start").alias("closed_by_seq"))
+@contextmanager
+def judged_for_lateness(reports: DataFrame, window_s: int) -> Iterator[DataFrame]:
+    """Yield the reports with ``window_start``, ``closed_by_seq`` and ``is_late``.
 
-
-def with_lateness(windowed: DataFrame, closings: DataFrame) -> DataFrame:
-    """Add ``is_late``: whether the report arrived after the one that closed its window.
-
-    ``closings`` comes from :func:`window_closings` and should be cached or stored.
+    ``closed_by_seq`` is the arrival that closed the report's window, null for the newest window.
     """
-    is_late = F.coalesce(F.col("seq") > F.col("closed_by_seq"), F.lit(False)).alias("is_late")
-    return join_lookup(windowed, closings, ["window_start"]).select(*windowed.columns, is_late)
+    windowed = assign_windows(reports, window_s)
+    firsts = per_window(windowed).agg(F.min("seq").alias("seq"))
+    closed_by = first_later_arrival("window_start").alias("closed_by_seq")
+    closings = firsts.select("window_start", closed_by)
+    is_late = F.expr("(seq > closed_by_seq) IS TRUE")
+
+    if 2**32 // window_s < MAX_BROADCAST_ROWS:
+        # A 32-bit clock has too few such windows for counting them to be worth a job.
+        yield windowed.join(F.broadcast(closings), "window_start").withColumn("is_late", is_late)
+    else:
+        with cached(closings):
+            yield join_lookup(windowed, closings, ["window_start"]).withColumn("is_late", is_late)

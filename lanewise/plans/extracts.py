@@ -10,6 +10,7 @@ from lanewise.functions.predicates import on_exit_lane, on_segment, present, spe
 from lanewise.operators.windows import assign_windows, tumble, with_event_time
 from lanewise.plans.reports import (
     SegmentSpeed,
+    as_tallies,
     exit_lane_volume,
     labelled_union,
     list_pieces,
@@ -67,8 +68,8 @@ def first_sightings_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def exiting_vehicles_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles on each exit ramp per hour, listed in arrival order."""
     exits = read_reports(spark, data_dir).where(on_exit_lane() & present("vid", *SEGMENT))
-    lists = vehicle_lists(list_pieces(assign_windows(exits, HOUR), *SEGMENT), *SEGMENT)
-    return lists.select(*SEGMENT, "window_start", "vids")
+    pieces = list_pieces(as_tallies(assign_windows(exits, HOUR)), *SEGMENT)
+    return vehicle_lists(pieces, *SEGMENT).select(*SEGMENT, "window_start", "vids")
 
 
 def overall_vehicle_speeds_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,7 @@ def expressway_speeds_csv_query(spark: SparkSession, data_dir: str) -> DataFrame
     report = SegmentSpeed(segment=CITY_CENTRE_SEGMENT)
     matches = read_reports(spark, data_dir).where(report.matches() & present("xway"))
     columns = ["window_start", "xway", "vid", "avg_speed"]
-    with cached(report.tally(assign_windows(matches, report.window_s), "xway")) as totals:
+    with cached(report.tally(matches, "xway")) as totals:
         written = {
             name: write_csv(rows.select(*columns), work_folder(spark, name))
             for name, rows in report.finish(totals, "xway").items()

@@ -7,12 +7,11 @@ from lanewise.functions.aggregates import report_count
 from lanewise.functions.arithmetic import whole_quotient
 from lanewise.functions.clock import HOUR, day_start, hour_start
 from lanewise.functions.predicates import on_exit_lane, present
-from lanewise.operators.lateness import window_closings, with_lateness
-from lanewise.operators.windows import assign_windows
+from lanewise.operators.lateness import judged_for_lateness
 from lanewise.sinks.merged_table import MergedTable
 from lanewise.sources.archive import write_report_deliveries
 from lanewise.sources.tables import read_reports
-from lanewise.storage import cached, materialize, temporary_folder, work_folder
+from lanewise.storage import materialize, temporary_folder, work_folder
 
 
 class SegmentHours:
@@ -80,10 +79,8 @@ class HourlyExitCounts:
 
     def publish(self, reports: DataFrame) -> None:
         """Store the counts as a live job gives them, without reports that missed their hour."""
-        exits = assign_windows(reports.where(on_exit_lane()), HOUR)
-        with cached(window_closings(exits)) as closings:
-            on_time = with_lateness(exits, closings).where(~F.col("is_late"))
-            self._replace(on_time.groupBy(hour_start()).agg(report_count()))
+        with judged_for_lateness(reports.where(on_exit_lane()), HOUR) as exits:
+            self._replace(exits.where(~F.col("is_late")).groupBy(hour_start()).agg(report_count()))
 
     def restate(self, reports: DataFrame) -> DataFrame:
         """Correct the hours whose stored count differs from their full one, and list them.

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.domain import EXIT_LANE, SpeedZone
-from lanewise.functions.aggregates import best_row, first_arrival, report_count
+from lanewise.functions.aggregates import best_row, first_arrival
 from lanewise.functions.arithmetic import whole_quotient
 from lanewise.functions.clock import HOUR
 from lanewise.functions.predicates import on_segment, present, speeding_in
@@ -24,37 +24,42 @@ from lanewise.operators.windows import assign_windows, per_window
 from lanewise.sources.tables import column_names
 
 
-def _first_report(by: Sequence[str]) -> list[Column]:
-    """Aggregates for the first report's fields. They apply to reports and to their own results."""
-    fields = [name for name in ("time_s", "xway") if name not in by]
-    return [F.min("seq").alias("seq"), *(first_arrival(name).alias(name) for name in fields)]
+def as_tallies(reports: DataFrame) -> DataFrame:
+    """Make each report a tally of one, with whichever totals its fields allow.
+
+    A tally stands for some reports of one window. It has the ``seq``, ``time_s`` and ``xway`` of
+    the first of them, and the totals ``n_reports``, ``speed_sum`` and ``vids``.
+    """
+    totals = {"n_reports": F.lit(1)}
+    if "spd" in reports.columns:
+        totals["speed_sum"] = F.col("spd")
+    if "vid" in reports.columns:
+        totals["vids"] = F.col("vid").cast("string")
+    return reports.withColumns(totals)
 
 
-def _total(name: str) -> Column:
-    return F.sum(name).alias(name)
+def _merged(by: Sequence[str]) -> list[Column]:
+    """The aggregates that every merge of tallies has."""
+    firsts = (first_arrival(name).alias(name) for name in ("time_s", "xway") if name not in by)
+    return [F.min("seq").alias("seq"), *firsts, F.sum("n_reports").alias("n_reports")]
 
 
-def list_pieces(windowed: DataFrame, *by: str) -> DataFrame:
-    """Summarise each stretch of a window's arrivals, with its part of the vehicle list."""
-    pieces = per_window(windowed, *by, arrival_stretch(windowed)).agg(
-        *_first_report(by), report_count(), joined_in_arrival_order("vid").alias("vids")
-    )
-    return pieces.drop("stretch")
+def list_pieces(tallies: DataFrame, *by: str) -> DataFrame:
+    """Merge the tallies of each stretch of a window's arrivals, and so a piece of its list."""
+    stretches = per_window(tallies, *by, arrival_stretch(tallies))
+    return stretches.agg(*_merged(by), joined_in_arrival_order("vids")).drop("stretch")
 
 
 def vehicle_lists(pieces: DataFrame, *by: str) -> DataFrame:
     """Join a window's pieces to ``first_time``, ``xway``, ``n_reports`` and ``vids``."""
-    lists = per_window(pieces, *by).agg(
-        *_first_report(by), _total("n_reports"), joined_in_arrival_order("vids").alias("vids")
-    )
+    lists = per_window(pieces, *by).agg(*_merged(by), joined_in_arrival_order("vids"))
     return lists.withColumn("vids", bracketed("vids")).withColumnRenamed("time_s", "first_time")
 
 
-def speed_totals(windowed: DataFrame, *by: str) -> DataFrame:
-    """Count and add up each vehicle's speeds per window."""
-    return per_window(windowed, *by, "vid").agg(
-        *_first_report(by), report_count(), F.sum("spd").alias("speed_sum")
-    )
+def speed_totals(tallies: DataFrame, *by: str) -> DataFrame:
+    """Merge the tallies of each vehicle and window."""
+    speed_sum = F.sum("speed_sum").alias("speed_sum")
+    return per_window(tallies, "vid", *by).agg(*_merged(by), speed_sum)
 
 
 def vehicle_averages(totals: DataFrame) -> DataFrame:
@@ -72,8 +77,8 @@ def fastest_first() -> list[Column]:
 class WindowReport(ABC):
     """A report over tumbling windows, in steps that batch and live jobs share.
 
-    Matching reports are reduced to tallies. Tallies of the same window can be merged, which lets a
-    live job carry a window from batch to batch without its reports.
+    Tallies can be merged again and again, which lets a live job carry a window from batch to batch
+    without its reports.
     """
 
     window_s: int = HOUR
@@ -90,13 +95,9 @@ class WindowReport(ABC):
     def matches(self) -> Column:
         """The condition for a report to count."""
 
-    @abstractmethod
-    def tally(self, windowed: DataFrame, *by: str) -> DataFrame:
-        """Reduce matching reports to rows that include ``n_reports`` and their lowest ``seq``."""
-
     @abstractmethod
     def merge(self, tallies: DataFrame, *by: str) -> DataFrame:
-        """Combine tallies that were made separately."""
+        """Reduce tallies to fewer that give the same results."""
 
     @abstractmethod
     def finish(self, tallies: DataFrame, *by: str) -> dict[str, DataFrame]:
@@ -106,6 +107,10 @@ class WindowReport(ABC):
         """The names of a result's columns."""
         return column_names(self.schemas[result])
 
+    def tally(self, matches: DataFrame, *by: str, allowance_s: int = 0) -> DataFrame:
+        """Assign matching reports to their windows and merge them."""
+        return self.merge(as_tallies(assign_windows(matches, self.window_s, allowance_s)), *by)
+
     def evaluate(
         self, reports: DataFrame, by: Sequence[str] = (), with_window: bool = False
     ) -> dict[str, DataFrame]:
@@ -113,9 +118,9 @@ class WindowReport(ABC):
 
         ``with_window`` puts ``window_start`` in front of the columns.
         """
-        windowed = assign_windows(reports.where(self.matches()), self.window_s)
+        tallies = self.tally(reports.where(self.matches()), *by)
         results = {}
-        for name, rows in self.finish(self.tally(windowed, *by), *by).items():
+        for name, rows in self.finish(tallies, *by).items():
             keys = [key for key in by if key not in self.columns(name)]
             window = ["window_start"] if with_window else []
             results[name] = rows.select(*window, *keys, *self.columns(name))
@@ -134,11 +139,8 @@ class ExitLaneVolume(WindowReport):
     def matches(self):
         return F.col("lane") == self.lane
 
-    def tally(self, windowed, *by):
-        return per_window(windowed, *by).agg(*_first_report(by), report_count())
-
     def merge(self, tallies, *by):
-        return per_window(tallies, *by).agg(*_first_report(by), _total("n_reports"))
+        return per_window(tallies, *by).agg(*_merged(by))
 
     def finish(self, tallies, *by):
         volume = tallies.withColumnRenamed("time_s", "first_time")
@@ -157,11 +159,8 @@ class SpeedingReport(WindowReport):
     def matches(self):
         return speeding_in(self.zone) & present("vid")
 
-    def tally(self, windowed, *by):
-        return list_pieces(windowed, *by)
-
     def merge(self, tallies, *by):
-        return tallies
+        return list_pieces(tallies, *by)
 
     def finish(self, tallies, *by):
         return {"speeding": vehicle_lists(tallies, *by)}
@@ -179,13 +178,8 @@ class SegmentSpeed(WindowReport):
     def matches(self):
         return on_segment(self.segment) & present("vid", "spd")
 
-    def tally(self, windowed, *by):
-        return speed_totals(windowed, *by)
-
     def merge(self, tallies, *by):
-        return per_window(tallies, *by, "vid").agg(
-            *_first_report(by), _total("n_reports"), _total("speed_sum")
-        )
+        return speed_totals(tallies, *by)
 
     def finish(self, tallies, *by):
         averages = vehicle_averages(tallies)

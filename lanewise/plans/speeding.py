@@ -14,6 +14,7 @@ from lanewise.operators.ranking import top_per_group
 from lanewise.operators.sequences import one_per_second, runs
 from lanewise.operators.windows import assign_windows, per_window
 from lanewise.plans.reports import (
+    as_tallies,
     fastest_first,
     list_pieces,
     speed_totals,
@@ -34,7 +35,7 @@ def speeding_by_expressway(
     windowed = assign_windows(reports.where(speeding_in(zone) & present("vid", "xway")), window_s)
     vehicles = per_window(windowed, "xway").agg(vehicle_count())
     return (
-        vehicle_lists(list_pieces(windowed, "xway"), "xway")
+        vehicle_lists(list_pieces(as_tallies(windowed), "xway"), "xway")
         .join(vehicles, ["window_start", "xway"])
         .select("xway", "window_start", "first_time", "n_reports", "n_vehicles", "vids")
     )
@@ -78,7 +79,7 @@ def speeding_all_zones(reports: DataFrame, zones: DataFrame) -> DataFrame:
     """Give the speeding report of every usable zone, each with its own window, in one scan."""
     offences = zone_offences(reports.where(present("xway")), zones.where(_zone_fault().isNull()))
     windowed = offences.withColumn("window_start", period_start(F.col("window_s")))
-    lists = vehicle_lists(list_pieces(windowed, "zone_id"), "zone_id")
+    lists = vehicle_lists(list_pieces(as_tallies(windowed), "zone_id"), "zone_id")
     return lists.select("zone_id", "window_start", "first_time", "xway", "n_reports", "vids")
 
 
@@ -161,7 +162,7 @@ def section_speed_control(
 
 def _hourly_averages(reports: DataFrame, *by: str) -> DataFrame:
     windowed = assign_windows(reports.where(present("vid", "spd", "xway", "seg")), HOUR)
-    averages = vehicle_averages(speed_totals(windowed, *by))
+    averages = vehicle_averages(speed_totals(as_tallies(windowed), *by))
     return averages.withColumnRenamed("window_start", "hour_start")
 
 

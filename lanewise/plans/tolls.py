@@ -8,6 +8,7 @@ from lanewise.functions.aggregates import report_count
 from lanewise.functions.arithmetic import whole_quotient
 from lanewise.functions.clock import FIVE_MINUTES, MINUTE, day_start, period_start
 from lanewise.functions.predicates import plausible_speed, present
+from lanewise.operators.joins import join_lookup
 from lanewise.operators.sequences import one_per_second
 from lanewise.sources.tables import read_reports
 from lanewise.storage import materialize
@@ -48,14 +49,17 @@ def congestion_toll_bills(reports: DataFrame) -> DataFrame:
     back afterwards if the vehicle ended its previous day on the same segment.
     """
     kept = materialize(one_per_second(reports.where(tollable()), "spd", *SEGMENT), "toll-reports")
+    prices = materialize(toll_prices(minute_traffic(kept)), "toll-prices")
 
     place = F.struct(*SEGMENT)
     in_day = Window.partitionBy("vid", "day_start").orderBy("time_s")
-    days = (
+    crossings = (
         kept.select("vid", "time_s", *SEGMENT, day_start())
         .select("*", minute_start(), place.eqNullSafe(F.lag(place).over(in_day)).alias("stayed"))
         .where(~F.col("stayed"))
-        .join(toll_prices(minute_traffic(kept)), [*SEGMENT, "minute"], "left")
+    )
+    days = (
+        join_lookup(crossings, prices, [*SEGMENT, "minute"], "left")
         .fillna({"toll": 0})
         .groupBy("vid", "day_start")
         .agg(

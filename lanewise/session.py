@@ -5,6 +5,9 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     # Recording the Python call site of every Column operation dominates planning of wide queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A live job needs more than the default hundred generated classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

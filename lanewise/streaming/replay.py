@@ -1,5 +1,6 @@
 """Play an archived feed to a live job, to backfill its outputs or to try it out."""
 
+import math
 from collections.abc import Callable
 from typing import TypeVar
 
@@ -11,21 +12,25 @@ from lanewise.streaming.job import Feed, LiveJob
 
 Job = TypeVar("Job", bound=LiveJob)
 
+_ROWS_PER_DELIVERY = 10**10
+
 
 def replay(
     archive: DataFrame,
     make_job: Callable[[Feed], Job],
     write_deliveries: Callable[[DataFrame, str, int], list[str]] = write_report_deliveries,
     *,
-    n_deliveries: int = 3,
+    n_deliveries: int | None = None,
     finish: bool = True,
 ) -> Job:
     """Hand the archive to a job in deliveries, and return the job.
 
-    The job is stopped after each delivery and resumed from its checkpoint for the next. Unless
-    ``finish`` is false, the last delivery ends the input.
+    The job is stopped after each delivery and resumed from its checkpoint for the next. By default
+    there are enough deliveries to bound the size of a batch, and at least two. Unless ``finish`` is
+    false, the last one ends the input.
     """
     spark = archive.sparkSession
+    n_deliveries = n_deliveries or max(2, math.ceil(archive.count() / _ROWS_PER_DELIVERY))
     with temporary_folder(spark) as folder:
         deliveries = write_deliveries(archive, f"{folder}/deliveries", n_deliveries)
         inbox = f"{folder}/inbox"

@@ -14,21 +14,21 @@ from pyspark.sql import functions as F
 
 from lanewise.domain import CITY_APPROACH, CITY_CENTRE_SEGMENT, SpeedZone
 from lanewise.functions.clock import FIVE_MINUTES
-from lanewise.operators.lateness import window_closings, with_lateness
+from lanewise.operators.lateness import judged_for_lateness
 from lanewise.operators.parsing import fail_on_rejections, screened
-from lanewise.operators.windows import assign_windows
 from lanewise.plans.reports import (
     ExitLaneVolume,
     SegmentSpeed,
     SpeedingReport,
     WindowReport,
+    as_tallies,
     labelled_union,
 )
 from lanewise.sinks.batches import AppendLog, Snapshots
 from lanewise.sources.archive import write_line_deliveries
 from lanewise.sources.tables import read_line_archive, read_reports
 from lanewise.sources.text import with_arrival_key, with_row_ids
-from lanewise.storage import cached, work_folder
+from lanewise.storage import work_folder
 from lanewise.streaming.job import BatchwiseJob, Feed
 from lanewise.streaming.replay import replay
 
@@ -46,18 +46,12 @@ class WindowTallies:
 
     def advance(self, matches: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch's matching reports; return the tallies it closed, with ``closed_by_seq``."""
-        windowed = assign_windows(matches, self._report.window_s)
-        arrivals = windowed.select("window_start", "seq")
-        carried = self.still_open(batch_id)
-        if carried is not None:
-            arrivals = arrivals.union(carried.select("window_start", "seq"))
-
-        with cached(window_closings(arrivals)) as closings:
-            tallies = self._report.tally(with_lateness(windowed, closings), "is_late")
-            if carried is not None:
-                tallies = self._report.merge(tallies.unionByName(carried), "is_late")
-            tallies = self._snapshots.save(tallies.join(closings, "window_start"), batch_id)
-
+        tallies = as_tallies(matches)
+        if (carried := self.still_open(batch_id)) is not None:
+            tallies = tallies.unionByName(carried, allowMissingColumns=True)
+        with judged_for_lateness(tallies, self._report.window_s) as judged:
+            merged = self._report.merge(judged, "is_late", "closed_by_seq")
+            tallies = self._snapshots.save(merged, batch_id)
         self._late.append(tallies.where("is_late"), batch_id)
         return tallies.where(~F.col("is_late") & F.col("closed_by_seq").isNotNull())
 

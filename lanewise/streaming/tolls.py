@@ -17,9 +17,9 @@ from lanewise.functions.arithmetic import as_long
 from lanewise.functions.clock import MINUTE, periods_covering
 from lanewise.functions.predicates import on_travel_lane, present
 from lanewise.functions.road import heading
-from lanewise.operators.lateness import window_closings, with_lateness
+from lanewise.operators.joins import join_lookup
+from lanewise.operators.lateness import judged_for_lateness
 from lanewise.operators.sequences import one_per_second
-from lanewise.operators.windows import assign_windows
 from lanewise.plans.safety import STOP_REPORTS
 from lanewise.plans.tolls import (
     PRICING_PERIOD_S,
@@ -62,36 +62,45 @@ def accident_approaches(reports: DataFrame) -> DataFrame:
     )
 
 
-def post_moves(closed: DataFrame, traffic: DataFrame, accounts: DataFrame | None) -> DataFrame:
-    """Turn ``closed`` reports into ledger rows that continue ``accounts``, priced by ``traffic``.
+def quotes(traffic: DataFrame) -> DataFrame:
+    """Split the toll of each congested segment and minute into what is asked and what is waived."""
+    waivers = accident_approaches(traffic).withColumn("is_waived", F.lit(True))
+    prices = toll_prices(minute_traffic(traffic)).join(waivers, [*SEGMENT, "minute"], "left")
+    waived = F.when(F.col("is_waived"), F.col("toll")).otherwise(0)
+    return prices.select(
+        *SEGMENT,
+        "minute",
+        (F.col("toll") - waived).alias("quote_cents"),
+        waived.alias("waived_cents"),
+    )
+
+
+def post_moves(reports: DataFrame, prices: DataFrame, accounts: DataFrame | None) -> DataFrame:
+    """Turn reports into ledger rows that continue ``accounts``, given :func:`quotes` as prices.
 
     The reports must be one per vehicle and second, which bounds a vehicle's rows by the seconds in
     the batch. ``accounts`` holds each vehicle's last ledger row. These come out again, with
     ``is_new`` false, and ``is_latest`` marks the rows that take their place.
     """
-    is_exit = F.col("lane").eqNullSafe(EXIT_LANE).alias("is_exit")
-    rows = closed.select("vid", "time_s", *SEGMENT, is_exit).to(StructType.fromDDL(_LEDGER))
+    is_exit = F.col("lane").eqNullSafe(EXIT_LANE)
+    priced_minute = F.when(~is_exit, minute_start()).alias("minute")
+    rows = reports.select("vid", "time_s", *SEGMENT, is_exit.alias("is_exit"), priced_minute)
+    rows = join_lookup(rows, prices, [*SEGMENT, "minute"], "left").fillna(0)
+    rows = rows.to(StructType.fromDDL(_LEDGER))
     if accounts is not None:
         rows = rows.union(accounts.select(*rows.columns))
 
     timeline = Window.partitionBy("vid").orderBy("time_s")
-    is_new = F.col("balance_cents").isNull()
     place = F.when(~F.col("is_exit"), F.struct(*SEGMENT))
-    waivers = accident_approaches(traffic).withColumn("is_waived", F.lit(True))
-    prices = toll_prices(minute_traffic(traffic)).join(waivers, [*SEGMENT, "minute"], "left")
-    waived = F.when(F.col("is_waived"), F.col("toll")).otherwise(0)
     brought_forward_or_charged = F.coalesce("balance_cents", "charge_cents")
     return (
-        rows.select("*", minute_start(), is_new.alias("is_new"))
+        rows.withColumn("is_new", F.col("balance_cents").isNull())
         .withColumn("stayed", F.col("is_new") & place.eqNullSafe(F.lag(place).over(timeline)))
         .where(~F.col("stayed"))
-        .join(prices.withColumn("is_exit", F.lit(False)), [*SEGMENT, "minute", "is_exit"], "left")
-        .withColumn("waived_cents", waived)
-        .withColumn("quote_cents", F.coalesce("quote_cents", F.col("toll") - waived, F.lit(0)))
         .withColumn("charge_cents", F.lag("quote_cents", default=0).over(timeline))
         .withColumn("balance_cents", F.sum(brought_forward_or_charged).over(timeline))
         .withColumn("is_latest", F.lead("time_s").over(timeline).isNull())
-        .select(*rows.columns, "is_new", "is_latest")
+        .drop("stayed")
     )
 
 
@@ -115,9 +124,8 @@ class TollAccounts(BatchwiseJob):
             still_needed = earlier.where(F.col("time_s") >= was_open - PRICING_PERIOD_S)
             reports = batch.unionByName(still_needed)
 
-        minutes = assign_windows(reports, MINUTE)
-        with cached(window_closings(minutes)) as closings:
-            on_time = with_lateness(minutes, closings).where(~F.col("is_late"))
+        with judged_for_lateness(reports, MINUTE) as judged:
+            on_time = judged.where(~F.col("is_late"))
             kept = one_per_second(on_time, "seq", "spd", "lane", "pos", *SEGMENT)
             traffic = self._traffic.save(kept, batch_id)
 
@@ -150,7 +158,8 @@ class TollAccounts(BatchwiseJob):
     def _settle(self, closed: DataFrame, traffic: DataFrame, batch_id: int) -> None:
         earlier = self._moves.before(batch_id)
         accounts = None if earlier is None else earlier.where("is_latest")
-        moves = self._moves.save(post_moves(closed, traffic, accounts), batch_id)
+        with cached(quotes(traffic)) as prices:
+            moves = self._moves.save(post_moves(closed, prices, accounts), batch_id)
         self.ledger.append(moves.where("is_new"), batch_id)
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from lanewise.domain import CITY_APPROACH, CITY_CENTRE_SEGMENT
 from lanewise.functions.clock import FIVE_MINUTES
-from lanewise.operators.windows import assign_windows
 from lanewise.plans.reports import ExitLaneVolume, SegmentSpeed, SpeedingReport, WindowReport
 from lanewise.sinks.batches import no_rows
 from lanewise.sources.archive import write_report_deliveries
@@ -54,7 +53,7 @@ class WatermarkedReport(LiveJob):
         report = self._report
         matches = self.feed.reports().where(report.matches())
         ticking = matches.unionByName(end, allowMissingColumns=True)
-        tallies = report.tally(assign_windows(ticking, report.window_s, self._allowance_s))
+        tallies = report.tally(ticking, allowance_s=self._allowance_s)
         results = report.finish(tallies.withColumn("time_s", F.col("time_s").cast("int")))
         return results[self._result].select("window_start", *report.columns(self._result))
 

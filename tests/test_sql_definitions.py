@@ -3,31 +3,45 @@
 import pytest
 
 from lanewise.catalog import all_queries, sql_definition
+from lanewise.sources.tables import read_reports
+from lanewise.streaming.first_arrivals import DropResentReports
+from lanewise.streaming.live_tables import EntryExitMatch, ExpresswayVisits
+from lanewise.streaming.replay import replay
+from lanewise.streaming.reports import ClosedHours
+from lanewise.streaming.tolls import TollAccounts
+from lanewise.streaming.vehicle_runs import SpeedingEpisodes, StoppedVehicleAlerts
 from tests.support import assert_same_table, run_sql
 
-DEFINED = {name: query for name, query in all_queries().items() if sql_definition(query)}
-
-
-def assert_meets_definition(spark, name, data_dir):
-    query = DEFINED[name]
-    expected = run_sql(data_dir, sql_definition(query))
-    assert_same_table(query(spark, data_dir).toArrow(), expected)
-    return expected.num_rows
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert assert_meets_definition(spark, name, awkward_dir) > 0
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert assert_meets_definition(spark, name, sample_dir) > 0
-
-
-@pytest.mark.parametrize("name", all_queries())
-def test_without_any_report(spark, silent_dir, name):
-    if name in DEFINED:
-        assert_meets_definition(spark, name, silent_dir)
-    else:
-        assert all_queries()[name](spark, silent_dir).collect() == []
+QUERIES = all_queries()
+DEFINITIONS = {name: sql for name, query in QUERIES.items() if (sql := sql_definition(query))}
+
+
+@pytest.mark.parametrize("tables", ["awkward", "sample", "silent"])
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_query_meets_its_definition(spark, request, name, tables):
+    data_dir = request.getfixturevalue(f"{tables}_dir")
+    expected = run_sql(data_dir, DEFINITIONS[name])
+    assert expected.num_rows > 0 or tables == "silent"
+    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), expected)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINITIONS])
+def test_estimates_from_no_reports_are_empty(spark, silent_dir, name):
+    assert QUERIES[name](spark, silent_dir).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("make_job", "name"),
+    [
+        (ClosedHours, "stream_closed_hours"),
+        (DropResentReports, "stream_drop_resent_reports"),
+        (EntryExitMatch, "stream_entry_exit_match"),
+        (ExpresswayVisits, "stream_expressway_visits"),
+        (SpeedingEpisodes, "stream_speeding_episodes"),
+        (StoppedVehicleAlerts, "stream_stopped_vehicle_alerts"),
+        (TollAccounts, "stream_toll_accounts"),
+    ],
+)
+def test_smaller_batches_and_more_restarts_change_nothing(spark, awkward_dir, make_job, name):
+    job = replay(read_reports(spark, awkward_dir), make_job, n_deliveries=7)
+    assert_same_table(job.result().toArrow(), run_sql(awkward_dir, DEFINITIONS[name]))

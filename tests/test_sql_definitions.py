@@ -1,5 +1,7 @@
 """Every query that SQL can state returns exactly what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lanewise.catalog import all_queries, sql_definition
@@ -15,33 +17,61 @@ from tests.support import assert_same_table, run_sql
 QUERIES = all_queries()
 DEFINITIONS = {name: sql for name, query in QUERIES.items() if (sql := sql_definition(query))}
 
+STATEFUL_JOBS = {
+    "stream_closed_hours": ClosedHours,
+    "stream_drop_resent_reports": DropResentReports,
+    "stream_entry_exit_match": EntryExitMatch,
+    "stream_expressway_visits": ExpresswayVisits,
+    "stream_speeding_episodes": SpeedingEpisodes,
+    "stream_stopped_vehicle_alerts": StoppedVehicleAlerts,
+    "stream_toll_accounts": TollAccounts,
+}
+
+
+def in_small_batches(make_job):
+    def query(spark, data_dir):
+        return replay(read_reports(spark, data_dir), make_job, n_deliveries=7).result()
+
+    return query
+
+
+CASES = [
+    *(
+        pytest.param(name, in_small_batches(make_job), "awkward", id=f"{name}-small-batches")
+        for name, make_job in STATEFUL_JOBS.items()
+    ),
+    *(
+        pytest.param(name, QUERIES[name], tables, id=f"{name}-{tables}")
+        for name in DEFINITIONS
+        for tables in ("awkward", "sample", "silent")
+    ),
+]
+
 
-@pytest.mark.parametrize("tables", ["awkward", "sample", "silent"])
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_meets_its_definition(spark, request, name, tables):
-    data_dir = request.getfixturevalue(f"{tables}_dir")
-    expected = run_sql(data_dir, DEFINITIONS[name])
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Run the selected cases side by side, since a query on small tables leaves most cores idle."""
+
+    def run(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    pool, futures = ThreadPoolExecutor(max_workers=6), {}
+    for item in request.session.items:
+        if item.function is test_query_meets_its_definition:
+            query, tables = item.callspec.params["query"], item.callspec.params["tables"]
+            data_dir = request.getfixturevalue(f"{tables}_dir")
+            futures[query, tables] = pool.submit(run, query, data_dir)
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "query", "tables"), CASES)
+def test_query_meets_its_definition(request, results, name, query, tables):
+    expected = run_sql(request.getfixturevalue(f"{tables}_dir"), DEFINITIONS[name])
     assert expected.num_rows > 0 or tables == "silent"
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), expected)
+    assert_same_table(results[query, tables].result(), expected)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINITIONS])
 def test_estimates_from_no_reports_are_empty(spark, silent_dir, name):
     assert QUERIES[name](spark, silent_dir).collect() == []
-
-
-@pytest.mark.parametrize(
-    ("make_job", "name"),
-    [
-        (ClosedHours, "stream_closed_hours"),
-        (DropResentReports, "stream_drop_resent_reports"),
-        (EntryExitMatch, "stream_entry_exit_match"),
-        (ExpresswayVisits, "stream_expressway_visits"),
-        (SpeedingEpisodes, "stream_speeding_episodes"),
-        (StoppedVehicleAlerts, "stream_stopped_vehicle_alerts"),
-        (TollAccounts, "stream_toll_accounts"),
-    ],
-)
-def test_smaller_batches_and_more_restarts_change_nothing(spark, awkward_dir, make_job, name):
-    job = replay(read_reports(spark, awkward_dir), make_job, n_deliveries=7)
-    assert_same_table(job.result().toArrow(), run_sql(awkward_dir, DEFINITIONS[name]))

@@ -1,20 +1,23 @@
 """Neighbouring reports and runs of reports along each vehicle's timeline.
 
 A shared tag can own a third of the feed, so no timeline is sorted in one piece. Reports are first
-reduced to one per second by an aggregate, and then sorted a day at a time. Whatever the traffic,
-a sorted group holds about 86,400 rows at most.
+reduced to one per second by an aggregate and then sorted in spans, usually of an hour. Whatever the
+traffic, such a group holds a few thousand rows at most. Only a summary or two per span meet to
+carry what one span needs to know of the others.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lanewise.functions.aggregates import first_arrival
 from lanewise.functions.arithmetic import as_long
-from lanewise.functions.clock import DAY, day_start, periods_covering
+from lanewise.functions.clock import HOUR, period_start, periods_covering
+from lanewise.operators.lateness import first_later_arrival
 
 Link = Callable[[Column, Column], Column]
+Aggregate = Callable[[str], Column]
 
 
 def one_per_second(reports: DataFrame, *fields: str) -> DataFrame:
@@ -22,20 +25,98 @@ def one_per_second(reports: DataFrame, *fields: str) -> DataFrame:
     return reports.groupBy("vid", "time_s").agg(*(first_arrival(f).alias(f) for f in fields))
 
 
+def span_timeline(*key: str) -> WindowSpec:
+    """The rows of one key and ``span`` in time order."""
+    return Window.partitionBy(*key, "span").orderBy("time_s")
+
+
+def in_own_span() -> Column:
+    """The row is not a copy that an earlier span has lent."""
+    return F.col("time_s") >= F.col("span")
+
+
+def _with_span(rows: DataFrame, lookback_s: int = 0, span_s: int = HOUR) -> DataFrame:
+    """Add ``span`` if it is missing, lending a span's last ``lookback_s`` seconds to the next."""
+    if "span" in rows.columns:
+        return rows
+    if lookback_s == 0:
+        return rows.withColumn("span", period_start(span_s))
+    spans = periods_covering(span_s, "time_s", as_long("time_s") + lookback_s)
+    return rows.withColumn("span", F.explode(spans))
+
+
 def steps(rows: DataFrame, key: Sequence[str], max_gap_s: int) -> DataFrame:
     """Return the rows that follow one of their key within ``max_gap_s``, with it as ``previous``.
 
-    There must be at most one row per key and ``time_s``. Rows shortly before midnight are lent to
-    the next day, so the days need nothing else from each other.
+    There must be at most one row per key and ``time_s``.
+    """
+    previous = F.lag(F.struct(*rows.drop(*key).columns)).over(span_timeline(*key))
+    # Spans of ten gaps or more keep the lent rows to a tenth.
+    return (
+        _with_span(rows, max_gap_s, span_s=max(HOUR, 10 * max_gap_s))
+        .withColumn("previous", previous)
+        .where(in_own_span() & (as_long("time_s") - F.col("previous.time_s") <= max_gap_s))
+        .drop("span")
+    )
+
+
+def advancing(reports: DataFrame, lookback_s: int = 0) -> DataFrame:
+    """Keep the reports that were newer than all that their vehicle had sent before.
+
+    ``is_latest`` marks each vehicle's newest one. The rows also get their ``span``, and every span
+    with reports has those of the ``lookback_s`` seconds before it as copies.
     """
-    time = as_long("time_s")
-    in_day = Window.partitionBy(*key, "day").orderBy("time_s")
+    firsts = _with_span(reports).groupBy("vid", "span").agg(F.min("seq").alias("seq"))
+    overtaken_by = first_later_arrival("span", ["vid"]).alias("overtaken_by")
+    seconds = one_per_second(reports, *reports.drop("vid", "time_s").columns)
+
+    newest_first = Window.partitionBy("vid", "span").orderBy(F.desc("time_s"))
+    first_to_get_there = F.least(F.min("seq").over(newest_first), "overtaken_by")
+    is_latest = F.col("overtaken_by").isNull() & (F.row_number().over(newest_first) == 1)
     return (
-        rows.withColumn("day", F.explode(periods_covering(DAY, time, time + max_gap_s)))
-        .withColumn("previous", F.lag(F.struct(*rows.drop(*key).columns)).over(in_day))
-        .where((F.col("day") == day_start()) & (time - F.col("previous.time_s") <= max_gap_s))
-        .drop("day")
+        _with_span(seconds, lookback_s)
+        .join(firsts.select("vid", "span", overtaken_by), ["vid", "span"])
+        .withColumns({"advances": F.col("seq") == first_to_get_there, "is_latest": is_latest})
+        .where("advances")
+        .drop("advances", "overtaken_by")
+    )
+
+
+def with_history(
+    rows: DataFrame, key: Sequence[str], previous: Sequence[str], summed: Sequence[str] = ()
+) -> DataFrame:
+    """Tell each row of its key's earlier rows, however long ago they were.
+
+    There must be at most one row per key and ``time_s``. A row gets ``previous_<c>``, the value in
+    the row before, for each of ``previous``, and ``earlier_<c>``, the sum over all rows before, for
+    each of ``summed``. ``is_latest`` marks a key's last row.
+    """
+    rows = _with_span(rows)
+    spans = Window.partitionBy(*key).orderBy("span")
+    earlier_spans = spans.rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.struct(
+        *(F.lag(F.max_by(c, "time_s")).over(spans).alias(f"previous_{c}") for c in previous),
+        *(F.sum(F.sum(c)).over(earlier_spans).alias(f"earlier_{c}") for c in summed),
+        F.lead("span").over(spans).isNull().alias("is_latest"),
     )
+    carried = rows.groupBy(*key, "span").agg(carry.alias("carried"))
+
+    timeline = span_timeline(*key)
+    earlier_rows = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    opens_span = F.lag("time_s").over(timeline).isNull()
+    added = {"is_latest": F.col("carried.is_latest") & F.lead("time_s").over(timeline).isNull()}
+    for c in previous:
+        from_earlier_span = F.when(opens_span, F.col(f"carried.previous_{c}"))
+        added[f"previous_{c}"] = from_earlier_span.otherwise(F.lag(c).over(timeline))
+    for c in summed:
+        in_span = F.zeroifnull(F.sum(c).over(earlier_rows))
+        added[f"earlier_{c}"] = F.zeroifnull(f"carried.earlier_{c}") + in_span
+    return rows.join(carried, [*key, "span"]).withColumns(added).drop("carried")
+
+
+def has_changed(*columns: str) -> Column:
+    """One of the columns differs from its ``previous_<c>``, where null differs from any value."""
+    return F.expr(" OR ".join(f"{c} IS DISTINCT FROM previous_{c}" for c in columns))
 
 
 def runs(
@@ -45,61 +126,69 @@ def runs(
     max_gap_s: int,
     linked: Link | None = None,
     ends: Sequence[str] = (),
-    sums: Sequence[str] = (),
-    min_reports: int = 1,
+    totals: Mapping[str, Aggregate] | None = None,
+    keep: Column | None = None,
 ) -> DataFrame:
-    """Cut each key's timeline into maximal runs and return those of at least ``min_reports``.
+    """Cut each key's timeline into maximal runs and return those that meet ``keep``.
 
     There must be at most one row per key and ``time_s``. A row continues the run of the row before
     it if it follows within ``max_gap_s`` and ``linked(before, after)`` holds; both arguments are
     structs of the ``ends`` columns.
 
-    A run has the key, ``n_reports``, ``start_<c>`` and ``end_<c>`` for ``time`` and each of
-    ``ends``, and ``sum_<c>`` for each of ``sums``.
+    A run has the key, ``start_<c>`` and ``end_<c>`` for ``time`` and each of ``ends``, and each
+    column of ``totals`` under its aggregate, such as a sum or a maximum. ``n_reports`` counts its
+    rows, or adds up their own ``n_reports`` if they have one.
     """
-    fields = ["time", *ends]
-    totals = ["n_reports", *(f"sum_{name}" for name in sums)]
-
-    def run_number(timeline: Window, end: str, start: str, may_continue: Column) -> Column:
-        before = F.struct(*(F.lag(end + f).over(timeline).alias(f) for f in fields))
-        after = F.struct(*(F.col(start + f).alias(f) for f in fields))
-        continues = may_continue & (as_long(after["time"]) - before["time"] <= max_gap_s)
+    own, names = ["time_s", *ends], ["time", *ends]
+    starts, finishes = [f"start_{name}" for name in names], [f"end_{name}" for name in names]
+    totals = {"n_reports": F.sum, **(totals or {})}
+    keep = F.lit(True) if keep is None else keep
+    merged = [
+        *(F.min_by(column, "start_time").alias(column) for column in starts),
+        *(F.max_by(column, "start_time").alias(column) for column in finishes),
+        *(total(column).alias(column) for column, total in totals.items()),
+    ]
+
+    def run_number(
+        timeline: WindowSpec, last: list[str], first: list[str], may_link: Column
+    ) -> Column:
+        """Count the breaks so far, comparing a row's ``first`` with ``last`` of the row before."""
+        before = F.struct(*(F.lag(c).over(timeline).alias(n) for c, n in zip(last, names)))
+        after = F.struct(*(F.col(c).alias(n) for c, n in zip(first, names)))
+        continues = may_link & (as_long(after["time"]) - before["time"] <= max_gap_s)
         if linked is not None:
             continues &= linked(before, after)
-        so_far = timeline.rowsBetween(Window.unboundedPreceding, 0)
+        so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum(F.when(continues, 0).otherwise(1)).over(so_far)
 
-    in_day = Window.partitionBy(*key, "day_start").orderBy("time")
+    # Each row begins as a run of its own, and is merged with its neighbours in the same span.
+    in_span = span_timeline(*key)
+    as_run = {end: F.col(column) for end, column in zip(starts + finishes, own + own)}
+    if "n_reports" not in rows.columns:
+        as_run["n_reports"] = F.lit(1)
     pieces = (
-        rows.select("*", day_start())
-        .withColumnRenamed("time_s", "time")
-        .withColumn("ends_day", F.lead("time").over(in_day).isNull())
-        .withColumn("piece", run_number(in_day, "", "", F.lit(True)))
-        .groupBy(*key, "day_start", "piece")
-        .agg(
-            *(F.min_by(f, "time").alias(f"start_{f}") for f in fields),
-            *(F.max_by(f, "time").alias(f"end_{f}") for f in fields),
-            *(F.sum(name).alias(f"sum_{name}") for name in sums),
-            F.count("*").alias("n_reports"),
-            F.max("ends_day").alias("ends_day"),
+        _with_span(rows)
+        .select(
+            "*",
+            run_number(in_span, own, own, F.lit(True)).alias("piece"),
+            F.lead("time_s").over(in_span).isNull().alias("closes_span"),
         )
+        .withColumns(as_run)
+        .groupBy(*key, "span", "piece")
+        .agg(*merged, F.max("closes_span").alias("closes_span"))
     )
 
-    # Only a day's first and last piece can be part of a longer run. They meet in one timeline per
-    # key, at most two for each day, while every other piece is a timeline of its own.
-    starts_day = F.col("piece") == 1
-    at_edge = starts_day | F.col("ends_day")
-    across_days = Window.partitionBy(*key, "timeline").orderBy("start_time")
+    # Only a span's first and last piece can be part of a longer run. They meet in one timeline per
+    # key, while every other piece is a timeline of its own.
+    opens_span = F.col("piece") == 1
+    at_edge = opens_span | F.col("closes_span")
+    across_spans = Window.partitionBy(*key, "timeline").orderBy("start_time")
     return (
-        pieces.where(at_edge | (F.col("n_reports") >= min_reports))
+        pieces.where(at_edge | keep)
         .withColumn("timeline", F.when(~at_edge, F.col("start_time")))
-        .withColumn("run", run_number(across_days, "end_", "start_", starts_day))
+        .withColumn("run", run_number(across_spans, finishes, starts, opens_span))
         .groupBy(*key, "timeline", "run")
-        .agg(
-            *(F.min_by(f"start_{f}", "start_time").alias(f"start_{f}") for f in fields),
-            *(F.max_by(f"end_{f}", "start_time").alias(f"end_{f}") for f in fields),
-            *(F.sum(name).alias(name) for name in totals),
-        )
-        .where(F.col("n_reports") >= min_reports)
+        .agg(*merged)
+        .where(keep)
         .drop("timeline", "run")
     )

@@ -35,7 +35,7 @@ def vehicle_trips(reports: DataFrame, max_gap_s: int = FIVE_MINUTES) -> DataFram
     ends = ["xway", "seg", "lane"]
     kept = one_per_second(reports.where(present("vid", "spd", *ends)), "spd", *ends)
     is_complete = (F.col("start_lane") == ENTRY_LANE) & (F.col("end_lane") == EXIT_LANE)
-    return runs(kept, ["vid"], max_gap_s=max_gap_s, ends=ends, sums=["spd"]).select(
+    return runs(kept, ["vid"], max_gap_s=max_gap_s, ends=ends, totals={"spd": F.sum}).select(
         "vid",
         "start_time",
         "end_time",
@@ -44,7 +44,7 @@ def vehicle_trips(reports: DataFrame, max_gap_s: int = FIVE_MINUTES) -> DataFram
         "end_xway",
         "end_seg",
         "n_reports",
-        whole_quotient("sum_spd", "n_reports").alias("avg_speed"),
+        whole_quotient("spd", "n_reports").alias("avg_speed"),
         is_complete.alias("is_complete"),
     )
 

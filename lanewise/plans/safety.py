@@ -52,7 +52,7 @@ def wrong_way_runs(reports: DataFrame, min_steps: int = 3) -> DataFrame:
         max_gap_s=MINUTE,
         linked=moved_backward,
         ends=place,
-        min_reports=min_steps + 1,
+        keep=F.col("n_reports") > min_steps,
     )
     return backward.select(
         "vid",
@@ -69,7 +69,8 @@ def stops(reports: DataFrame) -> DataFrame:
     """Return each time a vehicle stood on a travel lane, with ``start_time`` and ``end_time``."""
     standing = reports.where((F.col("spd") == 0) & on_travel_lane() & present("vid", *SPOT))
     seconds = standing.select("vid", *SPOT, "time_s").distinct()
-    return runs(seconds, ["vid", *SPOT], max_gap_s=STOP_GAP_S, min_reports=STOP_REPORTS)
+    long_enough = F.col("n_reports") >= STOP_REPORTS
+    return runs(seconds, ["vid", *SPOT], max_gap_s=STOP_GAP_S, keep=long_enough)
 
 
 def accident_detection(reports: DataFrame) -> DataFrame:

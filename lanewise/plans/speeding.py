@@ -144,7 +144,7 @@ def section_speed_control(
         max_gap_s=max_gap_s,
         linked=lambda before, after: unchanged(before, after, "xway"),
         ends=["xway", "pos"],
-        min_reports=2,
+        keep=F.col("n_reports") > 1,
     )
     feet = (as_long("end_pos") - F.col("start_pos")) * (1 if zone.direction == EASTBOUND else -1)
     seconds = as_long("end_time") - F.col("start_time")

@@ -9,7 +9,7 @@ from lanewise.functions.arithmetic import whole_quotient
 from lanewise.functions.clock import FIVE_MINUTES, MINUTE, day_start, period_start
 from lanewise.functions.predicates import plausible_speed, present
 from lanewise.operators.joins import join_lookup
-from lanewise.operators.sequences import one_per_second
+from lanewise.operators.sequences import has_changed, one_per_second, with_history
 from lanewise.sources.tables import read_reports
 from lanewise.storage import materialize
 
@@ -43,48 +43,22 @@ def toll_prices(traffic: DataFrame) -> DataFrame:
 
 
 def congestion_toll_bills(reports: DataFrame) -> DataFrame:
-    """Bill each vehicle per day for the segments it entered, with its balance so far.
-
-    Days are sorted separately, each taking its first report for a crossing. That crossing is taken
-    back afterwards if the vehicle ended its previous day on the same segment.
-    """
+    """Bill each vehicle per day for the segments it entered, with its balance so far."""
     kept = materialize(one_per_second(reports.where(tollable()), "spd", *SEGMENT), "toll-reports")
     prices = materialize(toll_prices(minute_traffic(kept)), "toll-prices")
-
-    place = F.struct(*SEGMENT)
-    in_day = Window.partitionBy("vid", "day_start").orderBy("time_s")
-    crossings = (
-        kept.select("vid", "time_s", *SEGMENT, day_start())
-        .select("*", minute_start(), place.eqNullSafe(F.lag(place).over(in_day)).alias("stayed"))
-        .where(~F.col("stayed"))
-    )
-    days = (
-        join_lookup(crossings, prices, [*SEGMENT, "minute"], "left")
-        .fillna({"toll": 0})
-        .groupBy("vid", "day_start")
+    crossings = with_history(kept, ["vid"], previous=SEGMENT).where(has_changed(*SEGMENT))
+    by_day = Window.partitionBy("vid").orderBy("day_start")
+    return (
+        join_lookup(crossings.select("*", minute_start()), prices, [*SEGMENT, "minute"], "left")
+        .groupBy("vid", day_start())
         .agg(
             F.count("*").alias("n_crossings"),
-            F.count_if(F.col("toll") > 0).alias("n_tolled"),
-            F.sum("toll").alias("toll_cents"),
-            F.min_by("toll", "time_s").alias("first_toll"),
-            F.array(*(F.min_by(name, "time_s") for name in SEGMENT)).alias("first_place"),
-            F.array(*(F.max_by(name, "time_s") for name in SEGMENT)).alias("last_place"),
+            F.count("toll").alias("n_tolled"),
+            F.zeroifnull(F.sum("toll")).alias("toll_cents"),
         )
+        .withColumn("balance_cents", F.sum("toll_cents").over(by_day))
     )
 
-    by_day = Window.partitionBy("vid").orderBy("day_start")
-    stayed = F.col("first_place").eqNullSafe(F.lag("last_place").over(by_day)).cast("int")
-    refund = stayed * F.col("first_toll")
-    bills = days.select(
-        "vid",
-        "day_start",
-        (F.col("n_crossings") - stayed).alias("n_crossings"),
-        (F.col("n_tolled") - (refund > 0).cast("int")).alias("n_tolled"),
-        (F.col("toll_cents") - refund).alias("toll_cents"),
-    )
-    billed = bills.where(F.col("n_crossings") > 0)
-    return billed.withColumn("balance_cents", F.sum("toll_cents").over(by_day))
-
 
 def congestion_toll_bills_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily toll bills and running balances."""

@@ -8,9 +8,8 @@
 * The quote is charged when the vehicle leaves, for another segment or by the exit ramp.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lanewise.domain import EXIT_LANE, SEGMENT
 from lanewise.functions.arithmetic import as_long
@@ -19,7 +18,7 @@ from lanewise.functions.predicates import on_travel_lane, present
 from lanewise.functions.road import heading
 from lanewise.operators.joins import join_lookup
 from lanewise.operators.lateness import judged_for_lateness
-from lanewise.operators.sequences import one_per_second
+from lanewise.operators.sequences import has_changed, one_per_second, with_history
 from lanewise.plans.safety import STOP_REPORTS
 from lanewise.plans.tolls import (
     PRICING_PERIOD_S,
@@ -75,32 +74,36 @@ def quotes(traffic: DataFrame) -> DataFrame:
     )
 
 
-def post_moves(reports: DataFrame, prices: DataFrame, accounts: DataFrame | None) -> DataFrame:
-    """Turn reports into ledger rows that continue ``accounts``, given :func:`quotes` as prices.
+def moves(reports: DataFrame, prices: DataFrame, accounts: DataFrame | None) -> DataFrame:
+    """Price the reports on which a vehicle enters a segment or takes an exit.
 
-    The reports must be one per vehicle and second, which bounds a vehicle's rows by the seconds in
-    the batch. ``accounts`` holds each vehicle's last ledger row. These come out again, with
-    ``is_new`` false, and ``is_latest`` marks the rows that take their place.
+    ``prices`` comes from :func:`quotes`. ``accounts`` holds each vehicle's last ledger row, which
+    tells where it was. These rows are returned too, with ``is_new`` false.
     """
     is_exit = F.col("lane").eqNullSafe(EXIT_LANE)
     priced_minute = F.when(~is_exit, minute_start()).alias("minute")
     rows = reports.select("vid", "time_s", *SEGMENT, is_exit.alias("is_exit"), priced_minute)
-    rows = join_lookup(rows, prices, [*SEGMENT, "minute"], "left").fillna(0)
-    rows = rows.to(StructType.fromDDL(_LEDGER))
+    rows = join_lookup(rows, prices, [*SEGMENT, "minute"], "left").drop("minute").fillna(0)
+    rows = rows.withColumns({"balance_cents": F.lit(0), "is_new": F.lit(True)})
     if accounts is not None:
-        rows = rows.union(accounts.select(*rows.columns))
-
-    timeline = Window.partitionBy("vid").orderBy("time_s")
-    place = F.when(~F.col("is_exit"), F.struct(*SEGMENT))
-    brought_forward_or_charged = F.coalesce("balance_cents", "charge_cents")
-    return (
-        rows.withColumn("is_new", F.col("balance_cents").isNull())
-        .withColumn("stayed", F.col("is_new") & place.eqNullSafe(F.lag(place).over(timeline)))
-        .where(~F.col("stayed"))
-        .withColumn("charge_cents", F.lag("quote_cents", default=0).over(timeline))
-        .withColumn("balance_cents", F.sum(brought_forward_or_charged).over(timeline))
-        .withColumn("is_latest", F.lead("time_s").over(timeline).isNull())
-        .drop("stayed")
+        rows = rows.union(accounts.withColumn("is_new", F.lit(False)).select(*rows.columns))
+
+    leaves = F.col("is_exit") & ~F.col("previous_is_exit")
+    enters = ~F.col("is_exit") & has_changed(*SEGMENT, "is_exit")
+    compared = with_history(rows, ["vid"], previous=[*SEGMENT, "is_exit"])
+    return compared.where(enters | leaves).select(*rows.columns, "span")
+
+
+def post(priced_moves: DataFrame) -> DataFrame:
+    """Charge each move the quote of the one before; ``is_latest`` marks a vehicle's last."""
+    # An account brings its balance forward, which is 0 in all other rows.
+    owed = priced_moves.withColumn("owed", F.col("balance_cents") + F.col("quote_cents"))
+    posted = with_history(owed, ["vid"], previous=["quote_cents"], summed=["owed"])
+    return posted.select(
+        *priced_moves.drop("balance_cents", "span").columns,
+        F.zeroifnull("previous_quote_cents").alias("charge_cents"),
+        (F.col("balance_cents") + F.col("earlier_owed")).alias("balance_cents"),
+        "is_latest",
     )
 
 
@@ -158,9 +161,9 @@ class TollAccounts(BatchwiseJob):
     def _settle(self, closed: DataFrame, traffic: DataFrame, batch_id: int) -> None:
         earlier = self._moves.before(batch_id)
         accounts = None if earlier is None else earlier.where("is_latest")
-        with cached(quotes(traffic)) as prices:
-            moves = self._moves.save(post_moves(closed, prices, accounts), batch_id)
-        self.ledger.append(moves.where("is_new"), batch_id)
+        with cached(quotes(traffic)) as prices, cached(moves(closed, prices, accounts)) as moved:
+            posted = self._moves.save(post(moved), batch_id)
+        self.ledger.append(posted.where("is_new"), batch_id)
 
 
 def stream_toll_accounts_query(spark: SparkSession, data_dir: str) -> DataFrame:

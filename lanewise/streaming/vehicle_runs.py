@@ -1,20 +1,17 @@
 """Alerts on runs of like reports from one vehicle: standing still and sustained speeding.
 
 A report counts only if it is newer than all that its vehicle has sent before, which leaves out
-repeats and stragglers. A batch is first reduced to one report per vehicle and second by an
-aggregate. Even a tag that floods the feed then has at most one row per second of the batch.
+repeats and stragglers. What a job remembers of a vehicle has the shape of reports, so it is simply
+added to the next batch, ahead of whose reports it has arrived.
 """
 
-from abc import abstractmethod
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewise.domain import GENERAL_SPEED_LIMIT
 from lanewise.functions.arithmetic import as_long, whole_quotient
 from lanewise.functions.predicates import present
-from lanewise.operators.sequences import one_per_second
+from lanewise.operators.sequences import advancing, in_own_span, runs, span_timeline
 from lanewise.plans.safety import SPOT, STOP_GAP_S, STOP_REPORTS
 from lanewise.sinks.batches import AppendLog, Snapshots
 from lanewise.sources.tables import read_reports
@@ -22,115 +19,60 @@ from lanewise.streaming.job import BatchwiseJob, Feed
 from lanewise.streaming.replay import replay
 
 
-def extend_runs(
-    reports: DataFrame, carried: DataFrame | None, alike: Sequence[str], max_gap_s: int
-) -> DataFrame:
-    """Give each report that counts the totals of its run up to and including it.
+class StoppedVehicleAlerts(BatchwiseJob):
+    """Raises one alert with the fourth report in a row from the same spot, whatever its speed.
 
-    A run's reports agree in ``alike`` and follow each other within ``max_gap_s``. The totals are
-    ``start_time``, ``n_reports``, ``speed_sum`` and ``top_speed``. ``ends_run`` marks a report
-    whose successor began another run, and ``is_latest`` one without a successor. The latest rows
-    are the next call's ``carried``, and come out of that call again with ``is_new`` false.
+    Whether a report is the fourth follows from the four before it, so no more are remembered.
     """
-    rows = one_per_second(reports, "seq", "spd", *alike).select(
-        "vid",
-        "time_s",
-        "seq",
-        *alike,
-        F.col("time_s").alias("start_time"),
-        F.lit(1).alias("n_reports"),
-        F.col("spd").alias("speed_sum"),
-        F.col("spd").alias("top_speed"),
-        F.lit(True).alias("is_new"),
-    )
-    if carried is not None:
-        rows = rows.union(carried.withColumn("is_new", F.lit(False)).select(*rows.columns))
-
-    vehicle = Window.partitionBy("vid")
-    not_older = vehicle.orderBy(F.desc("time_s"))
-    timeline = vehicle.orderBy("time_s")
-    state = F.struct(*alike)
-    gap_s = as_long("time_s") - F.lag("time_s").over(timeline)
-    continues = state.eqNullSafe(F.lag(state).over(timeline)) & (gap_s <= max_gap_s)
-    run_start = F.when(F.col("starts_run"), F.col("start_time"))
-    run = Window.partitionBy("vid", "start_time").orderBy("time_s")
-    return (
-        rows.withColumn("counts", F.col("seq") == F.min("seq").over(not_older))
-        .where("counts")
-        .withColumn("starts_run", ~continues)
-        .withColumns(
-            {
-                "start_time": F.max(run_start).over(timeline),
-                "ends_run": F.lead("starts_run", default=False).over(timeline),
-                "is_latest": F.lead("time_s").over(timeline).isNull(),
-            }
-        )
-        .withColumns(
-            {
-                "n_reports": F.sum("n_reports").over(run),
-                "speed_sum": F.sum("speed_sum").over(run),
-                "top_speed": F.max("top_speed").over(run),
-            }
-        )
-        .drop("counts", "starts_run")
-    )
-
-
-class VehicleRuns(BatchwiseJob):
-    """Follows each vehicle's current run from batch to batch and appends the noteworthy ones."""
-
-    def __init__(self, feed: Feed, output: str, schema: str, alike: Sequence[str], max_gap_s: int):
-        super().__init__(feed, output)
-        self._alike = alike
-        self._max_gap_s = max_gap_s
-        self._snapshots = Snapshots(feed.spark, feed.folder("runs"))
-        self.log = AppendLog(feed.spark, output, schema)
-
-    @abstractmethod
-    def is_due(self) -> Column:
-        """The condition for a row of :func:`extend_runs` to be published."""
-
-    @abstractmethod
-    def describe(self, due: DataFrame) -> DataFrame:
-        """Give such rows the output's columns."""
-
-    def current_runs(self, batch_id: int) -> DataFrame | None:
-        """Read each vehicle's latest row as it was when the batch began."""
-        rows = self._snapshots.before(batch_id)
-        return None if rows is None else rows.where("is_latest")
-
-    def process(self, batch, batch_id):
-        rows = extend_runs(batch, self.current_runs(batch_id), self._alike, self._max_gap_s)
-        kept = self._snapshots.save(rows.where(F.col("is_latest") | self.is_due()), batch_id)
-        self.log.append(self.describe(kept.where(self.is_due())), batch_id)
-
-    def result(self):
-        return self.log.read()
-
-
-class StoppedVehicleAlerts(VehicleRuns):
-    """Raises one alert with the fourth report in a row from the same spot, whatever its speed."""
 
     def __init__(self, feed: Feed, output: str | None = None):
         schema = (
             "alert_seq bigint, vid bigint, xway int, dir int, lane int, pos int, since_time int, "
             "alert_time int"
         )
-        super().__init__(feed, output or feed.folder("alerts"), schema, SPOT, STOP_GAP_S)
+        self._alerts = AppendLog(feed.spark, output or feed.folder("alerts"), schema)
+        self._snapshots = Snapshots(feed.spark, feed.folder("spots"))
+        super().__init__(feed, self._alerts.path)
 
     def source(self):
-        return self.feed.reports().where(present("vid", *SPOT)).drop("seg")
+        located = self.feed.reports().where(present("vid", *SPOT))
+        return located.select("seq", "time_s", "vid", *SPOT)
 
-    def is_due(self):
-        return F.col("is_new") & (F.col("n_reports") == STOP_REPORTS)
+    def process(self, batch, batch_id):
+        reports = batch.withColumn("is_new", F.lit(True))
+        if (earlier := self._snapshots.before(batch_id)) is not None:
+            remembered = earlier.where("is_remembered").select(*batch.columns)
+            reports = reports.union(remembered.withColumn("is_new", F.lit(False)))
+        judged = self._judged(reports)
+        kept = self._snapshots.save(judged.where("alerts OR is_remembered"), batch_id)
+        names = {"seq": "alert_seq", "time_s": "alert_time"}
+        self._alerts.append(kept.where("alerts").withColumnsRenamed(names), batch_id)
 
-    def describe(self, due):
-        names = {"seq": "alert_seq", "start_time": "since_time", "time_s": "alert_time"}
-        return due.withColumnsRenamed(names)
+    def result(self):
+        return self._alerts.read()
+
+    @staticmethod
+    def _judged(reports: DataFrame) -> DataFrame:
+        timeline = span_timeline("vid")
+        spot, since = F.struct(*SPOT), F.col("since_time")
+        gap_s = as_long("time_s") - F.lag("time_s").over(timeline)
+        stands = spot.eqNullSafe(F.lag(spot).over(timeline)) & (gap_s <= STOP_GAP_S)
+        is_fourth = F.lag("time_s", STOP_REPORTS - 1).over(timeline) == since
+        this_and_next = timeline.rowsBetween(Window.currentRow, STOP_REPORTS - 1)
+        latest_since = F.max(F.when(F.col("is_latest"), since)).over(this_and_next)
+        return (
+            advancing(reports, lookback_s=STOP_REPORTS * STOP_GAP_S)
+            .withColumn("since_time", F.max(F.when(~stands, F.col("time_s"))).over(timeline))
+            .withColumn("alerts", is_fourth & in_own_span() & F.col("is_new"))
+            .withColumn("is_remembered", since == latest_since)
+        )
 
 
-class SpeedingEpisodes(VehicleRuns):
-    """Appends each spell of three or more speeding reports once a report, or the input, ends it."""
+class SpeedingEpisodes(BatchwiseJob):
+    """Appends each spell of three or more speeding reports once a report, or the input, ends it.
+
+    A vehicle's current spell, fast or not, is remembered as its last report with the totals.
+    """
 
     _MIN_REPORTS = 3
     _MAX_GAP_S = 90
@@ -142,28 +84,55 @@ class SpeedingEpisodes(VehicleRuns):
             "vid bigint, start_time int, end_time int, n_reports bigint, top_speed int, "
             "avg_speed bigint"
         )
-        output = output or feed.folder("episodes")
-        super().__init__(feed, output, schema, ["is_speeding"], self._MAX_GAP_S)
         self._speed_limit = speed_limit
+        self._episodes = AppendLog(feed.spark, output or feed.folder("episodes"), schema)
+        self._snapshots = Snapshots(feed.spark, feed.folder("spells"))
+        super().__init__(feed, self._episodes.path)
 
     def source(self):
         reports = self.feed.reports().where(present("vid", "spd"))
-        is_speeding = (F.col("spd") > self._speed_limit).alias("is_speeding")
-        return reports.select("seq", "time_s", "vid", "spd", is_speeding)
-
-    def is_due(self):
-        return F.col("ends_run") & self._is_episode()
+        totals = ["time_s AS since", "1 AS n_reports", "spd AS speed_sum", "spd AS top_speed"]
+        return reports.selectExpr("vid", "seq", "time_s", *totals)
 
-    def describe(self, due):
-        episodes = due.withColumn("avg_speed", whole_quotient("speed_sum", "n_reports"))
-        return episodes.withColumnRenamed("time_s", "end_time")
+    def process(self, batch, batch_id):
+        reports = batch
+        if (earlier := self._snapshots.before(batch_id)) is not None:
+            current = earlier.where("is_latest").withColumnRenamed("end_time", "time_s")
+            reports = batch.union(current.select(*batch.columns))
+        spells = runs(
+            advancing(reports),
+            ["vid"],
+            max_gap_s=self._MAX_GAP_S,
+            linked=lambda before, after: self._is_fast(before) == self._is_fast(after),
+            ends=["top_speed"],
+            totals={
+                "since": F.min,
+                "seq": F.max,
+                "speed_sum": F.sum,
+                "top_speed": F.max,
+                "is_latest": F.max,
+            },
+            keep=self._is_episode() | F.col("is_latest"),
+        )
+        self._publish(self._snapshots.save(spells, batch_id).where("NOT is_latest"), batch_id)
 
     def flush(self, batch_id):
-        still_open = self.current_runs(batch_id).where(self._is_episode())
-        self.log.append(self.describe(still_open), batch_id)
+        self._publish(self._snapshots.before(batch_id).where("is_latest"), batch_id)
+
+    def result(self):
+        return self._episodes.read()
+
+    def _is_fast(self, report: Column) -> Column:
+        return report["top_speed"] > self._speed_limit
 
     def _is_episode(self) -> Column:
-        return F.col("is_speeding") & (F.col("n_reports") >= self._MIN_REPORTS)
+        return (F.col("top_speed") > self._speed_limit) & (F.col("n_reports") >= self._MIN_REPORTS)
+
+    def _publish(self, ended: DataFrame, batch_id: int) -> None:
+        episodes = ended.where(self._is_episode()).withColumns(
+            {"start_time": F.col("since"), "avg_speed": whole_quotient("speed_sum", "n_reports")}
+        )
+        self._episodes.append(episodes, batch_id)
 
 
 def stream_stopped_vehicle_alerts_query(spark: SparkSession, data_dir: str) -> DataFrame:

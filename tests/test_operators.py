@@ -1,8 +1,9 @@
 """The skew-proof operators against plain versions of them."""
 
 import heapq
+import math
 import random
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from lanewise.operators.ordering import (
     with_running_sum,
     with_slice,
 )
-from lanewise.operators.sequences import runs, steps
+from lanewise.operators.sequences import advancing, runs, steps, with_history
 from lanewise.operators.shortest_paths import nearest_sources
 from tests.support import assert_rows, rows_of, settings
 
@@ -77,6 +78,36 @@ def test_steps_cross_midnight(spark, timelines):
     assert_rows(found, expected)
 
 
+def test_history_reaches_over_empty_hours(spark, timelines):
+    rows = [(vid, time_s, lane or None) for vid, time_s, lane in timelines]
+    expected = []
+    for _, own in groupby(rows, key=lambda row: row[0]):
+        own, previous, total = list(own), None, 0
+        for row in own:
+            expected.append((*row, previous, total, row is own[-1]))
+            previous, total = row[2], total + (row[2] or 0)
+
+    frame = spark.createDataFrame(rows, "vid int, time_s int, lane int")
+    found = with_history(frame, ["vid"], previous=["lane"], summed=["lane"])
+    added = ["previous_lane", "earlier_lane", "is_latest"]
+    assert_rows(found.select(*frame.columns, *added), expected)
+
+
+def test_only_reports_newer_than_all_before_advance(spark, timelines):
+    rng = random.Random(5)
+    arrivals = sorted(timelines * 2, key=lambda row: row[1] + rng.choice([0, 0, 3, 50_000]))
+    newest, expected = {}, []
+    for seq, (vid, time_s, _) in enumerate(arrivals):
+        if time_s > newest.get(vid, -math.inf):
+            newest[vid] = time_s
+            expected.append((seq, vid, time_s))
+
+    rows = [(seq, vid, time_s) for seq, (vid, time_s, _) in enumerate(arrivals)]
+    found = advancing(spark.createDataFrame(rows, "seq long, vid int, time_s int"))
+    assert_rows(found.select("seq", "vid", "time_s"), expected)
+    assert_rows(found.where("is_latest").select("vid", "time_s"), newest.items())
+
+
 @pytest.mark.parametrize("min_reports", [1, 4])
 def test_runs_may_last_for_days(spark, timelines, min_reports):
     by_hand = []
@@ -94,7 +125,7 @@ def test_runs_may_last_for_days(spark, timelines, min_reports):
         max_gap_s=30_000,
         linked=lambda before, after: before["lane"] == after["lane"],
         ends=["lane"],
-        min_reports=min_reports,
+        keep=F.col("n_reports") >= min_reports,
     )
     expected = [tuple(run.values()) for run in by_hand if run["n"] >= min_reports]
     assert_rows(found.select("vid", "end_lane", "start_time", "end_time", "n_reports"), expected)

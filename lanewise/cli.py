@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.catalog import all_queries
 from lanewise.domain import SpeedZone
-from lanewise.operators.parsing import RejectedLineError
 from lanewise.plans.incremental import SegmentHours
 from lanewise.plans.ingestion import export_reports, read_feed_lines, run_ingest, strict_file_check
 from lanewise.plans.reports import ExitLaneVolume, SegmentSpeed, SpeedingReport, WindowReport
@@ -213,7 +212,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("lanewise").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (FileExistsError, RejectedLineError) as error:
+    except (FileExistsError, ValueError) as error:
         raise SystemExit(f"lanewise: {error}") from error
     if spark := SparkSession.getActiveSession():
         discard_intermediates(spark)

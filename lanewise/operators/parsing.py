@@ -82,7 +82,8 @@ def fail_on_rejections(rejected: DataFrame) -> None:
     example = rejected.first()
     if example is not None:
         field = REPORT_FIELDS[example.bad_field]
-        raise RejectedLineError(f"field {field} is {example.reason} in {example.asDict()}")
+        file = example.path if "path" in example else example.file_name
+        raise RejectedLineError(f"{field} is {example.reason} in {example.line!r} of {file}")
 
 
 @contextmanager

@@ -45,3 +45,8 @@ def per_window(windowed: DataFrame, *keys) -> GroupedData:
 def tumble(reports: DataFrame, window_s: int, *keys) -> GroupedData:
     """Assign windows and group by them and ``keys``."""
     return per_window(assign_windows(reports, window_s), *keys)
+
+
+def in_window_order(results: DataFrame) -> DataFrame:
+    """Drop ``window_start``, leaving the rows of each file that is written in time order."""
+    return results.sortWithinPartitions("window_start").drop("window_start")

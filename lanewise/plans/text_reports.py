@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewise.domain import CITY_APPROACH, CITY_CENTRE_SEGMENT, SpeedZone
 from lanewise.functions.clock import FIVE_MINUTES
 from lanewise.operators.parsing import fail_on_rejections, screened
+from lanewise.operators.windows import in_window_order
 from lanewise.plans.reports import (
     ExitLaneVolume,
     SegmentSpeed,
@@ -49,7 +50,8 @@ def run_report(
             quarantine = quarantine or work_folder(spark, "quarantine")
             rejected.drop("row").write.parquet(quarantine)
             logger.info("rejected lines are in %s", quarantine)
-        results = report.evaluate(with_arrival_key(matches))
+        results = report.evaluate(with_arrival_key(matches), with_window=True)
+        results = {name: in_window_order(rows) for name, rows in results.items()}
         written = {name: write_csv(results[name], path) for name, path in outputs.items() if path}
     return results | written
 

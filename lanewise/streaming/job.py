@@ -1,21 +1,25 @@
 """What all live jobs share: a watched folder, a checkpoint, and a way to start, resume and end."""
 
+import logging
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from lanewise.sources.tables import SCHEMAS
 from lanewise.sources.text import scan_lines
 from lanewise.storage import children, exists, make_folder, require_absent
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Feed:
     """A folder in which files keep arriving, and the folder in which one job keeps its progress.
 
-    Files must appear complete, and in the order of the reports in them. Text files that arrive
+    Files must appear complete, and in the order of the reports in them. Text files that are found
     together are read in the order of their names.
     """
 
@@ -40,8 +44,18 @@ class Feed:
     def _reader(self) -> DataStreamReader:
         if self.max_files_per_batch is None:
             return self.spark.readStream
+        # Spark fills limited batches by modification time. Files that were copied in or written in
+        # parallel would come in the wrong order, and their reports would be dropped as late.
+        if not self._is_dated_in_order():
+            logger.warning("not limiting batches: file times in %s do not follow names", self.path)
+            return self.spark.readStream
         return self.spark.readStream.option("maxFilesPerTrigger", self.max_files_per_batch)
 
+    def _is_dated_in_order(self) -> bool:
+        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        clashes = F.expr("lag(modificationTime) OVER (ORDER BY path) >= modificationTime")
+        return listing.select(clashes.alias("clashes")).where("clashes").isEmpty()
+
 
 class LiveJob(ABC):
     """A streaming job that takes effect exactly once.

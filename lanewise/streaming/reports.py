@@ -16,6 +16,7 @@ from lanewise.domain import CITY_APPROACH, CITY_CENTRE_SEGMENT, SpeedZone
 from lanewise.functions.clock import FIVE_MINUTES
 from lanewise.operators.lateness import judged_for_lateness
 from lanewise.operators.parsing import fail_on_rejections, screened
+from lanewise.operators.windows import in_window_order
 from lanewise.plans.reports import (
     ExitLaneVolume,
     SegmentSpeed,
@@ -128,7 +129,7 @@ class LiveReport(BatchwiseJob):
     def _publish(self, tallies: DataFrame, batch_id: int) -> None:
         results = self._report.finish(tallies)
         for name, log in self.outputs.items():
-            log.append(results[name], batch_id)
+            log.append(in_window_order(results[name]), batch_id)
 
 
 def live_exit_lane_volume(feed: Feed, output: str | None = None, **options) -> LiveReport:

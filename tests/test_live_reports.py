@@ -1,5 +1,7 @@
 """The standard reports on a live feed. The damaged lines are made up."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -52,6 +54,18 @@ def test_lateness_does_not_depend_on_batch_size(inbox, tmp_path, lines_per_batch
     assert job.n_late() == 2
 
 
+@pytest.mark.parametrize("age_step", [0, 1], ids=["equal times", "reversed times"])
+def test_a_copied_backlog_is_not_batched_out_of_order(inbox, tmp_path, age_step):
+    hours = range(0, 6 * 3600, 3600)
+    for time_s in hours:
+        inbox.add_lines(exit_at(time_s))
+    for n, file in enumerate(sorted(inbox.folder.iterdir())):
+        os.utime(file, (1e9 - n * age_step,) * 2)
+    job = live_exit_lane_volume(inbox.feed, str(tmp_path / "out"))
+    job.finish()
+    assert text_lines(tmp_path / "out") == [f"{time_s},0,4,1" for time_s in hours]
+
+
 def test_only_valid_matching_lines_advance_time(inbox, tmp_path):
     inbox.add_lines(exit_at(10))
     inbox.add_lines("9000,1,50,0,1,0,10,53000", "9000,1,50,?,4,0,10,53000")

@@ -3,7 +3,7 @@
 import math
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.domain import CARRIAGEWAY, CONGESTED_BELOW, LONGEST_JOURNEY_S, N_SEGMENTS, SEGMENT
@@ -20,7 +20,7 @@ from lanewise.storage import materialize
 _PRIOR_REPORTS = 5
 
 
-def _mean_speed():
+def _mean_speed() -> Column:
     return (F.sum("spd") + _PRIOR_REPORTS * OPEN_ROAD_SPEED) / (F.count("*") + _PRIOR_REPORTS)
 
 

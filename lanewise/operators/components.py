@@ -14,8 +14,8 @@ EDGES_PER_TASK = 500_000
 
 
 def _label(edges: pd.DataFrame) -> pd.DataFrame:
-    """Label the nodes of some edges by hooking roots together and shortening paths."""
-    codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]))
+    """Give the nodes of some edges their lowest connected node, by hooking roots together."""
+    codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]), sort=True)
     a, b = np.split(codes, 2)
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
@@ -52,11 +52,13 @@ def _contract_nearby(edges: DataFrame, near: Sequence[str]) -> tuple[DataFrame,
 
 
 def _contract_randomly(edges: DataFrame, salt: int) -> tuple[DataFrame, DataFrame]:
-    """Merge every node into whichever of itself and its neighbours has the lowest hash."""
+    """Merge the nodes that choose the same, by lowest hash, of themselves and their neighbours."""
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
     choices = ends.select("node", F.explode(F.array("a", "b")).alias("choice"))
-    luckiest = F.min_by("choice", F.xxhash64("choice", F.lit(salt))).alias("parent")
-    parents = materialize(choices.groupBy("node").agg(luckiest), "parents")
+    luckiest = F.min_by("choice", F.xxhash64("choice", F.lit(salt))).alias("choice")
+    chosen = choices.groupBy("node").agg(luckiest)
+    lowest = chosen.groupBy("choice").agg(F.min("node").alias("parent"))
+    parents = materialize(chosen.join(lowest, "choice").drop("choice"), "parents")
     for end in ("a", "b"):
         edges = edges.join(parents.withColumnRenamed("node", end), end)
         edges = edges.drop(end).withColumnRenamed("parent", end)
@@ -66,7 +68,7 @@ def _contract_randomly(edges: DataFrame, salt: int) -> tuple[DataFrame, DataFram
 def connected_components(
     edges: DataFrame, near: Sequence[str] = (), edges_per_task: int = EDGES_PER_TASK
 ) -> DataFrame:
-    """Return each ``node`` of the edges ``a``-``b`` with ``component``, one node of its component.
+    """Return each ``node`` of the edges ``a``-``b`` with ``component``, its lowest connected node.
 
     The graph is contracted until what is left of it fits one task. Each pass removes a constant
     share of the nodes, so even a long chain takes logarithmically many (Boegeholz, Brand and Todor,

@@ -121,16 +121,14 @@ def convoy_groups(reports: DataFrame) -> DataFrame:
         .join(connected_components(links).withColumnRenamed("node", "leader"), "leader", "left")
         .select(
             "vid",
-            F.coalesce("component", "leader").alias("component"),
+            F.coalesce("component", "leader").alias("group_id"),
             (F.col("n_twins") - 1 + F.zeroifnull("n_partners")).alias("n_links"),
         )
         .where(F.col("n_links") > 0),
         "linked-vehicles",
     )
-    groups = linked.groupBy("component").agg(
-        F.min("vid").alias("group_id"), F.count("*").alias("group_size")
-    )
-    return linked.join(groups, "component").select("vid", "group_id", "group_size", "n_links")
+    sizes = linked.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return linked.join(sizes, "group_id").select("vid", "group_id", "group_size", "n_links")
 
 
 def convoy_groups_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -167,9 +167,11 @@ def impossible_jumps(reports: DataFrame) -> DataFrame:
     )
 
 
-def late_data_audit_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_data_audit_query(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The audit table of reports that arrived out of time order."""
-    return store(late_data_audit(read_reports(spark, data_dir)), "late-data-audit")
+    return store(late_data_audit(read_reports(spark, data_dir)), "late-data-audit", output)
 
 
 def lateness_allowance_losses_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,9 +134,9 @@ def departure_travel_times(reports: DataFrame, west_end: int = 40, east_end: int
     )
 
 
-def vehicle_trips_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_trips_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored trip table."""
-    return store(vehicle_trips(read_reports(spark, data_dir)), "trips")
+    return store(vehicle_trips(read_reports(spark, data_dir)), "trips", output)
 
 
 def origin_destination_matrix_query(spark: SparkSession, data_dir: str) -> DataFrame:

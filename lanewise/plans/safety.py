@@ -20,6 +20,10 @@ STOP_REPORTS = 4
 STOP_GAP_S = 90
 
 
+def _on_same_carriageway() -> Column:
+    return unchanged(F.col("previous"), F.struct(*CARRIAGEWAY), *CARRIAGEWAY)
+
+
 def weaving_and_braking_spots(reports: DataFrame) -> DataFrame:
     """Count per segment how often vehicles changed lane or braked hard between two reports."""
     usable = reports.where(plausible_speed() & present("vid", "lane", *SEGMENT))
@@ -27,7 +31,7 @@ def weaving_and_braking_spots(reports: DataFrame) -> DataFrame:
     on_main_road = on_travel_lane() & previous["lane"].isin(*TRAVEL_LANES)
     return (
         steps(one_per_second(usable, "spd", "lane", *SEGMENT), ["vid"], MINUTE)
-        .where(on_main_road & unchanged(previous, F.struct(*CARRIAGEWAY), *CARRIAGEWAY))
+        .where(on_main_road & _on_same_carriageway())
         .groupBy(*SEGMENT)
         .agg(
             F.count("*").alias("n_steps"),
@@ -38,30 +42,34 @@ def weaving_and_braking_spots(reports: DataFrame) -> DataFrame:
 
 
 def wrong_way_runs(reports: DataFrame, min_steps: int = 3) -> DataFrame:
-    """Find vehicles that moved against their carriageway for several reports in a row."""
-
-    def moved_backward(before: Column, after: Column) -> Column:
-        advance = (as_long(after["pos"]) - before["pos"]) * heading(after["dir"])
-        return unchanged(before, after, *CARRIAGEWAY) & (advance < 0)
+    """Find vehicles that moved against their carriageway for several reports in a row.
 
+    Backward steps are rare, so they are picked out first and only they are chained into runs.
+    """
     place = [*CARRIAGEWAY, "pos"]
     located = reports.where(F.col("dir").isin(EASTBOUND, WESTBOUND) & present("vid", *place))
-    backward = runs(
-        one_per_second(located, *place),
+    feet_back = (F.col("previous.pos") - as_long("pos")) * heading()
+    backward = (
+        steps(one_per_second(located, *place), ["vid"], MINUTE)
+        .withColumns({"distance_feet": feet_back, "since": F.col("previous.time_s")})
+        .where(_on_same_carriageway() & (F.col("distance_feet") > 0))
+    )
+    chained = runs(
+        backward,
         ["vid"],
         max_gap_s=MINUTE,
-        linked=moved_backward,
-        ends=place,
-        keep=F.col("n_reports") > min_steps,
+        linked=lambda before, after: before["time"] == after["since"],
+        ends=["since"],
+        totals={"xway": F.min, "dir": F.min, "distance_feet": F.sum},
+        keep=F.col("n_reports") >= min_steps,
     )
-    return backward.select(
+    return chained.select(
         "vid",
-        "start_time",
+        F.col("start_since").alias("start_time"),
         "end_time",
-        F.col("start_xway").alias("xway"),
-        F.col("start_dir").alias("dir"),
-        (F.col("n_reports") - 1).alias("n_steps"),
-        F.abs(as_long("end_pos") - F.col("start_pos")).alias("distance_feet"),
+        *CARRIAGEWAY,
+        F.col("n_reports").alias("n_steps"),
+        "distance_feet",
     )
 
 

@@ -129,9 +129,11 @@ def speed_density_fit(reports: DataFrame, min_slots: int = 5) -> DataFrame:
     )
 
 
-def segment_traffic_stats_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_traffic_stats_query(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The stored table of five-minute volumes and speeds."""
-    return store(segment_traffic_stats(read_reports(spark, data_dir)), "segment-traffic-stats")
+    return store(segment_traffic_stats(read_reports(spark, data_dir)), "segment-stats", output)
 
 
 def segment_speed_percentiles_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ chains of matches are the tracks. Matching sorts one second of one carriageway b
 only at neighbours, so no pairs are enumerated, however many vehicles share the id.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewise.domain import CARRIAGEWAY, ENTRY_LANE, EXIT_LANE, REPORT_INTERVAL_S
@@ -16,6 +16,7 @@ from lanewise.functions.clock import hour_start, period_start
 from lanewise.functions.predicates import plausible_speed, present
 from lanewise.functions.road import FEET_PER_SECOND_AT_ONE_MPH, heading
 from lanewise.operators.components import connected_components
+from lanewise.operators.joins import join_lookup
 from lanewise.operators.ranking import top_per_group
 from lanewise.sources.tables import read_reports
 from lanewise.storage import materialize
@@ -44,45 +45,55 @@ def shared_tags(reports: DataFrame, min_conflicts: int = 3) -> DataFrame:
     )
 
 
-def _match(
-    tails: DataFrame, heads: DataFrame, max_intervals: int, tolerance_feet: int
-) -> DataFrame:
-    """Link sightings ``a`` of ``tails`` to ``b`` of ``heads`` where each is the other's nearest."""
+def _projected(sightings: DataFrame, max_intervals: int) -> DataFrame:
+    """Move each sighting on at its own speed, by one to ``max_intervals`` ``intervals``."""
+    intervals = F.explode(F.sequence(F.lit(1), F.lit(max_intervals)))
     elapsed = F.col("intervals") * REPORT_INTERVAL_S
     driven = F.zeroifnull(heading()) * F.col("speed") * elapsed * FEET_PER_SECOND_AT_ONE_MPH
-    expected = tails.withColumn("intervals", F.explode(F.sequence(F.lit(1), F.lit(max_intervals))))
-    expected = expected.withColumns(
+    return sightings.withColumn("intervals", intervals).withColumns(
         {"time_s": as_long("time_s") + elapsed, "pos": F.col("pos") + driven}
     )
-    seen = heads.where(~F.col("lane").eqNullSafe(ENTRY_LANE))
 
+
+def _match(
+    tails: DataFrame, heads: DataFrame, max_intervals: int, tolerance_feet: int
+) -> DataFrame:
+    """Link sightings ``a`` of ``tails`` to ``b`` of ``heads`` where each is the other's nearest.
+
+    Links of one track mostly agree in ``stretch``.
+    """
     along_road = Window.partitionBy("vid", *CARRIAGEWAY, "time_s").orderBy("pos", "node")
-    this = F.struct("node", "lane", "pos", "intervals")
-    following = F.lead(this).over(along_road)
-    tail, head, miss = F.col("tail"), F.col("head"), F.col("miss")
-    neighbours = (
-        expected.unionByName(seen, allowMissingColumns=True)
-        .withColumns(
-            {
-                "tail": F.nvl2("intervals", this, following),
-                "head": F.nvl2("intervals", following, this),
-            }
-        )
-        .withColumn("is_pair", present("tail.intervals", "head") & head["intervals"].isNull())
-        .withColumn("miss", F.when(F.col("is_pair"), F.abs(tail["pos"] - head["pos"])))
+    is_projected = F.col("intervals") > 0
+
+    def following(name: str) -> Column:
+        return F.lead(name).over(along_road)
+
+    def of_tail(name: str) -> Column:
+        return F.when(is_projected, F.col(name)).otherwise(following(name))
+
+    def of_head(name: str) -> Column:
+        return F.when(is_projected, following(name)).otherwise(F.col(name))
+
+    # A row and the next along the road are a candidate if one is projected and the other real.
+    real = heads.where(~F.col("lane").eqNullSafe(ENTRY_LANE)).withColumn("intervals", F.lit(0))
+    is_candidate = is_projected != (following("intervals") > 0)
+    rows = _projected(tails, max_intervals).unionByName(real)
+    candidates = rows.withColumns(
+        {
+            "a": of_tail("node"),
+            "b": of_head("node"),
+            "bridged": of_tail("intervals"),
+            "miss": F.when(is_candidate, following("pos") - F.col("pos")),
+            "rejoins": (of_tail("lane") == EXIT_LANE) & (of_head("lane") != EXIT_LANE),
+        }
     )
-    beaten = (F.lag(miss).over(along_road) <= miss) | (F.lead(miss).over(along_road) < miss)
-    phase = F.pmod("time_s", REPORT_INTERVAL_S)
-    has_left = (tail["lane"] == EXIT_LANE) & (head["lane"] != EXIT_LANE)
+    miss = F.col("miss")
+    is_beaten = (F.lag(miss).over(along_road) <= miss) | (following("miss") < miss)
+    stretch = F.xxhash64("vid", *CARRIAGEWAY, hour_start(), F.pmod("time_s", REPORT_INTERVAL_S))
     return (
-        neighbours.withColumn("is_ruled_out", F.coalesce(beaten | has_left, F.lit(False)))
-        .where((miss <= tail["intervals"] * tolerance_feet) & ~F.col("is_ruled_out"))
-        .select(
-            tail["node"].alias("a"),
-            head["node"].alias("b"),
-            tail["intervals"].alias("intervals"),
-            F.xxhash64("vid", *CARRIAGEWAY, hour_start(), phase).alias("stretch"),
-        )
+        candidates.withColumn("is_ruled_out", (is_beaten | F.col("rejoins")).eqNullSafe(True))
+        .where((miss <= F.col("bridged") * tolerance_feet) & ~F.col("is_ruled_out"))
+        .select("a", "b", "bridged", stretch.alias("stretch"))
     )
 
 
@@ -91,7 +102,7 @@ def _links(sightings: DataFrame) -> DataFrame:
     tails = sightings.join(sure.select(F.col("a").alias("node")), "node", "anti")
     heads = sightings.join(sure.select(F.col("b").alias("node")), "node", "anti")
     bridges = _match(tails, heads, _LOOSE_INTERVALS, _LOOSE_TOLERANCE_FEET)
-    return sure.unionByName(top_per_group(bridges, ["a"], ["intervals"], 1).drop("place"))
+    return sure.unionByName(top_per_group(bridges, ["a"], ["bridged"], 1).drop("place"))
 
 
 def split_shared_tag_tracks(reports: DataFrame) -> DataFrame:
@@ -100,7 +111,7 @@ def split_shared_tag_tracks(reports: DataFrame) -> DataFrame:
     A track is one vehicle's unbroken drive along one carriageway, named by its lowest ``seq``. A
     report without a complete position belongs to none and gets null.
     """
-    shared = materialize(reports.join(shared_tags(reports), "vid", "semi"), "shared-reports")
+    shared = join_lookup(reports, materialize(shared_tags(reports), "shared-tags"), ["vid"])
     reported_speed = first_arrival(F.when(plausible_speed(), F.col("spd")))
     speed = F.coalesce(reported_speed, F.lit(_ASSUMED_SPEED))
     sightings = materialize(
@@ -110,11 +121,9 @@ def split_shared_tag_tracks(reports: DataFrame) -> DataFrame:
         "sightings",
     )
     chains = connected_components(_links(sightings), near=["stretch"])
-    names = chains.groupBy("component").agg(F.min("node").alias("track_id"))
-    tracks = sightings.join(chains.join(names, "component"), "node", "left")
-    return shared.join(tracks.select(*_SIGHTING, "node", "track_id"), _SIGHTING, "left").select(
-        *reports.columns, F.coalesce("track_id", "node").alias("track_id")
-    )
+    track_id = F.coalesce("component", "node").alias("track_id")
+    tracks = sightings.join(chains, "node", "left").select(*_SIGHTING, track_id)
+    return shared.join(tracks, _SIGHTING, "left").select(*reports.columns, "track_id")
 
 
 def split_shared_tag_tracks_query(spark: SparkSession, data_dir: str) -> DataFrame:

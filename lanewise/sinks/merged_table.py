@@ -11,6 +11,9 @@ from lanewise.storage import Publisher, children, read_json, write_json
 
 _PART = "part"
 
+# A merge of more partitions than this regroups its rows first, to avoid a swarm of small files.
+_MAX_FILES_PER_TASK = 8
+
 
 class MergedTable:
     """A table that is kept current by rewriting only the partitions that a change touches.
@@ -49,11 +52,13 @@ class MergedTable:
         """
         manifest = self._manifest()
         rows = changes.to(self._schema)
-        if manifest["partitions"]:
-            values = rows.select(self._partition).distinct().collect()
-            touched = [f"{_PART}={value}" for (value,) in values]
-            rows = rows.unionByName(self._read(manifest["partitions"], touched))
-        self._commit(manifest, combine(rows), progress)
+        values = rows.select(self._partition).distinct().collect()
+        touched = [f"{_PART}={value}" for (value,) in values]
+        merged = combine(rows.unionByName(self._read(manifest["partitions"], touched)))
+        merged = merged.to(self._schema).select("*", self._partition)
+        if len(touched) > _MAX_FILES_PER_TASK:
+            merged = merged.hint("rebalance", _PART)
+        self._commit(manifest, merged, progress)
 
     def _manifest(self) -> dict:
         versions = children(self._spark, self.path, "v[0-9]*")
@@ -70,8 +75,6 @@ class MergedTable:
     def _commit(self, previous: dict, rows: DataFrame, progress: Any) -> None:
         number = previous["number"] + 1
         version = f"v{number:010d}"
-        # Rebalancing gives few files per partition and splits a partition that is too large.
-        rows = rows.to(self._schema).select("*", self._partition).hint("rebalance", _PART)
         with self._publisher.publish(version) as folder:
             rows.write.partitionBy(_PART).parquet(folder)
             written = dict.fromkeys(children(self._spark, folder, f"{_PART}=*"), version)

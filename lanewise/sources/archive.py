@@ -6,9 +6,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.operators.joins import join_lookup
 from lanewise.operators.ordering import with_slice
 from lanewise.sinks.files import write_lines, write_lines_by_file
-from lanewise.storage import children, temporary_folder
+from lanewise.storage import cached, children, temporary_folder
 
 
 @contextmanager
@@ -39,7 +40,8 @@ def write_line_deliveries(lines: DataFrame, folder: str, n_deliveries: int) -> l
 
 
 def write_file_deliveries(lines: DataFrame, folder: str, n_deliveries: int) -> list[str]:
-    """Write the original files, under their names, spread over some folders and list those."""
-    delivered = lines.withColumn("slice", F.pmod(F.hash("file_name"), n_deliveries))
-    write_lines_by_file(delivered, folder, ["slice"])
+    """Write the original files, in folders by when their last line arrived, and list those."""
+    with cached(lines.groupBy("file_name").agg(F.max("seq").alias("last_seq"))) as files:
+        delivered = join_lookup(lines, with_slice(files, ["last_seq"], n_deliveries), ["file_name"])
+        write_lines_by_file(delivered, folder, ["slice"])
     return _deliveries(lines, folder)

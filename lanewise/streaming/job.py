@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from lanewise.sources.tables import SCHEMAS
 from lanewise.sources.text import scan_lines
-from lanewise.storage import children, exists, make_folder, require_absent
+from lanewise.storage import children, exists, make_folder, read_json, require_absent, write_json
 
 logger = logging.getLogger(__name__)
 
@@ -62,12 +62,13 @@ class LiveJob(ABC):
 
     It may be stopped or fail at any point. A job made anew with the same feed and outputs goes on
     from there without losing or repeating a row. A job with a new checkpoint refuses outputs that
-    exist already.
+    exist already, and a checkpoint refuses a job with other outputs or ``parameters``.
     """
 
-    def __init__(self, feed: Feed, *outputs: str):
+    def __init__(self, feed: Feed, *outputs: str, parameters: object = None):
         self.feed = feed
         self._outputs = outputs
+        self._identity = [type(self).__name__, repr(parameters), *outputs]
 
     @abstractmethod
     def writer(self) -> DataStreamWriter:
@@ -83,11 +84,9 @@ class LiveJob(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume in the background, with the arguments of ``DataStreamWriter.trigger``."""
-        spark = self.feed.spark
-        if exists(spark, self.feed.folder("finished")):
+        if exists(self.feed.spark, self.feed.folder("finished")):
             raise RuntimeError(f"the job in {self.feed.checkpoint} has ended for good")
-        if not exists(spark, self.feed.folder("stream")):
-            require_absent(spark, *self._outputs)
+        self._claim_checkpoint()
         writer = self.writer().trigger(**trigger) if trigger else self.writer()
         return writer.start(checkpointLocation=self.feed.folder("stream"))
 
@@ -101,8 +100,17 @@ class LiveJob(ABC):
         if not exists(spark, self.feed.folder("finished")):
             self.catch_up()
             make_folder(spark, self.feed.folder("finished"))
-        if batches := children(spark, self.feed.folder("stream/commits"), "[0-9]*"):
-            self.flush(max(map(int, batches)) + 1)
+        commits = children(spark, self.feed.folder("stream/commits"))
+        if batch_ids := [int(name) for name in commits if name.isdigit()]:
+            self.flush(max(batch_ids) + 1)
+
+    def _claim_checkpoint(self) -> None:
+        spark, claim = self.feed.spark, self.feed.folder("job.json")
+        if not exists(spark, claim):
+            require_absent(spark, *self._outputs)
+            write_json(spark, claim, self._identity)
+        elif (owner := read_json(spark, claim)) != self._identity:
+            raise ValueError(f"{self.feed.checkpoint} belongs to another job: {owner}")
 
 
 class BatchwiseJob(LiveJob):
@@ -120,5 +128,5 @@ class BatchwiseJob(LiveJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a micro-batch. After a failure the same batch is applied again."""
 
-    def writer(self):
+    def writer(self) -> DataStreamWriter:
         return self.source().writeStream.foreachBatch(self.process)

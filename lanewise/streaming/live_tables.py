@@ -44,13 +44,13 @@ class LiveTable(BatchwiseJob):
     def combine(self, rows: DataFrame) -> DataFrame:
         """Combine stored and new rows into the table's next content."""
 
-    def process(self, batch, batch_id):
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         merged = self.table.progress()
         if merged is None or merged < batch_id:
             with cached(self.summarise(batch)) as changes:
                 self.table.merge(changes, self.combine, progress=batch_id)
 
-    def result(self):
+    def result(self) -> DataFrame:
         return self.table.read()
 
 
@@ -63,11 +63,11 @@ class RollingSegmentSpeed(LiveTable):
         )
         super().__init__(feed, output, schema, partition=day_start("window_start"))
 
-    def source(self):
+    def source(self) -> DataFrame:
         flowing = self.feed.reports().where(in_traffic_flow())
         return flowing.select("time_s", "spd", "lane", *SEGMENT)
 
-    def summarise(self, batch):
+    def summarise(self, batch: DataFrame) -> DataFrame:
         # Minutes are totalled first, so that it is they and not the reports that are copied.
         minute = F.col("slot_start")
         windows = periods_covering(MINUTE, minute + MINUTE - FIVE_MINUTES, minute)
@@ -75,12 +75,12 @@ class RollingSegmentSpeed(LiveTable):
             *SEGMENT, F.explode(windows).alias("window_start"), "n_reports", "speed_sum"
         )
 
-    def combine(self, rows):
+    def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*SEGMENT, "window_start").agg(
             F.sum("n_reports").alias("n_reports"), F.sum("speed_sum").alias("speed_sum")
         )
 
-    def result(self):
+    def result(self) -> DataFrame:
         speeds = self.table.read().withColumn("avg_speed", whole_quotient("speed_sum", "n_reports"))
         return speeds.drop("speed_sum")
 
@@ -88,22 +88,21 @@ class RollingSegmentSpeed(LiveTable):
 class LastPositions(LiveTable):
     """Each vehicle's newest report, the last to arrive among equals, and its number of reports."""
 
-    _N_BUCKETS = 8
-
     def __init__(self, feed: Feed, output: str | None = None):
         schema = (
             "vid bigint, seq bigint, time_s int, spd int, xway int, lane int, dir int, seg int, "
             "pos int, n_reports bigint"
         )
-        super().__init__(feed, output, schema, partition=F.pmod(F.hash("vid"), self._N_BUCKETS))
+        # Any batch would touch every range or bucket of ids, so the table is not divided.
+        super().__init__(feed, output, schema, partition=F.lit(0))
 
-    def source(self):
+    def source(self) -> DataFrame:
         return self.feed.reports().where(present("vid"))
 
-    def summarise(self, batch):
+    def summarise(self, batch: DataFrame) -> DataFrame:
         return self.combine(batch.withColumn("n_reports", F.lit(1)))
 
-    def combine(self, rows):
+    def combine(self, rows: DataFrame) -> DataFrame:
         report = F.struct("time_s", "seq", "spd", "lane", *SEGMENT, "pos")
         newest = rows.groupBy("vid").agg(
             F.max(report).alias("report"), F.sum("n_reports").alias("n_reports")
@@ -126,11 +125,11 @@ class ExpresswayVisits(LiveTable):
         )
         super().__init__(feed, output, schema, partition=day_start("start_time"))
 
-    def source(self):
+    def source(self) -> DataFrame:
         placed = self.feed.reports().where(present("vid", "xway"))
         return placed.select("vid", "xway", "time_s", "spd")
 
-    def summarise(self, batch):
+    def summarise(self, batch: DataFrame) -> DataFrame:
         # The reports of a period as short as the gap belong to one visit. Reducing each period
         # leaves a vehicle at most 288 rows a day, however many reports it sends.
         return batch.groupBy("vid", "xway", period_start(self._MAX_GAP_S).alias("period")).agg(
@@ -140,10 +139,10 @@ class ExpresswayVisits(LiveTable):
             F.max("spd").alias("top_speed"),
         )
 
-    def combine(self, rows):
+    def combine(self, rows: DataFrame) -> DataFrame:
         return self._joined(rows.select("*", day_start("start_time")), "day_start")
 
-    def result(self):
+    def result(self) -> DataFrame:
         return self._joined(self.table.read())
 
     def _joined(self, pieces: DataFrame, *within: str) -> DataFrame:
@@ -179,16 +178,16 @@ class EntryExitMatch(LiveTable):
         super().__init__(feed, output, schema, partition=F.col("day_start"))
         self._unmatched = AppendLog(feed.spark, f"{self.table.path}/unmatched", self._MATCH)
 
-    def source(self):
+    def source(self) -> DataFrame:
         on_ramp = on_entry_lane() | on_exit_lane()
         return self.feed.reports().where(on_ramp & present("vid", *SEGMENT)).drop("spd", "pos")
 
-    def summarise(self, batch):
+    def summarise(self, batch: DataFrame) -> DataFrame:
         earliest_entry = as_long("time_s") - F.when(on_exit_lane(), LONGEST_JOURNEY_S).otherwise(0)
         days = periods_covering(DAY, earliest_entry, "time_s")
         return batch.withColumn("day_start", F.explode(days))
 
-    def combine(self, rows):
+    def combine(self, rows: DataFrame) -> DataFrame:
         ramps = rows.drop("exit_time", "exit_seg")
         journey = ["day_start", "vid", *CARRIAGEWAY]
         # One row per second and ramp is sorted, newest first. An entry precedes the exit of its own
@@ -209,10 +208,10 @@ class EntryExitMatch(LiveTable):
         """Read the entries that have no exit so far."""
         return self._entries().where(F.col("exit_time").isNull())
 
-    def flush(self, batch_id):
+    def flush(self, batch_id: int) -> None:
         self._unmatched.append(self.waiting(), batch_id)
 
-    def result(self):
+    def result(self) -> DataFrame:
         return self._entries().where(present("exit_time")).unionByName(self._unmatched.read())
 
     def _entries(self) -> DataFrame:

@@ -12,7 +12,9 @@ from lanewise.streaming.job import Feed, LiveJob
 
 Job = TypeVar("Job", bound=LiveJob)
 
+# Deliveries are kept to about this size, but also few, since some jobs rewrite their state in each.
 _ROWS_PER_DELIVERY = 10**10
+_MAX_DELIVERIES = 32
 
 
 def replay(
@@ -26,11 +28,12 @@ def replay(
     """Hand the archive to a job in deliveries, and return the job.
 
     The job is stopped after each delivery and resumed from its checkpoint for the next. By default
-    there are enough deliveries to bound the size of a batch, and at least two. Unless ``finish`` is
+    the number of deliveries follows the size of the archive, from two up. Unless ``finish`` is
     false, the last one ends the input.
     """
     spark = archive.sparkSession
-    n_deliveries = n_deliveries or max(2, math.ceil(archive.count() / _ROWS_PER_DELIVERY))
+    if n_deliveries is None:
+        n_deliveries = min(max(2, math.ceil(archive.count() / _ROWS_PER_DELIVERY)), _MAX_DELIVERIES)
     with temporary_folder(spark) as folder:
         deliveries = write_deliveries(archive, f"{folder}/deliveries", n_deliveries)
         inbox = f"{folder}/inbox"

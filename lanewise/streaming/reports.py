@@ -96,12 +96,13 @@ class LiveReport(BatchwiseJob):
             quarantine or feed.folder("quarantine"),
             "path string, split_start bigint, line string, bad_field int, reason string",
         )
-        super().__init__(feed, self.quarantine.path, *(log.path for log in self.outputs.values()))
+        paths = [log.path for log in (self.quarantine, *self.outputs.values())]
+        super().__init__(feed, *paths, parameters=report)
 
-    def source(self):
+    def source(self) -> DataFrame:
         return self.feed.lines()
 
-    def process(self, batch, batch_id):
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         report = self._report
         with screened(with_row_ids(batch), report.fields, report.matches()) as (matches, rejected):
             if self._strict:
@@ -111,11 +112,11 @@ class LiveReport(BatchwiseJob):
             closed = self._tallies.advance(with_arrival_key(matches, batch_id), batch_id)
         self._publish(closed, batch_id)
 
-    def flush(self, batch_id):
+    def flush(self, batch_id: int) -> None:
         self._publish(self._tallies.still_open(batch_id), batch_id)
         logger.info("input ended; %d lines were dropped as late", self.n_late())
 
-    def result(self):
+    def result(self) -> DataFrame:
         """Read the outputs; several are stacked with their names in a column ``result``."""
         written = {name: log.read() for name, log in self.outputs.items()}
         if not written:
@@ -167,14 +168,14 @@ class ClosedHours(BatchwiseJob):
         self._hours = AppendLog(feed.spark, output or feed.folder("hours"), schema)
         super().__init__(feed, self._hours.path)
 
-    def source(self):
+    def source(self) -> DataFrame:
         return self.feed.reports().where(self._report.matches()).select("seq", "time_s", "xway")
 
-    def process(self, batch, batch_id):
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         closed = self._tallies.advance(batch, batch_id)
         self._hours.append(closed.withColumnRenamed("window_start", "hour_start"), batch_id)
 
-    def result(self):
+    def result(self) -> DataFrame:
         return self._hours.read()
 
 

@@ -34,11 +34,11 @@ class StoppedVehicleAlerts(BatchwiseJob):
         self._snapshots = Snapshots(feed.spark, feed.folder("spots"))
         super().__init__(feed, self._alerts.path)
 
-    def source(self):
+    def source(self) -> DataFrame:
         located = self.feed.reports().where(present("vid", *SPOT))
         return located.select("seq", "time_s", "vid", *SPOT)
 
-    def process(self, batch, batch_id):
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         reports = batch.withColumn("is_new", F.lit(True))
         if (earlier := self._snapshots.before(batch_id)) is not None:
             remembered = earlier.where("is_remembered").select(*batch.columns)
@@ -48,7 +48,7 @@ class StoppedVehicleAlerts(BatchwiseJob):
         names = {"seq": "alert_seq", "time_s": "alert_time"}
         self._alerts.append(kept.where("alerts").withColumnsRenamed(names), batch_id)
 
-    def result(self):
+    def result(self) -> DataFrame:
         return self._alerts.read()
 
     @staticmethod
@@ -87,14 +87,14 @@ class SpeedingEpisodes(BatchwiseJob):
         self._speed_limit = speed_limit
         self._episodes = AppendLog(feed.spark, output or feed.folder("episodes"), schema)
         self._snapshots = Snapshots(feed.spark, feed.folder("spells"))
-        super().__init__(feed, self._episodes.path)
+        super().__init__(feed, self._episodes.path, parameters=speed_limit)
 
-    def source(self):
+    def source(self) -> DataFrame:
         reports = self.feed.reports().where(present("vid", "spd"))
         totals = ["time_s AS since", "1 AS n_reports", "spd AS speed_sum", "spd AS top_speed"]
         return reports.selectExpr("vid", "seq", "time_s", *totals)
 
-    def process(self, batch, batch_id):
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         reports = batch
         if (earlier := self._snapshots.before(batch_id)) is not None:
             current = earlier.where("is_latest").withColumnRenamed("end_time", "time_s")
@@ -116,10 +116,10 @@ class SpeedingEpisodes(BatchwiseJob):
         )
         self._publish(self._snapshots.save(spells, batch_id).where("NOT is_latest"), batch_id)
 
-    def flush(self, batch_id):
+    def flush(self, batch_id: int) -> None:
         self._publish(self._snapshots.before(batch_id).where("is_latest"), batch_id)
 
-    def result(self):
+    def result(self) -> DataFrame:
         return self._episodes.read()
 
     def _is_fast(self, report: Column) -> Column:

@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from lanewise.domain import CITY_APPROACH, CITY_CENTRE_SEGMENT
 from lanewise.functions.clock import FIVE_MINUTES
@@ -40,7 +41,7 @@ class WatermarkedReport(LiveJob):
         self._output = output or feed.folder(result)
         self._allowance_s = allowance_s
         self._signals = feed.folder("end-of-input")
-        super().__init__(feed, self._output)
+        super().__init__(feed, self._output, parameters=(report, result))
         make_folder(feed.spark, self._signals)
         self._rows = self._closed_windows()
 
@@ -57,15 +58,15 @@ class WatermarkedReport(LiveJob):
         results = report.finish(tallies.withColumn("time_s", F.col("time_s").cast("int")))
         return results[self._result].select("window_start", *report.columns(self._result))
 
-    def writer(self):
+    def writer(self) -> DataStreamWriter:
         return self._rows.writeStream.format("parquet").option("path", self._output)
 
-    def result(self):
+    def result(self) -> DataFrame:
         if not exists(self.feed.spark, self._output):
             return no_rows(self.feed.spark, self._rows.schema)
         return self.feed.spark.read.schema(self._rows.schema).parquet(self._output)
 
-    def finish(self):
+    def finish(self) -> None:
         signal = f"{self._signals}/end.json"
         if not exists(self.feed.spark, signal):
             # The signal must not overtake files that are still waiting for a batch.

@@ -89,6 +89,12 @@ def test_a_new_job_refuses_an_existing_output(inbox, tmp_path):
         live_exit_lane_volume(inbox.feed, str(tmp_path / "out")).catch_up()
 
 
+def test_a_checkpoint_refuses_a_job_with_other_parameters(inbox):
+    live_speeding_report(inbox.feed, 60, example.ZONE).catch_up()
+    with pytest.raises(ValueError, match="belongs to another job"):
+        live_speeding_report(inbox.feed, 300, example.ZONE).catch_up()
+
+
 def test_a_failure_between_the_two_writes_loses_and_repeats_nothing(inbox, tmp_path, monkeypatch):
     def job():
         outputs = str(tmp_path / "averages"), str(tmp_path / "fastest")

@@ -144,7 +144,7 @@ def test_components_of_a_chain_a_star_and_a_loop(spark, near, edges_per_task):
         groups = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     expected = [[-5], [-1, *range(1000, 1100)], list(range(300))]
     assert sorted(nodes for _, nodes in groups) == expected
-    assert all(component in nodes for component, nodes in groups)
+    assert all(component == nodes[0] for component, nodes in groups)
 
 
 @pytest.mark.parametrize("edges_per_block", [10_000, 30])

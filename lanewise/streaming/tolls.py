@@ -91,7 +91,7 @@ def moves(reports: DataFrame, prices: DataFrame, accounts: DataFrame | None) ->
     leaves = F.col("is_exit") & ~F.col("previous_is_exit")
     enters = ~F.col("is_exit") & has_changed(*SEGMENT, "is_exit")
     compared = with_history(rows, ["vid"], previous=[*SEGMENT, "is_exit"])
-    return compared.where(enters | leaves).select(*rows.columns, "span")
+    return compared.where(enters | leaves | ~F.col("is_new")).select(*rows.columns, "span")
 
 
 def post(priced_moves: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ WITH on_time AS (
 kept AS (
     SELECT *, CASE WHEN lane IS DISTINCT FROM 4 THEN [xway, dir, seg] END AS place
     FROM on_time
-    QUALIFY row_number() OVER (PARTITION BY vid, time_s ORDER BY seq) = 1
+    QUALIFY (time_s <= max(time_s) OVER (
+        PARTITION BY vid ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )) IS NOT TRUE
 ),
 stopped AS (
     SELECT xway, dir, seg, lane, pos, vid, priced_m

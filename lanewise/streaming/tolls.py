@@ -1,11 +1,11 @@
 """Live congestion tolling: quotes, waivers, charges and balances.
 
-* The feed is settled minute by minute. A minute closes when a report of a later one arrives, and
-  reports that come for it afterwards are ignored. A quote is therefore never revised.
-* A vehicle that enters a segment is quoted the toll of :mod:`lanewise.plans.tolls`.
+* A vehicle that enters a segment is at once quoted the toll of :mod:`lanewise.plans.tolls`.
 * The quote is waived if an accident lies in that segment or up to four ahead: two vehicles that
   each stood for four reports at one spot during the five minutes that set the price.
 * The quote is charged when the vehicle leaves, for another segment or by the exit ramp.
+* A quote is never revised. To that end a report is ignored if one of a later minute has arrived
+  before it, or if its own vehicle has already reported that second or a later one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from lanewise.functions.predicates import on_travel_lane, present
 from lanewise.functions.road import heading
 from lanewise.operators.joins import join_lookup
 from lanewise.operators.lateness import judged_for_lateness
-from lanewise.operators.sequences import has_changed, one_per_second, with_history
+from lanewise.operators.sequences import advancing, has_changed, with_history
 from lanewise.plans.safety import STOP_REPORTS
 from lanewise.plans.tolls import (
     PRICING_PERIOD_S,
@@ -120,28 +120,15 @@ class TollAccounts(BatchwiseJob):
         return self.feed.reports().where(tollable())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        reports, was_open = batch, None
-        if (earlier := self._traffic.before(batch_id)) is not None:
-            was_open = self._open_minute(earlier)
-        if was_open is not None:
-            still_needed = earlier.where(F.col("time_s") >= was_open - PRICING_PERIOD_S)
-            reports = batch.unionByName(still_needed)
-
-        with judged_for_lateness(reports, MINUTE) as judged:
-            on_time = judged.where(~F.col("is_late"))
-            kept = one_per_second(on_time, "seq", "spd", "lane", "pos", *SEGMENT)
-            traffic = self._traffic.save(kept, batch_id)
-
-        closed = traffic.where(F.col("time_s") < F.lit(self._open_minute(traffic)))
-        if was_open is not None:
-            closed = closed.where(F.col("time_s") >= was_open)
-        self._settle(closed, traffic, batch_id)
-
-    def flush(self, batch_id: int) -> None:
-        traffic = self._traffic.before(batch_id)
-        if (still_open := self._open_minute(traffic)) is not None:
-            traffic = traffic.where(F.col("time_s") >= still_open - PRICING_PERIOD_S)
-            self._settle(traffic.where(F.col("time_s") >= still_open), traffic, batch_id)
+        traffic = self._record_traffic(batch, batch_id)
+        earlier = self._moves.before(batch_id)
+        accounts = None if earlier is None else earlier.where("is_latest")
+        with (
+            cached(quotes(traffic)) as prices,
+            cached(moves(traffic.where("is_new"), prices, accounts)) as moved,
+        ):
+            posted = self._moves.save(post(moved), batch_id)
+        self.ledger.append(posted.where("is_new"), batch_id)
 
     def result(self) -> DataFrame:
         """Sum the ledger up per vehicle; ``pending_cents`` is quoted but not charged yet."""
@@ -154,16 +141,16 @@ class TollAccounts(BatchwiseJob):
             F.max_by("balance_cents", "time_s").alias("balance_cents"),
         )
 
-    @staticmethod
-    def _open_minute(traffic: DataFrame) -> int | None:
-        return traffic.agg(F.max(minute_start())).first()[0]
-
-    def _settle(self, closed: DataFrame, traffic: DataFrame, batch_id: int) -> None:
-        earlier = self._moves.before(batch_id)
-        accounts = None if earlier is None else earlier.where("is_latest")
-        with cached(quotes(traffic)) as prices, cached(moves(closed, prices, accounts)) as moved:
-            posted = self._moves.save(post(moved), batch_id)
-        self.ledger.append(posted.where("is_new"), batch_id)
+    def _record_traffic(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch's reports that count, with the earlier ones that still set prices."""
+        reports = batch.withColumn("is_new", F.lit(True))
+        if (earlier := self._traffic.before(batch_id)) is not None:
+            horizon = earlier.agg(F.max(minute_start()) - PRICING_PERIOD_S).first()[0]
+            recent = earlier.where(F.col("time_s") >= F.lit(horizon)).select(*batch.columns)
+            reports = reports.union(recent.withColumn("is_new", F.lit(False)))
+        with judged_for_lateness(reports, MINUTE) as judged:
+            on_time = judged.where(~F.col("is_late")).select(*reports.columns)
+            return self._traffic.save(advancing(on_time).select(*reports.columns), batch_id)
 
 
 def stream_toll_accounts_query(spark: SparkSession, data_dir: str) -> DataFrame:

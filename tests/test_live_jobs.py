@@ -147,12 +147,11 @@ def test_tolls_are_quoted_waived_and_charged_on_leaving(inbox):
         rows = job.ledger.read().where("vid = 1")
         return rows.select("time_s", "quote_cents", "waived_cents", "charge_cents", "balance_cents")
 
-    assert_rows(ledger(), [(130, 15, 0, 0, 0)])
-    too_late = report(170, seg=50)
+    assert_rows(ledger(), [(130, 15, 0, 0, 0), (190, 0, 14, 15, 15)])
+    too_late = [report(170, vid=0, seg=50), report(185, seg=50)]
     onward = [report(200, seg=11), report(250, seg=16), report(280, seg=16, lane=4)]
     only_seen_leaving = report(290, vid=2, lane=4)
-    job = deliver(TollAccounts, inbox, too_late, *onward, only_seen_leaving)
-    job.finish()
+    job = deliver(TollAccounts, inbox, *too_late, *onward, only_seen_leaving)
     moves = [(130, 15, 0, 0, 0), (190, 0, 14, 15, 15), (250, 9, 0, 0, 15), (280, 0, 0, 9, 24)]
     assert_rows(ledger(), moves)
     assert_rows(job.result().where("vid <= 2"), [(1, 3, 2, 14, 0, 24)])

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lanewise.domain import SpeedZone
+from lanewise.operators.windows import tumble
 from lanewise.plans.reports import (
     exit_lane_volume,
     fastest_vehicle,
@@ -49,6 +50,14 @@ def test_reports_can_be_split_by_other_columns_and_show_their_window(reports):
     assert_rows(per_road, [(7, 1, 90), (5, 2, 90), (2, 0, 40)])
 
 
+def test_windows_take_custom_logic_in_pandas(reports):
+    def speed_range(window):
+        return window.head(1)[["window_start"]].assign(spread=window.spd.max() - window.spd.min())
+
+    spreads = tumble(reports, 3600).applyInPandas(speed_range, "window_start long, spread int")
+    assert_rows(spreads, [(0, 59), (3600, 10), (10800, 0)])
+
+
 def test_a_reversed_zone_is_empty(reports):
     assert speeding_report(reports, SpeedZone(80, 12, 10), window_s=60).isEmpty()
 

@@ -1,6 +1,7 @@
 """Tables that are merged into, and the folders underneath them."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 
 from lanewise.plans.incremental import HourlyExitCounts, SegmentHours
 from lanewise.sinks.merged_table import MergedTable
-from lanewise.storage import materialize, temporary_folder
-from tests.support import assert_rows, feed_of, report
+from lanewise.storage import materialize, temporary_folder, work_folder
+from tests.support import assert_rows, feed_of, report, settings
 
 
 def totals_table(spark, path):
@@ -34,6 +35,15 @@ def test_a_merge_leaves_other_partitions_alone(spark, tmp_path):
     assert [Path(file).parent.name for file in untouched] == ["part=1"]
 
 
+def test_a_merge_of_many_partitions_writes_one_file_each(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), "key int, total bigint", partition=F.col("key") % 12)
+    rows = [(key, 1) for key in range(240)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        add(table, spark, rows)
+    assert_rows(table.read(), rows)
+    assert len(table.read().inputFiles()) == 12
+
+
 def test_a_failed_merge_changes_nothing(spark, tmp_path):
     table = totals_table(spark, tmp_path)
     add(table, spark, [(1, 10)])
@@ -83,6 +93,13 @@ def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        work_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
+
+
 def test_a_temporary_folder_takes_nothing_else_with_it(spark, tmp_path):
     (tmp_path / "neighbour").write_text("")
     with temporary_folder(spark, str(tmp_path)) as folder:

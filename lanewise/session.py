@@ -18,3 +18,12 @@ def get_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Return the active session or start one; sizing is left to ``settings`` or spark-submit."""
     builder = SparkSession.builder.appName("lanewise")
     return builder.config(map=_DEFAULTS | (settings or {})).getOrCreate()
+
+
+def with_settings(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """Return a session like ``spark`` but for some settings, leaving ``spark`` as it is."""
+    sibling = spark.newSession()
+    for key, value in (spark.conf.getAll | settings).items():
+        if sibling.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    return sibling

@@ -5,6 +5,7 @@ is later than that, the results equal those of the batch jobs. Whether a later o
 depends on the micro-batch it falls in; :mod:`lanewise.streaming.reports` has no such dependence.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lanewise.domain import CITY_APPROACH, CITY_CENTRE_SEGMENT
 from lanewise.functions.clock import FIVE_MINUTES
 from lanewise.plans.reports import ExitLaneVolume, SegmentSpeed, SpeedingReport, WindowReport
+from lanewise.session import with_settings
 from lanewise.sinks.batches import no_rows
 from lanewise.sources.archive import write_report_deliveries
 from lanewise.sources.tables import read_reports
@@ -26,7 +28,11 @@ _END_OF_TIME_S = 2**33
 
 
 class WatermarkedReport(LiveJob):
-    """Appends one of a report's results, with ``window_start``, as the watermark closes windows."""
+    """Appends one of a report's results, with ``window_start``, as the watermark closes windows.
+
+    Every shuffle partition becomes a state store that is committed in every batch, so a setting
+    that suits batch jobs is far too high here. ``state_partitions`` overrides it for this job.
+    """
 
     def __init__(
         self,
@@ -35,7 +41,12 @@ class WatermarkedReport(LiveJob):
         result: str,
         output: str | None = None,
         allowance_s: int = 0,
+        state_partitions: int | None = None,
     ):
+        self._spark = feed.spark
+        if state_partitions is not None:
+            partitions = {"spark.sql.shuffle.partitions": str(state_partitions)}
+            feed = replace(feed, spark=with_settings(feed.spark, partitions))
         self._report = report
         self._result = result
         self._output = output or feed.folder(result)
@@ -62,9 +73,9 @@ class WatermarkedReport(LiveJob):
         return self._rows.writeStream.format("parquet").option("path", self._output)
 
     def result(self) -> DataFrame:
-        if not exists(self.feed.spark, self._output):
-            return no_rows(self.feed.spark, self._rows.schema)
-        return self.feed.spark.read.schema(self._rows.schema).parquet(self._output)
+        if not exists(self._spark, self._output):
+            return no_rows(self._spark, self._rows.schema)
+        return self._spark.read.schema(self._rows.schema).parquet(self._output)
 
     def finish(self) -> None:
         signal = f"{self._signals}/end.json"
@@ -79,7 +90,8 @@ def _replay_in_time_order(
     reports: DataFrame, report: WindowReport, result: str, finish: bool
 ) -> DataFrame:
     in_time_order = partial(write_report_deliveries, order=("time_s", "seq"))
-    job = partial(WatermarkedReport, report=report, result=result)
+    n_cores = reports.sparkSession.sparkContext.defaultParallelism
+    job = partial(WatermarkedReport, report=report, result=result, state_partitions=n_cores)
     return replay(reports, job, in_time_order, finish=finish).result()
 
 

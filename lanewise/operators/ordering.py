@@ -18,16 +18,16 @@ from pyspark.sql.types import ArrayType, StructType
 
 _MIN_ROWS_PER_SLICE = 20_000
 _SLICES_PER_TASK = 4
-_MAX_SLICES = 50_000
+MAX_SLICES = 50_000
 _SAMPLES_PER_SLICE = 20
 
 
-def _cuts(rows: DataFrame, order: Sequence[str], n_slices: int | None) -> list[Row]:
+def choose_cuts(rows: DataFrame, order: Sequence[str], n_slices: int | None) -> list[Row]:
     """Choose the last row of every slice but the final one."""
     n_rows = rows.count()
     if n_slices is None:
         n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_slices = min(n_rows // _MIN_ROWS_PER_SLICE, n_tasks * _SLICES_PER_TASK, _MAX_SLICES)
+        n_slices = min(n_rows // _MIN_ROWS_PER_SLICE, n_tasks * _SLICES_PER_TASK, MAX_SLICES)
     if n_slices < 2 or n_rows == 0:
         return []
     fraction = min(1.0, n_slices * _SAMPLES_PER_SLICE / n_rows)
@@ -41,7 +41,7 @@ def _literal(cuts: list[Row], schema: StructType) -> Column:
     return F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), ArrayType(schema))
 
 
-def _with_slice(rows: DataFrame, order: Sequence[str], cuts: list[Row]) -> DataFrame:
+def slice_at(rows: DataFrame, order: Sequence[str], cuts: list[Row]) -> DataFrame:
     """Add ``slice``, the number of cuts before the row, by an unrolled binary search."""
     bounds = _literal(cuts, rows.select(*order).schema)
     rows = rows.withColumn("slice", F.lit(0))
@@ -54,7 +54,7 @@ def _with_slice(rows: DataFrame, order: Sequence[str], cuts: list[Row]) -> DataF
 
 def with_slice(rows: DataFrame, order: Sequence[str], n_slices: int | None = None) -> DataFrame:
     """Add ``slice``, which numbers consecutive stretches of ``order`` from 0."""
-    return _with_slice(rows, order, _cuts(rows.select(*order), order, n_slices))
+    return slice_at(rows, order, choose_cuts(rows.select(*order), order, n_slices))
 
 
 def with_previous_row(
@@ -64,10 +64,10 @@ def with_previous_row(
 
     The row before the first of a slice is the cut itself, which is already known.
     """
-    cuts = _cuts(rows, order, n_slices)
+    cuts = choose_cuts(rows, order, n_slices)
     in_slice = F.lag(F.struct(*rows.columns)).over(Window.partitionBy("slice").orderBy(*order))
     at_cut = F.get(_literal(cuts, rows.schema), F.col("slice") - 1)
-    sliced = _with_slice(rows, order, cuts)
+    sliced = slice_at(rows, order, cuts)
     return sliced.select(*rows.columns, F.coalesce(in_slice, at_cut).alias("previous"))
 
 
@@ -81,7 +81,7 @@ def _with_running(
     totals = sliced.groupBy("slice").agg(*(aggregate(v).alias(name) for name, v in values.items()))
     earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carry = F.struct(*(aggregate(F.col(name)).over(earlier).alias(name) for name in values))
-    # One row per slice, so at most _MAX_SLICES.
+    # One row per slice, so at most MAX_SLICES.
     carried = F.broadcast(totals.select("slice", carry.alias("carried")))
 
     so_far = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

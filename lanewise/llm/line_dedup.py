@@ -79,7 +79,8 @@ def _selected_positions(lines: Column, length: RunLength) -> Column:
 
 def _extensions(lines: Column, matches: Column, length: RunLength) -> Column:
     """Every run of up to ``min_lines`` lines around the matches, with a hash of its content."""
-    reach = length.min_lines
+    # Two lines at least, so that overlapping runs cover the blank lines between them.
+    reach = max(length.min_lines, 2)
     ways = [(left, right) for left in range(reach) for right in range(reach - left)]
 
     # A stretch is coded as one integer, of which duplicates are removed in linear time.

@@ -104,21 +104,33 @@ def _probability() -> Column:
     return F.least("weight", F.lit(1.0))
 
 
-def _with_targets(cells: DataFrame, mixture: Mixture, budget: float) -> DataFrame:
+def _label_targets(labels: DataFrame, budget: float) -> Column:
+    """Share the budget among labels, handing on what exceeds a label's ``supply`` to the others."""
+    supply, share, per_share = F.col("supply"), F.col("share"), 0.0
+    while True:
+        is_spent = share * per_share >= supply
+        rest = budget - F.zeroifnull(F.sum(F.when(is_spent, supply)))
+        raised = labels.agg(F.try_divide(rest, F.sum(F.when(~is_spent, share)))).first()[0]
+        if raised is None or raised <= per_share * (1 + 1e-9):
+            return F.least(share * per_share, supply)
+        per_share = raised
+
+
+def _with_targets(cells: DataFrame, mixture: Mixture) -> DataFrame:
     """Give each cell the tokens that each of its labels should come to, as ``target_<column>``."""
-    aimed = cells
+    budget = mixture.keep_share * (cells.agg(F.sum("n_tokens")).first()[0] or 0)
+    aimed, supply = cells, F.sum("n_tokens")
     for name, target in mixture.targets.items():
-        share = target.relative_share(F.col(name), F.sum("n_tokens")).alias("share")
-        shares = cells.groupBy(name).agg(share)
-        total = shares.agg(F.sum("share")).first()[0] or 1.0
-        wanted = (F.col("share") * (budget / total)).alias(f"target_{name}")
-        aimed = aimed.join(shares.select(name, wanted), name)
+        share = target.relative_share(F.col(name), supply)
+        labels = cells.groupBy(name).agg(supply.alias("supply"), share.alias("share"))
+        wanted = _label_targets(labels, budget).alias(f"target_{name}")
+        aimed = aimed.join(labels.select(name, wanted), name)
     return aimed
 
 
-def _sweep(cells: DataFrame, names: list[str], scale: float) -> DataFrame:
-    """Fit the total by ``scale`` and then each marginal in turn; keep the old probabilities."""
-    cells = cells.withColumns({"before": _probability(), "weight": F.col("weight") * scale})
+def _sweep(cells: DataFrame, names: list[str]) -> DataFrame:
+    """Fit each marginal in turn, and keep the old probabilities as ``before``."""
+    cells = cells.withColumn("before", _probability())
     for name in names:
         reached = cells.groupBy(name).agg(F.sum(F.col("n_tokens") * _probability()).alias("tokens"))
         factor = F.coalesce(F.try_divide(f"target_{name}", "tokens"), F.lit(0.0))
@@ -136,22 +148,19 @@ def rake(rows: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     names = list(mixture.targets)
     totals = rows.groupBy(*names).agg(F.sum("n_tokens").alias("n_tokens"))
     cells = materialize(totals.where(F.col("n_tokens") > 0), "cells")
-    budget = mixture.keep_share * (cells.agg(F.sum("n_tokens")).first()[0] or 0)
-    cells = _with_targets(cells, mixture, budget).withColumn("weight", F.lit(mixture.keep_share))
-    cells, scale = materialize(cells, "raked-cells"), 1.0
+    cells = _with_targets(cells, mixture).withColumn("weight", F.lit(mixture.keep_share))
+    cells = materialize(cells, "raked-cells")
     for _ in range(mixture.max_sweeps):
-        cells = _sweep(cells, names, scale)
+        cells = _sweep(cells, names)
         kept, moved = cells.agg(
             F.sum(F.col("n_tokens") * _probability()),
             F.sum(F.col("n_tokens") * F.abs(_probability() - F.col("before"))),
         ).first()
-        scale = budget / kept if kept else 1.0
         if not kept or moved <= mixture.tolerance * kept:
             break
     else:
         _log.warning("the weights have not settled after %d sweeps", mixture.max_sweeps)
-    fitted = cells.withColumn("weight", F.col("weight") * scale)
-    return fitted.select(*names, _probability().alias("probability"))
+    return cells.select(*names, _probability().alias("probability"))
 
 
 def _profile(docs: DataFrame, carried: Column, mixture: Mixture, topic: Column | None) -> DataFrame:

@@ -33,9 +33,13 @@ def _header_block(first_line: str, fields: dict[str, Column]) -> Column:
     return F.concat_ws("\r\n", F.lit(first_line), *lines, F.lit("\r\n"))
 
 
+def _is_revisit() -> Column:
+    return F.isnotnull("original") & ~F.equal_null("page.page_id", "original.page_id")
+
+
 def _header(date: str) -> Column:
     page, original, size = F.col("page"), F.col("original"), F.col("size")
-    is_revisit = original.isNotNull() & ~page["page_id"].eqNullSafe(original["page_id"])
+    is_revisit = _is_revisit()
     http = _header_block(
         "HTTP/1.1 200 OK",
         {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": size},
@@ -84,7 +88,8 @@ def archive_pages(
         .where(F.col("n") > 1)
     )
     record = F.struct(_header(date).alias("header")).alias("record")
-    headers = look_up(described, originals, ["content"], "left").select(record, "digest")
+    own_payload = F.when(~_is_revisit(), F.col("digest")).alias("digest")
+    headers = look_up(described, originals, ["content"], "left").select(record, own_payload)
     archive.store_parts(headers, pages.select(payload.alias("payload")))
 
 

@@ -149,7 +149,9 @@ def _rewrite(docs: DataFrame, length: RunLength) -> DataFrame:
     )
     keyed = docs.select(whole_row(), document_key().alias("key"))
     text, deleted = F.col("row.text").cast("string"), F.col("deleted_lines")
-    return keyed.join(materialize(deletions, "line-deletions"), "key", "left").withColumn(
+    # The deletions grow with the corpus. Hashing them by partition spares the texts a sort.
+    deletions = materialize(deletions, "line-deletions").hint("shuffle_hash")
+    return keyed.join(deletions, "key", "left").withColumn(
         "text", F.when(deleted.isNull(), text).otherwise(_without_lines(text, deleted))
     )
 

@@ -20,6 +20,7 @@ from lanewise.storage import discard_intermediates, require_absent
 from lanewise.streaming import first_arrivals, live_tables, vehicle_runs
 from lanewise.streaming.ingestion import LiveIngest
 from lanewise.streaming.job import Feed, LiveJob
+from lanewise.streaming.late_reports import LateReportAccounting
 from lanewise.streaming.reports import ClosedHours, LiveReport
 from lanewise.streaming.tolls import TollAccounts
 
@@ -29,6 +30,7 @@ _LIVE_JOBS = {
     "entry-exit-match": live_tables.EntryExitMatch,
     "expressway-visits": live_tables.ExpresswayVisits,
     "last-positions": live_tables.LastPositions,
+    "late-report-accounting": LateReportAccounting,
     "rolling-segment-speed": live_tables.RollingSegmentSpeed,
     "speeding-episodes": vehicle_runs.SpeedingEpisodes,
     "stopped-vehicle-alerts": vehicle_runs.StoppedVehicleAlerts,
@@ -89,7 +91,9 @@ def _ingest(args: Namespace) -> None:
     """Load text files into a typed table."""
     options = {"quarantine": args.quarantine, "strict": args.strict}
     if args.checkpoint is None:
-        run_ingest(get_session(), args.input, args.output, **options)
+        run_ingest(get_session(), args.input, args.output, follows=args.follows, **options)
+    elif args.follows is not None:
+        raise ValueError("--follows is for single deliveries; a live job counts on by itself")
     else:
         _run_live(LiveIngest(_feed(args), args.output, **options), args.until)
 
@@ -185,7 +189,7 @@ def build_parser() -> ArgumentParser:
         command("exit-lane-volume", _exit_lane_volume, optional=output),
         command("speeding-report", _speeding_report, optional=output, numbers=zone),
         command("segment-speed", _segment_speed, optional=speeds, numbers=["--segment"]),
-        command("ingest", _ingest, both),
+        command("ingest", _ingest, both, ["--follows"]),
     ):
         _add_text_options(text_job)
     command("check-files", _check_files, optional=output)

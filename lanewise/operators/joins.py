@@ -43,3 +43,32 @@ def join_lookup(
     if lookup.count() <= max_broadcast_rows:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(rows, lookup, list(keys), how)
+
+
+def join_in_blocks(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_block: int = 1000
+) -> DataFrame:
+    """Join many rows to many. A crowded key's left rows are dealt to blocks, each joined apart."""
+    keys = list(keys)
+    blocks = left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_block).alias("n_blocks"))
+    own_block = F.pmod(F.xxhash64(*left.columns), F.col("n_blocks"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    dealt = left.join(blocks, keys).select(*left.columns, own_block.alias("block"))
+    copies = right.join(blocks, keys).select(*right.columns, every_block.alias("block"))
+    return dealt.join(copies, [*keys, "block"]).drop("block")
+
+
+def with_keys_of(
+    batch: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Keep the rows of ``stored`` whose ``keys``, in which nulls are equal, occur in ``batch``.
+
+    A batch that proves small sifts the stored rows where they lie instead of having them shuffled.
+    """
+    wanted = batch.select(F.struct(*keys).alias("wanted")).distinct()
+    if batch.count() <= max_broadcast_rows:
+        wanted = F.broadcast(wanted)
+    return stored.join(wanted, F.struct(*keys) == F.col("wanted"), "semi")

@@ -5,7 +5,7 @@ use all the order columns, a dominant key or a flood of copies is spread over as
 needs. Each slice is sorted on its own and learns what it needs of the earlier ones from a summary.
 The sample decides only where the cuts fall, never a result.
 
-The order columns must be non-null integers that together identify a row.
+The order columns must be non-null integers or strings that together identify a row.
 """
 
 import json

@@ -1,10 +1,11 @@
 """Stored hourly tables that are corrected in place as deliveries and late reports come in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.domain import REPORT_FIELDS
 from lanewise.functions.aggregates import report_count
-from lanewise.functions.arithmetic import whole_quotient
+from lanewise.functions.arithmetic import as_long, whole_quotient
 from lanewise.functions.clock import HOUR, day_start, hour_start
 from lanewise.functions.predicates import on_exit_lane, present
 from lanewise.operators.lateness import judged_for_lateness
@@ -14,12 +15,41 @@ from lanewise.sources.tables import read_reports
 from lanewise.storage import materialize, temporary_folder, work_folder
 
 
+def _digest() -> Column:
+    return F.xxhash64(*(as_long(name) for name in ("seq", *REPORT_FIELDS)))
+
+
+def _unapplied(delivery: DataFrame, low: int, high: int, applied: list[list[int]]) -> DataFrame:
+    """Drop the reports in the ``applied`` ranges, each a first and last ``seq`` and a digest."""
+    overlapping = [known for known in applied if known[0] <= high and low <= known[1]]
+    if not overlapping:
+        return delivery
+    seq = F.col("seq")
+    checks = [
+        F.bit_xor(F.when(seq.between(first, last), _digest())).eqNullSafe(digest)
+        for first, last, digest in overlapping
+        if low <= first and last <= high
+    ]
+    if not checks or not all(delivery.agg(*checks).first()):
+        raise ValueError(
+            f"seq {low} to {high} overlaps an earlier delivery but does not provably repeat it; "
+            "number each delivery on from the one before"
+        )
+    for first, last, _ in overlapping:
+        delivery = delivery.where(~seq.between(first, last))
+    return delivery
+
+
 class SegmentHours:
     """Hourly figures per expressway and segment, loaded one delivery at a time.
 
     A delivery holds all reports of a range of ``seq``. The table keeps sums rather than means, so
     no earlier delivery is read again, and it commits each range together with its figures.
     Deliveries may therefore come in any order, overlap or be repeated.
+
+    Numbers that were loaded before must stand for the same reports. That is checked against digests
+    of each earlier delivery and of its first and last report, and a delivery is refused if they
+    differ or none of them lies in it.
     """
 
     _SCHEMA = (
@@ -32,13 +62,16 @@ class SegmentHours:
 
     def load(self, delivery: DataFrame) -> bool:
         """Merge a delivery into the table. Return False if it was empty or already applied."""
-        low, high = delivery.agg(F.min("seq"), F.max("seq")).first()
+        seq = F.col("seq")
+        low, high, *digests = delivery.agg(
+            F.min(seq), F.max(seq), F.bit_xor(_digest()), *(f(_digest(), seq) for f in (F.min_by, F.max_by))
+        ).first()
+        if low is None:
+            return False
         applied = self._table.progress() or []
-        if low is None or any(first <= low and high <= last for first, last in applied):
+        delivery = _unapplied(delivery, low, high, applied)
+        if delivery.isEmpty():
             return False
-        for first, last in applied:
-            if first <= high and low <= last:
-                delivery = delivery.where(~F.col("seq").between(first, last))
 
         changes = delivery.where(present("xway", "seg", "spd")).select(
             "xway",
@@ -51,7 +84,8 @@ class SegmentHours:
             F.when(on_exit_lane(), 1).otherwise(0).alias("n_exit_reports"),
             F.col("spd").alias("speed_sum"),
         )
-        self._table.merge(changes, self._combine, progress=[*applied, [low, high]])
+        ranges = zip((low, low, high), (high, low, high), digests)
+        self._table.merge(changes, self._combine, progress=[*applied, *ranges])
         return True
 
     def read(self) -> DataFrame:

@@ -10,10 +10,12 @@ from lanewise.domain import REPORT_FIELDS
 from lanewise.functions.clock import event_time, hour_start
 from lanewise.functions.predicates import present
 from lanewise.operators.joins import join_lookup
+from lanewise.operators.ordering import with_running_sum
 from lanewise.operators.parsing import fail_on_rejections, parse_faulty, parse_lines, rejections
 from lanewise.plans.reports import ExitLaneVolume, SegmentSpeed, SpeedingReport
 from lanewise.sinks.files import in_file_order, store, write_lines_by_file, write_table
-from lanewise.sources.tables import read_line_archive, read_reports
+from lanewise.sources.archive import as_text_folder
+from lanewise.sources.tables import read_line_archive, read_reports, read_table_at
 from lanewise.sources.text import read_numbered_lines
 from lanewise.storage import materialize, require_absent, temporary_folder, work_folder
 
@@ -79,10 +81,19 @@ def run_ingest(
     *,
     quarantine: str | None = None,
     strict: bool = False,
+    follows: str | None = None,
 ) -> DataFrame:
-    """Load text files with :func:`ingest_lines`."""
+    """Load text files with :func:`ingest_lines`.
+
+    ``seq`` counts from 1, or on from the table ``follows``, into which the delivery before went.
+    """
     require_absent(spark, output, quarantine)
     lines = read_feed_lines(spark, input_path)
+    if follows is not None:
+        last_seq = read_table_at(spark, follows).agg(F.max("seq")).first()[0]
+        if last_seq is None:
+            raise ValueError(f"{follows} has no report to follow; name the last table that has")
+        lines = lines.withColumn("seq", F.col("seq") + last_seq)
     return ingest_lines(lines, output, quarantine=quarantine, strict=strict)
 
 
@@ -155,8 +166,14 @@ def scan_text_files_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_reports_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed table loaded from the line archive, which keeps the archive's arrival numbers."""
-    return ingest_lines(read_line_archive(spark, data_dir), work_folder(spark, "reports"))
+    """The typed table loaded from the archived feed's text, under the archive's arrival numbers."""
+    archive = read_line_archive(spark, data_dir)
+    with as_text_folder(archive) as feed:
+        lines = read_numbered_lines(spark, feed).select("read_no", "line")
+    # Text holds no arrival numbers, but the nth line read is the nth to have arrived.
+    ranks = with_running_sum(archive.select("seq", "file_name"), ["seq"], {"read_no": F.lit(1)})
+    numbered = materialize(ranks.join(lines, "read_no").drop("read_no"), "numbered-lines")
+    return ingest_lines(numbered, work_folder(spark, "reports"))
 
 
 def rejected_lines_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ the job before anything is written. Outputs are optional, and an existing one is
 """
 
 import logging
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,12 +24,24 @@ from lanewise.plans.reports import (
 from lanewise.sinks.files import write_csv
 from lanewise.sources.archive import as_text_folder
 from lanewise.sources.tables import read_line_archive
-from lanewise.sources.text import read_lines, with_arrival_key
-from lanewise.storage import require_absent, work_folder
+from lanewise.sources.text import read_lines, with_arrival_numbers
+from lanewise.storage import cached, require_absent, work_folder
 
 logger = logging.getLogger(__name__)
 
 
+def _write_results(
+    report: WindowReport, tallies: DataFrame, outputs: dict[str, str | None]
+) -> dict[str, DataFrame]:
+    results = {
+        name: in_window_order(rows.select("window_start", *report.columns(name)))
+        for name, rows in report.finish(tallies).items()
+    }
+    paths = {name: path for name, path in outputs.items() if path}
+    with cached(tallies) if len(paths) > 1 else nullcontext():
+        return results | {name: write_csv(results[name], path) for name, path in paths.items()}
+
+
 def run_report(
     spark: SparkSession,
     report: WindowReport,
@@ -50,10 +63,8 @@ def run_report(
             quarantine = quarantine or work_folder(spark, "quarantine")
             rejected.drop("row").write.parquet(quarantine)
             logger.info("rejected lines are in %s", quarantine)
-        results = report.evaluate(with_arrival_key(matches), with_window=True)
-        results = {name: in_window_order(rows) for name, rows in results.items()}
-        written = {name: write_csv(results[name], path) for name, path in outputs.items() if path}
-    return results | written
+        with with_arrival_numbers(matches) as numbered:
+            return _write_results(report, report.tally(numbered), outputs)
 
 
 def run_exit_lane_volume(

@@ -4,13 +4,16 @@ Spark repeats a micro-batch that was interrupted. Each batch therefore gets a su
 that appears whole or not at all, and a batch whose subfolder exists is not written again.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lanewise.storage import Publisher, children, exists
 
+# A change log folds this many folders of equal reach into one.
+_FOLD = 8
+
 
 def _folder_name(batch_id: int) -> str:
     return f"batch={batch_id:010d}"
@@ -34,7 +37,6 @@ class AppendLog:
         self._format = file_format
         self._partition_by = partition_by
         self._publisher = Publisher(spark, path)
-        self._partitions_by_batch: list[set[str]] = []
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the table's columns of ``rows``, unless this batch has been added before."""
@@ -46,41 +48,83 @@ class AppendLog:
 
     def read(self) -> DataFrame:
         """Read everything appended so far."""
-        return self._read([self.path] if exists(self._spark, self.path) else [])
-
-    def read_partitions(self, values: Iterable[int], before_batch: int) -> DataFrame:
-        """Read what earlier batches appended under some values of the first partition column.
-
-        A batch's folder is listed only once per run, so this does not slow down as the log grows.
-        """
-        column, known = self._partition_by[0], self._partitions_by_batch
-        for batch_id in range(len(known), before_batch):
-            folder = f"{self.path}/{_folder_name(batch_id)}"
-            known.append(set(children(self._spark, folder, f"{column}=*")))
-        wanted = {f"{column}={value}" for value in values}
-        folders = [
-            f"{self.path}/{_folder_name(batch_id)}/{partition}"
-            for batch_id in range(before_batch)
-            for partition in known[batch_id] & wanted
-        ]
-        return self._read(folders)
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
+        if not exists(self._spark, self.path):
             return no_rows(self._spark, self._schema)
-        rows = self._spark.read.load(folders, self._format, self._schema, basePath=self.path)
+        rows = self._spark.read.load(self.path, self._format, self._schema)
         return rows.select(*self._schema.names)
 
 
+class ChangeLog:
+    """A table to which every micro-batch adds only its changes, which are combined on reading.
+
+    ``combine`` reduces rows to fewer that mean the same, and may be applied to any stretch of
+    batches. Every eighth batch folds the seven before it into its own folder, every 64th the 63
+    before it, and so on. A row is thus rewritten, and a reader opens folders, only logarithmically
+    often, however large the table is beside a batch.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame],
+    ):
+        self.path = path
+        self._spark = spark
+        self._schema = StructType.fromDDL(schema)
+        self._combine = combine
+        self._publisher = Publisher(spark, path)
+
+    def append(self, changes: DataFrame, batch_id: int) -> None:
+        """Add a batch's changes, unless an interrupted attempt has."""
+        if exists(self._spark, f"{self.path}/{_folder_name(batch_id)}"):
+            return
+        before, after = self._folders(batch_id), self._folders(batch_id + 1)
+        rows = changes.to(self._schema)
+        if folded := before - after:
+            rows = self._combine(rows.union(self._read(folded))).to(self._schema)
+        with self._publisher.publish(_folder_name(batch_id)) as folder:
+            rows.write.parquet(folder)
+        # The earlier state stays for a repeat of this batch, and for readers that started before it.
+        self._publisher.retain(before | after)
+
+    def before(self, batch_id: int) -> DataFrame:
+        """Read the changes of all earlier batches. They are not combined yet, so filter first."""
+        return self._read(self._folders(batch_id))
+
+    def read(self) -> DataFrame:
+        """Read the current rows."""
+        names = children(self._spark, self.path, "batch=*")
+        n_batches = int(names[-1].removeprefix("batch=")) + 1 if names else 0
+        return self._combine(self.before(n_batches)).to(self._schema)
+
+    @staticmethod
+    def _folders(n_batches: int) -> set[str]:
+        """The folders that together hold the first ``n_batches``."""
+        names, reach = set(), 1
+        while n_batches:
+            while n_batches % (reach * _FOLD) == 0:
+                reach *= _FOLD
+            names.add(_folder_name(n_batches - 1))
+            n_batches -= reach
+        return names
+
+    def _read(self, names: set[str]) -> DataFrame:
+        if not names:
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*(f"{self.path}/{n}" for n in names))
+
+
 class Snapshots:
-    """What a job remembers from one micro-batch to the next, as one table per batch.
+    """A little that a job remembers from one micro-batch to the next, rewritten in each.
 
     A batch reads only its predecessor's snapshot, so repeating it gives the same result.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._spark = spark
-        self._path = path
         self._publisher = Publisher(spark, path)
         self._schema: StructType | None = None
 
@@ -91,7 +135,7 @@ class Snapshots:
     def save(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's snapshot, unless an interrupted attempt has, and read it back."""
         name = _folder_name(batch_id)
-        if not exists(self._spark, f"{self._path}/{name}"):
+        if not exists(self._spark, f"{self.path}/{name}"):
             with self._publisher.publish(name) as folder:
                 rows.write.parquet(folder)
             self._publisher.retain({_folder_name(batch_id - 1), name})
@@ -99,7 +143,7 @@ class Snapshots:
         return self._read(batch_id)
 
     def _read(self, batch_id: int) -> DataFrame:
-        folder = f"{self._path}/{_folder_name(batch_id)}"
+        folder = f"{self.path}/{_folder_name(batch_id)}"
         return self._spark.read.load(folder, "parquet", self._schema)
 
 

@@ -6,8 +6,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.functions.clock import period_start
 from lanewise.operators.joins import join_lookup
-from lanewise.operators.ordering import with_slice
+from lanewise.operators.lateness import first_later_arrival
+from lanewise.operators.ordering import slice_at, with_slice
 from lanewise.sinks.files import write_lines, write_lines_by_file
 from lanewise.storage import cached, children, temporary_folder
 
@@ -33,6 +35,15 @@ def write_report_deliveries(
     return _deliveries(reports, folder)
 
 
+def write_period_deliveries(reports: DataFrame, folder: str, period_s: int) -> list[str]:
+    """Write Parquet folders that each begin with the first arrival of a new latest period."""
+    firsts = reports.groupBy(period_start(period_s).alias("period")).agg(F.min("seq").alias("seq"))
+    # At most one row per period of the calendar.
+    ends = firsts.select((first_later_arrival("period") - 1).alias("seq")).dropna().distinct()
+    slice_at(reports, ["seq"], sorted(ends.collect())).write.partitionBy("slice").parquet(folder)
+    return _deliveries(reports, folder)
+
+
 def write_line_deliveries(lines: DataFrame, folder: str, n_deliveries: int) -> list[str]:
     """Write consecutive ranges of arrivals as text folders of like size and list them."""
     write_lines(with_slice(lines, ["seq"], n_deliveries), folder, ["slice"])

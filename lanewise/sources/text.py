@@ -5,42 +5,44 @@ large file is split between tasks like any other Spark input.
 """
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from lanewise.storage import enclosing_folder, materialize
+from lanewise.operators.joins import join_lookup
+from lanewise.operators.ordering import with_running_sum
+from lanewise.storage import cached, enclosing_folder, materialize
 
 # A file too large for one writer is stored as a folder ``file=<URL-encoded name>.parts``.
 PARTS_COLUMN = "file"
 PARTS_SUFFIX = ".parts"
 
+# The most input splits whose offsets, each with its path, are sent to every executor.
+MAX_BROADCAST_SPLITS = 1_000_000
+
+_SPLIT = ["path", "split_start"]
+
 
 def _percent_decoded(text: Column) -> Column:
     plus_protected = F.replace(text, F.lit("+"), F.lit("%2B"))
     return F.when(text.contains("%"), F.url_decode(plus_protected)).otherwise(text)
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Read or stream ``path``, ``split_start`` (a byte offset in the file) and ``line``."""
-    return reader.text(path, recursiveFileLookup=True).select(
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read files, folders or globs as ``path``, ``split_start``, ``line`` and ``row``.
+
+    ``split_start`` is a byte offset in the file. ``row`` rises by one from line to line of a split.
+    """
+    return spark.read.text(path, recursiveFileLookup=True).select(
         _percent_decoded(F.col("_metadata.file_path")).alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("row"),
     )
 
 
-def with_row_ids(scanned: DataFrame) -> DataFrame:
-    """Add ``row``, which rises by one from line to line of a split. Apply it right after a scan."""
-    return scanned.withColumn("row", F.monotonically_increasing_id())
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file, folder or glob as ``path``, ``split_start``, ``line`` and ``row``."""
-    return with_row_ids(scan_lines(spark.read, path))
-
-
 def with_arrival_key(lines: DataFrame, batch_id: int = 0) -> DataFrame:
     """Fold each line's position into ``seq``, a struct that sorts in reading order.
 
@@ -51,6 +53,22 @@ def with_arrival_key(lines: DataFrame, batch_id: int = 0) -> DataFrame:
     return lines.withColumn("seq", F.struct(batch, *position)).drop(*position)
 
 
+@contextmanager
+def with_arrival_numbers(lines: DataFrame) -> Iterator[DataFrame]:
+    """Yield some cached lines with ``seq``, an integer that rises, with gaps, in reading order.
+
+    It costs a look at the cache, but unlike a struct it lets aggregates hash instead of sort.
+    """
+    first_row, last_row = F.min("row"), F.max("row")
+    splits = lines.groupBy(*_SPLIT).agg(
+        (last_row - first_row + 1).alias("n_rows"), last_row.alias("last_row")
+    )
+    with cached(splits), cached(with_running_sum(splits, _SPLIT, {"end": F.col("n_rows")})) as ends:
+        offsets = ends.select(*_SPLIT, (F.col("end") - F.col("last_row")).alias("offset"))
+        placed = join_lookup(lines, offsets, _SPLIT, max_broadcast_rows=MAX_BROADCAST_SPLITS)
+        yield placed.withColumn("seq", F.col("row") + F.col("offset")).drop(*offsets.columns, "row")
+
+
 def name_within(spark: SparkSession, input_path: str) -> Column:
     """A line's file name relative to the input; all parts of a divided file share its name."""
     parts_folder = rf"/{PARTS_COLUMN}=([^/]*{re.escape(PARTS_SUFFIX)})/[^/]+$"
@@ -65,36 +83,26 @@ def number_lines(lines: DataFrame, file_name: Column) -> DataFrame:
     """Turn positions into ``file_name``, ``line_no`` in the file and ``read_no`` over all files.
 
     The lines are counted per split and the running counts are joined back, so no line is sorted.
-    ``lines`` is read twice and must be split the same way both times. ``file_name`` is computed
-    from ``path``, and paths that share one are numbered as one file.
+    The scan is stored first: a second one could split the files differently if the cluster has
+    changed size in between. ``file_name`` is computed from ``path``, and paths that share one are
+    numbered as one file.
     """
-    splits = lines.groupBy("path", "split_start").agg(
-        F.count("*").alias("n_lines"), F.max("row").alias("last_row")
-    )
-    # What is sorted and broadcast is one row per input split, like Spark's own list of tasks.
-    order = ["file_name", "path", "split_start"]
-    in_folder = Window.orderBy(*order)
-    in_file = Window.partitionBy("file_name").orderBy(*order)
-    offsets = splits.withColumn("file_name", file_name).select(
-        *order,
-        (F.sum("n_lines").over(in_folder) - F.col("last_row")).alias("read_offset"),
-        (F.sum("n_lines").over(in_file) - F.col("last_row")).alias("line_offset"),
-    )
-    return lines.join(F.broadcast(offsets), ["path", "split_start"]).select(
-        "file_name",
-        (F.col("row") + F.col("line_offset")).alias("line_no"),
-        (F.col("row") + F.col("read_offset")).alias("read_no"),
-        "line",
+    lines = materialize(lines, "lines")
+    splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("n_lines"), F.max("row").alias("last_row"))
+    splits = materialize(splits.withColumn("file_name", file_name), "splits")
+    ends = with_running_sum(splits, ["file_name", *_SPLIT], {"end": F.col("n_lines")})
+    files = ends.groupBy("file_name").agg(F.min(F.col("end") - F.col("n_lines")).alias("before"))
+    offsets = materialize(ends.join(files, "file_name"), "offsets")
+
+    read_no = F.col("row") - F.col("last_row") + F.col("end")
+    return join_lookup(lines, offsets, _SPLIT, max_broadcast_rows=MAX_BROADCAST_SPLITS).select(
+        "file_name", (read_no - F.col("before")).alias("line_no"), read_no.alias("read_no"), "line"
     )
 
 
 def read_numbered_lines(
     spark: SparkSession, path: str, file_name: Column | None = None
 ) -> DataFrame:
-    """Read text as ``file_name``, ``line_no``, ``read_no`` and ``line``, counting from 1.
-
-    The scan is stored first: a second one could split the files differently if the cluster has
-    changed size in between.
-    """
-    lines = materialize(read_lines(spark, path), "lines")
-    return number_lines(lines, name_within(spark, path) if file_name is None else file_name)
+    """Read text as ``file_name``, ``line_no``, ``read_no`` and ``line``, counting from 1."""
+    file_name = name_within(spark, path) if file_name is None else file_name
+    return number_lines(read_lines(spark, path), file_name)

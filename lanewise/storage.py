@@ -6,11 +6,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The folders that this process has made and may therefore remove.
+_published: dict[str, set[str]] = {}
 _intermediates: list[str] = []
+_scope: ContextVar[list[str]] = ContextVar("intermediates", default=_intermediates)
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -127,7 +131,7 @@ class Publisher:
     def __init__(self, spark: SparkSession, parent: str):
         self._spark = spark
         self._parent = parent
-        self._made: set[str] = set()
+        self._made = _published.setdefault(parent, set())
 
     @contextmanager
     def publish(self, name: str) -> Iterator[str]:
@@ -138,7 +142,7 @@ class Publisher:
         self._made.add(name)
 
     def retain(self, names: set[str]) -> None:
-        """Remove the other folders that this publisher made. Those of earlier runs are left."""
+        """Remove the other folders that this process published here, but no one else's."""
         for name in self._made - names:
             _remove_own(self._spark, f"{self._parent}/{name}")
         self._made &= names
@@ -148,7 +152,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Cut lineage with a table in the work area, which outlives any executor."""
     folder = work_folder(rows.sparkSession, label)
     rows.write.parquet(folder)
-    _intermediates.append(folder)
+    _scope.get().append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -158,6 +162,19 @@ def discard_intermediates(spark: SparkSession) -> None:
         _remove_own(spark, _intermediates.pop())
 
 
+@contextmanager
+def scoped_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` makes within a block when the block ends."""
+    folders: list[str] = []
+    outer = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in folders:
+            _remove_own(spark, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several actions read them."""

@@ -8,49 +8,52 @@ from pyspark.sql import functions as F
 
 from lanewise.domain import REPORT_FIELDS, SEGMENT
 from lanewise.functions.aggregates import first_arrival
-from lanewise.functions.clock import day_start
+from lanewise.functions.clock import hour_start
 from lanewise.functions.predicates import present
-from lanewise.operators.joins import MAX_BROADCAST_ROWS
+from lanewise.operators.joins import with_keys_of
 from lanewise.plans.congestion import incident_approaches
-from lanewise.sinks.batches import AppendLog
+from lanewise.sinks.batches import AppendLog, ChangeLog
 from lanewise.sources.tables import SCHEMAS, read_reports, read_table
-from lanewise.streaming.job import BatchwiseJob, Feed
+from lanewise.storage import cached
+from lanewise.streaming.job import Arrivals, BatchwiseJob, Feed
 from lanewise.streaming.replay import replay
 
 
+def _by_hour(keys: DataFrame) -> DataFrame:
+    return keys.sortWithinPartitions("hour_start")
+
+
 class FirstArrivals(BatchwiseJob):
     """Appends the row of lowest ``seq`` for each value of ``key``, in which nulls are equal.
 
-    A repeat is recognised however late it comes, so the job's memory is its own output table and
-    not a state store that would grow for ever. Rows of one key must agree in ``day_start``, and a
-    batch reads back only the days that occur in it.
+    A repeat is recognised however late it comes, so the keys are remembered in a table and not in a
+    state store that would grow for ever. Rows of one key must agree in ``hour_start``. The table is
+    sorted by it, and a batch reads back only the hours that occur in it.
     """
 
-    def __init__(self, feed: Feed, output: str, schema: str, key: Sequence[str]):
-        super().__init__(feed, output)
+    def __init__(
+        self, feed: Feed, output: str, schema: str, key: Sequence[str], parameters: object = None
+    ):
+        super().__init__(feed, output, parameters=parameters)
         self._key = key
-        schema = f"{schema}, day_start bigint"
-        self._log = AppendLog(feed.spark, output, schema, partition_by=["day_start"])
+        self._log = AppendLog(feed.spark, output, schema)
+        key_fields = [field for field in schema.split(",") if field.split()[0] in key]
+        seen = ",".join(["hour_start bigint", *key_fields])
+        self._seen = ChangeLog(feed.spark, feed.folder("seen"), seen, _by_hour)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = dict(batch.groupBy("day_start").count().collect())
-        known = self._log.read_partitions(days, before_batch=batch_id)
-        if sum(days.values()) <= MAX_BROADCAST_ROWS:
-            # A small batch sifts the stored rows where they lie instead of having them shuffled.
-            digest = F.xxhash64(*self._key).alias("digest")
-            digests = F.broadcast(batch.select(digest))
-            known = known.select("*", digest).join(digests, "digest", "semi").drop("digest")
-        values = batch.drop(*self._key).columns
-        firsts = (
-            batch.withColumn("is_new", F.lit(True))
-            .unionByName(known.withColumn("is_new", F.lit(False)))
-            .groupBy(*self._key)
-            .agg(F.every("is_new").alias("is_new"), *(first_arrival(v).alias(v) for v in values))
-        )
-        self._log.append(firsts.where("is_new"), batch_id)
+        hours = [hour for (hour,) in batch.select("hour_start").distinct().collect()]
+        seen = self._seen.before(batch_id).where(F.col("hour_start").isin(hours))
+        repeats = with_keys_of(batch, seen, self._key).select(F.struct(*self._key).alias("repeat"))
+        values = (first_arrival(name).alias(name) for name in batch.drop(*self._key).columns)
+        firsts = batch.groupBy(F.struct(*self._key).alias("key")).agg(*values)
+        new = firsts.join(repeats, F.col("key") == F.col("repeat"), "anti").select("key.*", "*")
+        with cached(_by_hour(new.drop("key"))) as new:
+            self._log.append(new, batch_id)
+            self._seen.append(new, batch_id)
 
     def result(self) -> DataFrame:
-        return self._log.read().drop("day_start")
+        return self._log.read()
 
 
 class DropResentReports(FirstArrivals):
@@ -60,8 +63,8 @@ class DropResentReports(FirstArrivals):
         output = output or feed.folder("reports")
         super().__init__(feed, output, SCHEMAS["position_reports"], key=REPORT_FIELDS)
 
-    def source(self) -> DataFrame:
-        return self.feed.reports().select("*", day_start())
+    def source(self, arrivals: Arrivals) -> DataFrame:
+        return arrivals.reports().select("*", hour_start())
 
 
 class IncidentWarnings(FirstArrivals):
@@ -73,18 +76,18 @@ class IncidentWarnings(FirstArrivals):
     def __init__(self, feed: Feed, incidents: DataFrame, output: str | None = None, reach: int = 4):
         schema = "incident_id bigint, vid bigint, seq bigint, time_s int, segments_ahead int"
         output = output or feed.folder("warnings")
-        super().__init__(feed, output, schema, key=["incident_id", "vid"])
+        super().__init__(feed, output, schema, key=["incident_id", "vid"], parameters=reach)
         self._approaches = incident_approaches(incidents, reach)
 
-    def source(self) -> DataFrame:
+    def source(self, arrivals: Arrivals) -> DataFrame:
         time = F.col("time_s")
         is_active = (time >= F.col("start_s")) & (F.col("end_s").isNull() | (time < F.col("end_s")))
         return (
-            self.feed.reports()
+            arrivals.reports()
             .where(present("vid"))
             .join(self._approaches, list(SEGMENT))
             .where(is_active)
-            .select("incident_id", "vid", "seq", "time_s", "segments_ahead", day_start("start_s"))
+            .select("incident_id", "vid", "seq", "time_s", "segments_ahead", hour_start("start_s"))
         )
 
 

@@ -6,22 +6,19 @@ from pyspark.sql import functions as F
 from lanewise.domain import REPORT_FIELDS
 from lanewise.operators.parsing import fail_on_rejections
 from lanewise.plans.ingestion import rejected_lines, typed_reports
-from lanewise.sinks.batches import AppendLog
+from lanewise.sinks.batches import AppendLog, Snapshots
 from lanewise.sources.archive import write_file_deliveries
 from lanewise.sources.tables import read_line_archive
-from lanewise.sources.text import name_within, number_lines, with_row_ids
-from lanewise.storage import cached
-from lanewise.streaming.job import BatchwiseJob, Feed
+from lanewise.sources.text import name_within, number_lines
+from lanewise.streaming.job import Arrivals, BatchwiseJob, Feed
 from lanewise.streaming.replay import replay
 
-# Each micro-batch numbers its lines within a range of ``seq`` of this size.
-_LINES_PER_BATCH = 10**11
-
 
 class LiveIngest(BatchwiseJob):
     """Appends every line either to a report table, partitioned by hour, or to a quarantine.
 
-    With ``strict`` a rejected line fails the job before anything of its batch is written.
+    ``seq`` counts the lines of all batches from 1. With ``strict`` a rejected line fails the job
+    before anything of its batch is written.
     """
 
     def __init__(
@@ -44,21 +41,22 @@ class LiveIngest(BatchwiseJob):
             quarantine or feed.folder("quarantine"),
             "seq bigint, file_name string, line string, bad_field int, reason string",
         )
+        self._line_counts = Snapshots(feed.spark, feed.folder("line-count"))
         super().__init__(feed, self.reports.path, self.quarantine.path)
 
-    def source(self) -> DataFrame:
-        return self.feed.lines()
+    def source(self, arrivals: Arrivals) -> DataFrame:
+        return arrivals.lines()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        numbered = number_lines(with_row_ids(batch), name_within(self.feed.spark, self.feed.path))
-        too_large = F.raise_error("the batch has too many lines; set max_files_per_batch")
-        read_no = F.when(F.col("read_no") > _LINES_PER_BATCH, too_large).otherwise(F.col("read_no"))
-        seq = (read_no + batch_id * _LINES_PER_BATCH).alias("seq")
-        with cached(numbered.select(seq, "file_name", "line")) as lines:
-            if self._strict:
-                fail_on_rejections(rejected_lines(lines))
-            self.reports.append(typed_reports(lines).hint("rebalance", "hour_start"), batch_id)
-            self.quarantine.append(rejected_lines(lines), batch_id)
+        earlier = self._line_counts.before(batch_id)
+        n_earlier = 0 if earlier is None else earlier.first().n_lines
+        numbered = number_lines(batch, name_within(self.feed.spark, self.feed.path))
+        lines = numbered.select((F.col("read_no") + n_earlier).alias("seq"), "file_name", "line")
+        if self._strict:
+            fail_on_rejections(rejected_lines(lines))
+        self.reports.append(typed_reports(lines).hint("rebalance", "hour_start"), batch_id)
+        self.quarantine.append(rejected_lines(lines), batch_id)
+        self._line_counts.save(lines.agg((F.count("*") + n_earlier).alias("n_lines")), batch_id)
 
     def result(self) -> DataFrame:
         """Account for each file from what was written: its lines in both tables and their times."""

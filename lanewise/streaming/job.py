@@ -1,26 +1,45 @@
-"""What all live jobs share: a watched folder, a checkpoint, and a way to start, resume and end."""
+"""What all live jobs share: a watched folder, a checkpoint, and a way to start, resume and end.
 
-import logging
+Spark's file source tells which files are new. It would fill limited batches by modification time,
+which says nothing about the order of files that were copied in or written in parallel. So it is
+asked only for the names, and those are cut into batches in their own order.
+"""
+
+import math
+import re
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from lanewise.sources.tables import SCHEMAS
-from lanewise.sources.text import scan_lines
-from lanewise.storage import children, exists, make_folder, read_json, require_absent, write_json
+from lanewise.sources.text import read_lines
+from lanewise.storage import (
+    Publisher,
+    children,
+    exists,
+    make_folder,
+    read_json,
+    require_absent,
+    scoped_intermediates,
+    write_json,
+)
+
+_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-logger = logging.getLogger(__name__)
+
+def watch(spark: SparkSession) -> DataStreamReader:
+    """A reader of every file that appears below a folder, however old it is dated."""
+    return spark.readStream.options(maxFileAge="3650000d", recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
 class Feed:
     """A folder in which files keep arriving, and the folder in which one job keeps its progress.
 
-    Files must appear complete, and in the order of the reports in them. Text files that are found
-    together are read in the order of their names.
+    Files must appear complete, and in the order of the reports in them. Files that are found
+    together are read in the order of their names. Their dates play no part.
     """
 
     spark: SparkSession
@@ -28,33 +47,34 @@ class Feed:
     checkpoint: str
     max_files_per_batch: int | None = None
 
-    def reports(self) -> DataFrame:
-        """Stream Parquet files of typed reports."""
-        reader = self._reader().schema(SCHEMAS["position_reports"])
-        return reader.parquet(self.path, recursiveFileLookup=True)
-
-    def lines(self) -> DataFrame:
-        """Stream text files."""
-        return scan_lines(self._reader(), self.path)
+    def __post_init__(self):
+        if self.max_files_per_batch is not None and self.max_files_per_batch < 1:
+            raise ValueError(f"a batch needs at least one file, not {self.max_files_per_batch}")
 
     def folder(self, name: str) -> str:
         """Name a folder within the checkpoint."""
         return f"{self.checkpoint}/{name}"
 
-    def _reader(self) -> DataStreamReader:
-        if self.max_files_per_batch is None:
-            return self.spark.readStream
-        # Spark fills limited batches by modification time. Files that were copied in or written in
-        # parallel would come in the wrong order, and their reports would be dropped as late.
-        if not self._is_dated_in_order():
-            logger.warning("not limiting batches: file times in %s do not follow names", self.path)
-            return self.spark.readStream
-        return self.spark.readStream.option("maxFilesPerTrigger", self.max_files_per_batch)
 
-    def _is_dated_in_order(self) -> bool:
-        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-        clashes = F.expr("lag(modificationTime) OVER (ORDER BY path) >= modificationTime")
-        return listing.select(clashes.alias("clashes")).where("clashes").isEmpty()
+@dataclass(frozen=True)
+class Arrivals:
+    """The files of one micro-batch. ``more_waiting`` tells that others were found with them."""
+
+    spark: SparkSession
+    paths: list[str]
+    more_waiting: bool
+
+    def reports(self) -> DataFrame:
+        """Read them as Parquet files of typed reports."""
+        reader = self.spark.read.schema(SCHEMAS["position_reports"])
+        return reader.parquet(*self._literal_paths(), recursiveFileLookup=True)
+
+    def lines(self) -> DataFrame:
+        """Read them as text files."""
+        return read_lines(self.spark, self._literal_paths())
+
+    def _literal_paths(self) -> list[str]:
+        return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in self.paths]
 
 
 class LiveJob(ABC):
@@ -71,8 +91,8 @@ class LiveJob(ABC):
         self._identity = [type(self).__name__, repr(parameters), *outputs]
 
     @abstractmethod
-    def writer(self) -> DataStreamWriter:
-        """The stream and its sink."""
+    def apply(self, arrivals: Arrivals, batch_id: int) -> None:
+        """Take in a micro-batch. Ids count from 0, and a failure repeats only the last batch."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -87,7 +107,9 @@ class LiveJob(ABC):
         if exists(self.feed.spark, self.feed.folder("finished")):
             raise RuntimeError(f"the job in {self.feed.checkpoint} has ended for good")
         self._claim_checkpoint()
-        writer = self.writer().trigger(**trigger) if trigger else self.writer()
+        names = watch(self.feed.spark).load(self.feed.path, "binaryFile", _FILE).select("path")
+        writer = names.writeStream.foreachBatch(self._take_in)
+        writer = writer.trigger(**trigger) if trigger else writer
         return writer.start(checkpointLocation=self.feed.folder("stream"))
 
     def catch_up(self) -> None:
@@ -100,9 +122,37 @@ class LiveJob(ABC):
         if not exists(spark, self.feed.folder("finished")):
             self.catch_up()
             make_folder(spark, self.feed.folder("finished"))
-        commits = children(spark, self.feed.folder("stream/commits"))
-        if batch_ids := [int(name) for name in commits if name.isdigit()]:
-            self.flush(max(batch_ids) + 1)
+        if triggers := children(spark, self.feed.folder("cuts"), "[0-9]*"):
+            if n_batches := self._n_batches_up_to(max(map(int, triggers))):
+                self.flush(n_batches)
+
+    def _take_in(self, found: DataFrame, trigger: int) -> None:
+        spark, folder = self.feed.spark, self.feed.folder(f"cuts/{trigger}")
+        # Only names are collected, of which Spark's source holds a list in this process already.
+        paths = sorted(path for (path,) in found.collect())
+        if not exists(spark, folder):
+            self._record_cut(trigger, len(paths))
+        cut = read_json(spark, f"{folder}/cut.json")
+        for batch_id, start in enumerate(range(0, len(paths), cut["n_files"]), cut["first_batch"]):
+            end = start + cut["n_files"]
+            if exists(spark, f"{folder}/done-{batch_id}"):
+                continue
+            with scoped_intermediates(spark):
+                self.apply(Arrivals(spark, paths[start:end], end < len(paths)), batch_id)
+            make_folder(spark, f"{folder}/done-{batch_id}")
+
+    def _record_cut(self, trigger: int, n_found: int) -> None:
+        """Fix the batches before any is applied, so that a retry under another limit keeps them."""
+        n_files = self.feed.max_files_per_batch or max(n_found, 1)
+        first = self._n_batches_up_to(trigger - 1) if trigger else 0
+        cut = {"n_files": n_files, "first_batch": first, "end": first + math.ceil(n_found / n_files)}
+        cuts = Publisher(self.feed.spark, self.feed.folder("cuts"))
+        with cuts.publish(str(trigger)) as folder:
+            write_json(self.feed.spark, f"{folder}/cut.json", cut)
+        cuts.retain({str(trigger)})
+
+    def _n_batches_up_to(self, trigger: int) -> int:
+        return read_json(self.feed.spark, self.feed.folder(f"cuts/{trigger}/cut.json"))["end"]
 
     def _claim_checkpoint(self) -> None:
         spark, claim = self.feed.spark, self.feed.folder("job.json")
@@ -121,12 +171,12 @@ class BatchwiseJob(LiveJob):
     """
 
     @abstractmethod
-    def source(self) -> DataFrame:
-        """The stream whose micro-batches go to :meth:`process`."""
+    def source(self, arrivals: Arrivals) -> DataFrame:
+        """The rows of a micro-batch that go to :meth:`process`."""
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a micro-batch. After a failure the same batch is applied again."""
 
-    def writer(self) -> DataStreamWriter:
-        return self.source().writeStream.foreachBatch(self.process)
+    def apply(self, arrivals: Arrivals, batch_id: int) -> None:
+        self.process(self.source(arrivals), batch_id)

@@ -1,11 +1,11 @@
 """Tables that a live feed keeps current. No report is too late to be merged into them.
 
-The stored table is the job's only state, and a batch rewrites just the partitions that it touches.
+The stored table is the job's only state, and a batch writes just the rows that it changes.
 """
 
 from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewise.domain import CARRIAGEWAY, LONGEST_JOURNEY_S, SEGMENT
@@ -20,35 +20,32 @@ from lanewise.functions.clock import (
     periods_covering,
 )
 from lanewise.functions.predicates import in_traffic_flow, on_entry_lane, on_exit_lane, present
+from lanewise.operators.joins import with_keys_of
 from lanewise.plans.segments import flow_cells
-from lanewise.sinks.batches import AppendLog
-from lanewise.sinks.merged_table import MergedTable
+from lanewise.sinks.batches import AppendLog, ChangeLog
 from lanewise.sources.tables import read_reports
-from lanewise.storage import cached
-from lanewise.streaming.job import BatchwiseJob, Feed
+from lanewise.storage import materialize
+from lanewise.streaming.job import Arrivals, BatchwiseJob, Feed
 from lanewise.streaming.replay import replay
 
 
 class LiveTable(BatchwiseJob):
     """Summarises each micro-batch in the shape of a stored table and merges it in."""
 
-    def __init__(self, feed: Feed, output: str | None, schema: str, partition: Column):
-        self.table = MergedTable(feed.spark, output or feed.folder("table"), schema, partition)
+    def __init__(self, feed: Feed, output: str | None, schema: str):
+        self.table = ChangeLog(feed.spark, output or feed.folder("table"), schema, self.combine)
         super().__init__(feed, self.table.path)
 
     @abstractmethod
-    def summarise(self, batch: DataFrame) -> DataFrame:
+    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Turn a micro-batch into rows of the table."""
 
     @abstractmethod
     def combine(self, rows: DataFrame) -> DataFrame:
-        """Combine stored and new rows into the table's next content."""
+        """Merge the rows that different batches have written for the same thing."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        merged = self.table.progress()
-        if merged is None or merged < batch_id:
-            with cached(self.summarise(batch)) as changes:
-                self.table.merge(changes, self.combine, progress=batch_id)
+        self.table.append(self.changes(batch, batch_id), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -61,19 +58,17 @@ class RollingSegmentSpeed(LiveTable):
         schema = (
             "xway int, dir int, seg int, window_start bigint, n_reports bigint, speed_sum bigint"
         )
-        super().__init__(feed, output, schema, partition=day_start("window_start"))
+        super().__init__(feed, output, schema)
 
-    def source(self) -> DataFrame:
-        flowing = self.feed.reports().where(in_traffic_flow())
+    def source(self, arrivals: Arrivals) -> DataFrame:
+        flowing = arrivals.reports().where(in_traffic_flow())
         return flowing.select("time_s", "spd", "lane", *SEGMENT)
 
-    def summarise(self, batch: DataFrame) -> DataFrame:
+    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         # Minutes are totalled first, so that it is they and not the reports that are copied.
         minute = F.col("slot_start")
         windows = periods_covering(MINUTE, minute + MINUTE - FIVE_MINUTES, minute)
-        return flow_cells(batch, MINUTE).select(
-            *SEGMENT, F.explode(windows).alias("window_start"), "n_reports", "speed_sum"
-        )
+        return self.combine(flow_cells(batch, MINUTE).withColumn("window_start", F.explode(windows)))
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*SEGMENT, "window_start").agg(
@@ -93,13 +88,12 @@ class LastPositions(LiveTable):
             "vid bigint, seq bigint, time_s int, spd int, xway int, lane int, dir int, seg int, "
             "pos int, n_reports bigint"
         )
-        # Any batch would touch every range or bucket of ids, so the table is not divided.
-        super().__init__(feed, output, schema, partition=F.lit(0))
+        super().__init__(feed, output, schema)
 
-    def source(self) -> DataFrame:
-        return self.feed.reports().where(present("vid"))
+    def source(self, arrivals: Arrivals) -> DataFrame:
+        return arrivals.reports().where(present("vid"))
 
-    def summarise(self, batch: DataFrame) -> DataFrame:
+    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         return self.combine(batch.withColumn("n_reports", F.lit(1)))
 
     def combine(self, rows: DataFrame) -> DataFrame:
@@ -123,21 +117,22 @@ class ExpresswayVisits(LiveTable):
         schema = (
             "vid bigint, xway int, start_time int, end_time int, n_reports bigint, top_speed int"
         )
-        super().__init__(feed, output, schema, partition=day_start("start_time"))
+        super().__init__(feed, output, schema)
 
-    def source(self) -> DataFrame:
-        placed = self.feed.reports().where(present("vid", "xway"))
+    def source(self, arrivals: Arrivals) -> DataFrame:
+        placed = arrivals.reports().where(present("vid", "xway"))
         return placed.select("vid", "xway", "time_s", "spd")
 
-    def summarise(self, batch: DataFrame) -> DataFrame:
+    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         # The reports of a period as short as the gap belong to one visit. Reducing each period
         # leaves a vehicle at most 288 rows a day, however many reports it sends.
-        return batch.groupBy("vid", "xway", period_start(self._MAX_GAP_S).alias("period")).agg(
+        periods = batch.groupBy("vid", "xway", period_start(self._MAX_GAP_S).alias("period")).agg(
             F.min("time_s").alias("start_time"),
             F.max("time_s").alias("end_time"),
             report_count(),
             F.max("spd").alias("top_speed"),
         )
+        return self.combine(periods)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return self._joined(rows.select("*", day_start("start_time")), "day_start")
@@ -166,6 +161,7 @@ class EntryExitMatch(LiveTable):
     when the input ends are then published without an exit.
     """
 
+    _JOURNEY = ("day_start", "vid", *CARRIAGEWAY)
     _MATCH = (
         "entry_seq bigint, vid bigint, entry_time int, entry_seg int, exit_time int, exit_seg int"
     )
@@ -175,21 +171,31 @@ class EntryExitMatch(LiveTable):
             "day_start bigint, vid bigint, xway int, dir int, lane int, seq bigint, time_s int, "
             "seg int, exit_time int, exit_seg int"
         )
-        super().__init__(feed, output, schema, partition=F.col("day_start"))
+        super().__init__(feed, output, schema)
         self._unmatched = AppendLog(feed.spark, f"{self.table.path}/unmatched", self._MATCH)
 
-    def source(self) -> DataFrame:
+    def source(self, arrivals: Arrivals) -> DataFrame:
         on_ramp = on_entry_lane() | on_exit_lane()
-        return self.feed.reports().where(on_ramp & present("vid", *SEGMENT)).drop("spd", "pos")
+        return arrivals.reports().where(on_ramp & present("vid", *SEGMENT)).drop("spd", "pos")
 
-    def summarise(self, batch: DataFrame) -> DataFrame:
+    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         earliest_entry = as_long("time_s") - F.when(on_exit_lane(), LONGEST_JOURNEY_S).otherwise(0)
         days = periods_covering(DAY, earliest_entry, "time_s")
-        return batch.withColumn("day_start", F.explode(days))
+        new = batch.withColumn("day_start", F.explode(days)).withColumn("is_new", F.lit(True))
+        known = self.combine(with_keys_of(new, self.table.before(batch_id), self._JOURNEY))
+        known = known.withColumnRenamed("exit_time", "known_exit_time").drop("exit_seg")
+        ramps = materialize(new.unionByName(known, allowMissingColumns=True), "ramps")
+        return self._matched(ramps).where("is_new OR exit_time IS DISTINCT FROM known_exit_time")
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        ramps = rows.drop("exit_time", "exit_seg")
-        journey = ["day_start", "vid", *CARRIAGEWAY]
+        # A match is only ever replaced by an earlier exit.
+        return rows.groupBy(*rows.drop("exit_time", "exit_seg").columns).agg(
+            F.min("exit_time").alias("exit_time"),
+            F.min_by("exit_seg", "exit_time").alias("exit_seg"),
+        )
+
+    def _matched(self, ramps: DataFrame) -> DataFrame:
+        journey = self._JOURNEY
         # One row per second and ramp is sorted, newest first. An entry precedes the exit of its own
         # second, so the last exit before it in this order is the next one after it in time.
         seconds = ramps.groupBy(*journey, "time_s", "lane").agg(first_arrival("seg").alias("seg"))

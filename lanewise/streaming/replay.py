@@ -12,9 +12,7 @@ from lanewise.streaming.job import Feed, LiveJob
 
 Job = TypeVar("Job", bound=LiveJob)
 
-# Deliveries are kept to about this size, but also few, since some jobs rewrite their state in each.
 _ROWS_PER_DELIVERY = 10**10
-_MAX_DELIVERIES = 32
 
 
 def replay(
@@ -33,7 +31,7 @@ def replay(
     """
     spark = archive.sparkSession
     if n_deliveries is None:
-        n_deliveries = min(max(2, math.ceil(archive.count() / _ROWS_PER_DELIVERY)), _MAX_DELIVERIES)
+        n_deliveries = max(2, math.ceil(archive.count() / _ROWS_PER_DELIVERY))
     with temporary_folder(spark) as folder:
         deliveries = write_deliveries(archive, f"{folder}/deliveries", n_deliveries)
         inbox = f"{folder}/inbox"

@@ -28,9 +28,9 @@ from lanewise.plans.reports import (
 from lanewise.sinks.batches import AppendLog, Snapshots
 from lanewise.sources.archive import write_line_deliveries
 from lanewise.sources.tables import read_line_archive, read_reports
-from lanewise.sources.text import with_arrival_key, with_row_ids
+from lanewise.sources.text import with_arrival_key
 from lanewise.storage import work_folder
-from lanewise.streaming.job import BatchwiseJob, Feed
+from lanewise.streaming.job import Arrivals, BatchwiseJob, Feed
 from lanewise.streaming.replay import replay
 
 logger = logging.getLogger(__name__)
@@ -99,12 +99,12 @@ class LiveReport(BatchwiseJob):
         paths = [log.path for log in (self.quarantine, *self.outputs.values())]
         super().__init__(feed, *paths, parameters=report)
 
-    def source(self) -> DataFrame:
-        return self.feed.lines()
+    def source(self, arrivals: Arrivals) -> DataFrame:
+        return arrivals.lines()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         report = self._report
-        with screened(with_row_ids(batch), report.fields, report.matches()) as (matches, rejected):
+        with screened(batch, report.fields, report.matches()) as (matches, rejected):
             if self._strict:
                 fail_on_rejections(rejected)
             else:
@@ -168,8 +168,8 @@ class ClosedHours(BatchwiseJob):
         self._hours = AppendLog(feed.spark, output or feed.folder("hours"), schema)
         super().__init__(feed, self._hours.path)
 
-    def source(self) -> DataFrame:
-        return self.feed.reports().where(self._report.matches()).select("seq", "time_s", "xway")
+    def source(self, arrivals: Arrivals) -> DataFrame:
+        return arrivals.reports().where(self._report.matches()).select("seq", "time_s", "xway")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         closed = self._tallies.advance(batch, batch_id)

@@ -1,97 +1,117 @@
 """Live congestion tolling: quotes, waivers, charges and balances.
 
-* A vehicle that enters a segment is at once quoted the toll of :mod:`lanewise.plans.tolls`.
+* A vehicle that enters a segment is at once quoted a cent for every mph that the segment ran below
+  40 in the five minutes before the current one.
 * The quote is waived if an accident lies in that segment or up to four ahead: two vehicles that
-  each stood for four reports at one spot during the five minutes that set the price.
+  each stood at one spot in four different seconds of those five minutes.
 * The quote is charged when the vehicle leaves, for another segment or by the exit ramp.
-* A quote is never revised. To that end a report is ignored if one of a later minute has arrived
-  before it, or if its own vehicle has already reported that second or a later one.
+* A quote is never revised, so it rests on exactly the reports that arrived before it, late and
+  resent ones included. The cut of the batches plays no part.
+* A report does not move its vehicle if that has already reported the same second or a later one.
+  It still counts as traffic, and is logged. No vehicle's clock affects another vehicle.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lanewise.domain import EXIT_LANE, SEGMENT
-from lanewise.functions.arithmetic import as_long
+from lanewise.domain import CONGESTED_BELOW, EXIT_LANE, SEGMENT
+from lanewise.functions.aggregates import report_count
+from lanewise.functions.arithmetic import as_long, whole_quotient
 from lanewise.functions.clock import MINUTE, periods_covering
 from lanewise.functions.predicates import on_travel_lane, present
 from lanewise.functions.road import heading
-from lanewise.operators.joins import join_lookup
-from lanewise.operators.lateness import judged_for_lateness
+from lanewise.operators.ranking import top_per_group
 from lanewise.operators.sequences import advancing, has_changed, with_history
 from lanewise.plans.safety import STOP_REPORTS
-from lanewise.plans.tolls import (
-    PRICING_PERIOD_S,
-    minute_start,
-    minute_traffic,
-    toll_prices,
-    tollable,
-)
-from lanewise.sinks.batches import AppendLog, Snapshots
-from lanewise.sources.tables import read_reports
-from lanewise.storage import cached
-from lanewise.streaming.job import BatchwiseJob, Feed
+from lanewise.plans.tolls import PRICING_PERIOD_S, minute_start, minute_traffic, tollable
+from lanewise.sinks.batches import AppendLog, ChangeLog
+from lanewise.sources.tables import SCHEMAS, read_reports
+from lanewise.storage import materialize
+from lanewise.streaming.job import Arrivals, BatchwiseJob, Feed
+from lanewise.streaming.memory import VehicleMemory
 from lanewise.streaming.replay import replay
 
 WAIVER_REACH = 4
 
+_PLACE = "time_s int, xway int, dir int, seg int, is_exit boolean"
+_ACCOUNT = f"seq bigint, {_PLACE}, quote_cents bigint, balance_cents bigint"
 _LEDGER = (
-    "vid bigint, time_s int, xway int, dir int, seg int, is_exit boolean, quote_cents bigint, "
-    "waived_cents bigint, charge_cents bigint, balance_cents bigint"
+    f"vid bigint, {_PLACE}, quote_cents bigint, waived_cents bigint, charge_cents bigint, "
+    "balance_cents bigint"
 )
+_TRAFFIC = "xway int, dir int, seg int, minute bigint, n_reports bigint, speed_sum bigint"
+
+
+def _minutes_priced_by(time: str) -> Column:
+    start = as_long(time)
+    return F.explode(periods_covering(MINUTE, start + MINUTE, start + PRICING_PERIOD_S))
+
+
+def _is_standing() -> Column:
+    return (F.col("spd") == 0) & on_travel_lane() & present("pos")
 
 
-def accident_approaches(reports: DataFrame) -> DataFrame:
-    """Return each segment and ``minute`` in which tolls are waived for an accident."""
-    time = as_long("time_s")
-    priced_minutes = periods_covering(MINUTE, time + MINUTE, time + PRICING_PERIOD_S)
-    spot = [*SEGMENT, "lane", "pos", "minute"]
+def accident_approaches(standing: DataFrame) -> DataFrame:
+    """Return each segment and ``minute`` with a waiver, and ``known_at``, the arrival behind it."""
+    spot = [*SEGMENT, "lane", "pos"]
+    seconds = standing.groupBy(*spot, "vid", "time_s").agg(F.min("seq").alias("seq"))
+    stopped = (
+        seconds.withColumn("minute", _minutes_priced_by("time_s"))
+        .groupBy(*spot, "minute", "vid")
+        .agg(F.get(F.sort_array(F.collect_list("seq")), STOP_REPORTS - 1).alias("seq"))
+        .where(present("seq"))
+    )
     return (
-        reports.where((F.col("spd") == 0) & on_travel_lane() & present("pos"))
-        .withColumn("minute", F.explode(priced_minutes))
-        .groupBy(*spot, "vid")
-        .agg((F.count("*") >= STOP_REPORTS).alias("has_stopped"))
-        .groupBy(*spot)
-        .agg(F.count_if("has_stopped").alias("n_stopped"))
-        .where(F.col("n_stopped") >= 2)
+        top_per_group(stopped, [*spot, "minute"], ["seq"], 2)
+        .where(F.col("place") == 2)
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(WAIVER_REACH))))
         .withColumn("seg", F.try_subtract("seg", F.col("ahead") * heading()))
-        .select(*SEGMENT, "minute")
-        .distinct()
+        .groupBy(*SEGMENT, "minute")
+        .agg(F.min("seq").alias("known_at"))
     )
 
 
-def quotes(traffic: DataFrame) -> DataFrame:
-    """Split the toll of each congested segment and minute into what is asked and what is waived."""
-    waivers = accident_approaches(traffic).withColumn("is_waived", F.lit(True))
-    prices = toll_prices(minute_traffic(traffic)).join(waivers, [*SEGMENT, "minute"], "left")
-    waived = F.when(F.col("is_waived"), F.col("toll")).otherwise(0)
-    return prices.select(
-        *SEGMENT,
-        "minute",
-        (F.col("toll") - waived).alias("quote_cents"),
-        waived.alias("waived_cents"),
+def traffic_by_arrival(reports: DataFrame) -> DataFrame:
+    """Total each segment's minutes in parts, of which a quote knows those with a lower ``seq``.
+
+    The reports that came before any of the minutes they price, nearly all, make a single part.
+    """
+    minutes = reports.select(*SEGMENT, minute_start(), "seq", "spd")
+    priced = Window.partitionBy(*SEGMENT).orderBy("minute").rangeBetween(1, PRICING_PERIOD_S)
+    first_asked = minutes.groupBy(*SEGMENT, "minute").agg(
+        F.min(F.min("seq")).over(priced).alias("asked_at")
     )
+    straggler = F.when(F.col("seq") > F.col("asked_at"), F.col("seq")).alias("seq")
+    parts = minutes.join(first_asked, [*SEGMENT, "minute"]).groupBy(*SEGMENT, "minute", straggler)
+    return parts.agg(report_count(), F.sum("spd").alias("speed_sum"))
 
 
-def moves(reports: DataFrame, prices: DataFrame, accounts: DataFrame | None) -> DataFrame:
-    """Price the reports on which a vehicle enters a segment or takes an exit.
+def quoted(entries: DataFrame, traffic: DataFrame, waivers: DataFrame) -> DataFrame:
+    """Split each entry's toll into ``quote_cents`` and ``waived_cents``.
 
-    ``prices`` comes from :func:`quotes`. ``accounts`` holds each vehicle's last ledger row, which
-    tells where it was. These rows are returned too, with ``is_new`` false.
+    A row of ``traffic`` is known from its ``seq`` on, or from the start if that is null.
     """
-    is_exit = F.col("lane").eqNullSafe(EXIT_LANE)
-    priced_minute = F.when(~is_exit, minute_start()).alias("minute")
-    rows = reports.select("vid", "time_s", *SEGMENT, is_exit.alias("is_exit"), priced_minute)
-    rows = join_lookup(rows, prices, [*SEGMENT, "minute"], "left").drop("minute").fillna(0)
-    rows = rows.withColumns({"balance_cents": F.lit(0), "is_new": F.lit(True)})
-    if accounts is not None:
-        rows = rows.union(accounts.withColumn("is_new", F.lit(False)).select(*rows.columns))
+    known = traffic.withColumn("minute", _minutes_priced_by("minute"))
+    both = entries.select("*", minute_start()).unionByName(known, allowMissingColumns=True)
+    so_far = Window.partitionBy(*SEGMENT, "minute").orderBy("seq")
+    speed = whole_quotient(F.sum("speed_sum").over(so_far), F.sum("n_reports").over(so_far))
+    waived = F.when(F.col("known_at") < F.col("seq"), F.col("toll")).otherwise(0)
+    return (
+        both.withColumn("toll", F.greatest(CONGESTED_BELOW - speed, F.lit(0)))
+        .where(present("vid"))
+        .join(waivers, [*SEGMENT, "minute"], "left")
+        .withColumns({"quote_cents": F.col("toll") - waived, "waived_cents": waived})
+        .select(*entries.columns)
+    )
 
+
+def moves(steps: DataFrame) -> DataFrame:
+    """Keep the steps that enter a segment or take an exit, and the accounts, which are not new."""
     leaves = F.col("is_exit") & ~F.col("previous_is_exit")
     enters = ~F.col("is_exit") & has_changed(*SEGMENT, "is_exit")
-    compared = with_history(rows, ["vid"], previous=[*SEGMENT, "is_exit"])
-    return compared.where(enters | leaves | ~F.col("is_new")).select(*rows.columns, "span")
+    compared = with_history(steps, ["vid"], previous=[*SEGMENT, "is_exit"])
+    kept = compared.where(enters | leaves | ~F.col("is_new"))
+    return kept.select(*steps.drop("span", "is_latest").columns)
 
 
 def post(priced_moves: DataFrame) -> DataFrame:
@@ -100,57 +120,84 @@ def post(priced_moves: DataFrame) -> DataFrame:
     owed = priced_moves.withColumn("owed", F.col("balance_cents") + F.col("quote_cents"))
     posted = with_history(owed, ["vid"], previous=["quote_cents"], summed=["owed"])
     return posted.select(
-        *priced_moves.drop("balance_cents", "span").columns,
+        *priced_moves.drop("balance_cents").columns,
         F.zeroifnull("previous_quote_cents").alias("charge_cents"),
         (F.col("balance_cents") + F.col("earlier_owed")).alias("balance_cents"),
         "is_latest",
     )
 
 
+def _minute_totals(traffic: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("n_reports", "speed_sum"))
+    return traffic.groupBy(*SEGMENT, "minute").agg(*totals).sortWithinPartitions("minute")
+
+
 class TollAccounts(BatchwiseJob):
-    """Appends a row to the ``ledger`` whenever a vehicle enters a segment or takes an exit."""
+    """Appends a row to the ``ledger`` whenever a vehicle enters a segment or takes an exit.
+
+    ``ignored`` logs the reports that were no newer than their vehicle's last.
+    """
 
     def __init__(self, feed: Feed, output: str | None = None):
-        self.ledger = AppendLog(feed.spark, output or feed.folder("ledger"), _LEDGER)
-        self._traffic = Snapshots(feed.spark, feed.folder("traffic"))
-        self._moves = Snapshots(feed.spark, feed.folder("moves"))
+        spark, folder = feed.spark, feed.folder
+        self.ledger = AppendLog(spark, output or folder("ledger"), _LEDGER)
+        self.ignored = AppendLog(spark, folder("ignored"), "seq bigint, vid bigint, time_s int")
+        self._accounts = VehicleMemory(feed, "accounts", _ACCOUNT)
+        self._traffic = ChangeLog(spark, folder("traffic"), _TRAFFIC, _minute_totals)
+        self._standing = ChangeLog(
+            spark,
+            folder("standing"),
+            SCHEMAS["position_reports"],
+            lambda reports: reports.sortWithinPartitions("time_s"),
+        )
         super().__init__(feed, self.ledger.path)
 
-    def source(self) -> DataFrame:
-        return self.feed.reports().where(tollable())
+    def source(self, arrivals: Arrivals) -> DataFrame:
+        return arrivals.reports().where(tollable())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        traffic = self._record_traffic(batch, batch_id)
-        earlier = self._moves.before(batch_id)
-        accounts = None if earlier is None else earlier.where("is_latest")
-        with (
-            cached(quotes(traffic)) as prices,
-            cached(moves(traffic.where("is_new"), prices, accounts)) as moved,
-        ):
-            posted = self._moves.save(post(moved), batch_id)
+        is_exit = F.col("lane").eqNullSafe(EXIT_LANE).alias("is_exit")
+        reports = batch.select("vid", "seq", "time_s", *SEGMENT, is_exit, F.lit(True).alias("is_new"))
+        accounts = self._accounts.recall(batch_id, batch).withColumn("is_new", F.lit(False))
+        rows = reports.unionByName(accounts, allowMissingColumns=True).fillna(0)
+        steps = materialize(advancing(rows), "steps")
+        moved = materialize(moves(steps), "moves").withColumn("waived_cents", F.lit(0))
+
+        enters = F.col("is_new") & ~F.col("is_exit")
+        entries = quoted(moved.where(enters), *self._road_conditions(batch, batch_id))
+        priced = materialize(entries, "quotes").union(moved.where(~enters))
+        posted = materialize(post(priced), "posted")
+        owed = posted.where("is_latest").select("vid", "quote_cents", "balance_cents")
+        last_seen = steps.where("is_latest").drop("quote_cents", "balance_cents")
+
         self.ledger.append(posted.where("is_new"), batch_id)
+        self.ignored.append(batch.join(steps, "seq", "anti"), batch_id)
+        self._accounts.remember(last_seen.join(owed, "vid", "left").fillna(0), batch_id)
+        self._traffic.append(minute_traffic(batch).sortWithinPartitions("minute"), batch_id)
+        self._standing.append(batch.where(_is_standing()), batch_id)
 
     def result(self) -> DataFrame:
-        """Sum the ledger up per vehicle; ``pending_cents`` is quoted but not charged yet."""
+        """Sum up each vehicle's account; ``pending_cents`` is quoted but not charged yet."""
         by_vehicle = self.ledger.read().groupBy("vid")
-        return by_vehicle.agg(
+        accounts = by_vehicle.agg(
             F.count_if(~F.col("is_exit")).alias("n_quotes"),
             F.count_if(F.col("charge_cents") > 0).alias("n_charges"),
             F.sum("waived_cents").alias("waived_cents"),
             F.max_by("quote_cents", "time_s").alias("pending_cents"),
             F.max_by("balance_cents", "time_s").alias("balance_cents"),
         )
-
-    def _record_traffic(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch's reports that count, with the earlier ones that still set prices."""
-        reports = batch.withColumn("is_new", F.lit(True))
-        if (earlier := self._traffic.before(batch_id)) is not None:
-            horizon = earlier.agg(F.max(minute_start()) - PRICING_PERIOD_S).first()[0]
-            recent = earlier.where(F.col("time_s") >= F.lit(horizon)).select(*batch.columns)
-            reports = reports.union(recent.withColumn("is_new", F.lit(False)))
-        with judged_for_lateness(reports, MINUTE) as judged:
-            on_time = judged.where(~F.col("is_late")).select(*reports.columns)
-            return self._traffic.save(advancing(on_time).select(*reports.columns), batch_id)
+        ignored = self.ignored.read().groupBy("vid").agg(F.count("*").alias("n_ignored"))
+        return accounts.join(ignored, "vid", "left").fillna({"n_ignored": 0})
+
+    def _road_conditions(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The traffic and the waivers that bear on a batch, from it and from earlier ones."""
+        period = batch.agg(F.min(minute_start()) - PRICING_PERIOD_S, F.max("time_s")).first()
+        stored = self._traffic.before(batch_id).where(F.col("minute").between(*period))
+        stood = self._standing.before(batch_id).where(F.col("time_s").between(*period))
+        return (
+            traffic_by_arrival(batch).unionByName(stored, allowMissingColumns=True),
+            accident_approaches(batch.where(_is_standing()).union(stood)),
+        )
 
 
 def stream_toll_accounts_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A report counts only if it is newer than all that its vehicle has sent before, which leaves out
 repeats and stragglers. What a job remembers of a vehicle has the shape of reports, so it is simply
-added to the next batch, ahead of whose reports it has arrived.
+added to the next batch with that vehicle, ahead of whose reports it has arrived.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,9 +13,11 @@ from lanewise.functions.arithmetic import as_long, whole_quotient
 from lanewise.functions.predicates import present
 from lanewise.operators.sequences import advancing, in_own_span, runs, span_timeline
 from lanewise.plans.safety import SPOT, STOP_GAP_S, STOP_REPORTS
-from lanewise.sinks.batches import AppendLog, Snapshots
+from lanewise.sinks.batches import AppendLog
 from lanewise.sources.tables import read_reports
-from lanewise.streaming.job import BatchwiseJob, Feed
+from lanewise.storage import materialize
+from lanewise.streaming.job import Arrivals, BatchwiseJob, Feed
+from lanewise.streaming.memory import VehicleMemory
 from lanewise.streaming.replay import replay
 
 
@@ -31,22 +33,21 @@ class StoppedVehicleAlerts(BatchwiseJob):
             "alert_time int"
         )
         self._alerts = AppendLog(feed.spark, output or feed.folder("alerts"), schema)
-        self._snapshots = Snapshots(feed.spark, feed.folder("spots"))
+        report = "seq bigint, time_s int, xway int, dir int, lane int, pos int"
+        self._memory = VehicleMemory(feed, "spots", report)
         super().__init__(feed, self._alerts.path)
 
-    def source(self) -> DataFrame:
-        located = self.feed.reports().where(present("vid", *SPOT))
+    def source(self, arrivals: Arrivals) -> DataFrame:
+        located = arrivals.reports().where(present("vid", *SPOT))
         return located.select("seq", "time_s", "vid", *SPOT)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        reports = batch.withColumn("is_new", F.lit(True))
-        if (earlier := self._snapshots.before(batch_id)) is not None:
-            remembered = earlier.where("is_remembered").select(*batch.columns)
-            reports = reports.union(remembered.withColumn("is_new", F.lit(False)))
-        judged = self._judged(reports)
-        kept = self._snapshots.save(judged.where("alerts OR is_remembered"), batch_id)
+        remembered = self._memory.recall(batch_id, batch).withColumn("is_new", F.lit(False))
+        reports = batch.withColumn("is_new", F.lit(True)).unionByName(remembered)
+        kept = materialize(self._judged(reports).where("alerts OR is_remembered"), "spots")
         names = {"seq": "alert_seq", "time_s": "alert_time"}
         self._alerts.append(kept.where("alerts").withColumnsRenamed(names), batch_id)
+        self._memory.remember(kept.where("is_remembered"), batch_id)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -86,21 +87,21 @@ class SpeedingEpisodes(BatchwiseJob):
         )
         self._speed_limit = speed_limit
         self._episodes = AppendLog(feed.spark, output or feed.folder("episodes"), schema)
-        self._snapshots = Snapshots(feed.spark, feed.folder("spells"))
+        spell = (
+            "seq bigint, end_time int, since int, n_reports bigint, speed_sum bigint, top_speed int"
+        )
+        self._memory = VehicleMemory(feed, "spells", spell)
         super().__init__(feed, self._episodes.path, parameters=speed_limit)
 
-    def source(self) -> DataFrame:
-        reports = self.feed.reports().where(present("vid", "spd"))
+    def source(self, arrivals: Arrivals) -> DataFrame:
+        reports = arrivals.reports().where(present("vid", "spd"))
         totals = ["time_s AS since", "1 AS n_reports", "spd AS speed_sum", "spd AS top_speed"]
         return reports.selectExpr("vid", "seq", "time_s", *totals)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        reports = batch
-        if (earlier := self._snapshots.before(batch_id)) is not None:
-            current = earlier.where("is_latest").withColumnRenamed("end_time", "time_s")
-            reports = batch.union(current.select(*batch.columns))
+        current = self._memory.recall(batch_id, batch).withColumnRenamed("end_time", "time_s")
         spells = runs(
-            advancing(reports),
+            advancing(batch.unionByName(current)),
             ["vid"],
             max_gap_s=self._MAX_GAP_S,
             linked=lambda before, after: self._is_fast(before) == self._is_fast(after),
@@ -114,10 +115,12 @@ class SpeedingEpisodes(BatchwiseJob):
             },
             keep=self._is_episode() | F.col("is_latest"),
         )
-        self._publish(self._snapshots.save(spells, batch_id).where("NOT is_latest"), batch_id)
+        spells = materialize(spells, "spells")
+        self._publish(spells.where("NOT is_latest"), batch_id)
+        self._memory.remember(spells.where("is_latest"), batch_id)
 
     def flush(self, batch_id: int) -> None:
-        self._publish(self._snapshots.before(batch_id).where("is_latest"), batch_id)
+        self._publish(self._memory.recall(batch_id), batch_id)
 
     def result(self) -> DataFrame:
         return self._episodes.read()

@@ -5,31 +5,36 @@ is later than that, the results equal those of the batch jobs. Whether a later o
 depends on the micro-batch it falls in; :mod:`lanewise.streaming.reports` has no such dependence.
 """
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from lanewise.domain import CITY_APPROACH, CITY_CENTRE_SEGMENT
-from lanewise.functions.clock import FIVE_MINUTES
+from lanewise.functions.arithmetic import as_long
+from lanewise.functions.clock import FIVE_MINUTES, period_start
 from lanewise.plans.reports import ExitLaneVolume, SegmentSpeed, SpeedingReport, WindowReport
 from lanewise.session import with_settings
-from lanewise.sinks.batches import no_rows
+from lanewise.sinks.batches import AppendLog, Snapshots, no_rows
 from lanewise.sources.archive import write_report_deliveries
-from lanewise.sources.tables import read_reports
-from lanewise.storage import exists, make_folder, write_json
-from lanewise.streaming.job import Feed, LiveJob
+from lanewise.sources.tables import SCHEMAS, read_reports
+from lanewise.storage import exists
+from lanewise.streaming.job import Arrivals, Feed, LiveJob, watch
 from lanewise.streaming.replay import replay
 
 # Later than any 32-bit time plus any 32-bit window and allowance.
 _END_OF_TIME_S = 2**33
 
+_ADMITTED = SCHEMAS["position_reports"].replace("time_s int", "time_s bigint")
+
 
 class WatermarkedReport(LiveJob):
     """Appends one of a report's results, with ``window_start``, as the watermark closes windows.
 
+    The matching reports of each batch are handed to a streaming aggregate as one micro-batch. Those
+    whose window it has already published are logged in ``late``. Spark's own count of them would
+    not do, since it counts partial aggregates and starts again with every run.
+
     Every shuffle partition becomes a state store that is committed in every batch, so a setting
     that suits batch jobs is far too high here. ``state_partitions`` overrides it for this job.
     """
@@ -43,47 +48,63 @@ class WatermarkedReport(LiveJob):
         allowance_s: int = 0,
         state_partitions: int | None = None,
     ):
-        self._spark = feed.spark
-        if state_partitions is not None:
-            partitions = {"spark.sql.shuffle.partitions": str(state_partitions)}
-            feed = replace(feed, spark=with_settings(feed.spark, partitions))
         self._report = report
         self._result = result
         self._output = output or feed.folder(result)
         self._allowance_s = allowance_s
-        self._signals = feed.folder("end-of-input")
-        super().__init__(feed, self._output, parameters=(report, result))
-        make_folder(feed.spark, self._signals)
-        self._rows = self._closed_windows()
+        self._state_partitions = state_partitions
+        self._admitted = Snapshots(feed.spark, feed.folder("admitted"))
+        self._clocks = Snapshots(feed.spark, feed.folder("clock"))
+        self.late = AppendLog(feed.spark, feed.folder("late"), SCHEMAS["position_reports"])
+        super().__init__(feed, self._output, parameters=(report, result, allowance_s))
+
+    def apply(self, arrivals: Arrivals, batch_id: int) -> None:
+        clock = self._clocks.before(batch_id)
+        newest, published_by = (None, None) if clock is None else clock.first()
+        matches = arrivals.reports().where(self._report.matches())
+        window_end = period_start(self._report.window_s) + self._report.window_s
+        is_late = window_end + self._allowance_s <= as_long(published_by)
+        self.late.append(matches.where(is_late), batch_id)
+
+        # Spark publishes by the watermark of the batch before, and catches up when it is idle.
+        now = F.greatest(as_long(newest), F.max(as_long("time_s")))
+        publishing_by = as_long(newest) if arrivals.more_waiting else now
+        self._clocks.save(
+            matches.agg(now.alias("newest"), publishing_by.alias("published_by")), batch_id
+        )
+        self._aggregate(matches, batch_id, then_idle=not arrivals.more_waiting)
+
+    def flush(self, batch_id: int) -> None:
+        # A report from the end of time closes the last windows, while its own window stays open.
+        end = self.feed.spark.range(1).select(F.lit(_END_OF_TIME_S).alias("time_s"))
+        self._aggregate(end, batch_id, then_idle=True)
+
+    def result(self) -> DataFrame:
+        spark = self.feed.spark
+        schema = self._closed_windows(spark.createDataFrame([], _ADMITTED)).schema
+        if not exists(spark, self._output):
+            return no_rows(spark, schema)
+        return spark.read.schema(schema).parquet(self._output)
 
-    def _closed_windows(self) -> DataFrame:
-        # Spark holds the last windows back for ever. A file dropped among the signals becomes a
-        # report from the end of time that closes them, while its own window stays open.
-        signals = self.feed.spark.readStream.text(self._signals)
-        end = signals.select(F.lit(_END_OF_TIME_S).alias("time_s"))
+    def n_late(self) -> int:
+        """Count the matching reports dropped so far, over all restarts."""
+        return self.late.read().count()
 
+    def _closed_windows(self, matches: DataFrame) -> DataFrame:
         report = self._report
-        matches = self.feed.reports().where(report.matches())
-        ticking = matches.unionByName(end, allowMissingColumns=True)
-        tallies = report.tally(ticking, allowance_s=self._allowance_s)
+        tallies = report.tally(matches, allowance_s=self._allowance_s)
         results = report.finish(tallies.withColumn("time_s", F.col("time_s").cast("int")))
         return results[self._result].select("window_start", *report.columns(self._result))
 
-    def writer(self) -> DataStreamWriter:
-        return self._rows.writeStream.format("parquet").option("path", self._output)
-
-    def result(self) -> DataFrame:
-        if not exists(self._spark, self._output):
-            return no_rows(self._spark, self._rows.schema)
-        return self._spark.read.schema(self._rows.schema).parquet(self._output)
-
-    def finish(self) -> None:
-        signal = f"{self._signals}/end.json"
-        if not exists(self.feed.spark, signal):
-            # The signal must not overtake files that are still waiting for a batch.
-            self.catch_up()
-            write_json(self.feed.spark, signal, "end")
-        super().finish()
+    def _aggregate(self, matches: DataFrame, batch_id: int, then_idle: bool) -> None:
+        self._admitted.save(matches.withColumn("time_s", as_long("time_s")), batch_id)
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(then_idle)}
+        if self._state_partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(self._state_partitions)
+        reader = watch(with_settings(self.feed.spark, settings)).schema(_ADMITTED)
+        writer = self._closed_windows(reader.parquet(self._admitted.path)).writeStream
+        writer = writer.trigger(availableNow=True).option("checkpointLocation", self.feed.folder("state"))
+        writer.start(self._output, "parquet").awaitTermination()
 
 
 def _replay_in_time_order(

@@ -1,12 +1,15 @@
 """Live jobs on the typed feed, with their state carried over batches, restarts and failures."""
 
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lanewise.streaming.first_arrivals import DropResentReports, IncidentWarnings
 from lanewise.streaming.ingestion import LiveIngest
+from lanewise.streaming.late_reports import LateReportAccounting
 from lanewise.streaming.live_tables import (
     EntryExitMatch,
     ExpresswayVisits,
@@ -117,6 +120,8 @@ def test_a_vehicle_is_warned_once_per_incident(spark, inbox):
     assert_rows(job.result(), [(7, 1, 3, 230, 4)])
     job = deliver(make_job, inbox, report(150, seg=13), report(500_000, seg=15))
     assert_rows(job.result(), [(7, 1, 3, 230, 4), (8, 1, 4, 150, 0)])
+    with pytest.raises(ValueError, match="belongs to another job"):
+        make_job(inbox.feed, reach=5).catch_up()
 
 
 def test_the_fourth_report_from_a_spot_raises_the_only_alert(inbox):
@@ -148,10 +153,65 @@ def test_tolls_are_quoted_waived_and_charged_on_leaving(inbox):
         return rows.select("time_s", "quote_cents", "waived_cents", "charge_cents", "balance_cents")
 
     assert_rows(ledger(), [(130, 15, 0, 0, 0), (190, 0, 14, 15, 15)])
-    too_late = [report(170, vid=0, seg=50), report(185, seg=50)]
+    behind_others, behind_itself = report(170, vid=0, seg=50), report(185, seg=50)
     onward = [report(200, seg=11), report(250, seg=16), report(280, seg=16, lane=4)]
     only_seen_leaving = report(290, vid=2, lane=4)
-    job = deliver(TollAccounts, inbox, *too_late, *onward, only_seen_leaving)
+    job = deliver(TollAccounts, inbox, behind_others, behind_itself, *onward, only_seen_leaving)
     moves = [(130, 15, 0, 0, 0), (190, 0, 14, 15, 15), (250, 9, 0, 0, 15), (280, 0, 0, 9, 24)]
     assert_rows(ledger(), moves)
-    assert_rows(job.result().where("vid <= 2"), [(1, 3, 2, 14, 0, 24)])
+    assert_rows(job.result().where("vid <= 2"), [(0, 1, 0, 0, 0, 0, 0), (1, 3, 2, 14, 0, 24, 1)])
+
+
+def test_a_clock_that_runs_ahead_affects_only_its_own_vehicle(inbox):
+    deliver(TollAccounts, inbox, report(4000, vid=9, xway=5), report(10, vid=9, spd=30))
+    job = deliver(TollAccounts, inbox, *(report(60 * n, seg=9 + n) for n in range(1, 6)))
+    assert_rows(job.result(), [(1, 5, 1, 0, 0, 10, 0), (9, 1, 0, 0, 0, 0, 1)])
+    assert_rows(job.ignored.read(), [(2, 9, 10)])
+
+
+@pytest.mark.parametrize("cut", [1, 3])
+def test_a_late_report_prices_only_the_quotes_after_it(inbox, cut):
+    reports = [report(0, vid=8, spd=30), report(60), report(1, vid=9, spd=10), report(61, vid=2)]
+    inbox.add_reports(*reports[:cut])
+    inbox.add_reports(*reports[cut:])
+    job = TollAccounts(inbox.feed)
+    job.catch_up()
+    assert_rows(job.result().select("vid", "pending_cents"), [(8, 0), (1, 10), (9, 0), (2, 20)])
+
+
+def test_stragglers_are_logged_and_drops_counted_for_each_job(inbox):
+    both = {"lane": 4, "seg": 50}
+    deliver(LateReportAccounting, inbox, report(100, **both), report(50, lane=4))
+    job = deliver(LateReportAccounting, inbox, report(3600, lane=4), report(99, **both))
+    assert job.n_dropped() == {"exit": 1}
+    assert_rows(job.counts.read(), [("exit", 0, 2)])
+    logged = [("exit", 0, 2, 50, False), ("exit", 0, 4, 99, True), ("average", 0, 4, 99, False)]
+    assert_rows(job.log.read(), logged)
+    job.finish()
+    accounts = [("exit", 0, 3, 2, 2, 1), ("exit", 3600, 1, 0, 1, 0), ("average", 0, 2, 1, 2, 0)]
+    assert_rows(job.result(), accounts)
+
+
+@pytest.mark.parametrize(
+    "make_job",
+    [
+        DropResentReports,
+        EntryExitMatch,
+        ExpresswayVisits,
+        LastPositions,
+        RollingSegmentSpeed,
+        SpeedingEpisodes,
+        StoppedVehicleAlerts,
+        TollAccounts,
+    ],
+)
+def test_a_small_batch_writes_little_however_much_is_stored(inbox, make_job):
+    def stored_files():
+        return set(Path(inbox.feed.checkpoint).rglob("*.parquet"))
+
+    inbox.add_reports(*(report(vid, vid=vid, lane=vid % 2, seg=vid % 99) for vid in range(2000)))
+    make_job(inbox.feed).catch_up()
+    earlier = stored_files()
+    inbox.add_reports(report(2000, vid=2), report(2030, vid=2, lane=4))
+    make_job(inbox.feed).catch_up()
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in stored_files() - earlier) <= 6

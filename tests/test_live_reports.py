@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lanewise.plans.reports import ExitLaneVolume, fastest_vehicle
+from lanewise.sources.tables import SCHEMAS
 from lanewise.streaming.reports import (
     ClosedHours,
     live_exit_lane_volume,
@@ -143,7 +144,42 @@ def test_an_allowance_keeps_a_watermarked_window_open(inbox, allowance_s, n_firs
 
 def test_the_report_functions_take_a_stream_as_it_is(spark, inbox, tmp_path):
     inbox.add_reports(report(5, vid=1, spd=70), report(6, vid=2, spd=71), report(3600))
-    writer = fastest_vehicle(inbox.feed.reports(), 10).writeStream.trigger(availableNow=True)
+    reports = spark.readStream.schema(SCHEMAS["position_reports"]).parquet(inbox.feed.path)
+    writer = fastest_vehicle(reports, 10).writeStream.trigger(availableNow=True)
     output = str(tmp_path / "out")
     writer.start(output, "parquet", checkpointLocation=inbox.feed.checkpoint).awaitTermination()
     assert_rows(spark.read.parquet(output), [(2, 0, 71)])
+
+
+@pytest.mark.parametrize(
+    ("times", "published", "n_late"),
+    [
+        ([0, 3599], [], 0),
+        ([0, 3599, 3600], [(0, 2)], 0),
+        ([10, 10, 10, 10, 999_999], [(10, 4)], 0),
+        ([100, 200, 300, 50, 999_999], [(100, 4)], 0),
+        ([10, 3700, 20, 999_999], [(10, 2), (3700, 1)], 0),
+        ([10, 3700, 3800, 20, 999_999], [(10, 1), (3700, 2)], 1),
+    ],
+)
+def test_the_watermark_drops_only_what_is_counted_as_late(inbox, times, published, n_late):
+    for time_s in times:
+        inbox.add_reports(report(time_s, lane=4))
+    job = WatermarkedReport(inbox.feed, ExitLaneVolume(), "volume", state_partitions=1)
+    job.catch_up()
+    assert_rows(job.result().select("first_time", "n_reports"), published)
+    assert job.n_late() == n_late
+
+
+def test_late_reports_are_counted_one_by_one_over_restarts(inbox):
+    def job(allowance_s=60):
+        return WatermarkedReport(inbox.feed, ExitLaneVolume(), "volume", None, allowance_s, 1)
+
+    for times in ([10, 3659], [20, 3660], [30, 30, 40], [50]):
+        inbox.add_reports(*(report(time_s, lane=4) for time_s in times))
+        job().catch_up()
+    with pytest.raises(ValueError, match="belongs to another job"):
+        job(allowance_s=0).catch_up()
+    job().finish()
+    assert_rows(job().result().select("first_time", "n_reports"), [(10, 2), (3659, 2)])
+    assert_rows(job().late.read().select("time_s"), [(30,), (30,), (40,), (50,)])

@@ -7,7 +7,12 @@ import pytest
 from lanewise.catalog import all_queries, sql_definition
 from lanewise.sources.tables import read_reports
 from lanewise.streaming.first_arrivals import DropResentReports
-from lanewise.streaming.live_tables import EntryExitMatch, ExpresswayVisits
+from lanewise.streaming.live_tables import (
+    EntryExitMatch,
+    ExpresswayVisits,
+    LastPositions,
+    RollingSegmentSpeed,
+)
 from lanewise.streaming.replay import replay
 from lanewise.streaming.reports import ClosedHours
 from lanewise.streaming.tolls import TollAccounts
@@ -22,15 +27,17 @@ STATEFUL_JOBS = {
     "stream_drop_resent_reports": DropResentReports,
     "stream_entry_exit_match": EntryExitMatch,
     "stream_expressway_visits": ExpresswayVisits,
+    "stream_rolling_segment_speed": RollingSegmentSpeed,
     "stream_speeding_episodes": SpeedingEpisodes,
     "stream_stopped_vehicle_alerts": StoppedVehicleAlerts,
     "stream_toll_accounts": TollAccounts,
+    "stream_vehicle_last_position": LastPositions,
 }
 
 
 def in_small_batches(make_job):
     def query(spark, data_dir):
-        return replay(read_reports(spark, data_dir), make_job, n_deliveries=7).result()
+        return replay(read_reports(spark, data_dir), make_job, n_deliveries=10).result()
 
     return query
 

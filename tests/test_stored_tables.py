@@ -1,15 +1,19 @@
 """Tables that are merged into, and the folders underneath them."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from lanewise.plans.incremental import HourlyExitCounts, SegmentHours
+from lanewise.plans.ingestion import run_ingest
+from lanewise.sinks.batches import ChangeLog
 from lanewise.sinks.merged_table import MergedTable
-from lanewise.storage import materialize, temporary_folder, work_folder
+from lanewise.storage import materialize, scoped_intermediates, temporary_folder, work_folder
 from tests.support import assert_rows, feed_of, report, settings
 
 
@@ -54,13 +58,42 @@ def test_a_failed_merge_changes_nothing(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) == 1
 
 
-def test_only_versions_of_the_same_run_are_cleared_away(spark, tmp_path):
-    add(totals_table(spark, tmp_path), spark, [(1, 1)])
-    table = totals_table(spark, tmp_path)
-    for _ in range(3):
-        add(table, spark, [(1, 1)])
-    assert sorted(int(version.name[1:]) for version in tmp_path.iterdir()) == [1, 3, 4]
-    assert_rows(table.read(), [(1, 4)])
+def test_superseded_versions_are_cleared_away_unless_another_process_made_them(spark, tmp_path):
+    add(totals_table(spark, tmp_path / "elsewhere"), spark, [(1, 1)])
+    folder = shutil.copytree(tmp_path / "elsewhere", tmp_path / "inherited")
+    for _ in range(4):
+        add(totals_table(spark, folder), spark, [(1, 1)])
+    assert sorted(int(version.name[1:]) for version in folder.iterdir()) == [1, 4, 5]
+    assert_rows(totals_table(spark, folder).read(), [(1, 5)])
+
+
+def test_a_change_log_rewrites_rows_rarely_and_keeps_few_folders(spark, tmp_path):
+    def log():
+        return ChangeLog(spark, str(tmp_path), "id bigint", lambda rows: rows.coalesce(1))
+
+    n_written = 0
+    for batch_id in range(66):
+        for _ in range(2):
+            log().append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        n_written += pq.read_table(max(tmp_path.iterdir())).num_rows
+        if batch_id in (6, 7, 8, 23, 65):
+            assert_rows(log().read(), zip(range(batch_id + 1)))
+            assert_rows(log().before(batch_id), zip(range(batch_id)))
+    assert n_written < 3 * 66 and len(list(tmp_path.iterdir())) == 3
+
+
+def test_separate_ingests_are_both_loaded_or_else_refused(spark, tmp_path):
+    def ingest(name, times, follows=None):
+        (tmp_path / f"{name}.csv").write_text("".join(f"{t},1,60,0,1,0,10\n" for t in times))
+        return run_ingest(spark, str(tmp_path / f"{name}.csv"), str(tmp_path / name), follows=follows)
+
+    hours = SegmentHours(spark, str(tmp_path / "hours"))
+    assert hours.load(ingest("monday", [1, 2, 3]))
+    for name, times in {"short": [9], "equal": [1, 9, 3], "long": [9] * 4, "inner": ["x", 9]}.items():
+        with pytest.raises(ValueError, match="overlaps an earlier delivery"):
+            hours.load(ingest(name, times))
+    assert hours.load(ingest("tuesday", [86_400], follows=str(tmp_path / "monday")))
+    assert_rows(hours.read().select("hour_start", "last_seq"), [(0, 3), (86_400, 4)])
 
 
 def test_deliveries_may_repeat_overlap_and_come_in_any_order(spark, tmp_path):
@@ -100,6 +133,13 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
         work_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
 
 
+def test_a_scope_removes_its_own_intermediate_tables_only(spark):
+    outer = materialize(spark.range(3), "outer")
+    with scoped_intermediates(spark):
+        inner = materialize(outer, "inner").inputFiles()
+    assert outer.count() == 3 and not any(Path(file.removeprefix("file:")).exists() for file in inner)
+
+
 def test_a_temporary_folder_takes_nothing_else_with_it(spark, tmp_path):
     (tmp_path / "neighbour").write_text("")
     with temporary_folder(spark, str(tmp_path)) as folder:

@@ -66,7 +66,7 @@ def _contract_randomly(edges: DataFrame, salt: int) -> tuple[DataFrame, DataFram
 
 
 def connected_components(
-    edges: DataFrame, near: Sequence[str] = (), edges_per_task: int = EDGES_PER_TASK
+    edges: DataFrame, near: Sequence[str] = (), edges_per_task: int | None = None
 ) -> DataFrame:
     """Return each ``node`` of the edges ``a``-``b`` with ``component``, its lowest connected node.
 
@@ -85,7 +85,7 @@ def connected_components(
         edges = descend(*_contract_nearby(edges, near))
     else:
         edges = materialize(edges.select("a", "b"), "edges")
-    while edges.count() > edges_per_task:
+    while edges.count() > (EDGES_PER_TASK if edges_per_task is None else edges_per_task):
         edges = descend(*_contract_randomly(edges, salt=len(levels)))
 
     labels = edges.coalesce(1).mapInPandas(_label_together, _label_schema(edges))

@@ -33,7 +33,7 @@ def _search(edges: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
 
 
 def nearest_sources(
-    edges: DataFrame, sources: DataFrame, edges_per_block: int = EDGES_PER_BLOCK
+    edges: DataFrame, sources: DataFrame, edges_per_block: int | None = None
 ) -> DataFrame:
     """Return each reachable ``node`` with its least ``distance`` and the lowest ``source`` at it.
 
@@ -43,7 +43,7 @@ def nearest_sources(
     changes of block along a route, not its edges.
     """
     edges = materialize(edges, "edges")
-    n_blocks = max(1, math.ceil(edges.count() / edges_per_block))
+    n_blocks = max(1, math.ceil(edges.count() / (edges_per_block or EDGES_PER_BLOCK)))
     edges = edges.withColumn("block", F.pmod(F.hash("region"), n_blocks))
     ways_in = edges.select(F.col("origin").alias("node"), F.col("block").alias("start_block"))
 

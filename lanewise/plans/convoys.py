@@ -5,20 +5,25 @@ least a fifth of the entries of each. This is an exact set-similarity join that
 vehicles of an entry, however crowded it is:
 
 * Vehicles with the same entries are interchangeable, so one of them stands for all.
-* A vehicle that needs t shared entries hashes its entries into fewer than t bins. Any partner then
-  shares two entries of one bin, so candidates are found by joining on such couples of entries. The
-  bin counts are powers of two, so a couple in one bin of the more demanding vehicle also lies in
-  one bin of the other. A bin holds about ten entries at most, even for a tag with millions.
+* Occasional travellers, with at most ten shared entries, are never paired at all. Each lists the
+  subsets of its entries that are large enough for a link. All vehicles of a subset are linked to each
+  other, so a star connects them, and their partners are counted by inclusion and exclusion.
+* Only links with a frequent traveller are found as pairs. A vehicle that needs t shared entries
+  hashes its entries into fewer than t bins. Any partner then shares two entries of one bin, so
+  candidates are found by joining on such couples of entries, with crowded couples split. The bin
+  counts are powers of two, so a couple in one bin of the more demanding vehicle also lies in one bin
+  of the other. A bin holds about ten entries at most, even for a tag with millions.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.domain import SEGMENT
-from lanewise.functions.arithmetic import ceiling_quotient
+from lanewise.functions.arithmetic import as_long, ceiling_quotient, whole_quotient
 from lanewise.functions.clock import MINUTE, period_start
 from lanewise.functions.predicates import on_entry_lane, present
 from lanewise.operators.components import connected_components
+from lanewise.operators.joins import join_in_blocks, join_lookup
 from lanewise.sources.tables import read_reports
 from lanewise.storage import materialize
 
@@ -28,6 +33,9 @@ SHARED_ONE_IN = 5
 # A vehicle with more entries always stands for itself, so that its entries are never collected.
 _MAX_PROFILE_ENTRIES = 1000
 
+# Up to so many shared entries, of which there are about a thousand subsets, a vehicle is occasional.
+MAX_OCCASIONAL_ENTRIES = 10
+
 
 def _shared_entries(reports: DataFrame) -> DataFrame:
     """Return each ``vid`` and ``entry`` that another vehicle has too.
@@ -46,10 +54,11 @@ def _shared_entries(reports: DataFrame) -> DataFrame:
 def _members(entries: DataFrame) -> DataFrame:
     """Return the vehicles that could have a link, each with the ``leader`` that stands for it.
 
-    ``n_twins`` counts the vehicles of that leader.
+    ``n_twins`` counts the vehicles of that leader. ``listed`` has the shared entries of an
+    occasional traveller, and is null for a frequent one.
     """
     is_short = F.col("n_entries") <= _MAX_PROFILE_ENTRIES
-    listed = F.sort_array(F.collect_list(F.when(is_short, F.col("entry"))))
+    listed = F.sort_array(F.collect_list(F.when(is_short, F.col("entry")))).alias("listed")
     profiles = (
         entries.groupBy("vid", "n_entries", "needed")
         .agg(
@@ -61,7 +70,47 @@ def _members(entries: DataFrame) -> DataFrame:
     twins = profiles.groupBy("profile").agg(
         F.min("vid").alias("leader"), F.count("*").alias("n_twins")
     )
-    return materialize(profiles.join(twins, "profile").drop("profile", "n_entries"), "members")
+    members = profiles.join(twins, "profile").withColumn(
+        "listed", F.when(F.col("n_shared") <= MAX_OCCASIONAL_ENTRIES, F.col("profile.listed"))
+    )
+    return materialize(members.drop("profile", "n_entries"), "members")
+
+
+def _among_occasional(leaders: DataFrame) -> DataFrame:
+    """Give each occasional ``leader`` its ``hubs`` and ``n_alike``, the occasional vehicles it matches.
+
+    These include itself and its twins. Two sets share at least t entries exactly if, summed over
+    their common subsets of each size k from t on, (-1)^(k - t) C(k - 1, t - 1) comes to 1, not 0.
+    """
+
+    def chosen_by(mask: Column) -> Column:
+        return F.filter("listed", lambda _, i: F.getbit(mask, i) == 1)
+
+    masks = F.sequence(F.lit(1), F.expr("shiftleft(1, size(listed)) - 1"))
+    large_enough = F.filter(masks, lambda mask: F.bit_count(mask) >= F.col("needed"))
+    subsets = leaders.where(present("listed")).select(
+        "leader", "needed", "n_twins", F.explode(F.transform(large_enough, chosen_by)).alias("subset")
+    )
+    by_need = subsets.groupBy("subset", "needed").agg(
+        F.sum("n_twins").alias("n"), F.min("leader").alias("hub")
+    )
+    holders = by_need.groupBy("subset").agg(
+        F.collect_list(F.struct("needed", "n")).alias("holders"), F.min("hub").alias("hub")
+    )
+
+    def add_term(total: Column, held: Column) -> Column:
+        k, t = F.size("subset"), F.greatest("needed", held["needed"]).cast("int")
+        ways = whole_quotient(F.factorial(k - 1), F.factorial(t - 1) * F.factorial(k - t))
+        return total + (1 - 2 * ((k - t) % 2)) * ways * held["n"]
+
+    return (
+        join_lookup(subsets, materialize(holders, "subsets"), ["subset"])
+        .groupBy("leader")
+        .agg(
+            F.sum(F.aggregate("holders", as_long(0), add_term)).alias("n_alike"),
+            F.collect_set("hub").alias("hubs"),
+        )
+    )
 
 
 def _couples(items: Column) -> Column:
@@ -74,20 +123,25 @@ def _couples(items: Column) -> Column:
     return F.flatten(F.transform(items, with_later_items))
 
 
-def _links(entries: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Return the linked leaders ``a`` < ``b``. Hashing the couples can only add candidates."""
+def _links_of_frequent(entries: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Return once each linked pair of leaders ``a`` and ``b``, of which ``b`` is frequent.
+
+    Hashing the couples can only add candidates.
+    """
     n_bins = F.pow(2, F.length(F.bin(F.col("needed") - 1)) - 1).cast("long")
-    couples = (
+    vehicle = F.struct("vid", "needed", "n_shared", F.isnull("listed").alias("is_frequent"))
+    couples = materialize(
         entries.groupBy("vid", F.pmod(F.xxhash64("entry"), n_bins))
         .agg(F.sort_array(F.collect_list("entry")).alias("bin"))
         .join(leaders, "vid")
-        .select("vid", "needed", "n_shared", F.explode(_couples(F.col("bin"))).alias("couple"))
+        .select(vehicle.alias("one"), F.explode(_couples(F.col("bin"))).alias("couple")),
+        "couples",
     )
+    frequent = couples.where("one.is_frequent").withColumnRenamed("one", "other")
     needed = F.greatest("one.needed", "other.needed")
     candidates = (
-        couples.alias("one")
-        .join(couples.alias("other"), "couple")
-        .where(F.col("one.vid") < F.col("other.vid"))
+        join_in_blocks(couples, frequent, ["couple"])
+        .where(~F.col("one.is_frequent") | (F.col("one.vid") < F.col("other.vid")))
         .where(needed <= F.least("one.n_shared", "other.n_shared"))
         .select(F.col("one.vid").alias("a"), F.col("other.vid").alias("b"), needed.alias("needed"))
         .distinct()
@@ -108,7 +162,10 @@ def convoy_groups(reports: DataFrame) -> DataFrame:
     entries = _shared_entries(reports)
     members = _members(entries)
     leaders = members.where(F.col("vid") == F.col("leader"))
-    links = _links(entries, leaders)
+    occasional = materialize(_among_occasional(leaders), "occasional")
+    links = _links_of_frequent(entries, leaders)
+    stars = occasional.select("leader", F.explode("hubs").alias("hub")).where("leader != hub")
+    groups = connected_components(links.union(stars)).withColumnRenamed("node", "leader")
 
     both_ways = links.toDF("leader", "vid").union(links.select("b", "a"))
     partners = (
@@ -118,11 +175,12 @@ def convoy_groups(reports: DataFrame) -> DataFrame:
     )
     linked = materialize(
         members.join(partners, "leader", "left")
-        .join(connected_components(links).withColumnRenamed("node", "leader"), "leader", "left")
+        .join(occasional, "leader", "left")
+        .join(groups, "leader", "left")
         .select(
             "vid",
             F.coalesce("component", "leader").alias("group_id"),
-            (F.col("n_twins") - 1 + F.zeroifnull("n_partners")).alias("n_links"),
+            (F.coalesce("n_alike", "n_twins") - 1 + F.zeroifnull("n_partners")).alias("n_links"),
         )
         .where(F.col("n_links") > 0),
         "linked-vehicles",

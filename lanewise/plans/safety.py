@@ -8,6 +8,7 @@ from lanewise.functions.arithmetic import as_long
 from lanewise.functions.clock import MINUTE, period_start, periods_covering
 from lanewise.functions.predicates import on_travel_lane, plausible_speed, present, unchanged
 from lanewise.functions.road import heading
+from lanewise.operators.joins import join_in_blocks
 from lanewise.operators.sequences import one_per_second, runs, steps
 from lanewise.sources.tables import read_reports
 from lanewise.storage import materialize
@@ -86,6 +87,7 @@ def accident_detection(reports: DataFrame) -> DataFrame:
 
     Of two overlapping stops one begins during the other. A stop is therefore compared only with
     those under way at its spot in the minute in which it begins, not with all stops at the spot.
+    A crowded spot and minute is split between tasks.
     """
     stop = F.struct("start_time", "vid", "end_time")
     found = materialize(stops(reports), "stops")
@@ -96,7 +98,7 @@ def accident_detection(reports: DataFrame) -> DataFrame:
     )
     first, second = F.col("first"), F.col("second")
     return (
-        under_way.join(beginning, [*SPOT, "minute"])
+        join_in_blocks(under_way, beginning, [*SPOT, "minute"])
         .where((first < second) & (second["start_time"] <= first["end_time"]))
         .select(
             *SPOT,

@@ -2,9 +2,11 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from lanewise.catalog import sql_definition
+from lanewise.catalog import all_queries, sql_definition
+from lanewise.operators import components, shortest_paths
 from lanewise.plans.convoys import convoy_groups, convoy_groups_query
 from lanewise.plans.shared_tags import shared_tags, split_shared_tag_tracks
 from lanewise.sources.tables import SCHEMAS, read_reports
@@ -14,6 +16,7 @@ from tests.support import (
     feed_of,
     numbered,
     report,
+    rows_of,
     run_sql,
     write_tables,
 )
@@ -48,6 +51,39 @@ def test_a_huge_fleet_and_a_crowded_ramp_are_not_paired_up(spark):
     assert_rows(shapes, [(n, n - 1, n), (2, 1, n)])
 
 
+def test_a_fleet_whose_vehicles_all_differ_is_not_paired_up(spark):
+    n = 100_000
+    # All vehicles share minutes 0 and 1, and a third minute in twos.
+    entries = spark.range(n).selectExpr(
+        "id AS vid",
+        "explode(array(0, 60, 120 + id div 2 * 60)) AS time_s",
+        *(f"0 AS {name}" for name in ("xway", "dir", "seg", "lane")),
+    )
+    assert_rows(convoy_groups(entries).groupBy("group_size", "n_links").count(), [(n, n - 1, n)])
+
+
+def test_occasional_and_frequent_travellers_on_a_few_ramps_equal_all_pairs(spark, tmp_path):
+    rng, entries = random.Random(5), []
+    for vid in range(150):
+        private = range(100 * (vid + 1), 100 * (vid + 1) + rng.choice([0, 0, 8, 15, 30]))
+        minutes = [*rng.sample(range(40), rng.randint(1, 14)), *private]
+        entries += [report(60 * minute, vid=vid, lane=0) for minute in minutes]
+    tables = {name: [] for name in SCHEMAS} | {"position_reports": numbered(entries)}
+    data_dir = write_tables(tmp_path, tables)
+    expected = run_sql(data_dir, sql_definition(convoy_groups_query))
+    assert_same_table(convoy_groups_query(spark, data_dir).toArrow(), expected)
+
+
+@pytest.mark.parametrize(
+    "name", ["convoy_groups", "patrol_response_times", "split_shared_tag_tracks", "traffic_jam_extents"]
+)
+def test_graphs_too_large_for_one_task_give_the_same_result(spark, awkward_dir, monkeypatch, name):
+    expected = rows_of(all_queries()[name](spark, awkward_dir))
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 2)
+    monkeypatch.setattr(shortest_paths, "EDGES_PER_BLOCK", 10)
+    assert expected and rows_of(all_queries()[name](spark, awkward_dir)) == expected
+
+
 def test_tracks_survive_overtaking_a_lost_report_and_a_resend(spark):
     fast = [report(30 * n, spd=80, pos=1000 + 3520 * n) for n in range(8) if n != 5]
     slow = [report(30 * n, spd=40, pos=5000 + 1760 * n) for n in range(8)]

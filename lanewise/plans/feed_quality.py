@@ -11,6 +11,7 @@ from lanewise.functions.aggregates import report_count
 from lanewise.functions.arithmetic import as_long, whole_quotient
 from lanewise.functions.clock import hour_start, period_start
 from lanewise.functions.predicates import plausible_speed, present
+from lanewise.operators.joins import join_lookup
 from lanewise.operators.lateness import first_later_arrival
 from lanewise.operators.ordering import with_previous_row, with_running_max
 from lanewise.sinks.files import store
@@ -29,10 +30,21 @@ def late_data_audit(reports: DataFrame) -> DataFrame:
 
     ``prev_max`` is the newest time seen before the report and ``lag_s`` how far it trails that.
     ``is_late`` tells that its hour had closed, so that a live hourly job would have dropped it.
+
+    Whether a report was overtaken follows from the first arrival of each second. Only those that
+    were are sorted, together with the arrivals that set a new latest time.
     """
-    arrivals = reports.select("seq", "vid", "time_s")
+    firsts = reports.groupBy("time_s").agg(F.min("seq").alias("seq"))
+    seconds = materialize(firsts.withColumn("overtaken_by", first_later_arrival("time_s")), "seconds")
+    is_overtaken = F.expr("(seq > overtaken_by) IS TRUE")
+    judged = join_lookup(reports.select("seq", "vid", "time_s"), seconds.drop("seq"), ["time_s"])
+    arrivals = (
+        judged.where(is_overtaken)
+        .unionByName(seconds.where(~is_overtaken), allowMissingColumns=True)
+        .select("seq", "vid", "time_s")
+    )
     return (
-        with_running_max(arrivals, ["seq"], {"prev_max": F.col("time_s")})
+        with_running_max(materialize(arrivals, "arrivals"), ["seq"], {"prev_max": F.col("time_s")})
         .where(F.col("time_s") < F.col("prev_max"))
         .withColumn("lag_s", as_long("prev_max") - F.col("time_s"))
         .withColumn("is_late", hour_start("prev_max") > hour_start())

@@ -23,7 +23,7 @@ from lanewise.plans.reports import (
 )
 from lanewise.sinks.files import store, write_csv
 from lanewise.sources.tables import read_reports, read_table
-from lanewise.storage import require_absent, work_folder
+from lanewise.storage import materialize, require_absent, work_folder
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +32,10 @@ def speeding_by_expressway(
     reports: DataFrame, zone: SpeedZone = CITY_APPROACH, window_s: int = FIVE_MINUTES
 ) -> DataFrame:
     """Give the speeding report for each expressway on its own, with its distinct vehicles."""
-    windowed = assign_windows(reports.where(speeding_in(zone) & present("vid", "xway")), window_s)
+    matches = reports.where(speeding_in(zone) & present("vid", "xway"))
+    # The few matches are stored, so that the feed is scanned once for both aggregates.
+    matches = materialize(matches.select("seq", "time_s", "vid", "xway"), "speeding")
+    windowed = assign_windows(matches, window_s)
     vehicles = per_window(windowed, "xway").agg(vehicle_count())
     return (
         vehicle_lists(list_pieces(as_tallies(windowed), "xway"), "xway")
@@ -65,8 +68,9 @@ def zone_offences(reports: DataFrame, zones: DataFrame) -> DataFrame:
         return clamp(segment, -1, N_SEGMENTS)
 
     keys = F.sequence(road_key("start_segment"), road_key("end_segment"))
+    lowest_limit = zones.agg(F.min("speed_limit")).first()[0]
     return (
-        reports.where((F.col("dir") == EASTBOUND) & present("vid"))
+        reports.where((F.col("dir") == EASTBOUND) & (F.col("spd") > lowest_limit) & present("vid"))
         .withColumn("road_key", road_key("seg"))
         .join(zones.withColumn("road_key", F.explode(keys)), "road_key")
         .where(F.col("seg").between(F.col("start_segment"), F.col("end_segment")))
@@ -98,16 +102,22 @@ def repeat_speeders(reports: DataFrame, zones: DataFrame, min_hours: int = 2) ->
 
     An offence is a vehicle and a second, so resent reports and overlapping zones count once.
     """
+    # A vehicle's hour holds at most 3,600 seconds and the configured zones.
+    hours = zone_offences(reports, zones).groupBy("vid", hour_start()).agg(
+        F.collect_set("time_s").alias("times"),
+        F.collect_set("zone_id").alias("zones"),
+        F.max("spd").alias("spd"),
+    )
+    zone_ids = F.array_distinct(F.flatten(F.collect_set(F.sort_array("zones"))))
     return (
-        zone_offences(reports, zones)
-        .groupBy("vid")
+        hours.groupBy("vid")
         .agg(
-            F.count_distinct("time_s").alias("n_offences"),
-            F.count_distinct(hour_start()).alias("n_hours"),
-            F.count_distinct("zone_id").alias("n_zones"),
+            F.sum(F.size("times")).alias("n_offences"),
+            F.count("*").alias("n_hours"),
+            as_long(F.size(zone_ids)).alias("n_zones"),
             F.max("spd").alias("top_speed"),
-            F.min("time_s").alias("first_time"),
-            F.max("time_s").alias("last_time"),
+            F.min(F.array_min("times")).alias("first_time"),
+            F.max(F.array_max("times")).alias("last_time"),
         )
         .where(F.col("n_hours") >= min_hours)
     )

@@ -4,14 +4,18 @@ import pytest
 
 from lanewise.catalog import all_queries
 from lanewise.domain import CITY_APPROACH
+from lanewise.plans.feed_quality import late_data_audit
 from lanewise.plans.reports import (
     exit_lane_volume,
     fastest_vehicle,
     speeding_report,
     vehicle_avg_speed,
 )
+from lanewise.plans.text_reports import run_exit_lane_volume, run_segment_speed
+from lanewise.sources import text
 from lanewise.sources.tables import read_reports
-from tests.support import physical_plan, settings
+from tests import worked_example as example
+from tests.support import assert_rows, physical_plan, settings
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +43,39 @@ def test_standard_reports_aggregate_before_each_of_few_shuffles(reports):
     assert_only_aggregates_are_shuffled(speeding_report(reports, CITY_APPROACH, window_s=300), 2)
 
 
+@pytest.fixture
+def text_feed(tmp_path):
+    (tmp_path / "feed.csv").write_text("\n".join(example.LINES))
+    return str(tmp_path / "feed.csv")
+
+
+def test_reports_on_text_sort_no_matches(spark, text_feed):
+    averages = run_segment_speed(spark, text_feed, example.SEGMENT)["average"]
+    for result in (run_exit_lane_volume(spark, text_feed), averages):
+        assert "SortAggregate" not in physical_plan(result)
+
+
+def test_lines_are_numbered_from_one_scan_and_many_splits_are_not_broadcast(
+    spark, text_feed, monkeypatch
+):
+    monkeypatch.setattr(text, "MAX_BROADCAST_SPLITS", 2)
+    small = {"spark.sql.files.maxPartitionBytes": "64", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, small):
+        numbered = text.read_numbered_lines(spark, text_feed).select("read_no", "line")
+        assert "Scan text" not in physical_plan(numbered) and "salt" in physical_plan(numbered)
+        assert_rows(numbered, enumerate(example.LINES, 1))
+        assert_rows(run_exit_lane_volume(spark, text_feed), example.EXIT_VOLUME)
+
+
+def test_the_audit_sorts_only_stragglers_and_new_latest_times(spark):
+    feed = spark.range(100_000).selectExpr(
+        "id AS seq", "int(id div 1000 - if(id % 100 = 0, 2, 0)) AS time_s", "id AS vid"
+    )
+    audit = late_data_audit(feed)
+    assert audit.count() == 999
+    assert spark.read.parquet(*audit.inputFiles()).count() < 1200
+
+
 def test_the_file_check_shuffles_no_lines(spark, sample_dir):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         verdicts = all_queries()["strict_file_check"](spark, sample_dir)

@@ -7,7 +7,8 @@ written for clarity and not for scale, and shares no logic with the job, so it m
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import import_module, resources
+from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,6 @@ def all_queries() -> dict[str, Query]:
 
 def sql_definition(query: Query) -> str | None:
     """Return a query's statement, or None if SQL cannot state its result."""
-    package = resources.files(query.__module__.rpartition(".")[0])
-    statement = package / "sql" / f"{query.__name__.removesuffix(_SUFFIX)}.sql"
+    folder = Path(inspect.getfile(query)).with_name("sql")
+    statement = folder / f"{query.__name__.removesuffix(_SUFFIX)}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

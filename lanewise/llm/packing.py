@@ -9,6 +9,7 @@ from the same rows even if tasks are retried. Documents follow each other in the
 """
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from lanewise.llm.batches import in_chunks
 from lanewise.llm.documents import bind, look_up, or_empty, read_corpus
@@ -34,26 +36,27 @@ SEQUENCE_LENGTH = 2048
 _ID_BYTES = 4
 _MAX_CACHED_WORDS = 1_000_000
 _MAX_CACHED_WORD_BYTES = 32
+_PLAIN_WORD = re.compile(rb"([A-Za-z]+)([.,;:!?]*)")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A file of the ``tokenizers`` library, and the id that ends every document.
 
-    Set ``drops_whitespace`` if the ids of a text are those of its words, one after the other. Words
-    are then looked up in a cache, which is several times faster. Only the process that submits the
-    job needs the file.
+    Set ``uncased_words`` if it drops white space and case, and encodes every run of letters on its
+    own. Words are then looked up in a cache, which gives the same ids several times faster. Only
+    the process that submits the job needs the file.
     """
 
     path: str
     end_id: int
-    drops_whitespace: bool = False
+    uncased_words: bool = False
 
 
 def word_vocabulary(folder: str | None = None) -> Vocabulary:
     """The word-level BPE vocabulary in ``folder``, by default in ``$TOKENIZER_DIR``."""
     path = Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return Vocabulary(str(path), end_id=1, drops_whitespace=True)
+    return Vocabulary(str(path), end_id=1, uncased_words=True)
 
 
 class _Encoder(dict[bytes, bytes]):
@@ -61,7 +64,7 @@ class _Encoder(dict[bytes, bytes]):
 
     def __init__(self, vocabulary: Vocabulary):
         self._definition = Path(vocabulary.path).read_text(encoding="utf-8")
-        self._by_words = vocabulary.drops_whitespace
+        self._by_words = vocabulary.uncased_words
         self._end = vocabulary.end_id.to_bytes(_ID_BYTES, "little")
 
     @cached_property
@@ -70,11 +73,20 @@ class _Encoder(dict[bytes, bytes]):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         return Tokenizer.from_str(self._definition)
 
+    @cached_property
+    def _model(self) -> Model:
+        return self._tokenizer.model
+
     def __missing__(self, text: bytes) -> bytes:
-        (encoding,) = self._tokenizer.encode_batch_fast(
-            [text.decode(errors="replace")], add_special_tokens=False
-        )
-        ids = array("I", encoding.ids).tobytes()
+        if self._by_words and text.isalpha() and text.islower():
+            # There is nothing to normalize or split, which would take most of the time.
+            ids = array("I", [token.id for token in self._model.tokenize(text.decode())]).tobytes()
+        elif self._by_words and (plain := _PLAIN_WORD.fullmatch(text)):
+            ids = self[plain[1].lower()] + self[plain[2]]
+        else:
+            texts = [text.decode(errors="replace")]
+            (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            ids = array("I", encoding.ids).tobytes()
         if len(self) < _MAX_CACHED_WORDS and len(text) <= _MAX_CACHED_WORD_BYTES:
             self[text] = ids
         return ids

@@ -54,6 +54,12 @@ def test_every_token_lies_in_exactly_one_piece(spark, sequence_length):
     assert unpacked(pieces, sequence_length) == tokenized(rows, word_vocabulary())
 
 
+def test_the_sample_gets_the_ids_of_its_whole_texts(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    expected = tokenized(docs.collect(), word_vocabulary())
+    assert unpacked(pack(docs, word_vocabulary()), 2048) == expected
+
+
 def test_a_vocabulary_that_keeps_white_space_sees_whole_texts(spark):
     vocabulary = Vocabulary(str(Path(word_vocabulary().path).with_name("byte_bpe_50k.json")), 50256)
     rows = list(enumerate(TRICKY_TEXTS))

@@ -124,7 +124,8 @@ def index_pages(records: DataFrame) -> DataFrame:
     )
     revisits = summaries.where(F.col("record_type") == "revisit")
     revisits = revisits.select("page_id", "record_type", "response_id")
-    followed = look_up(revisits, originals.distinct(), ["response_id"], "left")
+    revisited = look_up(originals, revisits.select("response_id").distinct(), ["response_id"])
+    followed = look_up(revisits, revisited.distinct(), ["response_id"], "left")
     return responses.unionByName(followed, allowMissingColumns=True).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )

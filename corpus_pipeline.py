@@ -1,22 +1,26 @@
 """From raw documents to packed training sequences, in five stages.
 
-A stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before has kept. All but
-the last return the columns they were given. Each result is written as Parquet and read again, so
-that losing an executor never reaches back further than one stage.
+A stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before has kept. All
+but the last return the columns they were given. Each result is written as Parquet and read again,
+so that losing an executor never reaches back further than one stage.
 
 Null, empty and very long texts, null and repeated ids, extra columns and empty tables are all
 accepted; each stage says what becomes of them.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.llm.documents import read_corpus
 from lanewise.llm.line_dedup import remove_repeated_runs
 from lanewise.llm.mixing import sample_mixture
 from lanewise.llm.near_dedup import drop_near_duplicates
-from lanewise.llm.packing import pack, word_vocabulary
+from lanewise.llm.packing import assemble, pack, word_vocabulary
 from lanewise.llm.quality_rules import keep_accepted
-from lanewise.storage import materialize
+from lanewise.session import get_session
+from lanewise.sinks.files import store
+from lanewise.storage import require_absent, scoped_intermediates
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,5 +70,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder and return the packed pieces."""
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with scoped_intermediates(spark):
+            docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Turn a data folder's documents into a Parquet table of training sequences."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new table for the sequences")
+    args = parser.parse_args()
+    spark = get_session()
+    require_absent(spark, args.output)
+    assemble(run(spark, args.input)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -7,14 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 2_000_000
 
 
 def in_chunks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Yield the same rows in chunks of about two megabytes of ``column``. Rows stay whole."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64)
-        chunk_numbers = (np.cumsum(sizes) - sizes) // _CHUNK_BYTES
+        chunk_numbers = (np.cumsum(sizes) - sizes) // CHUNK_BYTES
         starts = np.flatnonzero(np.diff(chunk_numbers, prepend=-1))
         for start, end in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, end - start)

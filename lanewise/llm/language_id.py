@@ -105,14 +105,18 @@ class LanguageModel:
 
 def _training_sample(docs: DataFrame, max_bytes: int) -> DataFrame:
     """Distinct texts of each language, in a fixed random order until its equal share is full."""
-    labelled = docs.select(F.col("lang").cast("string"), F.make_valid_utf8(or_empty()).alias("text"))
+    labelled = docs.select(
+        F.col("lang").cast("string"), F.make_valid_utf8(or_empty()).alias("text")
+    )
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         "*",
         F.octet_length("text").alias("size"),
         (F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53).alias("draw"),
     )
     distinct = labelled.select("lang", "size", "draw").distinct()
-    supply = distinct.groupBy("lang").agg(F.sum("size").alias("total"), F.min("draw").alias("least"))
+    supply = distinct.groupBy("lang").agg(
+        F.sum("size").alias("total"), F.min("draw").alias("least")
+    )
     supply = materialize(supply, "languages")
     share = max_bytes / max(supply.count(), 1)
 
@@ -170,8 +174,9 @@ def train(docs: DataFrame, max_bytes: int = TRAINING_BYTES) -> LanguageModel:
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Return for each row ``doc_id``, ``lang_pred`` and ``score``, a confidence from 0 to 1.
 
-    A text that is null or has no letter is ``und`` with score 0, and so is any text if the model has
-    learned nothing. A tie goes to the language that sorts first. Null and repeated ids pass through.
+    A text that is null or has no letter is ``und`` with score 0, and so is any text if the model
+    has learned nothing. A tie goes to the language that sorts first. Null and repeated ids pass
+    through.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     texts = docs.select("doc_id", F.make_valid_utf8(or_empty()).alias("text"))

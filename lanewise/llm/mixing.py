@@ -192,8 +192,8 @@ def plan_mixture(
 
     Tokens are words. The target named ``topic`` takes its labels from the expression ``topic``, by
     default :func:`keyword_topic`; the others name columns. A null label is :data:`UNLABELLED`. A
-    text that is null or has no word is never sampled. The draw depends only on id, text and seed, so
-    repeated rows share their fate and a retried task decides as it did before.
+    text that is null or has no word is never sampled. The draw depends only on id, text and seed,
+    so repeated rows share their fate and a retried task decides as it did before.
     """
     profile = materialize(_profile(docs, F.col("doc_id"), mixture, topic), "profiles")
     decided = _decide(profile, mixture)

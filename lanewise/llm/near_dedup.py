@@ -9,8 +9,8 @@ and reports only the links that connect something new.
    near copies in linear time, however large it is.
 3. A bucket whose nodes are now all connected is settled. From the others, nodes drop out that share
    too few shingles with all other components together to be linked to any one of them.
-4. What remains is compared block against block, so no candidate is lost. Blocks of a group's largest
-   component need not meet each other.
+4. What remains is compared block against block, so no candidate is lost. Blocks of a group's
+   largest component need not meet each other.
 """
 
 from collections.abc import Iterator
@@ -72,7 +72,7 @@ def _candidates(texts: DataFrame, nodes: DataFrame, members: DataFrame) -> DataF
 
 
 def _in_blocks(nodes: DataFrame, keys: list[str], block_weight: int) -> DataFrame:
-    """Deal the nodes that agree in ``keys`` to ``n_blocks`` blocks, and add each one's ``block``."""
+    """Deal the nodes that agree in ``keys`` to ``n_blocks`` blocks, each to one ``block``."""
     n_blocks = F.ceil(F.sum(F.col("n_shingles") + _NODE_WEIGHT) / block_weight).alias("n_blocks")
     sized = look_up(nodes, nodes.groupBy(*keys).agg(n_blocks), keys)
     return sized.withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
@@ -87,8 +87,7 @@ def _links_in_tiles(seats: DataFrame, candidates: DataFrame, similarity: Similar
         rows = np.array(list(links), np.int64).reshape(-1, 2)
         return pa.table({"a": tile["node"].take(rows[:, 0]), "b": tile["node"].take(rows[:, 1])})
 
-    seated = look_up(candidates.drop("n_shingles"), seats, ["node"])
-    copies = seated.withColumn("tile", F.explode("tiles")).drop("tiles")
+    copies = look_up(candidates.drop("n_shingles"), seats, ["node"])
     # Tiles take long for their bytes, so adaptive execution must not merge their partitions.
     n_tasks = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiles = copies.repartition(n_tasks, "tile").groupBy("tile")
@@ -106,8 +105,7 @@ def _seats_around_hubs(members: DataFrame, candidates: DataFrame, block_weight:
     seats = _in_blocks(spokes, ["hub"], block_weight).select(
         F.explode(F.array("node", "hub")).alias("node"), F.xxhash64("hub", "block").alias("tile")
     )
-    by_node = seats.groupBy("node").agg(F.collect_set("tile").alias("tiles"))
-    return by_node.withColumn("component", F.col("node"))
+    return seats.distinct().withColumn("component", F.col("node"))
 
 
 def _with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -169,7 +167,8 @@ def _seats_block_by_block(members: DataFrame, block_weight: int) -> DataFrame:
         F.array_remove(partners, own),
         lambda other: F.xxhash64("group", F.least(own, other), F.greatest(own, other)),
     )
-    return look_up(blocked, layout, ["group"]).select("node", "component", tiles.alias("tiles"))
+    tile = F.explode(tiles).alias("tile")
+    return look_up(blocked, layout, ["group"]).select("node", "component", tile)
 
 
 def _with_leaders(docs: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
@@ -188,7 +187,9 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, block_weight: int) ->
         links = links.union(_links_in_tiles(seats, candidates, similarity))
 
     nodes = _with_component(nodes.select("node", "digest", "key", "n_rows"), links)
-    groups = nodes.groupBy("component").agg(F.min("key").alias("leader"), F.sum("n_rows").alias("n"))
+    groups = nodes.groupBy("component").agg(
+        F.min("key").alias("leader"), F.sum("n_rows").alias("n")
+    )
     grouped = look_up(nodes, groups.where(F.col("n") > 1), ["component"]).select("digest", "leader")
     return look_up(sketches.drop("buckets"), grouped, ["digest"], "left")
 

@@ -1,7 +1,7 @@
 """A quality classifier: kernel ridge regression on document statistics, calibrated isotonically.
 
-Random Fourier features (Rahimi and Recht, NIPS 2007) stand in for a Gaussian kernel, which makes the
-regression linear. Each partition sums its own normal equations and Spark adds them up, so every
+Random Fourier features (Rahimi and Recht, NIPS 2007) stand in for a Gaussian kernel, which makes
+the regression linear. Each partition sums its own normal equations and Spark adds them up, so every
 labelled row is used and only a few small matrices leave the executors.
 
 The sums are kept by fold. That gives, with no further pass, one model without each fold, whose

@@ -4,7 +4,8 @@ The texts are read once, to write a ledger: per document the measurements, and o
 that it fails. What to reject is a separate, versioned policy. Applying another policy, or asking
 what each rule costs, is then arithmetic on the bits and never touches a text again.
 
-The rules follow those published for the Gopher and C4 corpora (Rae et al. 2021; Raffel et al. 2020).
+The rules follow those published for the Gopher and C4 corpora (Rae et al. 2021; Raffel et al.
+2020).
 """
 
 from collections.abc import Iterable, Sequence
@@ -124,7 +125,7 @@ def keep_accepted(
 
 
 def quality_ledger_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's measurements and failure bits, and the first and current policy's verdict."""
+    """Every document's measurements and failure bits, and the verdicts of two policies."""
     ledger = materialize(build_ledger(read_corpus(spark, data_dir)), "quality-ledger")
     base_failed = ~BASE_POLICY.accepts(F.col("failure_bits"))
     return apply_policy(ledger.withColumn("base_failed", base_failed))

@@ -95,7 +95,8 @@ class Archive:
         filled = headers.where(F.col("digest").isNotNull())
 
         # Fewer payloads than there are buckets can have more than a bucket's share of the records.
-        n_salts = F.ceil(F.count("*") * n_buckets / max(headers.count(), n_buckets)).alias("n_salts")
+        share = max(headers.count() / n_buckets, 1)
+        n_salts = F.ceil(F.count("*") / share).alias("n_salts")
         hot = F.broadcast(filled.groupBy("digest").agg(n_salts).where(F.col("n_salts") > 1))
         own_salt = F.pmod(F.xxhash64("record.header"), F.col("n_salts")).alias("salt")
         every_salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt")

@@ -15,17 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.llm.batches import in_chunks
+from lanewise.llm.batches import CHUNK_BYTES, in_chunks
 from lanewise.llm.documents import bind
 from lanewise.storage import children, move
 
-RECORDS_PER_FILE = 10_000
+FILE_BYTES = 128_000_000
 
 _END_OF_RECORD = b"\r\n\r\n"
 _CONTENT_LENGTH = re.compile(rb"^Content-Length:[ \t]*(\d+)\s*$", re.IGNORECASE | re.MULTILINE)
 _IS_HTTP = re.compile(rb"^Content-Type:[ \t]*application/http", re.IGNORECASE | re.MULTILINE)
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
-_BATCH_BYTES = 2_000_000
 
 
 def header_field(header: Column, name: str) -> Column:
@@ -50,28 +49,30 @@ def sha1_base32(payload: Column) -> Column:
 
 
 def write_warc(
-    records: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE, gzip_level: int = 3
+    records: DataFrame, folder: str, file_bytes: int = FILE_BYTES, gzip_level: int = 3
 ) -> None:
     """Write records to ``.warc.gz`` files in a new folder, in their order within each partition.
 
-    Every record is a gzip member of its own, as tools that seek in WARC files expect. The files go
-    through Spark's committer, so a retried task leaves nothing behind. A null payload is empty.
+    A file holds up to about ``file_bytes`` before compression. Every record is a gzip member of its
+    own, as tools that seek in WARC files expect. The files go through Spark's committer, so a
+    retried task leaves nothing behind. A null payload is empty.
     """
 
     # Spark ends each line of text with a separator. A member ends in the top byte of its size, so
     # with that zero byte as the separator the lines add up to exactly the members.
-    def as_line(record: bytes) -> bytes:
-        member = gzip.compress(record, gzip_level, mtime=0)
-        return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+    def as_line(chunk: list[bytes]) -> bytes:
+        members = b"".join(gzip.compress(record, gzip_level, mtime=0) for record in chunk)
+        return (members + gzip.compress(b"", mtime=0) if members[-1] else members)[:-1]
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, "record"):
-            yield pa.record_batch({"line": list(map(as_line, chunk["record"].to_pylist()))})
+            yield pa.record_batch({"line": [as_line(chunk["record"].to_pylist())]})
 
     record = F.concat("header", F.coalesce("payload", F.lit(b"")), F.lit(_END_OF_RECORD))
     lines = records.select(record.alias("record")).mapInArrow(compress, "line binary")
     writer = lines.select(F.col("line").cast("string")).write
-    writer.option("maxRecordsPerFile", records_per_file).text(folder, "none", lineSep="\0")
+    writer = writer.option("maxRecordsPerFile", max(file_bytes // CHUNK_BYTES, 1))
+    writer.text(folder, "none", lineSep="\0")
     for name in children(records.sparkSession, folder, "part-*.txt"):
         path = f"{folder}/{name}"
         move(records.sparkSession, path, f"{path.removesuffix('.txt')}.warc.gz")
@@ -108,7 +109,7 @@ def _parse_file(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
             record = _next_record(stream)
         except Exception as error:
             raise ValueError(f"record {number} of {path} is damaged: {error}") from error
-        if rows and (record is None or n_bytes >= _BATCH_BYTES):
+        if rows and (record is None or n_bytes >= CHUNK_BYTES):
             yield pa.RecordBatch.from_pylist(rows)
             rows, n_bytes = [], 0
         if record is None:

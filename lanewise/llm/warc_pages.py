@@ -62,12 +62,15 @@ def _header(date: str) -> Column:
 
 
 def archive_pages(
-    pages: DataFrame, archive: Archive, min_revisit_bytes: int = 0, date: str = "1970-01-01T00:00:00Z"
+    pages: DataFrame,
+    archive: Archive,
+    min_revisit_bytes: int = 0,
+    date: str = "1970-01-01T00:00:00Z",
 ) -> None:
     """Store a record for each row of ``page_id``, ``url`` and ``html``, captured at ``date``.
 
-    Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the highest id is the
-    response and the others revisit it. Rows that tie for the highest id are all responses, and
+    Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the highest id is
+    the response and the others revisit it. Rows that tie for the highest id are all responses, and
     repeated rows give identical records. A null id is lowest, null html is empty, and a missing URL
     is ``about:blank``.
     """

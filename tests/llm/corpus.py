@@ -18,7 +18,8 @@ deleted_lines payload header page content quality position""".split()
 def prose(seed, n_words):
     """Words that are unlikely to recur under another seed."""
     rng = random.Random(seed)
-    return " ".join("".join(rng.choices("ghiklmnoprstu", k=rng.randint(4, 8))) for _ in range(n_words))
+    words = (rng.choices("ghiklmnoprstu", k=rng.randint(4, 8)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def document_table(rows):

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from statistics import fmean
 
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ def word_by_word(texts_by_lang, text):
             }
             if known := [p for p in pieces(word, n) if any(p in c for c in counts.values())]:
                 for lang, c in counts.items():
-                    scores[lang] += sum(math.log(c[p] / c.total() + 1e-8) for p in known) / len(known)
+                    scores[lang] += fmean(math.log(c[p] / c.total() + 1e-8) for p in known)
                 break
     return scores.most_common(1)[0][0]
 

@@ -67,5 +67,7 @@ def test_odd_rows_are_left_alone(spark):
 
 def test_a_footer_on_every_page_is_not_paired_up(spark):
     text = F.concat(F.lit("page "), "id", F.lit("\nterms\nprivacy\ncontact"))
-    result = dedup_lines(spark.range(100_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    result = dedup_lines(
+        spark.range(100_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    )
     assert_rows(result.groupBy(F.size("deleted_lines")).agg(F.min("doc_id")), [(0, 0), (3, 1)])

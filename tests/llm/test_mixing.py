@@ -36,7 +36,10 @@ def test_equals_a_direct_proportional_fit(spark):
 
     rows = [(*map(str, cell), int(n)) for cell, n in np.ndenumerate(tokens)]
     cells = spark.createDataFrame(rows, "a string, b string, c string, n_tokens long")
-    targets = {n: Target({str(i): float(s) for i, s in enumerate(t)}) for n, t in zip("abc", wanted)}
+    targets = {
+        n: Target({str(i): float(s) for i, s in enumerate(t)})
+        for n, t in zip("abc", wanted)
+    }
     raked = rake(cells, Mixture(targets, keep_share=0.2, tolerance=1e-5)).orderBy(*"abc").collect()
     np.testing.assert_allclose([row.probability for row in raked], (fitted / tokens).ravel(), 1e-4)
 
@@ -47,14 +50,17 @@ def test_the_sample_meets_three_marginals_of_correlated_labels(spark):
         source = rng.choice(["web"] * 3 + ["books"])
         lang = rng.choice(["en", "de", "en" if source == "web" else "de"])
         topic = rng.choice(["art", "law", "art" if lang == "en" else "law"])
-        rows.append((doc_id, topic + " x" * rng.randint(0, 30 if lang == "de" else 9), lang, source))
+        rows.append(
+            (doc_id, topic + " x" * rng.randint(0, 30 if lang == "de" else 9), lang, source)
+        )
     wanted = {
         "source": {"web": 0.5, "books": 0.5},
         "lang": {"en": 0.4, "de": 0.6},
         "topic": {"art": 0.3, "law": 0.7},
     }
     mixture = Mixture({name: Target(each) for name, each in wanted.items()}, keep_share=0.2)
-    plan = plan_mixture(docs_of(spark, rows), mixture, F.left("text", F.lit(3))).toArrow().to_pandas()
+    first_word = F.substring_index("text", " ", 1)
+    plan = plan_mixture(docs_of(spark, rows), mixture, first_word).toArrow().to_pandas()
     for name, each in wanted.items():
         assert shares(plan, name, plan.probability) == pytest.approx(each, abs=0.002)
         assert shares(plan, name, plan.sampled) == pytest.approx(each, abs=0.025)
@@ -72,7 +78,10 @@ def test_other_sources_make_up_for_one_that_runs_out(spark):
 def test_the_topic_follows_the_most_frequent_long_word(spark):
     texts = ["volcanoes", "the the the glaciers volcanoes estuary volcanoes", "all too short", ""]
     frame = spark.createDataFrame([(text,) for text in texts], "text string")
-    topics = [topic for (topic,) in frame.select(keyword_topic(words(F.col("text")), 10**9)).collect()]
+    topics = [
+        topic
+        for (topic,) in frame.select(keyword_topic(words(F.col("text")), 10**9)).collect()
+    ]
     assert topics[0] is not None and topics == [topics[0], topics[0], None, None]
 
 

@@ -58,7 +58,9 @@ def test_equals_a_comparison_of_all_pairs(spark, percent, block_weight):
     rows = borderline_corpus()
     expected = all_pairs(rows, percent)
     assert 10 < sum(kept for *_, kept in expected) < 0.7 * len(rows)
-    assert_rows(find_near_duplicates(docs_of(spark, rows), Similarity(percent), block_weight), expected)
+    assert_rows(
+        find_near_duplicates(docs_of(spark, rows), Similarity(percent), block_weight), expected
+    )
 
 
 def test_the_sample_equals_a_comparison_of_all_pairs(spark, sample_dir):

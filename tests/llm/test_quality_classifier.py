@@ -70,10 +70,15 @@ def test_isotonic_fit_equals_the_min_max_formula():
     totals = random.binomial(n, np.linspace(0.2, 0.8, len(n)))
     places = range(len(n))
     expected = [
-        max(min(totals[a : b + 1].sum() / n[a : b + 1].sum() for b in places[i:]) for a in places[: i + 1])
+        max(
+            min(totals[a : b + 1].sum() / n[a : b + 1].sum() for b in places[i:])
+            for a in places[: i + 1]
+        )
         for i in places
     ]
-    np.testing.assert_allclose(np.interp(places, *isotonic_knots(list(zip(places, totals, n)))), expected)
+    np.testing.assert_allclose(
+        np.interp(places, *isotonic_knots(list(zip(places, totals, n)))), expected
+    )
 
 
 @pytest.mark.parametrize(
@@ -106,4 +111,5 @@ def test_held_out_labels_are_predicted_and_never_read(spark, sample_dir, tmp_pat
     labels.withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
     rounded = ["doc_id", F.round("score", 6)]
-    assert rows_of(quality_scores_query(spark, str(tmp_path)), *rounded) == rows_of(scores, *rounded)
+    after_flipping = quality_scores_query(spark, str(tmp_path))
+    assert rows_of(after_flipping, *rounded) == rows_of(scores, *rounded)

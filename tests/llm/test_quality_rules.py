@@ -74,7 +74,11 @@ def test_odd_rows(spark):
 
 
 def test_every_rule_has_its_own_bit(spark):
-    at_the_limits = [prose(1, 10), f"{prose(2, 5)} {prose(3, 40)} {prose(2, 5)}", prose(4, 19) + " $$"]
+    at_the_limits = [
+        prose(1, 10),
+        f"{prose(2, 5)} {prose(3, 40)} {prose(2, 5)}",
+        prose(4, 19) + " $$",
+    ]
     ledger = build_ledger(docs_of(spark, enumerate([*JUNK.values(), *at_the_limits])))
     bits = [row.failure_bits for row in ledger.orderBy("doc_id").collect()]
     also = {"poor_vocabulary": ["repeated_phrases"]}
@@ -82,7 +86,13 @@ def test_every_rule_has_its_own_bit(spark):
 
 
 def test_policies_read_only_the_bits(spark):
-    failures = [[], ["shouting"], ["blocked_words"], ["bullet_list"], ["bullet_list", "few_letters"]]
+    failures = [
+        [],
+        ["shouting"],
+        ["blocked_words"],
+        ["bullet_list"],
+        ["bullet_list", "few_letters"],
+    ]
     ledger = spark.createDataFrame([(mask_of(rules),) for rules in failures], "failure_bits long")
     verdicts = [[row.kept for row in apply_policy(ledger, p).collect()] for p in POLICIES.values()]
     assert verdicts == [[1, 1, 1, 1, 1], [1, 0, 1, 1, 0], [1, 0, 0, 1, 0]]
@@ -92,12 +102,14 @@ def test_an_ablation_equals_a_policy_without_the_rule(spark):
     ledger = spark.range(2 ** len(RULES)).selectExpr("id AS failure_bits", "id % 7 AS n_words")
 
     def kept(policy):
-        return apply_policy(ledger, policy).where("kept").selectExpr("count(*)", "sum(n_words)").first()
+        accepted = apply_policy(ledger, policy).where("kept")
+        return accepted.selectExpr("count(*)", "sum(n_words)").first()
 
     n_docs, n_words = kept(CURRENT_POLICY)
     for row in ablations(ledger).collect():
         fatal, warnings = (
-            tuple(set(rules) - {row.rule}) for rules in (CURRENT_POLICY.fatal, CURRENT_POLICY.warnings)
+            tuple(set(rules) - {row.rule})
+            for rules in (CURRENT_POLICY.fatal, CURRENT_POLICY.warnings)
         )
         lenient = replace(CURRENT_POLICY, fatal=fatal, warnings=warnings)
         assert kept(lenient) == (n_docs + row.docs_rescued, n_words + row.words_rescued)

@@ -13,7 +13,13 @@ from tests.llm.corpus import docs_of, document_table, odd_docs
 from tests.support import assert_rows, rows_of
 
 PLAIN = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    (
+        "assign",
+        r"(?ai)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        8,
+    ),
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]+", 0, 32),
 ]
@@ -35,7 +41,8 @@ def spans_of(spark, texts):
 
 
 def digits_of(number, alphabet, length):
-    return "".join(alphabet[number // len(alphabet) ** i % len(alphabet)] for i in range(length))[::-1]
+    base = len(alphabet)
+    return "".join(alphabet[number // base**i % base] for i in reversed(range(length)))
 
 
 def test_equals_a_search_of_the_whole_text(spark):

@@ -61,18 +61,21 @@ def test_foreign_files_come_back_byte_for_byte(spark, tmp_path):
 
     archive = Archive(spark, str(tmp_path / "it's here"))
     assert_rows(archive.payloads().select("payload"), [(BINARY,), (b"software: none\r\n\r\n",)])
-    write_warc(archive.records().orderBy("file", "record_no"), str(tmp_path / "out"), 5)
+    write_warc(archive.records().orderBy("file", "record_no"), str(tmp_path / "out"))
     assert list(members(tmp_path / "out")) == RECORDS * 2
     assert spark.catalog.listTables(pattern="warc*") == []
     with pytest.raises(FileExistsError):
         archive.store(archive.records())
 
 
-def test_a_record_beyond_sixteen_megabytes_is_written_whole(spark, tmp_path):
+@pytest.mark.parametrize(("file_bytes", "n_files"), [(10**8, 1), (1000, 2)])
+def test_a_record_beyond_sixteen_megabytes_is_written_whole(spark, tmp_path, file_bytes, n_files):
     size = 2**24 + 5
     header = F.lit(b"WARC/1.0\r\ncontent-length:  %d\r\n\r\n" % size).alias("header")
     payload = F.repeat(F.col("id").cast("string"), size).cast("binary").alias("payload")
-    write_warc(spark.range(2, numPartitions=1).select(header, payload), str(tmp_path / "out"))
+    records = spark.range(2, numPartitions=1).select(header, payload)
+    write_warc(records, str(tmp_path / "out"), file_bytes)
+    assert len(list(tmp_path.glob("out/*.warc.gz"))) == n_files
     assert list(members(tmp_path / "out")) == [raw_record(b"", n * size) for n in (b"0", b"1")]
     assert_rows(read_warc(spark, str(tmp_path / "out")).select(F.length("payload")), [(size,)] * 2)
 

@@ -6,13 +6,13 @@ vehicles of an entry, however crowded it is:
 
 * Vehicles with the same entries are interchangeable, so one of them stands for all.
 * Occasional travellers, with at most ten shared entries, are never paired at all. Each lists the
-  subsets of its entries that are large enough for a link. All vehicles of a subset are linked to each
-  other, so a star connects them, and their partners are counted by inclusion and exclusion.
+  subsets of its entries that are large enough for a link. All vehicles of a subset are linked to
+  each other, so a star connects them, and their partners are counted by inclusion and exclusion.
 * Only links with a frequent traveller are found as pairs. A vehicle that needs t shared entries
   hashes its entries into fewer than t bins. Any partner then shares two entries of one bin, so
   candidates are found by joining on such couples of entries, with crowded couples split. The bin
-  counts are powers of two, so a couple in one bin of the more demanding vehicle also lies in one bin
-  of the other. A bin holds about ten entries at most, even for a tag with millions.
+  counts are powers of two, so a couple in one bin of the more demanding vehicle also lies in one
+  bin of the other. A bin holds about ten entries at most, even for a tag with millions.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +33,7 @@ SHARED_ONE_IN = 5
 # A vehicle with more entries always stands for itself, so that its entries are never collected.
 _MAX_PROFILE_ENTRIES = 1000
 
-# Up to so many shared entries, of which there are about a thousand subsets, a vehicle is occasional.
+# A vehicle is occasional up to so many shared entries, which have about a thousand subsets.
 MAX_OCCASIONAL_ENTRIES = 10
 
 
@@ -77,10 +77,11 @@ def _members(entries: DataFrame) -> DataFrame:
 
 
 def _among_occasional(leaders: DataFrame) -> DataFrame:
-    """Give each occasional ``leader`` its ``hubs`` and ``n_alike``, the occasional vehicles it matches.
+    """Give each occasional ``leader`` the ``hubs`` of its subsets, and ``n_alike``.
 
-    These include itself and its twins. Two sets share at least t entries exactly if, summed over
-    their common subsets of each size k from t on, (-1)^(k - t) C(k - 1, t - 1) comes to 1, not 0.
+    That counts the occasional vehicles it shares enough entries with, itself and its twins
+    included. Summed over two sets' common subsets of each size k from t on, (-1)^(k-t) C(k-1,t-1)
+    is 1 if they share at least t entries, and 0 if not.
     """
 
     def chosen_by(mask: Column) -> Column:
@@ -89,7 +90,10 @@ def _among_occasional(leaders: DataFrame) -> DataFrame:
     masks = F.sequence(F.lit(1), F.expr("shiftleft(1, size(listed)) - 1"))
     large_enough = F.filter(masks, lambda mask: F.bit_count(mask) >= F.col("needed"))
     subsets = leaders.where(present("listed")).select(
-        "leader", "needed", "n_twins", F.explode(F.transform(large_enough, chosen_by)).alias("subset")
+        "leader",
+        "needed",
+        "n_twins",
+        F.explode(F.transform(large_enough, chosen_by)).alias("subset"),
     )
     by_need = subsets.groupBy("subset", "needed").agg(
         F.sum("n_twins").alias("n"), F.min("leader").alias("hub")

@@ -35,7 +35,8 @@ def late_data_audit(reports: DataFrame) -> DataFrame:
     were are sorted, together with the arrivals that set a new latest time.
     """
     firsts = reports.groupBy("time_s").agg(F.min("seq").alias("seq"))
-    seconds = materialize(firsts.withColumn("overtaken_by", first_later_arrival("time_s")), "seconds")
+    overtaken_by = first_later_arrival("time_s")
+    seconds = materialize(firsts.withColumn("overtaken_by", overtaken_by), "seconds")
     is_overtaken = F.expr("(seq > overtaken_by) IS TRUE")
     judged = join_lookup(reports.select("seq", "vid", "time_s"), seconds.drop("seq"), ["time_s"])
     arrivals = (

@@ -62,10 +62,8 @@ class SegmentHours:
 
     def load(self, delivery: DataFrame) -> bool:
         """Merge a delivery into the table. Return False if it was empty or already applied."""
-        seq = F.col("seq")
-        low, high, *digests = delivery.agg(
-            F.min(seq), F.max(seq), F.bit_xor(_digest()), *(f(_digest(), seq) for f in (F.min_by, F.max_by))
-        ).first()
+        summary = [F.bit_xor(_digest()), F.min_by(_digest(), "seq"), F.max_by(_digest(), "seq")]
+        low, high, *digests = delivery.agg(F.min("seq"), F.max("seq"), *summary).first()
         if low is None:
             return False
         applied = self._table.progress() or []

@@ -1,7 +1,7 @@
 """Traffic as a roadside counter at every milepost would measure it.
 
-Counts of reports overstate slow traffic, which reports more often per mile. Here each vehicle counts
-once per milepost, at the time interpolated between its reports on either side.
+Counts of reports overstate slow traffic, which reports more often per mile. Here each vehicle
+counts once per milepost, at the time interpolated between its reports on either side.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from lanewise.sources.tables import read_reports
 
 
 def passings(reports: DataFrame) -> DataFrame:
-    """Return the carriageway, ``milepost``, ``time_s`` and ``mph`` of every passing of a milepost."""
+    """Return the carriageway, ``milepost``, ``time_s`` and ``mph`` of every passing."""
     on_road = F.col("pos").between(0, N_SEGMENTS * SEGMENT_FEET - 1) & heading().isNotNull()
     kept = one_per_second(reports.where(on_road & present("vid", "xway")), *CARRIAGEWAY, "pos")
 
@@ -28,6 +28,7 @@ def passings(reports: DataFrame) -> DataFrame:
     first = whole_quotient(F.least(start, end), SEGMENT_FEET) + 1
     last = whole_quotient(F.greatest(start, end), SEGMENT_FEET)
     feet_to_post = F.abs(F.col("milepost") * SEGMENT_FEET - start)
+    passed = F.col("previous.time_s") + whole_quotient(feet_to_post * seconds, feet)
     return (
         steps(kept, ["vid"], FIVE_MINUTES)
         .where(same_road & feet.between(1, MAX_FEET_PER_SECOND * seconds) & (first <= last))
@@ -35,7 +36,7 @@ def passings(reports: DataFrame) -> DataFrame:
         .select(
             *CARRIAGEWAY,
             F.col("milepost").cast("int"),
-            (F.col("previous.time_s") + whole_quotient(feet_to_post * seconds, feet)).alias("time_s"),
+            passed.alias("time_s"),
             (feet / seconds / FEET_PER_SECOND_AT_ONE_MPH).alias("mph"),
         )
     )

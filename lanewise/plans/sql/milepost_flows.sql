@@ -16,10 +16,12 @@ steps AS (
 passings AS (
     SELECT xway, dir, m::INT AS milepost, 15 * feet / (22 * seconds) AS mph,
            t0 + abs(5280 * m - pos0) * seconds // feet AS passed
-    FROM steps JOIN range(100) posts(m) ON least(pos, pos0) < 5280 * m AND 5280 * m <= greatest(pos, pos0)
+    FROM steps
+    JOIN range(100) posts(m) ON least(pos, pos0) < 5280 * m AND 5280 * m <= greatest(pos, pos0)
 ),
 headways AS (
-    SELECT *, passed - lag(passed) OVER (PARTITION BY xway, dir, milepost ORDER BY passed) AS headway
+    SELECT *,
+           passed - lag(passed) OVER (PARTITION BY xway, dir, milepost ORDER BY passed) AS headway
     FROM passings
 )
 SELECT xway, dir, milepost, floor(passed / 3600)::BIGINT * 3600 AS hour_start,

@@ -86,7 +86,7 @@ class ChangeLog:
             rows = self._combine(rows.union(self._read(folded))).to(self._schema)
         with self._publisher.publish(_folder_name(batch_id)) as folder:
             rows.write.parquet(folder)
-        # The earlier state stays for a repeat of this batch, and for readers that started before it.
+        # The earlier state stays for a repeat of this batch, and for readers already under way.
         self._publisher.retain(before | after)
 
     def before(self, batch_id: int) -> DataFrame:

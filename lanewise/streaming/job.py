@@ -145,7 +145,8 @@ class LiveJob(ABC):
         """Fix the batches before any is applied, so that a retry under another limit keeps them."""
         n_files = self.feed.max_files_per_batch or max(n_found, 1)
         first = self._n_batches_up_to(trigger - 1) if trigger else 0
-        cut = {"n_files": n_files, "first_batch": first, "end": first + math.ceil(n_found / n_files)}
+        end = first + math.ceil(n_found / n_files)
+        cut = {"n_files": n_files, "first_batch": first, "end": end}
         cuts = Publisher(self.feed.spark, self.feed.folder("cuts"))
         with cuts.publish(str(trigger)) as folder:
             write_json(self.feed.spark, f"{folder}/cut.json", cut)

@@ -31,10 +31,10 @@ def _windows_of_report() -> Column:
         "average": (on_segment(CITY_CENTRE_SEGMENT) & present("vid", "spd"), HOUR),
     }
     windows = (
-        F.when(matches, F.struct(F.lit(job).alias("job"), period_start(length).alias("window_start")))
+        F.when(matches, F.struct(F.lit(job), period_start(length)))
         for job, (matches, length) in jobs.items()
     )
-    return F.inline(F.array_compact(F.array(*windows)))
+    return F.inline(F.array_compact(F.array(*windows))).alias(*_WINDOW)
 
 
 class LateReportAccounting(BatchwiseJob):

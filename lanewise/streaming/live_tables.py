@@ -68,7 +68,8 @@ class RollingSegmentSpeed(LiveTable):
         # Minutes are totalled first, so that it is they and not the reports that are copied.
         minute = F.col("slot_start")
         windows = periods_covering(MINUTE, minute + MINUTE - FIVE_MINUTES, minute)
-        return self.combine(flow_cells(batch, MINUTE).withColumn("window_start", F.explode(windows)))
+        minutes = flow_cells(batch, MINUTE)
+        return self.combine(minutes.withColumn("window_start", F.explode(windows)))
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*SEGMENT, "window_start").agg(

@@ -32,10 +32,11 @@ stopped AS (
     GROUP BY ALL
     HAVING count(DISTINCT e.time_s) >= 4
 ),
+near_accident AS (SELECT seq FROM stopped GROUP BY seq, seg, lane, pos HAVING count(*) >= 2),
 quotes AS (
     SELECT vid, place, coalesce(toll, 0) AS toll,
            time_s < max(time_s) OVER (PARTITION BY vid) AS has_left,
-           seq IN (SELECT seq FROM stopped GROUP BY seq, seg, lane, pos HAVING count(*) >= 2) AS waived
+           seq IN (FROM near_accident) AS waived
     FROM moves LEFT JOIN tolls USING (seq)
 )
 SELECT vid, count(*) AS n_quotes,

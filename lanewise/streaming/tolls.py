@@ -157,7 +157,9 @@ class TollAccounts(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_exit = F.col("lane").eqNullSafe(EXIT_LANE).alias("is_exit")
-        reports = batch.select("vid", "seq", "time_s", *SEGMENT, is_exit, F.lit(True).alias("is_new"))
+        reports = batch.select(
+            "vid", "seq", "time_s", *SEGMENT, is_exit, F.lit(True).alias("is_new")
+        )
         accounts = self._accounts.recall(batch_id, batch).withColumn("is_new", F.lit(False))
         rows = reports.unionByName(accounts, allowMissingColumns=True).fillna(0)
         steps = materialize(advancing(rows), "steps")

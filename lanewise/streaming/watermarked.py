@@ -102,9 +102,9 @@ class WatermarkedReport(LiveJob):
         if self._state_partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(self._state_partitions)
         reader = watch(with_settings(self.feed.spark, settings)).schema(_ADMITTED)
-        writer = self._closed_windows(reader.parquet(self._admitted.path)).writeStream
-        writer = writer.trigger(availableNow=True).option("checkpointLocation", self.feed.folder("state"))
-        writer.start(self._output, "parquet").awaitTermination()
+        closed = self._closed_windows(reader.parquet(self._admitted.path))
+        writer = closed.writeStream.option("checkpointLocation", self.feed.folder("state"))
+        writer.trigger(availableNow=True).start(self._output, "parquet").awaitTermination()
 
 
 def _replay_in_time_order(

@@ -42,8 +42,12 @@ def test_a_file_dated_long_ago_is_loaded_after_a_restart(inbox, limit):
     assert_rows(job.reports.read().select("seq", "time_s"), [(n, n) for n in (1, 2, 3, 4)])
 
 
-@pytest.mark.parametrize(("limit", "step_s", "n_batches"), [(1, 1, 4), (2, 1, 2), (3, 0, 2), (None, 1, 1)])
-def test_files_that_reach_a_running_job_are_batched_by_name(inbox, tmp_path, limit, step_s, n_batches):
+@pytest.mark.parametrize(
+    ("limit", "step_s", "n_batches"), [(1, 1, 4), (2, 1, 2), (3, 0, 2), (None, 1, 1)]
+)
+def test_files_that_reach_a_running_job_are_batched_by_name(
+    inbox, tmp_path, limit, step_s, n_batches
+):
     watched = tmp_path / "watched"
     watched.mkdir()
     feed = replace(inbox.feed, path=str(watched), max_files_per_batch=limit)

@@ -59,7 +59,10 @@ def test_lines_are_numbered_from_one_scan_and_many_splits_are_not_broadcast(
     spark, text_feed, monkeypatch
 ):
     monkeypatch.setattr(text, "MAX_BROADCAST_SPLITS", 2)
-    small = {"spark.sql.files.maxPartitionBytes": "64", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    small = {
+        "spark.sql.files.maxPartitionBytes": "64",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     with settings(spark, small):
         numbered = text.read_numbered_lines(spark, text_feed).select("read_no", "line")
         assert "Scan text" not in physical_plan(numbered) and "salt" in physical_plan(numbered)

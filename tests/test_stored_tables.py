@@ -85,11 +85,15 @@ def test_a_change_log_rewrites_rows_rarely_and_keeps_few_folders(spark, tmp_path
 def test_separate_ingests_are_both_loaded_or_else_refused(spark, tmp_path):
     def ingest(name, times, follows=None):
         (tmp_path / f"{name}.csv").write_text("".join(f"{t},1,60,0,1,0,10\n" for t in times))
-        return run_ingest(spark, str(tmp_path / f"{name}.csv"), str(tmp_path / name), follows=follows)
+        return run_ingest(
+            spark, str(tmp_path / f"{name}.csv"), str(tmp_path / name), follows=follows
+        )
 
     hours = SegmentHours(spark, str(tmp_path / "hours"))
     assert hours.load(ingest("monday", [1, 2, 3]))
-    for name, times in {"short": [9], "equal": [1, 9, 3], "long": [9] * 4, "inner": ["x", 9]}.items():
+    for name, times in {"short": [9], "equal": [1, 9, 3], "long": [9] * 4, "inner": ["x", 9]}.items(
+        
+    ):
         with pytest.raises(ValueError, match="overlaps an earlier delivery"):
             hours.load(ingest(name, times))
     assert hours.load(ingest("tuesday", [86_400], follows=str(tmp_path / "monday")))
@@ -137,7 +141,9 @@ def test_a_scope_removes_its_own_intermediate_tables_only(spark):
     outer = materialize(spark.range(3), "outer")
     with scoped_intermediates(spark):
         inner = materialize(outer, "inner").inputFiles()
-    assert outer.count() == 3 and not any(Path(file.removeprefix("file:")).exists() for file in inner)
+    assert outer.count() == 3 and not any(
+        Path(file.removeprefix("file:")).exists() for file in inner
+    )
 
 
 def test_a_temporary_folder_takes_nothing_else_with_it(spark, tmp_path):

@@ -75,7 +75,8 @@ def test_occasional_and_frequent_travellers_on_a_few_ramps_equal_all_pairs(spark
 
 
 @pytest.mark.parametrize(
-    "name", ["convoy_groups", "patrol_response_times", "split_shared_tag_tracks", "traffic_jam_extents"]
+    "name",
+    ["convoy_groups", "patrol_response_times", "split_shared_tag_tracks", "traffic_jam_extents"],
 )
 def test_graphs_too_large_for_one_task_give_the_same_result(spark, awkward_dir, monkeypatch, name):
     expected = rows_of(all_queries()[name](spark, awkward_dir))

@@ -42,7 +42,10 @@ VOLUMES = {
     ),
     "busiest_exits": case(
         [report(0, lane=4, seg=seg) for seg in [*range(11), 10]],
-        [(0, 1, 0, 0, 10, 2, 1, 2 / 12), *((0, seg + 2, 0, 0, seg, 1, 1, 1 / 12) for seg in range(9))],
+        [
+            (0, 1, 0, 0, 10, 2, 1, 2 / 12),
+            *((0, seg + 2, 0, 0, seg, 1, 1, 1 / 12) for seg in range(9)),
+        ],
     ),
     "traffic_rollup": case(
         [report(0, spd=61), report(1, dir=1, lane=4), report(86400, spd=None), report(2, dir=None)],
@@ -58,7 +61,11 @@ VOLUMES = {
         ],
     ),
     "lane_usage": case(
-        [*(report(0, lane=n) for n in (0, 1, 4, 9, None)), report(0, spd=61), report(0, lane=2, spd=101)],
+        [
+            *(report(0, lane=n) for n in (0, 1, 4, 9, None)),
+            report(0, spd=61),
+            report(0, lane=2, spd=101),
+        ],
         [(0, 0, 0, 1, 2, 1, 0, 1, 2, 60, None, None)],
     ),
     "peak_exit_hour": case(
@@ -85,7 +92,10 @@ VOLUMES = {
 SPEEDING = {
     "speeding_by_expressway": case(
         [
-            *(report(t, vid=vid, spd=81, seg=20) for t, vid in [(299, 7), (0, 3), (5, 7), (300, 7)]),
+            *(
+                report(t, vid=vid, spd=81, seg=20)
+                for t, vid in [(299, 7), (0, 3), (5, 7), (300, 7)]
+            ),
             report(9, vid=4, spd=81, seg=45, xway=1),
             report(1, spd=80, seg=20),
         ],
@@ -94,10 +104,20 @@ SPEEDING = {
     "speeding_all_zones": case(
         [report(65, spd=81, seg=11, xway=2), report(61, vid=2, spd=71), report(5, spd=70)],
         [(1, 60, 65, 2, 2, "[1-2]"), (2, 0, 65, 2, 1, "[1]")],
-        speed_zones=[(1, 60, 70, 10, 11), (2, 100, 80, 11, 11), (3, 0, 0, 0, 99), (4, 60, 0, 11, 10)],
+        speed_zones=[
+            (1, 60, 70, 10, 11),
+            (2, 100, 80, 11, 11),
+            (3, 0, 0, 0, 99),
+            (4, 60, 0, 11, 10),
+        ],
     ),
     "repeat_speeders": case(
-        [*at(3599, 3599, spd=81, seg=11), report(3600, spd=71), report(7200, spd=70), *at(0, 30, vid=2, spd=90)],
+        [
+            *at(3599, 3599, spd=81, seg=11),
+            report(3600, spd=71),
+            report(7200, spd=70),
+            *at(0, 30, vid=2, spd=90),
+        ],
         [(1, 2, 2, 2, 81, 3599, 3600)],
         speed_zones=[(1, None, 70, 10, 11), (2, 60, 80, 11, 11)],
     ),
@@ -125,7 +145,12 @@ SPEEDING = {
         [(0, 3590, 3710, 0, 14081, 80 + 1 / 176), (4, 3590, 3620, 0, 5280, 120)],
     ),
     "vehicle_avg_speed_all_segments": case(
-        [report(50, xway=2, spd=61), report(10), report(20, seg=11, spd=255), report(3600, spd=None)],
+        [
+            report(50, xway=2, spd=61),
+            report(10),
+            report(20, seg=11, spd=255),
+            report(3600, spd=None),
+        ],
         [(10, 0, 1, 50, 2, 2, 60), (11, 0, 1, 20, 0, 1, 255)],
     ),
     "fastest_vehicles_per_segment": case(
@@ -139,7 +164,13 @@ SPEEDING = {
 
 SEGMENTS = {
     "segment_traffic_stats": case(
-        [report(0, spd=10), report(0, spd=10, lane=2), report(30, spd=20), report(299, vid=2), report(300)],
+        [
+            report(0, spd=10),
+            report(0, spd=10, lane=2),
+            report(30, spd=20),
+            report(299, vid=2),
+            report(300),
+        ],
         [(0, 0, 10, 0, 3, 2, 10, 60, 37.5), (0, 0, 10, 300, 1, 1, 60, 60, 60)],
     ),
     "segment_speed_percentiles": case(
@@ -167,7 +198,10 @@ SEGMENTS = {
     ),
     "traffic_jam_extents": case(
         [
-            *(report(t, seg=s, spd=5) for t, s in [(0, 11), (300, 10), (600, 11), (600, 12), (0, 13)]),
+            *(
+                report(t, seg=s, spd=5)
+                for t, s in [(0, 11), (300, 10), (600, 11), (600, 12), (0, 13)]
+            ),
             report(0, seg=12, spd=40),
             report(0, seg=11, spd=5, dir=1),
         ],
@@ -196,7 +230,11 @@ SEGMENTS = {
             report(2050, dir=1),
         ],
         [(1, 1, 2, 70, 15.5, 1), (2, 0, 0, None, None, 0)],
-        incident_log=[(1, 0, 0, 12, 2000, 2100), (2, 0, 1, 12, 2000, 2100), (3, 0, 0, 12, 9, 9)] * 2,
+        incident_log=[
+            *[(1, 0, 0, 12, 2000, 2100)] * 2,
+            (2, 0, 1, 12, 2000, 2100),
+            (3, 0, 0, 12, 2000, 2000),
+        ],
     ),
     "patrol_response_times": case(
         [report(0, seg=12, spd=70)],
@@ -207,7 +245,13 @@ SEGMENTS = {
     # Segments 2 and 3 start 32 mph above their only observed neighbour, and two steps halve that.
     "speed_map_fill": case(
         [report(0, spd=20), report(0, seg=20, spd=84)],
-        [(1, 0, True, 20), (2, 0, False, 21), (3, 0, False, 21), (4, 0, True, 84), (5, 0, False, 52)],
+        [
+            (1, 0, True, 20),
+            (2, 0, False, 21),
+            (3, 0, False, 21),
+            (4, 0, True, 84),
+            (5, 0, False, 52),
+        ],
         road_segments=segments(10, 11, 12, 20, 30),
     ),
 }
@@ -220,7 +264,13 @@ FEED_QUALITY = {
     "lateness_allowance_losses": case(
         at(0, 330, 59),
         [
-            (window_s, allowance_s, int(allowance_s <= lost_up_to), n_windows, int(allowance_s <= lost_up_to))
+            (
+                window_s,
+                allowance_s,
+                int(allowance_s <= lost_up_to),
+                n_windows,
+                int(allowance_s <= lost_up_to),
+            )
             for window_s, lost_up_to, n_windows in [(60, 120, 2), (300, 30, 2), (3600, -1, 1)]
             for allowance_s in (0, 30, 120, 900, 3600, 21600)
         ],
@@ -241,7 +291,10 @@ FEED_QUALITY = {
     ),
     "impossible_jumps": case(
         [
-            *(report(t, pos=p) for t, p in [(0, 0), (10, 2200), (10, 2200), (10, 2201), (20, 4402)]),
+            *(
+                report(t, pos=p)
+                for t, p in [(0, 0), (10, 2200), (10, 2200), (10, 2201), (20, 4402)]
+            ),
             report(21, xway=1),
         ],
         [(1, 4, 2, 10, 2201)],
@@ -256,7 +309,10 @@ JOURNEYS = {
             report(86600, spd=0),
             report(86901, lane=4),
         ],
-        [(1, 86300, 86600, 0, 10, 1, 12, 2, 60, True), (1, 86901, 86901, 0, 10, 0, 10, 1, 60, False)],
+        [
+            (1, 86300, 86600, 0, 10, 1, 12, 2, 60, True),
+            (1, 86901, 86901, 0, 10, 0, 10, 1, 60, False),
+        ],
     ),
     "origin_destination_matrix": case(
         [
@@ -285,7 +341,10 @@ JOURNEYS = {
     ),
     "wrong_way_runs": case(
         [
-            *(report(3540 + 60 * n, pos=pos) for n, pos in enumerate([400, 300, 200, 150, 150, 100])),
+            *(
+                report(3540 + 60 * n, pos=pos)
+                for n, pos in enumerate([400, 300, 200, 150, 150, 100])
+            ),
             *(report(t, vid=2, dir=1, pos=t) for t in (0, 30, 91, 120)),
         ],
         [(1, 3540, 3720, 0, 0, 3, 250)],
@@ -327,11 +386,17 @@ _FEED = [
 ]
 _ROWS = [(row["seq"], *(row[field] for field in REPORT_FIELDS)) for row in numbered(_FEED)]
 _EXTRACTS = {
-    "speed_readings": [(time_s, vid, xway, spd, seg) for _, time_s, vid, spd, xway, _, _, seg, _ in _ROWS],
+    "speed_readings": [
+        (time_s, vid, xway, spd, seg)
+        for _, time_s, vid, spd, xway, _, _, seg, _ in _ROWS
+    ],
     "exit_lane_reports": _ROWS[:3],
     "reports_over_limit": _ROWS[3:4],
     "city_centre_reports": _ROWS[:3],
-    "event_times": [(seq, time_s, datetime.fromtimestamp(time_s, UTC)) for seq, time_s, *_ in _ROWS],
+    "event_times": [
+        (seq, time_s, datetime.fromtimestamp(time_s, UTC))
+        for seq, time_s, *_ in _ROWS
+    ],
     "reports_per_lane": [(0, 4, 3), (0, 1, 1), (1, 1, 1)],
     "first_sightings": [(7, 3599, 0, 0, 50), (3, 5, 0, 0, 50), (1, 3601, 1, 0, 20)],
     "exiting_vehicles": [(0, 0, 50, 0, "[7-3-7]")],
@@ -340,11 +405,17 @@ _EXTRACTS = {
     "reports_per_five_minutes": [(0, 2), (3300, 1), (3600, 2)],
     "reports_per_vehicle_hour": [(0, 7, 2), (0, 3, 1), (3600, 1, 1)],
     "expressway_exits_csv": [(0, 3599, 0, 4, 3)],
-    "expressway_speeds_csv": [("average", 0, 0, 7, 90), ("average", 0, 0, 3, 91), ("fastest", 0, 0, 3, 91)],
+    "expressway_speeds_csv": [
+        ("average", 0, 0, 7, 90),
+        ("average", 0, 0, 3, 91),
+        ("fastest", 0, 0, 3, 91),
+    ],
 }
 EXTRACTS = {name: case(_FEED, expected) for name, expected in _EXTRACTS.items()} | {
     "lines_in_arrival_order": case(
-        [], [(1, "x"), (2, ""), (3, "x")], report_lines=[(90, "a", "x"), (-4, "b", "x"), (7, "a", "")]
+        [],
+        [(1, "x"), (2, ""), (3, "x")],
+        report_lines=[(90, "a", "x"), (-4, "b", "x"), (7, "a", "")],
     )
 }
 

@@ -94,13 +94,14 @@ class LanguageModel:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
         words, rows = _split(texts)
         gains = self._word_gains(words.dictionary.to_pylist())
-        totals = _sum_rows(gains, words.indices.to_numpy(), rows, len(texts))
-        # The words of a text are far from independent, so evidence grows only as their root.
-        evidence = totals / np.sqrt(np.bincount(rows, minlength=len(texts)).clip(1))[:, None]
-        confidence = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
+        picks = words.indices.to_numpy()
+        best = _sum_rows(gains, picks, rows, len(texts)).argmax(axis=1)
+        posteriors = np.exp(gains) / np.exp(gains).sum(axis=1, keepdims=True)
+        support = np.bincount(rows, posteriors[picks, best[rows]], len(texts))
+        confidence = support / np.bincount(rows, minlength=len(texts)).clip(1)
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        best = np.array(self.languages)[totals.argmax(axis=1)]
-        return np.where(has_letter, best, UNDETERMINED), confidence * has_letter
+        names = np.where(has_letter, np.array(self.languages)[best], UNDETERMINED)
+        return names, confidence * has_letter
 
 
 def _training_sample(docs: DataFrame, max_bytes: int) -> DataFrame:
@@ -174,6 +175,9 @@ def train(docs: DataFrame, max_bytes: int = TRAINING_BYTES) -> LanguageModel:
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Return for each row ``doc_id``, ``lang_pred`` and ``score``, a confidence from 0 to 1.
 
+    The score is the mean over the words of the probability that each alone gives the language, so
+    it is low for a text in several languages.
+
     A text that is null or has no letter is ``und`` with score 0, and so is any text if the model
     has learned nothing. A tie goes to the language that sorts first. Null and repeated ids pass
     through.

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.operators.joins import join_lookup
 from lanewise.storage import materialize
 
 # The most edges that one task is given to finish on its own.
@@ -56,12 +57,13 @@ def _contract_randomly(edges: DataFrame, salt: int) -> tuple[DataFrame, DataFram
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
     choices = ends.select("node", F.explode(F.array("a", "b")).alias("choice"))
     luckiest = F.min_by("choice", F.xxhash64("choice", F.lit(salt))).alias("choice")
-    chosen = choices.groupBy("node").agg(luckiest)
-    lowest = chosen.groupBy("choice").agg(F.min("node").alias("parent"))
-    parents = materialize(chosen.join(lowest, "choice").drop("choice"), "parents")
+    chosen = materialize(choices.groupBy("node").agg(luckiest), "choices")
+    lowest = materialize(chosen.groupBy("choice").agg(F.min("node").alias("parent")), "lowest")
+    # The centre of a star is a hot key in all these joins.
+    parents = materialize(join_lookup(chosen, lowest, ["choice"]).drop("choice"), "parents")
     for end in ("a", "b"):
-        edges = edges.join(parents.withColumnRenamed("node", end), end)
-        edges = edges.drop(end).withColumnRenamed("parent", end)
+        edges = join_lookup(edges, parents.withColumnRenamed("node", end), [end])
+        edges = materialize(edges.drop(end).withColumnRenamed("parent", end), "edges")
     return parents, edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
@@ -90,7 +92,8 @@ def connected_components(
 
     labels = edges.coalesce(1).mapInPandas(_label_together, _label_schema(edges))
     for parents in reversed(levels):
-        labels = parents.join(labels.withColumnRenamed("node", "parent"), "parent", "left").select(
+        of_parents = materialize(labels.withColumnRenamed("node", "parent"), "labels")
+        labels = join_lookup(parents, of_parents, ["parent"], "left").select(
             "node", F.coalesce("component", "parent").alias("component")
         )
     return labels

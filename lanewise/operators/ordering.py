@@ -72,22 +72,27 @@ def with_previous_row(
 
 
 def _with_running(
-    sliced: DataFrame,
+    rows: DataFrame,
     order: Sequence[str],
     values: dict[str, Column],
+    n_slices: int | None,
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
+    cuts = choose_cuts(rows.select(*order), order, n_slices)
+    sliced = slice_at(rows, order, cuts)
+    so_far = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_slices = sliced.withColumns({name: aggregate(v).over(so_far) for name, v in values.items()})
+    if not cuts:
+        return in_slices.drop("slice")
+
     totals = sliced.groupBy("slice").agg(*(aggregate(v).alias(name) for name, v in values.items()))
     earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carry = F.struct(*(aggregate(F.col(name)).over(earlier).alias(name) for name in values))
     # One row per slice, so at most MAX_SLICES.
     carried = F.broadcast(totals.select("slice", carry.alias("carried")))
-
-    so_far = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.withColumns({name: aggregate(v).over(so_far) for name, v in values.items()})
-        .join(carried, "slice")
+        in_slices.join(carried, "slice")
         .withColumns({name: combine(F.col(name), F.col("carried")[name]) for name in values})
         .drop("slice", "carried")
     )
@@ -97,7 +102,7 @@ def with_running_max(
     rows: DataFrame, order: Sequence[str], values: dict[str, Column], n_slices: int | None = None
 ) -> DataFrame:
     """Add the greatest of each of ``values`` over this row and all rows before it."""
-    return _with_running(with_slice(rows, order, n_slices), order, values, F.max, F.greatest)
+    return _with_running(rows, order, values, n_slices, F.max, F.greatest)
 
 
 def with_running_sum(
@@ -108,4 +113,4 @@ def with_running_sum(
     def add(in_slice: Column, carried: Column) -> Column:
         return in_slice + F.zeroifnull(carried)
 
-    return _with_running(with_slice(rows, order, n_slices), order, values, F.sum, add)
+    return _with_running(rows, order, values, n_slices, F.sum, add)

@@ -11,7 +11,7 @@ from lanewise.storage import materialize
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-_MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_ROWS = 200_000
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -63,4 +63,4 @@ def look_up(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Store a narrow ``lookup`` and join it: by broadcast if it proves small, else salted."""
-    return join_lookup(rows, materialize(lookup, "lookup"), keys, how, _MAX_BROADCAST_ROWS)
+    return join_lookup(rows, materialize(lookup, "lookup"), keys, how, MAX_BROADCAST_ROWS)

@@ -7,10 +7,10 @@ and reports only the links that connect something new.
 1. Documents with the same set of shingles become one node, so exact copies cost nothing further.
 2. Each candidate goes to a tile with the most central node of its buckets. That connects a group of
    near copies in linear time, however large it is.
-3. A bucket whose nodes are now all connected is settled. From the others, nodes drop out that share
-   too few shingles with all other components together to be linked to any one of them.
-4. What remains is compared block against block, so no candidate is lost. Blocks of a group's
-   largest component need not meet each other.
+3. A bucket whose nodes are now all connected is settled. The others are joined into groups, and a
+   group of modest size becomes one tile.
+4. A larger group, as around a passage that many texts share, is split by rare shingles, and its
+   parts are compared block against block. :mod:`lanewise.llm.tiling` does so without losing a link.
 """
 
 from collections.abc import Iterator
@@ -22,16 +22,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 from xxhash import xxh3_128_digest
 
+from lanewise.functions.arithmetic import whole_quotient
 from lanewise.llm.batches import in_chunks
 from lanewise.llm.documents import document_key, look_up, or_empty, read_corpus, whole_row
 from lanewise.llm.minhash import Similarity
+from lanewise.llm.tiling import (
+    BLOCK_WEIGHT,
+    open_groups,
+    rare_shingle_arenas,
+    seats_around_hubs,
+    seats_in_arenas,
+)
 from lanewise.operators.components import connected_components
 from lanewise.storage import materialize
 
-# A block holds about this weight. A node weighs its shingles, and more for its share of the pairs.
-BLOCK_WEIGHT = 1_000_000
-_NODE_WEIGHT = 1_000
-
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``key``, ``n_shingles``, the ``digest`` of its set, and its ``buckets``."""
@@ -71,13 +75,6 @@ def _candidates(texts: DataFrame, nodes: DataFrame, members: DataFrame) -> DataF
     return materialize(found, "candidates")
 
 
-def _in_blocks(nodes: DataFrame, keys: list[str], block_weight: int) -> DataFrame:
-    """Deal the nodes that agree in ``keys`` to ``n_blocks`` blocks, each to one ``block``."""
-    n_blocks = F.ceil(F.sum(F.col("n_shingles") + _NODE_WEIGHT) / block_weight).alias("n_blocks")
-    sized = look_up(nodes, nodes.groupBy(*keys).agg(n_blocks), keys)
-    return sized.withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
-
-
 def _links_in_tiles(seats: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Verify the candidates among the nodes of each ``tile``; return the links ``a``-``b``."""
 
@@ -94,81 +91,39 @@ def _links_in_tiles(seats: DataFrame, candidates: DataFrame, similarity: Similar
     return materialize(tiles.applyInArrow(link, "a long, b long"), "links")
 
 
-def _seats_around_hubs(members: DataFrame, candidates: DataFrame, block_weight: int) -> DataFrame:
-    """Seat each node in one block of its hub, and the hub in all of them."""
-    ranked = look_up(members, candidates.select("node", "centrality", "n_shingles"), ["node"])
-    leaders = ranked.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("leader"))
-    hubs = look_up(ranked, leaders, ["bucket"]).groupBy("node", "n_shingles").agg(
-        F.max("leader")["node"].alias("hub")
-    )
-    spokes = materialize(hubs.where(F.col("hub") != F.col("node")), "hubs")
-    seats = _in_blocks(spokes, ["hub"], block_weight).select(
-        F.explode(F.array("node", "hub")).alias("node"), F.xxhash64("hub", "block").alias("tile")
-    )
-    return seats.distinct().withColumn("component", F.col("node"))
-
-
 def _with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     labelled = look_up(nodes, connected_components(links), ["node"], "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _spanning_components(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in several components, with its ``first`` node."""
-    is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
-    keys = rows.groupBy(key).agg(is_mixed, F.min("node").alias("first"))
-    return look_up(rows, keys.where("is_mixed").drop("is_mixed"), [key])
-
-
-def _still_open(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of buckets in which a link between two components is still possible."""
-
+def _shingle_sets(nodes: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, "text"):
             sets = [similarity.shingles(text).view(np.int64) for text in chunk["text"].to_pylist()]
-            yield chunk.select(["node", "component"]).append_column("shingles", pa.array(sets))
-
-    mixed = materialize(_spanning_components(members, "bucket").drop("first"), "mixed-buckets")
-    texts = look_up(candidates, mixed.select("node", "component").distinct(), ["node"])
-    sets = texts.mapInArrow(list_shingles, "node long, component long, shingles array<long>")
-    shingles = materialize(sets, "shingles").select(
-        "node", "component", F.explode("shingles").alias("shingle")
-    )
-    n_shared = _spanning_components(shingles, "shingle").groupBy("node").count()
-    hopeful = n_shared.join(candidates.select("node", "n_shingles"), "node").where(
-        100 * F.col("count") >= similarity.percent * F.col("n_shingles")
-    )
-    remaining = look_up(mixed, hopeful.drop("count"), ["node"])
-    return materialize(_spanning_components(remaining, "bucket"), "open-buckets")
+            described = chunk.select(["node", "component", "n_shingles"])
+            yield described.append_column("shingles", pa.array(sets))
 
+    texts = look_up(candidates, nodes.select("node", "component"), ["node"])
+    schema = "node long, component long, n_shingles long, shingles array<long>"
+    return materialize(texts.mapInArrow(list_shingles, schema), "shingles")
 
-def _seats_block_by_block(members: DataFrame, block_weight: int) -> DataFrame:
-    """Seat nodes so that any two that share a bucket but no component share a tile."""
-    stars = members.select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
-    groups = connected_components(stars).withColumnRenamed("component", "group")
-    nodes = members.select("node", "component", "n_shingles").distinct().join(groups, "node")
-    nodes = materialize(nodes, "open-groups")
 
-    largest = nodes.groupBy("group", "component").count().groupBy("group").agg(
-        F.max_by("component", "count").alias("largest")
-    )
-    is_major = F.col("component") == F.col("largest")
-    sided = look_up(nodes, largest, ["group"]).withColumn("is_major", is_major)
-    blocked = _in_blocks(sided, ["group", "is_major"], block_weight)
-    layout = blocked.groupBy("group").agg(
-        F.max(F.when(~is_major, F.col("n_blocks"))).alias("n_minor"),
-        F.max(F.when(is_major, F.col("n_blocks"))).alias("n_major"),
-    )
+def _links(
+    members: DataFrame, candidates: DataFrame, similarity: Similarity, block_weight: int
+) -> DataFrame:
+    """Enough verified links to connect all candidates that are linked."""
+    members = look_up(members.drop("size"), candidates.drop("text"), ["node"])
+    links = _links_in_tiles(seats_around_hubs(members, block_weight), candidates, similarity)
 
-    # Minor blocks count up from 0, and those of the largest component down from -1.
-    own = F.when(is_major, -1 - F.col("block")).otherwise(F.col("block"))
-    partners = F.sequence(F.when(is_major, 0).otherwise(-F.col("n_major")), F.col("n_minor") - 1)
-    tiles = F.transform(
-        F.array_remove(partners, own),
-        lambda other: F.xxhash64("group", F.least(own, other), F.greatest(own, other)),
-    )
-    tile = F.explode(tiles).alias("tile")
-    return look_up(blocked, layout, ["group"]).select("node", "component", tile)
+    groups = open_groups(_with_component(members, links), block_weight)
+    any_partner = whole_quotient(100 * F.col("n_shingles"), similarity.percent)
+    arenas = groups.where(F.col("n_blocks") == 1).withColumn("partner_size", any_partner)
+    arenas = arenas.drop("n_blocks")
+    if not (crowded := groups.where(F.col("n_blocks") > 1)).isEmpty():
+        sets = _shingle_sets(crowded, candidates, similarity)
+        arenas = arenas.unionByName(rare_shingle_arenas(sets, similarity.percent))
+    seats = seats_in_arenas(arenas, block_weight)
+    return links.union(_links_in_tiles(seats, candidates, similarity))
 
 
 def _with_leaders(docs: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
@@ -177,14 +132,7 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, block_weight: int) ->
     sketches = materialize(_sketch(texts, similarity), "sketches")
     nodes = _distinct_sets(sketches)
     members = _shared_buckets(nodes)
-    candidates = _candidates(texts, nodes, members)
-
-    seats = _seats_around_hubs(members, candidates, block_weight)
-    links = _links_in_tiles(seats, candidates, similarity)
-    unsettled = _still_open(_with_component(members.drop("size"), links), candidates, similarity)
-    if not unsettled.isEmpty():
-        seats = _seats_block_by_block(unsettled, block_weight)
-        links = links.union(_links_in_tiles(seats, candidates, similarity))
+    links = _links(members, _candidates(texts, nodes, members), similarity, block_weight)
 
     nodes = _with_component(nodes.select("node", "digest", "key", "n_rows"), links)
     groups = nodes.groupBy("component").agg(

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 
 from lanewise.llm.minhash import Similarity
 from lanewise.llm.near_dedup import (
-    BLOCK_WEIGHT,
     drop_near_duplicates,
     find_near_duplicates,
     near_duplicates_query,
 )
+from lanewise.llm.tiling import BLOCK_WEIGHT, rare_shingle_arenas, seats_in_arenas
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, docs_of, prose, with_clashing_columns
 from tests.support import assert_rows, rows_of
 
@@ -103,6 +104,20 @@ def test_a_flood_of_copies_is_not_paired_up(spark):
     assert_rows(groups.groupBy("component_id", "kept").count(), [(0, True, 1), (0, False, 19_999)])
 
 
+def test_copies_just_short_of_the_threshold_meet_only_a_text_they_could_match(spark):
+    # Even nodes are one component. Odd ones differ in a tenth, too much but for the short node 0.
+    own = "sequence(-100 * id - if(id % 2 = 0, 1, 9), -100 * id)"
+    sets = spark.range(4000).selectExpr(
+        "id AS node",
+        "id % 2 * id AS component",
+        "if(id = 0, 90L, 100L) AS n_shingles",
+        f"if(id = 0, sequence(1L, 90), concat({own}, sequence(1, 100 - size({own})))) AS shingles",
+    )
+    seats = seats_in_arenas(rare_shingle_arenas(sets, 85), block_weight=100_000)
+    assert rows_of(seats.where("node > 0"), "node") == Counter(zip(range(1, 4000, 2)))
+    assert seats.groupBy("tile").agg(F.min("node").alias("first")).where("first > 0").isEmpty()
+
+
 def test_odd_rows(spark):
     copies = [(9, f"{LONG_TEXT} more"), (None, prose("highest", 60))]
     docs = with_clashing_columns(docs_of(spark, ODD_ROWS + copies))

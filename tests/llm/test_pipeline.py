@@ -4,12 +4,13 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from lanewise.llm import documents
 from lanewise.storage import materialize
 from tests.llm.corpus import docs_of, document_table, odd_docs, prose
 from tests.support import rows_of
 
 
-def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
+def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
     clean = {n: prose(n, 80) for n in range(200)}
     planted = {
         200: prose(200, 80).upper(),
@@ -29,6 +30,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert 80 < len(kept[3]) < 120 and 0.27 < sum(n % 5 == 0 for n in kept[3]) / len(kept[3]) < 0.4
 
     pq.write_table(document_table(rows), tmp_path / "documents.parquet")
+    # The second run takes the joins that are meant for large corpora.
+    monkeypatch.setattr(documents, "MAX_BROADCAST_ROWS", -1)
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert rows_of(pieces.where("start = 0"), "doc_id") == rows_of(docs, "doc_id")
 

@@ -63,7 +63,8 @@ def with_arrival_numbers(lines: DataFrame) -> Iterator[DataFrame]:
     splits = lines.groupBy(*_SPLIT).agg(
         (last_row - first_row + 1).alias("n_rows"), last_row.alias("last_row")
     )
-    with cached(splits), cached(with_running_sum(splits, _SPLIT, {"end": F.col("n_rows")})) as ends:
+    with cached(splits):
+        ends = with_running_sum(splits, _SPLIT, {"end": F.col("n_rows")})
         offsets = ends.select(*_SPLIT, (F.col("end") - F.col("last_row")).alias("offset"))
         placed = join_lookup(lines, offsets, _SPLIT, max_broadcast_rows=MAX_BROADCAST_SPLITS)
         yield placed.withColumn("seq", F.col("row") + F.col("offset")).drop(*offsets.columns, "row")

@@ -47,6 +47,12 @@ def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(target, matching))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return the full URI of a path, which need not exist."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def enclosing_folder(spark: SparkSession, path: str) -> str:
     """Return the full URI of ``path`` if it is a folder, else of the nearest folder above it."""
     file_system, target = _resolve(spark, path)

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.storage import read_json, require_absent, write_json
+from lanewise.storage import qualified, read_json, require_absent, write_json
 
 
 def content_address(payload: Column) -> Column:
@@ -42,7 +42,8 @@ class Archive:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = folder
+        # The catalog would take a relative path to lie in the warehouse.
+        self._folder = qualified(spark, folder)
 
     def store(self, records: DataFrame) -> None:
         """Store records of ``header`` and ``payload``; other columns stay with the headers.

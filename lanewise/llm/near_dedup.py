@@ -7,10 +7,10 @@ and reports only the links that connect something new.
 1. Documents with the same set of shingles become one node, so exact copies cost nothing further.
 2. Each candidate goes to a tile with the most central node of its buckets. That connects a group of
    near copies in linear time, however large it is.
-3. A bucket whose nodes are now all connected is settled. The others are joined into groups, and a
-   group of modest size becomes one tile.
-4. A larger group, as around a passage that many texts share, is split by rare shingles, and its
-   parts are compared block against block. :mod:`lanewise.llm.tiling` does so without losing a link.
+3. A bucket whose nodes are now all connected is settled. The nodes of the others are regrouped by
+   their rarest shingles, which rules out most of them, such as texts that merely share a passage.
+4. What remains is compared block against block. :mod:`lanewise.llm.tiling` loses no link on the
+   way.
 """
 
 from collections.abc import Iterator
@@ -22,13 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 from xxhash import xxh3_128_digest
 
-from lanewise.functions.arithmetic import whole_quotient
 from lanewise.llm.batches import in_chunks
 from lanewise.llm.documents import document_key, look_up, or_empty, read_corpus, whole_row
 from lanewise.llm.minhash import Similarity
 from lanewise.llm.tiling import (
     BLOCK_WEIGHT,
-    open_groups,
+    open_nodes,
     rare_shingle_arenas,
     seats_around_hubs,
     seats_in_arenas,
@@ -103,7 +102,7 @@ def _shingle_sets(nodes: DataFrame, candidates: DataFrame, similarity: Similarit
             described = chunk.select(["node", "component", "n_shingles"])
             yield described.append_column("shingles", pa.array(sets))
 
-    texts = look_up(candidates, nodes.select("node", "component"), ["node"])
+    texts = look_up(candidates, nodes, ["node"])
     schema = "node long, component long, n_shingles long, shingles array<long>"
     return materialize(texts.mapInArrow(list_shingles, schema), "shingles")
 
@@ -115,14 +114,8 @@ def _links(
     members = look_up(members.drop("size"), candidates.drop("text"), ["node"])
     links = _links_in_tiles(seats_around_hubs(members, block_weight), candidates, similarity)
 
-    groups = open_groups(_with_component(members, links), block_weight)
-    any_partner = whole_quotient(100 * F.col("n_shingles"), similarity.percent)
-    arenas = groups.where(F.col("n_blocks") == 1).withColumn("partner_size", any_partner)
-    arenas = arenas.drop("n_blocks")
-    if not (crowded := groups.where(F.col("n_blocks") > 1)).isEmpty():
-        sets = _shingle_sets(crowded, candidates, similarity)
-        arenas = arenas.unionByName(rare_shingle_arenas(sets, similarity.percent))
-    seats = seats_in_arenas(arenas, block_weight)
+    sets = _shingle_sets(open_nodes(_with_component(members, links)), candidates, similarity)
+    seats = seats_in_arenas(rare_shingle_arenas(sets, similarity.percent), block_weight)
     return links.union(_links_in_tiles(seats, candidates, similarity))
 
 
@@ -171,9 +164,12 @@ def drop_near_duplicates(
     Rows without a word belong to no group and all stay.
     """
     in_groups = _with_leaders(docs, similarity, block_weight).where(F.col("leader").isNotNull())
-    fates = in_groups.groupBy("key", (F.col("key") == F.col("leader")).alias("leads")).count()
+    leads = (F.col("key") == F.col("leader")).alias("leads")
+    fates = materialize(in_groups.groupBy("key", leads).count(), "fates")
     judged = look_up(docs.select(whole_row(), document_key().alias("key")), fates, ["key"], "left")
     survivors = judged.where(F.coalesce("leads", F.lit(True)))
+    if fates.where("leads AND count > 1").isEmpty():
+        return survivors.select("row.*")
     # Only a leading row that is itself repeated has to be shuffled to be left once.
     single = survivors.where(F.coalesce("count", F.lit(1)) == 1)
     repeated = survivors.where(F.col("count") > 1).dropDuplicates(["key"])

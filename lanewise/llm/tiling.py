@@ -6,10 +6,10 @@ bucket is. A seat is a row of ``node``, ``tile`` and the ``component`` that the
 in.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.arithmetic import whole_quotient
+from lanewise.functions.arithmetic import as_long, ceiling_quotient, whole_quotient
 from lanewise.llm.documents import look_up
 from lanewise.operators.components import connected_components
 from lanewise.storage import materialize
@@ -17,6 +17,7 @@ from lanewise.storage import materialize
 # A block holds about this weight. A node weighs its shingles, and more for its share of the pairs.
 BLOCK_WEIGHT = 1_000_000
 _NODE_WEIGHT = 1_000
+_MAX_MERGED_BLOCKS = 4
 
 # The sides of an arena. Two nodes of the same side need to meet only on the last.
 _LARGEST_COMPONENT, _SEEKS_SMALLER, _OTHER = range(3)
@@ -30,11 +31,10 @@ def _block() -> Column:
     return F.pmod(F.xxhash64("node"), F.col("n_blocks"))
 
 
-def _across_components(rows: DataFrame, key: str, summary: Column) -> DataFrame:
-    """The rows whose ``key`` occurs in several components, each with the key's ``summary``."""
-    keys = rows.groupBy(key).agg(
-        summary, (F.min("component") < F.max("component")).alias("is_open")
-    )
+def _across_components(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in several components, with its number of ``n_holders``."""
+    is_open = (F.min("component") < F.max("component")).alias("is_open")
+    keys = rows.groupBy(key).agg(F.count("*").alias("n_holders"), is_open)
     return look_up(rows, keys.where("is_open").drop("is_open"), [key])
 
 
@@ -53,17 +53,9 @@ def seats_around_hubs(members: DataFrame, block_weight: int) -> DataFrame:
     return seats.distinct().withColumn("component", F.col("node"))
 
 
-def open_groups(members: DataFrame, block_weight: int) -> DataFrame:
-    """Join the buckets that still span components into groups, each an ``arena`` of ``n_blocks``.
-
-    ``members`` has ``bucket``, ``node``, ``n_shingles`` and ``component``.
-    """
-    unsettled = _across_components(members, "bucket", F.min("node").alias("first"))
-    unsettled = materialize(unsettled.drop("bucket").distinct(), "open-buckets")
-    groups = connected_components(unsettled.select("node", "first").toDF("a", "b"))
-    nodes = unsettled.select("node", "component", "n_shingles").distinct()
-    nodes = materialize(nodes.join(groups.toDF("node", "arena"), "node"), "open-groups")
-    return look_up(nodes, nodes.groupBy("arena").agg(_n_blocks(block_weight)), ["arena"])
+def open_nodes(members: DataFrame) -> DataFrame:
+    """Each ``node`` and its ``component`` that is in a ``bucket`` with another component."""
+    return _across_components(members, "bucket").select("node", "component").distinct()
 
 
 def rare_shingle_arenas(sets: DataFrame, percent: int) -> DataFrame:
@@ -75,15 +67,18 @@ def rare_shingle_arenas(sets: DataFrame, percent: int) -> DataFrame:
 
     ``sets`` has ``node``, ``component``, ``n_shingles`` and ``shingles``.
     """
-    shingles = sets.withColumn("arena", F.explode("shingles")).drop("shingles")
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("n_holders"), "arena")
-    most_shared, size = F.col("most_shared"), F.col("n_shingles")
+    shingles = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    ranked = _across_components(shingles, "shingle").groupBy("node", "component", "n_shingles").agg(
+        F.sort_array(F.collect_list(F.struct("n_holders", "shingle")), asc=False).alias("ranked")
+    )
+    size = F.col("n_shingles")
+    fewest_shared = ceiling_quotient(percent * size, 100).cast("int")
+    rarest = F.slice("ranked.shingle", fewest_shared, F.size("ranked"))
+    most_shared = as_long(fewest_shared + F.col("surplus"))
     return (
-        _across_components(shingles, "arena", F.count("*").alias("n_holders"))
-        .withColumn("most_shared", F.row_number().over(commonest_first).cast("long"))
-        .where(100 * most_shared >= percent * size)
+        ranked.select("*", F.posexplode(rarest).alias("surplus", "arena"))
         .withColumn("partner_size", whole_quotient((100 + percent) * most_shared, percent) - size)
-        .drop("most_shared", "n_holders")
+        .drop("ranked", "surplus")
     )
 
 
@@ -113,6 +108,25 @@ def _contenders(entries: DataFrame) -> DataFrame:
     )
 
 
+def _merge_overlapping(contenders: DataFrame, block_weight: int) -> DataFrame:
+    """Make one arena of those that share nodes, unless that would be large.
+
+    A family of long texts can meet under hundreds of shingles, and would be sent to each of them.
+    """
+    firsts = contenders.groupBy("arena").agg(F.min("node").alias("first"))
+    stars = look_up(contenders, firsts, ["arena"]).select("node", "first").distinct()
+    groups = connected_components(stars.toDF("a", "b")).toDF("node", "group")
+    grouped = look_up(contenders, groups, ["node"])
+    nodes = grouped.select("group", "node", "n_shingles").distinct()
+    is_merged = F.col("n_blocks") <= _MAX_MERGED_BLOCKS
+    merged = {
+        "arena": F.when(is_merged, F.col("group")).otherwise(F.col("arena")),
+        "side": F.when(is_merged, _OTHER).otherwise(F.col("side")),
+    }
+    sized = look_up(grouped, nodes.groupBy("group").agg(_n_blocks(block_weight)), ["group"])
+    return sized.withColumns(merged).select(*contenders.columns).distinct()
+
+
 def seats_in_arenas(entries: DataFrame, block_weight: int) -> DataFrame:
     """Seat nodes so that any two of an arena that a new link could join share a tile.
 
@@ -120,6 +134,7 @@ def seats_in_arenas(entries: DataFrame, block_weight: int) -> DataFrame:
     most shingles that a partner found in that arena can have.
     """
     contenders = materialize(_contenders(materialize(entries, "arenas")), "contenders")
+    contenders = materialize(_merge_overlapping(contenders, block_weight), "contenders")
     sides = contenders.groupBy("arena", "side").agg(
         _n_blocks(block_weight), F.bit_xor(F.xxhash64("node", "side")).alias("line_up")
     )

@@ -54,7 +54,9 @@ def borderline_corpus():
     return list(enumerate([*texts, "a b", "A\tB", "a b c", "É", "é", "", None]))
 
 
-@pytest.mark.parametrize(("percent", "block_weight"), [(85, BLOCK_WEIGHT), (85, 4000), (70, 9000)])
+@pytest.mark.parametrize(
+    ("percent", "block_weight"), [(85, BLOCK_WEIGHT), (85, 4000), (85, 1000), (70, 9000)]
+)
 def test_equals_a_comparison_of_all_pairs(spark, percent, block_weight):
     rows = borderline_corpus()
     expected = all_pairs(rows, percent)

@@ -9,8 +9,7 @@ and reports only the links that connect something new.
    near copies in linear time, however large it is.
 3. A bucket whose nodes are now all connected is settled. The nodes of the others are regrouped by
    their rarest shingles, which rules out most of them, such as texts that merely share a passage.
-4. What remains is compared block against block. :mod:`lanewise.llm.tiling` loses no link on the
-   way.
+4. What remains is compared block against block, as :mod:`lanewise.llm.tiling` lays it out.
 """
 
 from collections.abc import Iterator

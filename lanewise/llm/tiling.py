@@ -2,8 +2,8 @@
 
 A node is a distinct set of shingles. It is given seats in tiles, and the nodes of a tile are
 compared with each other. A tile holds at most two blocks of bounded weight, however crowded a
-bucket is. A seat is a row of ``node``, ``tile`` and the ``component`` that the node is known to be
-in.
+bucket is. A seat is a row of ``node``, ``tile`` and the node's ``component`` so far. An arena is a
+set of nodes that may have to meet, and is covered by as many tiles as its size needs.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,12 +19,14 @@ BLOCK_WEIGHT = 1_000_000
 _NODE_WEIGHT = 1_000
 _MAX_MERGED_BLOCKS = 4
 
-# The sides of an arena. Two nodes of the same side need to meet only on the last.
+# The sides of an arena. Nodes of its largest component are connected already, and nodes that fit
+# only a smaller partner cannot fit each other. Only the others have to meet their own side too.
 _LARGEST_COMPONENT, _SEEKS_SMALLER, _OTHER = range(3)
 
 
 def _n_blocks(block_weight: int) -> Column:
-    return F.ceil(F.sum(F.col("n_shingles") + _NODE_WEIGHT) / block_weight).alias("n_blocks")
+    weight = F.sum(F.col("n_shingles") + _NODE_WEIGHT)
+    return F.least(F.ceil(weight / block_weight), F.count("*")).alias("n_blocks")
 
 
 def _block() -> Column:

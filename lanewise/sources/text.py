@@ -63,7 +63,7 @@ def with_arrival_numbers(lines: DataFrame) -> Iterator[DataFrame]:
     splits = lines.groupBy(*_SPLIT).agg(
         (last_row - first_row + 1).alias("n_rows"), last_row.alias("last_row")
     )
-    with cached(splits):
+    with cached(splits.coalesce(lines.sparkSession.sparkContext.defaultParallelism)) as splits:
         ends = with_running_sum(splits, _SPLIT, {"end": F.col("n_rows")})
         offsets = ends.select(*_SPLIT, (F.col("end") - F.col("last_row")).alias("offset"))
         placed = join_lookup(lines, offsets, _SPLIT, max_broadcast_rows=MAX_BROADCAST_SPLITS)

@@ -14,7 +14,7 @@ from lanewise.operators.joins import with_keys_of
 from lanewise.plans.congestion import incident_approaches
 from lanewise.sinks.batches import AppendLog, ChangeLog
 from lanewise.sources.tables import SCHEMAS, read_reports, read_table
-from lanewise.storage import cached
+from lanewise.storage import materialize
 from lanewise.streaming.job import Arrivals, BatchwiseJob, Feed
 from lanewise.streaming.replay import replay
 
@@ -48,9 +48,9 @@ class FirstArrivals(BatchwiseJob):
         values = (first_arrival(name).alias(name) for name in batch.drop(*self._key).columns)
         firsts = batch.groupBy(F.struct(*self._key).alias("key")).agg(*values)
         new = firsts.join(repeats, F.col("key") == F.col("repeat"), "anti").select("key.*", "*")
-        with cached(_by_hour(new.drop("key"))) as new:
-            self._log.append(new, batch_id)
-            self._seen.append(new, batch_id)
+        new = materialize(_by_hour(new.drop("key")), "first-arrivals")
+        self._log.append(new, batch_id)
+        self._seen.append(new, batch_id)
 
     def result(self) -> DataFrame:
         return self._log.read()

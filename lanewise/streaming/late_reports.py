@@ -13,7 +13,7 @@ from lanewise.operators.lateness import first_later_arrival
 from lanewise.sinks.batches import AppendLog, Snapshots
 from lanewise.sources.archive import write_period_deliveries
 from lanewise.sources.tables import read_reports
-from lanewise.storage import cached
+from lanewise.storage import materialize
 from lanewise.streaming.job import Arrivals, BatchwiseJob, Feed
 from lanewise.streaming.replay import replay
 
@@ -69,17 +69,16 @@ class LateReportAccounting(BatchwiseJob):
             first_later_arrival("time_s", ["job"]).alias("overtaken_by"),
             first_later_arrival("window_start", ["job"]).alias("closed_by"),
         )
-        with cached(seconds):
-            judged = join_lookup(batch, seconds, ["job", "time_s"]).selectExpr(
-                "*", "(seq > closed_by) IS TRUE AS is_dropped", "closed_by IS NULL AS is_open"
-            )
-            self.log.append(judged.where("seq > overtaken_by"), batch_id)
-            windows = judged.groupBy(*_WINDOW, "is_open", "is_dropped").agg(
-                F.min("seq").alias("seq"),
-                F.max("time_s").alias("time_s"),
-                F.sum("n_reports").alias("n_reports"),
-            )
-            windows = self._windows.save(windows, batch_id)
+        judged = join_lookup(batch, materialize(seconds, "seconds"), ["job", "time_s"]).selectExpr(
+            "*", "(seq > closed_by) IS TRUE AS is_dropped", "closed_by IS NULL AS is_open"
+        )
+        self.log.append(judged.where("seq > overtaken_by"), batch_id)
+        windows = judged.groupBy(*_WINDOW, "is_open", "is_dropped").agg(
+            F.min("seq").alias("seq"),
+            F.max("time_s").alias("time_s"),
+            F.sum("n_reports").alias("n_reports"),
+        )
+        windows = self._windows.save(windows, batch_id)
         self.counts.append(windows.where("NOT is_open AND NOT is_dropped"), batch_id)
         for job, n_dropped in windows.where("is_dropped").groupBy("job").sum("n_reports").collect():
             logger.info("batch %d: %s dropped %d late reports", batch_id, job, n_dropped)

@@ -12,6 +12,7 @@ from lanewise.storage import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 
 MAX_BROADCAST_ROWS = 200_000
+_PARTITIONS_PER_FILE = 16
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -63,4 +64,9 @@ def look_up(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Store a narrow ``lookup`` and join it: by broadcast if it proves small, else salted."""
-    return join_lookup(rows, materialize(lookup, "lookup"), keys, how, MAX_BROADCAST_ROWS)
+    spark = lookup.sparkSession
+    # Shuffle partitions are sized for texts. As many files of a narrow table would be tiny.
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_files = max(n_partitions // _PARTITIONS_PER_FILE, spark.sparkContext.defaultParallelism)
+    stored = materialize(lookup.repartition(n_files), "lookup")
+    return join_lookup(rows, stored, keys, how, MAX_BROADCAST_ROWS)

@@ -114,6 +114,8 @@ def _links(
     links = _links_in_tiles(seats_around_hubs(members, block_weight), candidates, similarity)
 
     sets = _shingle_sets(open_nodes(_with_component(members, links)), candidates, similarity)
+    if sets.isEmpty():
+        return links
     seats = seats_in_arenas(rare_shingle_arenas(sets, similarity.percent), block_weight)
     return links.union(_links_in_tiles(seats, candidates, similarity))
 

@@ -83,7 +83,8 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def predict(values: pa.Array) -> pa.Array:
-            return pa.array(np.interp(self.features(values) @ self.weights, *self.knots))
+            scores = self.features(values) @ self.weights
+            return pa.array(np.interp(scores, *self.knots).clip(0, 1))
 
         return predict(statistics)
 

@@ -34,7 +34,11 @@ SEQUENCE_LENGTH = 2048
 
 # Ids are stored as little-endian unsigned 32-bit integers.
 _ID_BYTES = 4
-_MAX_CACHED_WORDS = 1_000_000
+
+# About 50 MB. A word with capitals or punctuation is quickly put together from its cached parts, so
+# only the first, most frequent of those get an entry of their own.
+_MAX_CACHED_WORDS = 340_000
+_MAX_CACHED_FORMS = 80_000
 _MAX_CACHED_WORD_BYTES = 32
 _PLAIN_WORD = re.compile(rb"([A-Za-z]+)([.,;:!?]*)")
 
@@ -78,16 +82,18 @@ class _Encoder(dict[bytes, bytes]):
         return self._tokenizer.model
 
     def __missing__(self, text: bytes) -> bytes:
+        capacity = _MAX_CACHED_WORDS
         if self._by_words and text.isalpha() and text.islower():
             # There is nothing to normalize or split, which would take most of the time.
             ids = array("I", [token.id for token in self._model.tokenize(text.decode())]).tobytes()
         elif self._by_words and (plain := _PLAIN_WORD.fullmatch(text)):
             ids = self[plain[1].lower()] + self[plain[2]]
+            capacity = _MAX_CACHED_FORMS
         else:
             texts = [text.decode(errors="replace")]
             (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             ids = array("I", encoding.ids).tobytes()
-        if len(self) < _MAX_CACHED_WORDS and len(text) <= _MAX_CACHED_WORD_BYTES:
+        if len(self) < capacity and len(text) <= _MAX_CACHED_WORD_BYTES:
             self[text] = ids
         return ids
 

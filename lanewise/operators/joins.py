@@ -4,25 +4,57 @@ Adaptive execution alone falls short here in two ways. It turns to a broadcast o
 side has been shuffled, and it does not split a skewed key that is grouped by right afterwards.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
+
+from lanewise.storage import materialize
 
 # The most narrow rows that are sent to every executor.
 MAX_BROADCAST_ROWS = 1_500_000
 
+# Enough to tell a task's share of the rows to within a few percent.
+_SAMPLED_ROWS_PER_TASK = 1000
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys with more than a task's share of the rows, and the ``n_salts`` that each needs.
+
+    They are found in a sample, so that rare keys are not shuffled just to be counted. The estimate
+    is stored, since both sides of a join must agree on it, in a retried task too.
+    """
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.ceil(F.count("*") * n_tasks / max(rows.count(), 1)).alias("n_salts")
-    # Fewer keys than there are tasks can have more than a task's share of the rows.
-    hot = F.broadcast(rows.groupBy(*keys).agg(n_salts).where(F.col("n_salts") > 1))
+    n_rows = max(rows.count(), 1)
+    n_sampled = min(n_rows, _SAMPLED_ROWS_PER_TASK * n_tasks)
+    sample = rows.select(*keys).sample(n_sampled / n_rows, seed=0)
+    n_salts = F.ceil(F.count("*") * n_tasks / n_sampled).alias("n_salts")
+    return materialize(sample.groupBy(*keys).agg(n_salts).where(F.col("n_salts") > 1), "hot-keys")
+
+
+def _hashable_parts(column: Column, kind: DataType) -> Iterator[Column]:
+    """The plain values in a column. Spark hashes no map or variant, which an array may hold too."""
+    if isinstance(kind, StructType):
+        for field in kind:
+            yield from _hashable_parts(column[field.name], field.dataType)
+    elif not isinstance(kind, ArrayType | MapType | VariantType):
+        yield column
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    # There are hardly more hot keys than tasks.
+    hot = F.broadcast(_hot_keys(rows, keys))
+    if hot.isEmpty():
+        return rows.join(lookup, keys, how)
 
     def with_n_salts(side: DataFrame) -> DataFrame:
         return side.join(hot, keys, "left").fillna({"n_salts": 1})
 
-    own_salt = F.pmod(F.xxhash64(*rows.columns), F.col("n_salts"))
+    # The partition tells identical rows apart. Unlike a row's place in it, a retry leaves it as is.
+    values = (part for f in rows.schema for part in _hashable_parts(F.col(f.name), f.dataType))
+    drawn = F.pmod(F.xxhash64(F.spark_partition_id(), *values), F.col("n_salts"))
+    own_salt = F.when(F.col("n_salts") > 1, drawn).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))
     spread = with_n_salts(rows).select(*rows.columns, own_salt.alias("salt"))
     copies = with_n_salts(lookup).select(*lookup.columns, every_salt.alias("salt"))

@@ -19,9 +19,14 @@ from lanewise.operators.ordering import (
 )
 from lanewise.operators.sequences import advancing, runs, steps, with_history
 from lanewise.operators.shortest_paths import nearest_sources
-from tests.support import assert_rows, rows_of, settings
+from tests.support import assert_rows, physical_plan, rows_of, settings
 
 ORDER = ["key", "n"]
+PLAIN_SHUFFLES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "32",
+}
 
 
 @pytest.fixture(scope="module")
@@ -173,12 +178,25 @@ def test_nearest_sources_equal_a_search_from_each(spark, edges_per_block):
 def test_a_lookup_too_large_to_broadcast_is_joined_with_the_hot_key_spread(spark, skewed, how):
     rows = frame_of(spark, skewed)
     lookup = spark.createDataFrame([(key, -key) for key in range(30)], "key int, looked_up int")
-    plain_shuffles = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": "32",
-    }
-    with settings(spark, plain_shuffles):
+    with settings(spark, PLAIN_SHUFFLES):
         joined = join_lookup(rows, lookup, ["key"], how, max_broadcast_rows=10)
         assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
         assert max(rows_of(joined, F.spark_partition_id()).values()) < len(skewed) / 4
+
+
+def test_identical_rows_with_unhashable_columns_are_spread_too(spark):
+    key = F.when(F.col("id") % 2 == 1, F.col("id")).otherwise(0).alias("key")
+    tags, extra = F.create_map(F.lit("a"), F.lit(1)), F.array(F.parse_json(F.lit("{}")))
+    details = F.struct(tags.alias("tags"), extra.alias("extra"), F.lit(1).alias("odd.name"))
+    rows = spark.range(40_000, numPartitions=40).select(key, details.alias("details"))
+    lookup = spark.range(40_000).select(F.col("id").alias("key"), F.negative("id").alias("value"))
+    with settings(spark, PLAIN_SHUFFLES):
+        joined = join_lookup(rows, lookup, ["key"], max_broadcast_rows=10)
+        assert rows_of(joined, "key", "value") == rows_of(rows, "key", F.negative("key"))
+        assert len(rows_of(joined.where("value = 0"), F.spark_partition_id())) > 1
+
+
+@pytest.mark.parametrize("n_rows", [0, 1000])
+def test_evenly_spread_keys_are_not_salted(spark, n_rows):
+    joined = join_lookup(spark.range(n_rows), spark.range(500), ["id"], max_broadcast_rows=10)
+    assert "salt" not in physical_plan(joined) and joined.count() == min(n_rows, 500)

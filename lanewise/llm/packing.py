@@ -18,6 +18,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +40,11 @@ _ID_BYTES = 4
 # only the first, most frequent of those get an entry of their own.
 _MAX_CACHED_WORDS = 340_000
 _MAX_CACHED_FORMS = 80_000
-_MAX_CACHED_WORD_BYTES = 32
-_PLAIN_WORD = re.compile(rb"([A-Za-z]+)([.,;:!?]*)")
+_MAX_CACHED_WORD_LENGTH = 32
+
+# Latin and Cyrillic letters, which have one lower-case letter whatever stands next to them.
+_PLAIN_LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-įı-žЀ-џ]", "".join(map(chr, range(0x460)))))
+_PLAIN_WORD = re.compile(f"([{_PLAIN_LETTERS}]+)([.,;:!?]*)")
 
 
 @dataclass(frozen=True)
@@ -63,8 +67,8 @@ def word_vocabulary(folder: str | None = None) -> Vocabulary:
     return Vocabulary(str(path), end_id=1, uncased_words=True)
 
 
-class _Encoder(dict[bytes, bytes]):
-    """Maps UTF-8 text to packed ids, and remembers short words for the life of a worker."""
+class _Encoder(dict[str, bytes]):
+    """Maps text to packed ids, and remembers short words for the life of a worker."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._definition = Path(vocabulary.path).read_text(encoding="utf-8")
@@ -81,25 +85,46 @@ class _Encoder(dict[bytes, bytes]):
     def _model(self) -> Model:
         return self._tokenizer.model
 
-    def __missing__(self, text: bytes) -> bytes:
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """How each plain letter reaches the model, which may see a symbol per byte."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        return {
+            ord(letter): splitter.pre_tokenize_str(normalizer.normalize_str(letter))[0][0]
+            for letter in _PLAIN_LETTERS
+        }
+
+    def __missing__(self, text: str) -> bytes:
         capacity = _MAX_CACHED_WORDS
-        if self._by_words and text.isalpha() and text.islower():
+        plain = self._by_words and _PLAIN_WORD.fullmatch(text)
+        if not plain:
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids = array("I", encoding.ids).tobytes()
+        elif (stem := plain[1].lower()) == text:
             # There is nothing to normalize or split, which would take most of the time.
-            ids = array("I", [token.id for token in self._model.tokenize(text.decode())]).tobytes()
-        elif self._by_words and (plain := _PLAIN_WORD.fullmatch(text)):
-            ids = self[plain[1].lower()] + self[plain[2]]
-            capacity = _MAX_CACHED_FORMS
+            spelled = text if text.isascii() else text.translate(self._spelling)
+            ids = array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
         else:
-            texts = [text.decode(errors="replace")]
-            (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            ids = array("I", encoding.ids).tobytes()
-        if len(self) < capacity and len(text) <= _MAX_CACHED_WORD_BYTES:
+            ids = self[stem] + self[plain[2]]
+            capacity = _MAX_CACHED_FORMS
+        if len(self) < capacity and len(text) <= _MAX_CACHED_WORD_LENGTH:
             self[text] = ids
         return ids
 
-    def document(self, text: bytes) -> bytes:
-        parts = text.split() if self._by_words else [text]
-        return b"".join(map(self.__getitem__, parts)) + self._end
+    def _each(self, texts: pa.Array) -> pa.Array:
+        ids = map(self.__getitem__, texts.to_numpy(zero_copy_only=False))
+        return pa.array(list(ids), pa.binary())
+
+    def documents(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text and the end id. A word is looked up once for all these texts."""
+        if self._by_words:
+            lists = pc.ascii_split_whitespace(texts)
+            words = lists.flatten().dictionary_encode()
+            of_words = self._each(words.dictionary).take(words.indices)
+            ids = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, of_words), b"")
+        else:
+            ids = self._each(texts)
+        return pc.binary_join_element_wise(ids, self._end, b"")
 
 
 def _tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -111,14 +136,14 @@ def _tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, so_far = TaskContext.get().partitionId(), 0
         for chunk in in_chunks(batches, "text"):
-            ids = list(map(encoder.value.document, chunk["text"].to_pylist()))
-            lengths = np.array([len(packed) // _ID_BYTES for packed in ids], np.int64)
+            ids = encoder.value.documents(chunk["text"])
+            lengths = pc.binary_length(ids).to_numpy().astype(np.int64) // _ID_BYTES
             ends = so_far + np.cumsum(lengths)
             so_far = ends[-1]
             columns = [chunk["doc_id"], np.full(len(ids), part), ends - lengths, lengths, ids]
             yield pa.record_batch(columns, names=schema.names)
 
-    texts = docs.select("doc_id", or_empty().cast("binary").alias("text"))
+    texts = docs.select("doc_id", F.make_valid_utf8(or_empty()).alias("text"))
     return texts.mapInArrow(encode, schema)
 
 

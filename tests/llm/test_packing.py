@@ -1,5 +1,6 @@
 """Packed pieces against the tokenizer applied to whole texts."""
 
+import random
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -54,6 +55,16 @@ def test_every_token_lies_in_exactly_one_piece(spark, sequence_length):
     assert unpacked(pieces, sequence_length) == tokenized(rows, word_vocabulary())
 
 
+def test_cached_words_get_the_ids_of_whole_texts_in_any_alphabet(spark):
+    rng = random.Random(0)
+    # Latin, Greek and Cyrillic, with control characters and combining marks.
+    characters = list(map(chr, range(0x530)))
+    texts = [f"{c} {c}{c} a{c} {c}a É{c}. {c}ß?! {c}'s" for c in characters]
+    texts += ["".join(rng.choices([*characters, *" .ae" * 200], k=300)) for _ in range(300)]
+    rows, vocabulary = list(enumerate(texts)), word_vocabulary()
+    assert unpacked(pack(docs_of(spark, rows), vocabulary), 2048) == tokenized(rows, vocabulary)
+
+
 def test_the_sample_gets_the_ids_of_its_whole_texts(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     expected = tokenized(docs.collect(), word_vocabulary())

@@ -21,9 +21,9 @@ HEX_DIGIT = "\x80"
 class SecretFormat:
     """A ``kind`` of secret: a ``pattern`` whose every match starts with one of ``keywords``.
 
-    A keyword is lower-case ASCII and found in either case, or is made of :data:`HEX_DIGIT`. The
-    secret is the match's last group, or all of it. It needs ``min_length`` characters and has to
-    pass ``checksum``.
+    A keyword is lower-case ASCII and found in either case, or is made of :data:`HEX_DIGIT` and
+    found where a run of such digits starts. The secret is the match's last group, or all of it. It
+    needs ``min_length`` characters and has to pass ``checksum``.
     """
 
     kind: str

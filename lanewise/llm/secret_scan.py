@@ -42,12 +42,15 @@ class _Scanner:
         """Where a keyword starts, and the number of its format, in that order."""
         # One byte per code point keeps the offsets, which Unicode case mapping would not.
         narrow = text.encode("ascii", errors="replace")
-        return sorted(
-            (last + 1 - length, number)
-            for view in (narrow.lower(), narrow.translate(_MASK_HEX_DIGITS))
-            for last, (length, numbers) in self._automaton.iter(view.decode("latin-1"))
-            for number in numbers
-        )
+        hits = set()
+        for folded in (narrow.lower(), narrow.translate(_MASK_HEX_DIGITS)):
+            view = folded.decode("latin-1")
+            for last, (length, numbers) in self._automaton.iter(view):
+                start = last + 1 - length
+                # A hex dump would otherwise be a hit at every digit.
+                if start == 0 or view[start - 1] != HEX_DIGIT:
+                    hits.update((start, number) for number in numbers)
+        return sorted(hits)
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
         found, resume_at = [], [0] * len(self._formats)

@@ -104,3 +104,9 @@ def test_the_summary_counts_and_digests_the_basic_kinds(spark, tmp_path):
         (2, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
     ]
     assert_rows(secret_scan_query(spark, str(tmp_path)), expected)
+
+
+def test_a_long_hex_dump_is_one_span(spark):
+    # Made up: a dump of three million digits, and an assignment that starts in its last digit.
+    (row,) = scan(docs_of(spark, [(1, "0f" * 1_500_000 + "api_key=notarealkey")])).collect()
+    assert row.spans == [("hex", 0, 3_000_001), ("assign", 3_000_000, 3_000_019)]

@@ -8,10 +8,13 @@ import gzip
 import io
 import re
 from collections.abc import Iterator
-from itertools import count
+from concurrent.futures import ThreadPoolExecutor
+from itertools import count, groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ from lanewise.storage import children, move
 
 FILE_BYTES = 128_000_000
 
+_CONCURRENT_RENAMES = 32
 _END_OF_RECORD = b"\r\n\r\n"
 _CONTENT_LENGTH = re.compile(rb"^Content-Length:[ \t]*(\d+)\s*$", re.IGNORECASE | re.MULTILINE)
 _IS_HTTP = re.compile(rb"^Content-Type:[ \t]*application/http", re.IGNORECASE | re.MULTILINE)
@@ -68,14 +72,17 @@ def write_warc(
         for chunk in in_chunks(batches, "record"):
             yield pa.record_batch({"line": [as_line(chunk["record"].to_pylist())]})
 
+    def rename(name: str) -> None:
+        path = f"{folder}/{name}"
+        move(records.sparkSession, path, f"{path.removesuffix('.txt')}.warc.gz")
+
     record = F.concat("header", F.coalesce("payload", F.lit(b"")), F.lit(_END_OF_RECORD))
     lines = records.select(record.alias("record")).mapInArrow(compress, "line binary")
     writer = lines.select(F.col("line").cast("string")).write
     writer = writer.option("maxRecordsPerFile", max(file_bytes // CHUNK_BYTES, 1))
     writer.text(folder, "none", lineSep="\0")
-    for name in children(records.sparkSession, folder, "part-*.txt"):
-        path = f"{folder}/{name}"
-        move(records.sparkSession, path, f"{path.removesuffix('.txt')}.warc.gz")
+    with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
+        list(pool.map(rename, children(records.sparkSession, folder, "part-*.txt")))
 
 
 def _next_record(stream: BinaryIO) -> tuple[bytes, bytes] | None:
@@ -99,9 +106,25 @@ def _next_record(stream: BinaryIO) -> tuple[bytes, bytes] | None:
     return header + block[:split], block[split:]
 
 
-def _parse_file(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
+class _Stream(io.RawIOBase):
+    """Consecutive stretches of bytes as one readable file."""
+
+    def __init__(self, stretches: Iterator[bytes]):
+        self._stretches = filter(None, stretches)
+        self._current = io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if n_read := self._current.readinto(buffer):
+            return n_read
+        self._current = io.BytesIO(next(self._stretches, b""))
+        return self._current.readinto(buffer)
+
+
+def _parse_file(path: str, stream: io.BufferedReader) -> Iterator[pa.RecordBatch]:
+    if stream.peek().startswith(b"\x1f\x8b"):
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
     rows, n_bytes = [], 0
     for number in count():
@@ -119,17 +142,35 @@ def _parse_file(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
         n_bytes += len(header) + len(payload)
 
 
+def _stretches(spark: SparkSession, path: str) -> DataFrame:
+    """The ``content`` of each ``file``, in consecutive rows of one partition."""
+    file = F.col("_metadata.file_path").alias("file")
+    is_gzipped = F.col("_metadata.file_name").endswith(".gz")
+    # The text reader unpacks a gzipped file as it goes, never splits it, and leaves its bytes be.
+    # Every record ends in carriage returns, so no such line is longer than a record.
+    lines = spark.read.text(path, lineSep="\r").where(is_gzipped)
+    line = F.concat(F.col("value").cast("binary"), F.lit(b"\r")).alias("content")
+    others = spark.read.format("binaryFile").load(path).where(~is_gzipped)
+    return lines.select(file, line).union(others.select(file, "content"))
+
+
+def _join_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    for batch in in_chunks(batches, "content"):
+        files = pc.run_end_encode(batch["file"])
+        rows = pa.ListArray.from_arrays([0, *files.run_ends.to_pylist()], batch["content"])
+        yield from zip(files.values.to_pylist(), pc.binary_join(rows, b"").to_pylist())
+
+
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Read plain or gzipped WARC files as ``file``, ``record_no``, ``header`` and ``payload``.
 
-    A task holds one file as it is stored, which Spark limits to 2 GB, and unpacks it record by
-    record. A damaged record fails the job, naming its file and number.
+    A file named ``*.gz`` streams through its task and may have any size. Any other is held whole,
+    which Spark limits to 2 GB. A damaged record fails the job, naming its file and number.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for files in batches:
-            for name, content in zip(files["path"], files["content"]):
-                yield from _parse_file(name.as_py(), content.as_py())
+        for file, stretches in groupby(_join_stretches(batches), itemgetter(0)):
+            yield from _parse_file(file, io.BufferedReader(_Stream(map(itemgetter(1), stretches))))
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(parse, "file string, record_no long, header binary, payload binary")
+    schema = "file string, record_no long, header binary, payload binary"
+    return _stretches(spark, path).mapInArrow(parse, schema)

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 import zlib
 from collections import Counter
 
@@ -80,10 +81,32 @@ def test_a_record_beyond_sixteen_megabytes_is_written_whole(spark, tmp_path, fil
     assert_rows(read_warc(spark, str(tmp_path / "out")).select(F.length("payload")), [(size,)] * 2)
 
 
-@pytest.mark.parametrize("damaged", [RECORDS[1][:-9], b"<html>\r\n\r\n"])
-def test_a_damaged_record_is_named(spark, tmp_path, damaged):
-    (tmp_path / "a.warc").write_bytes(RECORDS[0] + damaged)
-    with pytest.raises(Exception, match="record 1 of .*a.warc is damaged"):
+def test_gzipped_files_are_streamed_whatever_their_size_and_bytes(spark, tmp_path):
+    rng = random.Random(0)
+    blocks = [b"\r" * 30_000, b"\xef\xbb\xbf", *(rng.randbytes(n * n) for n in range(250))]
+    records = [raw_record(b"", block) for block in blocks]
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "solid.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+    (tmp_path / "misnamed.warc").write_bytes(gzip.compress(records[0]))
+    sizes = {"members.warc.gz": len(blocks), "solid.warc.gz": len(blocks), "misnamed.warc": 1}
+    small_limits = {
+        "spark.sql.sources.binaryFile.maxLength": "1000",
+        "spark.sql.files.maxPartitionBytes": "100000",
+    }
+    with settings(spark, small_limits):
+        read = read_warc(spark, str(tmp_path))
+        assert_rows(
+            read.select(F.substring_index("file", "/", -1), "record_no", "payload"),
+            [(name, n, blocks[n]) for name, size in sizes.items() for n in range(size)],
+        )
+
+
+@pytest.mark.parametrize(("name", "pack"), [("a.warc", bytes), ("a.warc.gz", gzip.compress)])
+@pytest.mark.parametrize("damaged", [RECORDS[1][:-9], RECORDS[1][:-1], b"<html>\r\n\r\n"])
+def test_a_damaged_record_is_named(spark, tmp_path, damaged, name, pack):
+    (tmp_path / name).write_bytes(pack(RECORDS[0] + damaged))
+    with pytest.raises(Exception, match=f"record 1 of .*{name} is damaged"):
         read_warc(spark, str(tmp_path)).collect()
 
 

@@ -1,5 +1,8 @@
 """The stages one after the other, on a corpus with something planted for each of them."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -9,31 +12,66 @@ from lanewise.storage import materialize
 from tests.llm.corpus import docs_of, document_table, odd_docs, prose
 from tests.support import rows_of
 
+CLEAN = {n: prose(n, 80) for n in range(200)}
+PLANTED = {
+    200: prose(200, 80).upper(),
+    201: f"{prose(201, 30)}\n{CLEAN[5]}",
+    202: CLEAN[6],
+    203: f"{CLEAN[7]} again",
+}
+ROWS = [(n, text, "en", "web" if n % 5 else "books") for n, text in (CLEAN | PLANTED).items()]
+
+
+@pytest.fixture(scope="module")
+def stage_results(spark):
+    results = [docs_of(spark, ROWS)]
+    for name, stage in corpus_pipeline.STAGES:
+        results.append(materialize(stage(spark, results[-1], ""), name))
+    return results[1:]
 
-def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
-    clean = {n: prose(n, 80) for n in range(200)}
-    planted = {
-        200: prose(200, 80).upper(),
-        201: f"{prose(201, 30)}\n{clean[5]}",
-        202: clean[6],
-        203: f"{clean[7]} again",
-    }
-    rows = [(n, text, "en", "web" if n % 5 else "books") for n, text in (clean | planted).items()]
-    docs, kept = docs_of(spark, rows), []
-    for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = materialize(stage(spark, docs, ""), name)
-        kept.append(dict(docs.select("doc_id", "text").collect()))
 
-    assert set(kept[0]) == {*clean, 201, 202, 203}
-    assert kept[1] == clean | {201: prose(201, 30), 203: planted[203]}
-    assert kept[2] == clean | {201: prose(201, 30)}
+def despite_lost_shuffles(spark, action, jobs_between_losses=25):
+    """Run ``action`` while all shuffle output vanishes now and then, as when executors are lost.
+
+    No job is hit twice, so none runs out of retries. Returns the result and the number of losses.
+    """
+    outputs = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    executor_id = spark.conf.get("spark.executor.id")
+    n_losses, next_victim = 0, 0
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(action)
+        while wait([running], timeout=0.01).not_done:
+            jobs = spark.sparkContext.statusTracker().getActiveJobsIds()
+            if jobs and min(jobs) >= next_victim:
+                outputs.removeOutputsOnExecutor(executor_id)
+                n_losses, next_victim = n_losses + 1, max(jobs) + jobs_between_losses
+    return running.result(), n_losses
+
+
+def test_every_stage_takes_effect_on_what_the_one_before_kept(stage_results):
+    kept = [dict(docs.select("doc_id", "text").collect()) for docs in stage_results[:-1]]
+    assert set(kept[0]) == {*CLEAN, 201, 202, 203}
+    assert kept[1] == CLEAN | {201: prose(201, 30), 203: PLANTED[203]}
+    assert kept[2] == CLEAN | {201: prose(201, 30)}
     assert 80 < len(kept[3]) < 120 and 0.27 < sum(n % 5 == 0 for n in kept[3]) / len(kept[3]) < 0.4
+    packed = stage_results[4].where("start = 0")
+    assert rows_of(packed, "doc_id") == rows_of(stage_results[3], "doc_id")
+
 
-    pq.write_table(document_table(rows), tmp_path / "documents.parquet")
-    # The second run takes the joins that are meant for large corpora.
+def test_the_joins_for_large_corpora_and_lost_shuffles_change_nothing(
+    spark, stage_results, tmp_path, monkeypatch
+):
+    tags = pa.array([{"crawl": "first"}] * len(ROWS), pa.map_(pa.string(), pa.string()))
+    pq.write_table(document_table(ROWS).append_column("tags", tags), tmp_path / "documents.parquet")
     monkeypatch.setattr(documents, "MAX_BROADCAST_ROWS", -1)
-    pieces = corpus_pipeline.run(spark, str(tmp_path))
-    assert rows_of(pieces.where("start = 0"), "doc_id") == rows_of(docs, "doc_id")
+    pieces, n_losses = despite_lost_shuffles(
+        spark, lambda: corpus_pipeline.run(spark, str(tmp_path))
+    )
+    packed, expected = (
+        rows_of(result.where("start = 0"), "doc_id", "doc_tokens")
+        for result in (pieces, stage_results[-1])
+    )
+    assert n_losses > 0 and packed == expected
 
 
 @pytest.mark.parametrize("is_empty", [False, True], ids=["odd rows", "no rows"])

@@ -19,6 +19,14 @@ MAX_BROADCAST_ROWS = 1_500_000
 _SAMPLED_ROWS_PER_TASK = 1000
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Have the next join of ``rows`` shuffle both its sides, so that neither is broadcast.
+
+    Spark would judge a side by its compressed files, and overlook the rows that an explode adds.
+    """
+    return rows.hint("merge")
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys with more than a task's share of the rows, and the ``n_salts`` that each needs.
 
@@ -46,7 +54,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     # There are hardly more hot keys than tasks.
     hot = F.broadcast(_hot_keys(rows, keys))
     if hot.isEmpty():
-        return rows.join(lookup, keys, how)
+        return rows.join(shuffled(lookup), keys, how)
 
     def with_n_salts(side: DataFrame) -> DataFrame:
         return side.join(hot, keys, "left").fillna({"n_salts": 1})
@@ -58,7 +66,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     every_salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))
     spread = with_n_salts(rows).select(*rows.columns, own_salt.alias("salt"))
     copies = with_n_salts(lookup).select(*lookup.columns, every_salt.alias("salt"))
-    return spread.join(copies, [*keys, "salt"], how).drop("salt")
+    return spread.join(shuffled(copies), [*keys, "salt"], how).drop("salt")
 
 
 def join_lookup(
@@ -85,9 +93,9 @@ def join_in_blocks(
     blocks = left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_block).alias("n_blocks"))
     own_block = F.pmod(F.xxhash64(*left.columns), F.col("n_blocks"))
     every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    dealt = left.join(blocks, keys).select(*left.columns, own_block.alias("block"))
-    copies = right.join(blocks, keys).select(*right.columns, every_block.alias("block"))
-    return dealt.join(copies, [*keys, "block"]).drop("block")
+    dealt = left.join(shuffled(blocks), keys).select(*left.columns, own_block.alias("block"))
+    copies = right.join(shuffled(blocks), keys).select(*right.columns, every_block.alias("block"))
+    return dealt.join(shuffled(copies), [*keys, "block"]).drop("block")
 
 
 def with_keys_of(

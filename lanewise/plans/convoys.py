@@ -23,7 +23,7 @@ from lanewise.functions.arithmetic import as_long, ceiling_quotient, whole_quoti
 from lanewise.functions.clock import MINUTE, period_start
 from lanewise.functions.predicates import on_entry_lane, present
 from lanewise.operators.components import connected_components
-from lanewise.operators.joins import join_in_blocks, join_lookup
+from lanewise.operators.joins import join_in_blocks, join_lookup, shuffled
 from lanewise.sources.tables import read_reports
 from lanewise.storage import materialize
 
@@ -36,19 +36,27 @@ _MAX_PROFILE_ENTRIES = 1000
 # A vehicle is occasional up to so many shared entries, which have about a thousand subsets.
 MAX_OCCASIONAL_ENTRIES = 10
 
+# A subset with its holders takes some hundred bytes, many times what a narrow lookup row does.
+_MAX_BROADCAST_SUBSETS = 20_000
+
 
 def _shared_entries(reports: DataFrame) -> DataFrame:
     """Return each ``vid`` and ``entry`` that another vehicle has too.
 
     ``n_entries`` counts all the vehicle's entries, and ``needed`` those that a partner must share.
+    Entries are numbered, which keeps their many subsets narrow.
     """
     entry = F.struct(*SEGMENT, period_start(MINUTE).alias("minute")).alias("entry")
     entries = reports.where(on_entry_lane() & present("vid", *SEGMENT)).select("vid", entry)
     entries = materialize(entries.distinct(), "entries")
     shared = entries.groupBy("entry").count().where(F.col("count") > 1)
+    numbers = shared.select("entry", F.monotonically_increasing_id().alias("number"))
+    numbered = entries.join(shuffled(materialize(numbers, "entry-numbers")), "entry").select(
+        "vid", F.col("number").alias("entry")
+    )
     needed = F.greatest(ceiling_quotient(F.count("*"), SHARED_ONE_IN), F.lit(MIN_SHARED_ENTRIES))
     sizes = entries.groupBy("vid").agg(F.count("*").alias("n_entries"), needed.alias("needed"))
-    return materialize(entries.join(shared, "entry", "semi").join(sizes, "vid"), "shared-entries")
+    return materialize(numbered.join(shuffled(sizes), "vid"), "shared-entries")
 
 
 def _members(entries: DataFrame) -> DataFrame:
@@ -70,7 +78,7 @@ def _members(entries: DataFrame) -> DataFrame:
     twins = profiles.groupBy("profile").agg(
         F.min("vid").alias("leader"), F.count("*").alias("n_twins")
     )
-    members = profiles.join(twins, "profile").withColumn(
+    members = profiles.join(shuffled(twins), "profile").withColumn(
         "listed", F.when(F.col("n_shared") <= MAX_OCCASIONAL_ENTRIES, F.col("profile.listed"))
     )
     return materialize(members.drop("profile", "n_entries"), "members")
@@ -107,8 +115,9 @@ def _among_occasional(leaders: DataFrame) -> DataFrame:
         ways = whole_quotient(F.factorial(k - 1), F.factorial(t - 1) * F.factorial(k - t))
         return total + (1 - 2 * ((k - t) % 2)) * ways * held["n"]
 
+    holders = materialize(holders, "subsets")
     return (
-        join_lookup(subsets, materialize(holders, "subsets"), ["subset"])
+        join_lookup(subsets, holders, ["subset"], max_broadcast_rows=_MAX_BROADCAST_SUBSETS)
         .groupBy("leader")
         .agg(
             F.sum(F.aggregate("holders", as_long(0), add_term)).alias("n_alike"),
@@ -137,7 +146,7 @@ def _links_of_frequent(entries: DataFrame, leaders: DataFrame) -> DataFrame:
     couples = materialize(
         entries.groupBy("vid", F.pmod(F.xxhash64("entry"), n_bins))
         .agg(F.sort_array(F.collect_list("entry")).alias("bin"))
-        .join(leaders, "vid")
+        .join(shuffled(leaders), "vid")
         .select(vehicle.alias("one"), F.explode(_couples(F.col("bin"))).alias("couple")),
         "couples",
     )
@@ -151,8 +160,8 @@ def _links_of_frequent(entries: DataFrame, leaders: DataFrame) -> DataFrame:
         .distinct()
     )
     return materialize(
-        candidates.join(entries.select(F.col("vid").alias("a"), "entry"), "a")
-        .join(entries.select(F.col("vid").alias("b"), "entry"), ["b", "entry"])
+        candidates.join(shuffled(entries.select(F.col("vid").alias("a"), "entry")), "a")
+        .join(shuffled(entries.select(F.col("vid").alias("b"), "entry")), ["b", "entry"])
         .groupBy("a", "b", "needed")
         .count()
         .where(F.col("count") >= F.col("needed"))
@@ -173,14 +182,14 @@ def convoy_groups(reports: DataFrame) -> DataFrame:
 
     both_ways = links.toDF("leader", "vid").union(links.select("b", "a"))
     partners = (
-        both_ways.join(leaders.select("vid", "n_twins"), "vid")
+        both_ways.join(shuffled(leaders.select("vid", "n_twins")), "vid")
         .groupBy("leader")
         .agg(F.sum("n_twins").alias("n_partners"))
     )
     linked = materialize(
-        members.join(partners, "leader", "left")
-        .join(occasional, "leader", "left")
-        .join(groups, "leader", "left")
+        members.join(shuffled(partners), "leader", "left")
+        .join(shuffled(occasional), "leader", "left")
+        .join(shuffled(groups), "leader", "left")
         .select(
             "vid",
             F.coalesce("component", "leader").alias("group_id"),
@@ -190,7 +199,8 @@ def convoy_groups(reports: DataFrame) -> DataFrame:
         "linked-vehicles",
     )
     sizes = linked.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return linked.join(sizes, "group_id").select("vid", "group_id", "group_size", "n_links")
+    sized = linked.join(shuffled(sizes), "group_id")
+    return sized.select("vid", "group_id", "group_size", "n_links")
 
 
 def convoy_groups_query(spark: SparkSession, data_dir: str) -> DataFrame:

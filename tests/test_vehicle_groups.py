@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from lanewise.catalog import all_queries, sql_definition
 from lanewise.operators import components, shortest_paths
+from lanewise.plans import convoys
 from lanewise.plans.convoys import convoy_groups, convoy_groups_query
 from lanewise.plans.shared_tags import shared_tags, split_shared_tag_tracks
 from lanewise.sources.tables import SCHEMAS, read_reports
+from lanewise.storage import materialize
 from tests.support import (
     assert_rows,
     assert_same_table,
     feed_of,
     numbered,
+    physical_plan,
     report,
     rows_of,
     run_sql,
@@ -62,6 +65,23 @@ def test_a_fleet_whose_vehicles_all_differ_is_not_paired_up(spark):
     assert_rows(convoy_groups(entries).groupBy("group_size", "n_links").count(), [(n, n - 1, n)])
 
 
+def test_subsets_entries_and_couples_of_convoys_are_not_broadcast(spark, monkeypatch):
+    plans = []
+
+    def noting_the_plan(rows, label):
+        plans.append(physical_plan(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(convoys, "materialize", noting_the_plan)
+    # Thirty pairs share ten entries each, so 600 reports have 30,000 different subsets.
+    entries = [
+        report(600 * (vid // 2) + 60 * n, vid=vid, lane=0) for vid in range(60) for n in range(10)
+    ]
+    groups = convoy_groups(feed_of(spark, entries))
+    assert_rows(groups, [(vid, vid - vid % 2, 2, 1) for vid in range(60)])
+    assert not any("Broadcast" in plan for plan in [*plans, physical_plan(groups)])
+
+
 def test_occasional_and_frequent_travellers_on_a_few_ramps_equal_all_pairs(spark, tmp_path):
     rng, entries = random.Random(5), []
     for vid in range(150):

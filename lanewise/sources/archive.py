@@ -1,5 +1,6 @@
 """Turn an archived feed back into the files in which it arrived, to run jobs on it again."""
 
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -10,9 +11,14 @@ from lanewise.functions.clock import period_start
 from lanewise.operators.joins import join_lookup
 from lanewise.operators.lateness import first_later_arrival
 from lanewise.operators.ordering import slice_at, with_slice
+from lanewise.session import with_settings
 from lanewise.sinks.files import write_lines, write_lines_by_file
 from lanewise.storage import cached, children, temporary_folder
 
+# A writing task buffers one row group for each file that it has open.
+_MAX_OPEN_FILES = 32
+_ROW_GROUP_BYTES = 8 * 2**20
+
 
 @contextmanager
 def as_text_folder(lines: DataFrame) -> Iterator[str]:
@@ -27,11 +33,28 @@ def _deliveries(rows: DataFrame, folder: str) -> list[str]:
     return [f"{folder}/{name}" for name in sorted(names, key=lambda name: int(name.split("=")[1]))]
 
 
+def _write_slices(rows: DataFrame, folder: str) -> None:
+    """Write a Parquet folder per ``slice``, passing each row straight on to its file.
+
+    By default a task would hold all its rows to sort them by folder. Here it sorts only what is
+    left once it has met ``_MAX_OPEN_FILES`` slices. That takes a setting, so a session of its own.
+    """
+    spark, view = rows.sparkSession, f"slices_{uuid.uuid4().hex}"
+    settings = {"spark.sql.maxConcurrentOutputFileWriters": str(_MAX_OPEN_FILES)}
+    database = spark.conf.get("spark.sql.globalTempDatabase")
+    rows.createGlobalTempView(view)
+    try:
+        writer = with_settings(spark, settings).table(f"{database}.{view}").write
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("slice").parquet(folder)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def write_report_deliveries(
     reports: DataFrame, folder: str, n_deliveries: int, order: Sequence[str] = ("seq",)
 ) -> list[str]:
     """Write consecutive ranges of ``order`` as Parquet folders of like size and list them."""
-    with_slice(reports, order, n_deliveries).write.partitionBy("slice").parquet(folder)
+    _write_slices(with_slice(reports, order, n_deliveries), folder)
     return _deliveries(reports, folder)
 
 

@@ -11,10 +11,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lanewise.functions.aggregates import first_arrival
+from lanewise.functions.aggregates import first_arrival, report_count
 from lanewise.functions.arithmetic import as_long
 from lanewise.functions.clock import HOUR, period_start, periods_covering
+from lanewise.operators.joins import join_lookup, shuffled
 from lanewise.operators.lateness import first_later_arrival
+from lanewise.storage import materialize
 
 Link = Callable[[Column, Column], Column]
 Aggregate = Callable[[str], Column]
@@ -30,6 +32,11 @@ def span_timeline(*key: str) -> WindowSpec:
     return Window.partitionBy(*key, "span").orderBy("time_s")
 
 
+def arrival_timeline() -> WindowSpec:
+    """A vehicle's rows of one ``span`` as they arrived, which for advancing ones is time order."""
+    return Window.partitionBy("vid", "span").orderBy("seq", "time_s")
+
+
 def in_own_span() -> Column:
     """The row is not a copy that an earlier span has lent."""
     return F.col("time_s") >= F.col("span")
@@ -60,26 +67,74 @@ def steps(rows: DataFrame, key: Sequence[str], max_gap_s: int) -> DataFrame:
     )
 
 
+def _span_arrivals(reports: DataFrame) -> DataFrame:
+    """Sum up each ``vid`` and ``span``; ``overtaken_by`` is the first arrival of a later span."""
+    spans = _with_span(reports).groupBy("vid", "span")
+    totals = spans.agg(F.min("seq").alias("seq"), F.max("time_s").alias("end_time"), report_count())
+    overtaken = totals.withColumn("overtaken_by", first_later_arrival("span", ["vid"]))
+    return materialize(overtaken.drop("seq"), "spans")
+
+
+def _thin_floods(reports: DataFrame, spans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the reports with at most 3,600 to a span, and the repeated seconds that had to go.
+
+    Only tags that exceed this are aggregated. For other vehicles that would remove next to nothing,
+    while a task would have to hold every row that it reads.
+    """
+    floods = spans.where(F.col("n_reports") > HOUR).select("vid", F.lit(True).alias("floods"))
+    if floods.isEmpty():
+        return reports, reports.limit(0)
+    marked = join_lookup(reports, floods.distinct(), ["vid"], "left")
+    flooding = materialize(marked.where("floods").drop("floods"), "floods")
+    firsts = one_per_second(flooding, *reports.drop("vid", "time_s").columns)
+    firsts = materialize(firsts, "flood-seconds")
+    return (
+        marked.where(F.isnull("floods")).drop("floods").unionByName(firsts),
+        flooding.join(shuffled(firsts), "seq", "anti"),
+    )
+
+
+def with_advances(
+    reports: DataFrame, lookback_s: int = 0, previous: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``advances``: the report was newer than all that its vehicle had sent before.
+
+    Such a report gets its ``span``, ``is_latest`` if it is the vehicle's newest, and for each of
+    ``previous`` the value ``previous_<c>`` of the one that advanced before it in that span. Every
+    span with reports has those of the ``lookback_s`` seconds before it as copies.
+    """
+    spans = _span_arrivals(reports)
+    thinned, surplus = _thin_floods(reports, spans)
+
+    earlier = arrival_timeline().rowsBetween(Window.unboundedPreceding, -1)
+    time, earliness = F.col("time_s"), F.bitwise_not("seq")
+    ranked = F.struct(time.alias("time"), earliness.alias("earliness"), *previous)
+    in_time = F.expr("(seq > overtaken_by) IS NOT TRUE")
+    advances = in_time & F.expr("(time_s <= newest.time) IS NOT TRUE")
+    is_repeat = time.eqNullSafe(F.col("newest.time")) & (earliness == F.col("newest.earliness"))
+    # A hash join keeps the window's order, so a further one on that timeline needs no sort.
+    return (
+        _with_span(thinned, lookback_s)
+        .withColumn("newest", F.max(ranked).over(earlier))
+        .join(spans.drop("n_reports").hint("shuffle_hash"), ["vid", "span"])
+        .where(~(in_time & is_repeat))
+        .select(
+            *_with_span(reports).columns,
+            advances.alias("advances"),
+            (advances & F.isnull("overtaken_by") & (time == F.col("end_time"))).alias("is_latest"),
+            *(F.col("newest")[c].alias(f"previous_{c}") for c in previous),
+        )
+        .unionByName(surplus.withColumn("advances", F.lit(False)), allowMissingColumns=True)
+    )
+
+
 def advancing(reports: DataFrame, lookback_s: int = 0) -> DataFrame:
     """Keep the reports that were newer than all that their vehicle had sent before.
 
     ``is_latest`` marks each vehicle's newest one. The rows also get their ``span``, and every span
     with reports has those of the ``lookback_s`` seconds before it as copies.
     """
-    firsts = _with_span(reports).groupBy("vid", "span").agg(F.min("seq").alias("seq"))
-    overtaken_by = first_later_arrival("span", ["vid"]).alias("overtaken_by")
-    seconds = one_per_second(reports, *reports.drop("vid", "time_s").columns)
-
-    newest_first = Window.partitionBy("vid", "span").orderBy(F.desc("time_s"))
-    first_to_get_there = F.least(F.min("seq").over(newest_first), "overtaken_by")
-    is_latest = F.col("overtaken_by").isNull() & (F.row_number().over(newest_first) == 1)
-    return (
-        _with_span(seconds, lookback_s)
-        .join(firsts.select("vid", "span", overtaken_by), ["vid", "span"])
-        .withColumns({"advances": F.col("seq") == first_to_get_there, "is_latest": is_latest})
-        .where("advances")
-        .drop("advances", "overtaken_by")
-    )
+    return with_advances(reports, lookback_s).where("advances").drop("advances")
 
 
 def with_history(

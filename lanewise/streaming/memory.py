@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lanewise.operators.joins import with_keys_of
 from lanewise.sinks.batches import ChangeLog
 from lanewise.sources.tables import column_names
+from lanewise.storage import materialize
 from lanewise.streaming.job import Feed
 
 
@@ -28,7 +29,9 @@ class VehicleMemory:
         versions = self._log.before(batch_id)
         if batch is not None:
             versions = with_keys_of(batch, versions, ["vid"])
-        return _newest(versions).select("vid", F.inline("rows"))
+        rows = _newest(versions).select("vid", F.inline("rows"))
+        # A batch reads them several times, and finding its vehicles takes a scan of it.
+        return rows if batch is None or batch_id == 0 else materialize(rows, "recalled")
 
     def remember(self, rows: DataFrame, batch_id: int) -> None:
         """Replace what is remembered of the vehicles in ``rows``."""

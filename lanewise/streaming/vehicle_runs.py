@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lanewise.domain import GENERAL_SPEED_LIMIT
 from lanewise.functions.arithmetic import as_long, whole_quotient
 from lanewise.functions.predicates import present
-from lanewise.operators.sequences import advancing, in_own_span, runs, span_timeline
+from lanewise.operators.sequences import advancing, arrival_timeline, in_own_span, runs
 from lanewise.plans.safety import SPOT, STOP_GAP_S, STOP_REPORTS
 from lanewise.sinks.batches import AppendLog
 from lanewise.sources.tables import read_reports
@@ -54,7 +54,7 @@ class StoppedVehicleAlerts(BatchwiseJob):
 
     @staticmethod
     def _judged(reports: DataFrame) -> DataFrame:
-        timeline = span_timeline("vid")
+        timeline = arrival_timeline()
         spot, since = F.struct(*SPOT), F.col("since_time")
         gap_s = as_long("time_s") - F.lag("time_s").over(timeline)
         stands = spot.eqNullSafe(F.lag(spot).over(timeline)) & (gap_s <= STOP_GAP_S)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import DAY
+from lanewise.operators import sequences
 from lanewise.operators.components import connected_components
 from lanewise.operators.joins import join_lookup
 from lanewise.operators.ordering import (
@@ -113,6 +114,25 @@ def test_only_reports_newer_than_all_before_advance(spark, timelines):
     assert_rows(found.where("is_latest").select("vid", "time_s"), newest.items())
 
 
+def test_only_a_flooding_tag_is_reduced_to_its_seconds_before_it_advances(spark, monkeypatch):
+    reduced, one_per_second = [], sequences.one_per_second
+
+    def noting_the_vehicles(reports, *fields):
+        reduced.extend(rows_of(reports, "vid"))
+        return one_per_second(reports, *fields)
+
+    monkeypatch.setattr(sequences, "one_per_second", noting_the_vehicles)
+    # Each second has nine reports of tag 0, and then one of another vehicle.
+    feed = spark.range(40_000).selectExpr(
+        "id AS seq", "if(id % 10 < 9, 0, 1 + id % 7) AS vid", "int(id div 10) AS time_s"
+    )
+    firsts = [(seq,) for seq in range(40_000) if seq % 10 in (0, 9)]
+    assert_rows(advancing(feed).select("seq"), firsts)
+    assert reduced == [(0,)]
+    verdicts = sequences.with_advances(feed).groupBy("advances").count()
+    assert_rows(verdicts, [(True, 8000), (False, 32_000)])
+
+
 @pytest.mark.parametrize("min_reports", [1, 4])
 def test_runs_may_last_for_days(spark, timelines, min_reports):
     by_hand = []

@@ -158,15 +158,21 @@ def with_history(
 
     timeline = span_timeline(*key)
     earlier_rows = timeline.rowsBetween(Window.unboundedPreceding, -1)
-    opens_span = F.lag("time_s").over(timeline).isNull()
-    added = {"is_latest": F.col("carried.is_latest") & F.lead("time_s").over(timeline).isNull()}
-    for c in previous:
-        from_earlier_span = F.when(opens_span, F.col(f"carried.previous_{c}"))
-        added[f"previous_{c}"] = from_earlier_span.otherwise(F.lag(c).over(timeline))
-    for c in summed:
-        in_span = F.zeroifnull(F.sum(c).over(earlier_rows))
-        added[f"earlier_{c}"] = F.zeroifnull(f"carried.earlier_{c}") + in_span
-    return rows.join(carried, [*key, "span"]).withColumns(added).drop("carried")
+    in_span = F.struct(
+        F.lag("time_s").over(timeline).isNull().alias("is_first"),
+        F.lead("time_s").over(timeline).isNull().alias("is_latest"),
+        *(F.lag(c).over(timeline).alias(f"previous_{c}") for c in previous),
+        *(F.sum(c).over(earlier_rows).alias(f"earlier_{c}") for c in summed),
+    )
+    own, before = F.col("in_span"), F.col("carried")
+    added = {"is_latest": before["is_latest"] & own["is_latest"]}
+    for name in (f"previous_{c}" for c in previous):
+        added[name] = F.when(own["is_first"], before[name]).otherwise(own[name])
+    for name in (f"earlier_{c}" for c in summed):
+        added[name] = F.zeroifnull(before[name]) + F.zeroifnull(own[name])
+    # The join follows the window, so that the rows are sorted only once.
+    joined = rows.withColumn("in_span", in_span).join(carried, [*key, "span"])
+    return joined.withColumns(added).drop("in_span", "carried")
 
 
 def has_changed(*columns: str) -> Column:

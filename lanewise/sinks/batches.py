@@ -53,6 +53,11 @@ class AppendLog:
         rows = self._spark.read.load(self.path, self._format, self._schema)
         return rows.select(*self._schema.names)
 
+    def added_by(self, batch_id: int) -> DataFrame:
+        """Read what one batch has appended."""
+        folder = f"{self.path}/{_folder_name(batch_id)}"
+        return self._spark.read.load(folder, self._format, self._schema).select(*self._schema.names)
+
 
 class ChangeLog:
     """A table to which every micro-batch adds only its changes, which are combined on reading.

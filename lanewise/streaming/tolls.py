@@ -20,12 +20,13 @@ from lanewise.functions.arithmetic import as_long, whole_quotient
 from lanewise.functions.clock import MINUTE, periods_covering
 from lanewise.functions.predicates import on_travel_lane, present
 from lanewise.functions.road import heading
+from lanewise.operators.joins import join_lookup, shuffled
 from lanewise.operators.ranking import top_per_group
-from lanewise.operators.sequences import advancing, has_changed, with_history
+from lanewise.operators.sequences import has_changed, with_advances, with_history
 from lanewise.plans.safety import STOP_REPORTS
-from lanewise.plans.tolls import PRICING_PERIOD_S, minute_start, minute_traffic, tollable
+from lanewise.plans.tolls import PRICING_PERIOD_S, minute_start, tollable
 from lanewise.sinks.batches import AppendLog, ChangeLog
-from lanewise.sources.tables import SCHEMAS, read_reports
+from lanewise.sources.tables import SCHEMAS, column_names, read_reports
 from lanewise.storage import materialize
 from lanewise.streaming.job import Arrivals, BatchwiseJob, Feed
 from lanewise.streaming.memory import VehicleMemory
@@ -33,6 +34,12 @@ from lanewise.streaming.replay import replay
 
 WAIVER_REACH = 4
 
+# The most slow minutes of segments that are broadcast. More are joined by shuffle.
+_MAX_SLOW_MINUTES = 500_000
+
+_CELL = [*SEGMENT, "minute"]
+_WHEREABOUTS = [*SEGMENT, "is_exit"]
+_MONEY = ["quote_cents", "balance_cents"]
 _PLACE = "time_s int, xway int, dir int, seg int, is_exit boolean"
 _ACCOUNT = f"seq bigint, {_PLACE}, quote_cents bigint, balance_cents bigint"
 _LEDGER = (
@@ -71,62 +78,133 @@ def accident_approaches(standing: DataFrame) -> DataFrame:
     )
 
 
-def traffic_by_arrival(reports: DataFrame) -> DataFrame:
-    """Total each segment's minutes in parts, of which a quote knows those with a lower ``seq``.
+def _asked_at(*place: str) -> Column:
+    """Aggregate a ``minute`` to the first arrival in any of the minutes that it prices."""
+    priced = Window.partitionBy(*place).orderBy("minute").rangeBetween(1, PRICING_PERIOD_S)
+    return F.min(F.min("seq")).over(priced).alias("asked_at")
+
 
-    The reports that came before any of the minutes they price, nearly all, make a single part.
+def traffic_by_arrival(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the totals of each segment's minutes, and the stragglers among their reports.
+
+    A straggler came after a report of a minute that it prices, so a quote may not know it.
     """
     minutes = reports.select(*SEGMENT, minute_start(), "seq", "spd")
-    priced = Window.partitionBy(*SEGMENT).orderBy("minute").rangeBetween(1, PRICING_PERIOD_S)
-    first_asked = minutes.groupBy(*SEGMENT, "minute").agg(
-        F.min(F.min("seq")).over(priced).alias("asked_at")
+    speed_sum, first = F.sum("spd").alias("speed_sum"), F.min("seq").alias("seq")
+    totals = minutes.groupBy(*_CELL).agg(report_count(), speed_sum, first, _asked_at(*SEGMENT))
+    totals = materialize(totals, "minutes")
+
+    # Nearly all reports are in time for every segment, and need not be shuffled to their own.
+    is_late = F.col("seq") > F.col("asked_at")
+    deadlines = totals.groupBy("minute").agg(F.min("asked_at").alias("asked_at"))
+    suspects = join_lookup(minutes, materialize(deadlines, "deadlines"), ["minute"]).where(is_late)
+    judged = suspects.drop("asked_at").join(shuffled(totals.select(*_CELL, "asked_at")), _CELL)
+    stragglers = materialize(judged.where(is_late).drop("asked_at"), "stragglers")
+    return totals.drop("seq", "asked_at"), stragglers
+
+
+def slow_minutes(traffic: DataFrame, stragglers: DataFrame) -> DataFrame:
+    """Return each segment and ``minute`` that may have a toll, with the totals that price it.
+
+    A toll is possible only if traffic is slow at least without its fast stragglers.
+    """
+    fast = stragglers.select(*_CELL, (F.col("spd") - CONGESTED_BELOW).alias("lift"))
+    both = traffic.unionByName(fast.where(F.col("lift") > 0), allowMissingColumns=True)
+    before = Window.partitionBy(*SEGMENT).orderBy("minute").rangeBetween(-PRICING_PERIOD_S, -1)
+    totals = (F.sum(F.sum(c)).over(before).alias(c) for c in ("n_reports", "speed_sum", "lift"))
+    return (
+        both.groupBy(*_CELL)
+        .agg(*totals)
+        .where(F.col("speed_sum") - F.zeroifnull("lift") < CONGESTED_BELOW * F.col("n_reports"))
+        .drop("lift")
     )
-    straggler = F.when(F.col("seq") > F.col("asked_at"), F.col("seq")).alias("seq")
-    parts = minutes.join(first_asked, [*SEGMENT, "minute"]).groupBy(*SEGMENT, "minute", straggler)
-    return parts.agg(report_count(), F.sum("spd").alias("speed_sum"))
 
 
-def quoted(entries: DataFrame, traffic: DataFrame, waivers: DataFrame) -> DataFrame:
-    """Split each entry's toll into ``quote_cents`` and ``waived_cents``.
+def quoted(
+    moved: DataFrame, traffic: DataFrame, stragglers: DataFrame, waivers: DataFrame
+) -> DataFrame:
+    """Split the toll of each move into a segment into ``quote_cents`` and ``waived_cents``.
 
-    A row of ``traffic`` is known from its ``seq`` on, or from the start if that is null.
+    A quote knows all of ``traffic`` but the ``stragglers`` that arrive after it. Only the entries
+    of slow minutes have to be put in order with those; all others are free.
     """
-    known = traffic.withColumn("minute", _minutes_priced_by("minute"))
-    both = entries.select("*", minute_start()).unionByName(known, allowMissingColumns=True)
-    so_far = Window.partitionBy(*SEGMENT, "minute").orderBy("seq")
-    speed = whole_quotient(F.sum("speed_sum").over(so_far), F.sum("n_reports").over(so_far))
+    moved = moved.withColumns({"quote_cents": as_long(0), "waived_cents": as_long(0)})
+    slow = materialize(slow_minutes(traffic, stragglers), "slow-minutes")
+    placed = join_lookup(moved.select("*", minute_start()), slow, _CELL, "left", _MAX_SLOW_MINUTES)
+    may_pay = ~F.col("is_exit") & present("n_reports")
+    unknown = stragglers.withColumn("minute", _minutes_priced_by("minute"))
+    unknown = join_lookup(unknown, slow.select(*_CELL), _CELL, "inner", _MAX_SLOW_MINUTES)
+
+    last_first = Window.partitionBy(*_CELL).orderBy(F.desc("seq"), "spd")
+    later = last_first.rowsBetween(Window.unboundedPreceding, -1)
+    n_known = F.col("n_reports") - F.count("spd").over(later)
+    known_sum = F.col("speed_sum") - F.zeroifnull(F.sum("spd").over(later))
+    speed = F.when(F.col("n_reports") > 0, whole_quotient("speed_sum", "n_reports"))
     waived = F.when(F.col("known_at") < F.col("seq"), F.col("toll")).otherwise(0)
-    return (
-        both.withColumn("toll", F.greatest(CONGESTED_BELOW - speed, F.lit(0)))
+    quotes = (
+        placed.where(may_pay)
+        .unionByName(unknown, allowMissingColumns=True)
+        .withColumns({"n_reports": n_known, "speed_sum": known_sum})
         .where(present("vid"))
-        .join(waivers, [*SEGMENT, "minute"], "left")
+        .withColumn("toll", F.greatest(CONGESTED_BELOW - speed, F.lit(0)))
+        .join(shuffled(waivers), _CELL, "left")
         .withColumns({"quote_cents": F.col("toll") - waived, "waived_cents": waived})
-        .select(*entries.columns)
+        .select(*moved.columns)
     )
+    return materialize(quotes, "quotes").union(placed.where(~may_pay).select(*moved.columns))
 
 
-def moves(steps: DataFrame) -> DataFrame:
-    """Keep the steps that enter a segment or take an exit, and the accounts, which are not new."""
+def _is_move() -> Column:
+    """The step is a report, not an account, and enters a segment or takes an exit."""
     leaves = F.col("is_exit") & ~F.col("previous_is_exit")
-    enters = ~F.col("is_exit") & has_changed(*SEGMENT, "is_exit")
-    compared = with_history(steps, ["vid"], previous=[*SEGMENT, "is_exit"])
-    kept = compared.where(enters | leaves | ~F.col("is_new"))
-    return kept.select(*steps.drop("span", "is_latest").columns)
+    enters = ~F.col("is_exit") & has_changed(*_WHEREABOUTS)
+    return F.col("is_new") & (enters | leaves)
+
+
+def notable_steps(rows: DataFrame) -> DataFrame:
+    """Judge reports and accounts, and drop those that merely find a vehicle where it was."""
+    return (
+        with_advances(rows, previous=_WHEREABOUTS)
+        .withColumns({"is_move": _is_move(), "opens_span": F.isnull("previous_is_exit")})
+        .where("NOT advances OR is_move OR opens_span OR is_latest")
+        .drop(*(f"previous_{c}" for c in _WHEREABOUTS))
+    )
+
+
+def moves(steps: DataFrame) -> DataFrame:
+    """Keep the steps that enter a segment or take an exit.
+
+    The first step of a span has yet to be compared with the last of the span before.
+    """
+    fields = ["seq", *column_names(_PLACE), "is_new"]
+    spans = Window.partitionBy("vid").orderBy("span")
+    firsts = steps.groupBy("vid", "span").agg(
+        *(F.min(F.when(F.col("opens_span"), F.col(c))).alias(c) for c in fields),
+        *(F.lag(F.max_by(c, "time_s")).over(spans).alias(f"previous_{c}") for c in _WHEREABOUTS),
+    )
+    across_spans = materialize(firsts.where(_is_move()).select("vid", *fields), "moves")
+    return steps.where("is_move AND NOT opens_span").select("vid", *fields).union(across_spans)
 
 
 def post(priced_moves: DataFrame) -> DataFrame:
-    """Charge each move the quote of the one before; ``is_latest`` marks a vehicle's last."""
-    # An account brings its balance forward, which is 0 in all other rows.
-    owed = priced_moves.withColumn("owed", F.col("balance_cents") + F.col("quote_cents"))
+    """Charge each move the quote of the one before."""
+    # An account brings its balance forward, which is null in all other rows.
+    brought = F.zeroifnull("balance_cents")
+    owed = priced_moves.withColumn("owed", brought + F.col("quote_cents"))
     posted = with_history(owed, ["vid"], previous=["quote_cents"], summed=["owed"])
-    return posted.select(
+    return posted.where("is_new").select(
         *priced_moves.drop("balance_cents").columns,
         F.zeroifnull("previous_quote_cents").alias("charge_cents"),
-        (F.col("balance_cents") + F.col("earlier_owed")).alias("balance_cents"),
-        "is_latest",
+        F.col("earlier_owed").alias("balance_cents"),
     )
 
 
+def _closing_balances(accounts: DataFrame, posted: DataFrame) -> DataFrame:
+    """Each vehicle's open quote and balance after its last move."""
+    latest = (F.max_by(name, "time_s").alias(name) for name in _MONEY)
+    return accounts.unionByName(posted, allowMissingColumns=True).groupBy("vid").agg(*latest)
+
+
 def _minute_totals(traffic: DataFrame) -> DataFrame:
     totals = (F.sum(name).alias(name) for name in ("n_reports", "speed_sum"))
     return traffic.groupBy(*SEGMENT, "minute").agg(*totals).sortWithinPartitions("minute")
@@ -161,22 +239,20 @@ class TollAccounts(BatchwiseJob):
             "vid", "seq", "time_s", *SEGMENT, is_exit, F.lit(True).alias("is_new")
         )
         accounts = self._accounts.recall(batch_id, batch).withColumn("is_new", F.lit(False))
-        rows = reports.unionByName(accounts, allowMissingColumns=True).fillna(0)
-        steps = materialize(advancing(rows), "steps")
-        moved = materialize(moves(steps), "moves").withColumn("waived_cents", F.lit(0))
-
-        enters = F.col("is_new") & ~F.col("is_exit")
-        entries = quoted(moved.where(enters), *self._road_conditions(batch, batch_id))
-        priced = materialize(entries, "quotes").union(moved.where(~enters))
-        posted = materialize(post(priced), "posted")
-        owed = posted.where("is_latest").select("vid", "quote_cents", "balance_cents")
-        last_seen = steps.where("is_latest").drop("quote_cents", "balance_cents")
-
-        self.ledger.append(posted.where("is_new"), batch_id)
-        self.ignored.append(batch.join(steps, "seq", "anti"), batch_id)
-        self._accounts.remember(last_seen.join(owed, "vid", "left").fillna(0), batch_id)
-        self._traffic.append(minute_traffic(batch).sortWithinPartitions("minute"), batch_id)
+        judged = materialize(notable_steps(reports.unionByName(accounts.drop(*_MONEY))), "steps")
+        steps = judged.where("advances")
+
+        minutes, stragglers = traffic_by_arrival(batch)
+        self._traffic.append(minutes.sortWithinPartitions("minute"), batch_id)
         self._standing.append(batch.where(_is_standing()), batch_id)
+        traffic, waivers = self._road_conditions(minutes, batch_id)
+        priced = quoted(moves(steps), traffic, stragglers, waivers)
+
+        self.ledger.append(post(priced.unionByName(accounts, allowMissingColumns=True)), batch_id)
+        self.ignored.append(judged.where("is_new AND NOT advances"), batch_id)
+        owed = shuffled(_closing_balances(accounts, self.ledger.added_by(batch_id)))
+        last_seen = steps.where("is_latest")
+        self._accounts.remember(last_seen.join(owed, "vid", "left").fillna(0), batch_id)
 
     def result(self) -> DataFrame:
         """Sum up each vehicle's account; ``pending_cents`` is quoted but not charged yet."""
@@ -191,15 +267,12 @@ class TollAccounts(BatchwiseJob):
         ignored = self.ignored.read().groupBy("vid").agg(F.count("*").alias("n_ignored"))
         return accounts.join(ignored, "vid", "left").fillna({"n_ignored": 0})
 
-    def _road_conditions(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    def _road_conditions(self, minutes: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The traffic and the waivers that bear on a batch, from it and from earlier ones."""
-        period = batch.agg(F.min(minute_start()) - PRICING_PERIOD_S, F.max("time_s")).first()
-        stored = self._traffic.before(batch_id).where(F.col("minute").between(*period))
-        stood = self._standing.before(batch_id).where(F.col("time_s").between(*period))
-        return (
-            traffic_by_arrival(batch).unionByName(stored, allowMissingColumns=True),
-            accident_approaches(batch.where(_is_standing()).union(stood)),
-        )
+        period = minutes.agg(F.min("minute") - PRICING_PERIOD_S, F.max("minute")).first()
+        traffic = self._traffic.before(batch_id + 1).where(F.col("minute").between(*period))
+        stood = self._standing.before(batch_id + 1).where(F.col("time_s").between(*period))
+        return traffic, accident_approaches(stood)
 
 
 def stream_toll_accounts_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def write_period_deliveries(reports: DataFrame, folder: str, period_s: int) -> l
     firsts = reports.groupBy(period_start(period_s).alias("period")).agg(F.min("seq").alias("seq"))
     # At most one row per period of the calendar.
     ends = firsts.select((first_later_arrival("period") - 1).alias("seq")).dropna().distinct()
-    slice_at(reports, ["seq"], sorted(ends.collect())).write.partitionBy("slice").parquet(folder)
+    _write_slices(slice_at(reports, ["seq"], sorted(ends.collect())), folder)
     return _deliveries(reports, folder)
 
 

@@ -28,3 +28,10 @@ def test_ranges_of_arrivals_are_written_while_the_archive_is_read(spark, tmp_pat
         return archive.write_report_deliveries(reports, folder, 3)
 
     assert_written_while_read(spark, tmp_path / "deliveries", in_three, 3)
+
+
+def test_periods_are_written_while_the_archive_is_read_and_may_outnumber_files(spark, tmp_path):
+    def by_minute(reports, folder):
+        return archive.write_period_deliveries(reports, folder, 60)
+
+    assert_written_while_read(spark, tmp_path / "deliveries", by_minute, 50)

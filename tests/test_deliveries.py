@@ -1,7 +1,10 @@
 """An archive is cut into deliveries without a task holding all the rows that it reads."""
 
 import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrameWriter
 
+from lanewise.catalog import all_queries
 from lanewise.sources import archive
 
 
@@ -35,3 +38,24 @@ def test_periods_are_written_while_the_archive_is_read_and_may_outnumber_files(s
         return archive.write_period_deliveries(reports, folder, 60)
 
     assert_written_while_read(spark, tmp_path / "deliveries", by_minute, 50)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_entry_exit_match",
+    ],
+)
+def test_deliveries_of_a_query_are_open_side_by_side(spark, awkward_dir, monkeypatch, name):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    limits, partition_by = [], DataFrameWriter.partitionBy
+
+    def noting_the_limit(writer, *columns):
+        if columns == ("slice",):
+            limits.append(int(writer._spark.conf.get(setting)))
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", noting_the_limit)
+    assert not all_queries()[name](spark, awkward_dir).isEmpty()
+    assert limits and min(limits) > 3
+    assert spark.conf.get(setting) == "0" and spark.sql("SHOW VIEWS IN global_temp").isEmpty()

@@ -44,6 +44,7 @@ def test_periods_are_written_while_the_archive_is_read_and_may_outnumber_files(s
     "name",
     [
         "stream_entry_exit_match",
+        "watermarked_speeding_report",
     ],
 )
 def test_deliveries_of_a_query_are_open_side_by_side(spark, awkward_dir, monkeypatch, name):

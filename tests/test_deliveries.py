@@ -46,6 +46,7 @@ def test_periods_are_written_while_the_archive_is_read_and_may_outnumber_files(s
         "stream_entry_exit_match",
         "watermarked_speeding_report",
         "stream_vehicle_last_position",
+        "watermarked_exit_volume",
     ],
 )
 def test_deliveries_of_a_query_are_open_side_by_side(spark, awkward_dir, monkeypatch, name):

@@ -47,6 +47,7 @@ def test_periods_are_written_while_the_archive_is_read_and_may_outnumber_files(s
         "watermarked_speeding_report",
         "stream_vehicle_last_position",
         "watermarked_exit_volume",
+        "upsert_segment_hours",
     ],
 )
 def test_deliveries_of_a_query_are_open_side_by_side(spark, awkward_dir, monkeypatch, name):

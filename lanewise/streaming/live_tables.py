@@ -84,6 +84,10 @@ class RollingSegmentSpeed(LiveTable):
 class LastPositions(LiveTable):
     """Each vehicle's newest report, the last to arrive among equals, and its number of reports."""
 
+    _REPORT = ("time_s", "seq", "spd", "lane", *SEGMENT, "pos")
+    # So many low bits of ``time_s`` and of ``seq`` fit into one bigint together.
+    _TIME_BITS, _SEQ_BITS = 19, 44
+
     def __init__(self, feed: Feed, output: str | None = None):
         schema = (
             "vid bigint, seq bigint, time_s int, spd int, xway int, lane int, dir int, seg int, "
@@ -95,10 +99,20 @@ class LastPositions(LiveTable):
         return arrivals.reports().where(present("vid"))
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return self.combine(batch.withColumn("n_reports", F.lit(1)))
+        # To find the greatest struct, a task would hold and sort all reports that it reads. Those
+        # that agree in their high bits are ranked by a number first, which keeps one row per group.
+        high_time = F.shiftright("time_s", self._TIME_BITS)
+        high_seq = F.shiftright("seq", self._SEQ_BITS)
+        low_time = F.zeroifnull(F.pmod(as_long("time_s"), 2**self._TIME_BITS))
+        low_seq = F.zeroifnull(F.pmod("seq", 2**self._SEQ_BITS))
+        ranked = batch.withColumn("recency", F.shiftleft(low_time, self._SEQ_BITS) + low_seq)
+        candidates = ranked.groupBy("vid", high_time, high_seq).agg(
+            *(F.max_by(name, "recency").alias(name) for name in self._REPORT), report_count()
+        )
+        return self.combine(candidates)
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        report = F.struct("time_s", "seq", "spd", "lane", *SEGMENT, "pos")
+        report = F.struct(*self._REPORT)
         newest = rows.groupBy("vid").agg(
             F.max(report).alias("report"), F.sum("n_reports").alias("n_reports")
         )

@@ -1,6 +1,7 @@
 """Live jobs on the typed feed, with their state carried over batches, restarts and failures."""
 
 from functools import partial
+from itertools import combinations, product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,7 +19,7 @@ from lanewise.streaming.live_tables import (
 )
 from lanewise.streaming.tolls import TollAccounts
 from lanewise.streaming.vehicle_runs import SpeedingEpisodes, StoppedVehicleAlerts
-from tests.support import assert_rows, report, table
+from tests.support import assert_rows, feed_of, physical_plan, report, table
 
 
 def catch_up_with_a_crash(make_job, inbox):
@@ -87,6 +88,26 @@ def test_an_older_report_changes_only_the_count(inbox):
     assert_rows(positions, [(1, 2, None, 3), (2, 4, 60, 1)])
 
 
+def test_last_positions_are_found_without_sorting_the_reports(spark, inbox):
+    batch = feed_of(spark, [report(50), report(20), report(20, vid=2)])
+    positions = LastPositions(inbox.feed).changes(batch, 0)
+    reading_task = physical_plan(positions).rpartition("Exchange")[2]
+    assert "- HashAggregate" in reading_task and "Sort" not in reading_task
+    assert_rows(positions.select("vid", "seq", "n_reports"), [(1, 1, 2), (2, 3, 1)])
+
+
+@pytest.mark.parametrize("step", [1, -1], ids=["newest last", "newest first"])
+def test_a_position_is_one_whole_report_for_any_time_and_arrival(spark, inbox, step):
+    times = [None, -(2**31), -2, -1, 0, 1, 2**19 - 1, 2**19, 2**31 - 1]
+    arrivals = [None, -(2**63), -2, -1, 0, 1, 2**44 - 1, 2**44, 2**63 - 1]
+    pairs = list(enumerate(combinations(product(times, arrivals), 2)))
+    older = [(seq, time_s, vid, 9, None, 9, None, 9, 9) for vid, ((time_s, seq), _) in pairs]
+    newer = [(seq, time_s, vid, None, 1, 2, 3, 4, None) for vid, (_, (time_s, seq)) in pairs]
+    batch = table(spark, "position_reports", (older + newer)[::step])
+    positions = LastPositions(inbox.feed).changes(batch, 0)
+    assert_rows(positions.select(*batch.columns, "n_reports"), [(*row, 2) for row in newer])
+
+
 def test_a_late_report_joins_two_visits_across_midnight(inbox):
     job = deliver(ExpresswayVisits, inbox, report(86_200), report(86_800), report(87_101))
     assert job.result().count() == 3

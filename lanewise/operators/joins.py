@@ -103,12 +103,21 @@ def with_keys_of(
     stored: DataFrame,
     keys: Sequence[str],
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    *,
+    n_batch_rows: int | None = None,
+    exact: bool = True,
 ) -> DataFrame:
     """Keep the rows of ``stored`` whose ``keys``, in which nulls are equal, occur in ``batch``.
 
     A batch that proves small sifts the stored rows where they lie instead of having them shuffled.
+    It is counted unless ``n_batch_rows`` is given. A caller that goes on to join on the keys can
+    turn off ``exact``. A large batch then keeps all of ``stored``, which spares a second such join.
     """
     wanted = batch.select(F.struct(*keys).alias("wanted")).distinct()
-    if batch.count() <= max_broadcast_rows:
+    if n_batch_rows is None:
+        n_batch_rows = batch.count()
+    if n_batch_rows <= max_broadcast_rows:
         wanted = F.broadcast(wanted)
+    elif not exact:
+        return stored
     return stored.join(wanted, F.struct(*keys) == F.col("wanted"), "semi")

@@ -42,12 +42,10 @@ class FirstArrivals(BatchwiseJob):
         self._seen = ChangeLog(feed.spark, feed.folder("seen"), seen, _by_hour)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        hours = [hour for (hour,) in batch.select("hour_start").distinct().collect()]
-        seen = self._seen.before(batch_id).where(F.col("hour_start").isin(hours))
-        repeats = with_keys_of(batch, seen, self._key).select(F.struct(*self._key).alias("repeat"))
+        seen = self._recall(batch, batch_id).select(F.struct(*self._key).alias("seen"))
         values = (first_arrival(name).alias(name) for name in batch.drop(*self._key).columns)
         firsts = batch.groupBy(F.struct(*self._key).alias("key")).agg(*values)
-        new = firsts.join(repeats, F.col("key") == F.col("repeat"), "anti").select("key.*", "*")
+        new = firsts.join(seen, F.col("key") == F.col("seen"), "anti").select("key.*", "*")
         new = materialize(_by_hour(new.drop("key")), "first-arrivals")
         self._log.append(new, batch_id)
         self._seen.append(new, batch_id)
@@ -55,6 +53,16 @@ class FirstArrivals(BatchwiseJob):
     def result(self) -> DataFrame:
         return self._log.read()
 
+    def _recall(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Read the remembered keys that a batch may repeat. The first batch finds none."""
+        seen = self._seen.before(batch_id)
+        if batch_id == 0:
+            return seen
+        rows_per_hour = dict(batch.groupBy("hour_start").count().collect())
+        n_rows = sum(rows_per_hour.values())
+        seen = seen.where(F.col("hour_start").isin(list(rows_per_hour)))
+        return with_keys_of(batch, seen, self._key, n_batch_rows=n_rows, exact=False)
+
 
 class DropResentReports(FirstArrivals):
     """Passes on the first of all reports that are equal in every field but ``seq``."""

@@ -96,6 +96,18 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def with_read_count(frame):
+    """The same rows, and an accumulator that counts them each time that Spark computes them."""
+    n_read = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), n_read
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

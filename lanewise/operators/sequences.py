milepost_flows: stop shuffling the same data twice

Symptom: The query wrote seven times its input to shuffles and read nine times back.
Evidence: The headway history read its input twice, so every passing was found twice and shuffled three times, and the step window shuffled each report beside a struct copy of itself.
Fix: Reduce the passings to one stored row per milepost and hour before linking the hours, and lag plain columns in steps. Nothing is broadcast.
Effect: at 1 GB of input CPU 721 -> 519 s, shuffle 4.84 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3403 -> 2079 s, shuffle 28.23 -> 19.20 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 4.27 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 658 -> 519 s, shuffle 4.30 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.71 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -57,7 +57,9 @@ def steps(rows: DataFrame, key: Sequence[str], max_gap_s: int) -> DataFrame:
 
     There must be at most one row per key and ``time_s``.
     """
-    previous = F.lag(F.struct(*rows.drop(*key).columns)).over(span_timeline(*key))
+    timeline = span_timeline(*key)
+    # A struct inside the lag would be built first, and shuffled and sorted beside its own columns.
+    previous = F.struct(*(F.lag(c).over(timeline).alias(c) for c in rows.drop(*key).columns))
     # Spans of ten gaps or more keep the lent rows to a tenth.
     return (
         _with_span(rows, max_gap_s, span_s=max(HOUR, 10 * max_gap_s))

@@ -4,17 +4,20 @@ Counts of reports overstate slow traffic, which reports more often per mile. Her
 counts once per milepost, at the time interpolated between its reports on either side.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.domain import CARRIAGEWAY, N_SEGMENTS, SEGMENT_FEET
 from lanewise.functions.arithmetic import as_long, whole_quotient
-from lanewise.functions.clock import FIVE_MINUTES
+from lanewise.functions.clock import FIVE_MINUTES, HOUR, period_start
 from lanewise.functions.predicates import present
 from lanewise.functions.road import FEET_PER_SECOND_AT_ONE_MPH, heading
 from lanewise.operators.sequences import one_per_second, steps, with_history
 from lanewise.plans.feed_quality import MAX_FEET_PER_SECOND
 from lanewise.sources.tables import read_reports
+from lanewise.storage import materialize
+
+_POST = (*CARRIAGEWAY, "milepost")
 
 
 def passings(reports: DataFrame) -> DataFrame:
@@ -42,31 +45,55 @@ def passings(reports: DataFrame) -> DataFrame:
     )
 
 
-def milepost_flows(reports: DataFrame) -> DataFrame:
-    """Give each milepost's hourly passings, their harmonic mean speed and lower median headway.
+def _sum_up_hours(passed: DataFrame) -> DataFrame:
+    """Reduce passings to a row per milepost and hour, the ``span``, whose last is at ``time_s``.
 
-    Passings are first reduced to one row per second, so an hour has 3,600 gaps at most. All other
-    headways are 0 and are only counted.
+    Only the distinct seconds are gathered, 3,600 at most. All other headways are 0 and are only
+    counted. That of the passing at ``first_time`` depends on earlier hours, but whatever it is, the
+    median lies between two neighbours among the rest: ``low`` and ``high``, null if there is none.
     """
-    post = [*CARRIAGEWAY, "milepost"]
-    seconds = passings(reports).groupBy(*post, "time_s").agg(
-        F.count("*").alias("n_passings"), F.sum(1 / F.col("mph")).alias("slowness")
+    second_of_hour = F.pmod("time_s", HOUR).cast("short")
+    hours = passed.groupBy(*_POST, period_start(HOUR).alias("span")).agg(
+        F.count("*").alias("n_passings"),
+        (F.count("*") / F.sum(1 / F.col("mph"))).alias("mean_speed"),
+        F.sort_array(F.collect_set(second_of_hour)).alias("seconds"),
     )
-    hours = (
-        with_history(seconds, post, previous=["time_s"])
-        .groupBy(*post, F.col("span").alias("hour_start"))
-        .agg(
-            F.sum("n_passings").alias("n_passings"),
-            (F.sum("n_passings") / F.sum("slowness")).alias("mean_speed"),
-            F.sum(F.col("n_passings") - 1).alias("n_zeros"),
-            F.sort_array(F.collect_list(F.col("time_s") - F.col("previous_time_s"))).alias("gaps"),
-        )
+    later_seconds = F.slice("seconds", 2, F.size("seconds"))
+    gaps = F.transform(later_seconds, lambda second, i: second - F.get("seconds", i))
+    n_zeros = F.col("n_passings") - F.size("seconds")
+    middle = whole_quotient(F.col("n_passings") + 1, 2)
+
+    def headway_of_rank(rank: Column) -> Column:
+        gap = F.get("gaps", (rank - n_zeros - 1).cast("int"))
+        return F.when(rank > n_zeros, gap).when(rank > 0, 0)
+
+    return hours.withColumn("gaps", F.sort_array(gaps)).select(
+        *hours.drop("seconds").columns,
+        (F.col("span") + F.array_min("seconds")).alias("first_time"),
+        (F.col("span") + F.array_max("seconds")).alias("time_s"),
+        headway_of_rank(middle - 1).alias("low"),
+        headway_of_rank(middle).alias("high"),
+    )
+
+
+def milepost_flows(reports: DataFrame) -> DataFrame:
+    """Give each milepost's hourly passings, their harmonic mean speed and lower median headway."""
+    # Stored because their history reads them twice, which would find every passing twice.
+    hours = materialize(_sum_up_hours(passings(reports)), "milepost-hours")
+    first_headway = F.col("first_time") - F.col("previous_time_s")
+    # A milepost's first hour has one headway fewer than it has passings.
+    median = (
+        F.when(first_headway.isNotNull(), F.greatest("low", F.least(first_headway, "high")))
+        .when(F.col("n_passings") % 2 == 0, F.col("high"))
+        .otherwise(F.col("low"))
+    )
+    return with_history(hours, _POST, previous=["time_s"]).select(
+        *_POST,
+        F.col("span").alias("hour_start"),
+        "n_passings",
+        "mean_speed",
+        median.alias("median_headway_s"),
     )
-    n_zeros = F.col("n_zeros")
-    middle = whole_quotient(n_zeros + F.size("gaps") + 1, 2)
-    gap = F.get("gaps", (middle - n_zeros - 1).cast("int"))
-    median = F.when(middle > n_zeros, gap).when(middle > 0, 0)
-    return hours.withColumn("median_headway_s", median).drop("n_zeros", "gaps")
 
 
 def milepost_flows_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,6 +84,13 @@ def test_steps_cross_midnight(spark, timelines):
     assert_rows(found, expected)
 
 
+def test_steps_shuffle_each_column_once_and_keep_nulls(spark):
+    timeline = [(None, 0, 1), (None, 30, None), (None, 60, 2), (None, None, 3)]
+    found = steps(spark.createDataFrame(timeline, "vid int, time_s int, lane int"), ["vid"], 60)
+    assert "struct" not in physical_plan(found).partition("Exchange")[2]
+    assert_rows(found, [(None, 30, None, (0, 1)), (None, 60, 2, (30, None))])
+
+
 def test_history_reaches_over_empty_hours(spark, timelines):
     rows = [(vid, time_s, lane or None) for vid, time_s, lane in timelines]
     expected = []
